@@ -1,0 +1,51 @@
+"""The few file-system calls that Spark's readers and writers don't offer. Nothing here deletes."""
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``location``, as the session is configured to reach it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark.sparkContext._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def make_folder(self, folder: str) -> None:
+        self._fs.mkdirs(self._path(folder))
+
+    def count_entries(self, folder: str) -> int:
+        return len(self._statuses(folder))
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted entries of a folder, without hidden files and markers; none if it is missing."""
+        names = (status.getPath().getName() for status in self._statuses(folder))
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path in an existing folder that is not taken yet."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file; it is an error if the file exists."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def _statuses(self, folder: str):
+        return self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
