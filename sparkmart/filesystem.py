@@ -1,4 +1,4 @@
-"""The few file-system calls that Spark's readers and writers don't offer. Nothing here deletes."""
+"""The few file-system calls that Spark's readers and writers don't offer."""
 
 from pyspark.sql import SparkSession
 
@@ -7,8 +7,7 @@ class FileSystem:
     """The Hadoop file system that holds ``location``, as the session is configured to reach it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
@@ -17,6 +16,13 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
+    def make_temporary_folder(self, folder: str) -> None:
+        """Create a folder that is removed when the application ends; it is an error if it exists."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self.make_folder(folder)
+        self._fs.deleteOnExit(self._path(folder))
+
     def count_entries(self, folder: str) -> int:
         return len(self._statuses(folder))
 
@@ -26,9 +32,10 @@ class FileSystem:
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file or folder to a path in an existing folder that is not taken yet."""
+        """Rename a file or folder to a path that is not taken yet."""
         if self.exists(target):
             raise FileExistsError(target)
+        self.make_folder(target.rsplit("/", 1)[0])
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 

@@ -1,4 +1,4 @@
-"""Refer to columns by name, whatever characters the name holds."""
+"""Put column names and values into Spark SQL, whatever characters they hold."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,3 +13,14 @@ def as_column(column: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """Quote a name, so that dots and backticks in it are taken literally."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def sql_literal(value: str | bool | int | float) -> str:
+    """The value as a Spark SQL literal. Braces are escaped, or Spark would expand ``${name}`` in the text."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("{", "\\{") + "'"
+    if isinstance(value, float):
+        return f"double('{value!r}')"
+    if isinstance(value, int):
+        return str(value)
+    raise TypeError(f"a {type(value).__name__} can't be written as a literal")

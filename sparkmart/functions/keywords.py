@@ -4,25 +4,26 @@ Every keyword is searched for separately, which suits lists of dozens of entries
 are kept in a table, see ``sparkmart.operators.lexicons``.
 """
 
-import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparkmart.functions.columns import ColumnOrName, as_column
+from sparkmart.functions.columns import ColumnOrName, as_column, quoted, sql_literal
 
 Keywords = Mapping[str, int]
 
 
-def keyword_total(lowered: ColumnOrName, keywords: Keywords) -> Column:
-    """The summed weights of the keywords that occur anywhere in the text, each once; 0 for null text."""
-    lowered = as_column(lowered)
-    terms = [F.when(lowered.contains(word.lower()), weight).otherwise(0) for word, weight in keywords.items()]
-    return sum(terms, F.lit(0).cast("bigint"))
+def keyword_total(lowered: str, keywords: Keywords) -> Column:
+    """The summed weights of the keywords that occur anywhere in the named column, each once; 0 for null."""
+    terms = (
+        f"if(contains({quoted(lowered)}, {sql_literal(word.lower())}), {weight:d}, 0)"
+        for word, weight in keywords.items()
+    )
+    return F.expr(" + ".join(["0L", *terms]))
 
 
-def signed_totals(lowered: ColumnOrName, keywords: Keywords) -> dict[str, Column]:
+def signed_totals(lowered: str, keywords: Keywords) -> dict[str, Column]:
     """The columns ``positive_score`` and ``negative_score``: the matched weights of each sign."""
     positive = {word: weight for word, weight in keywords.items() if weight > 0}
     negative = {word: weight for word, weight in keywords.items() if weight < 0}
@@ -31,11 +32,10 @@ def signed_totals(lowered: ColumnOrName, keywords: Keywords) -> dict[str, Column
 
 def matching_keywords(lowered: ColumnOrName, keywords: Keywords) -> Column:
     """The ``(keyword, weight)`` entries that occur in the text, sorted by keyword; empty for null text."""
-    lowered = as_column(lowered)
     entries = sorted((word.lower(), weight) for word, weight in keywords.items())
-    listed = json.dumps([{"keyword": word, "weight": weight} for word, weight in entries])
-    candidates = F.from_json(F.lit(listed), "array<struct<keyword: string, weight: bigint>>")
-    return F.filter(candidates, lambda entry: lowered.contains(entry["keyword"]))
+    listed = ", ".join(f"({sql_literal(word)}, {weight:d})" for word, weight in entries)
+    candidates = F.expr(f"array({listed})").cast("array<struct<keyword: string, weight: bigint>>")
+    return F.filter(candidates, lambda entry: F.contains(as_column(lowered), entry["keyword"]))
 
 
 def total_weight(entries: ColumnOrName) -> Column:
@@ -43,10 +43,11 @@ def total_weight(entries: ColumnOrName) -> Column:
     return F.aggregate(entries, F.lit(0).cast("bigint"), lambda total, entry: total + entry["weight"])
 
 
-def bracket_words(text: ColumnOrName) -> Column:
-    """Put every run of letters and digits in angle brackets.
+def occurs_as_word(text: ColumnOrName, keyword: Column) -> Column:
+    """Whether the keyword, which starts and ends with a letter or digit, occurs with neither next to it.
 
-    A keyword that starts and ends with a letter or digit occurs as a whole word exactly where its
-    bracketed form occurs in the bracketed text, so one pattern serves all keywords.
+    With every run of letters and digits put in brackets, that is a plain search, and one pattern
+    serves all keywords.
     """
-    return F.regexp_replace(text, r"[\p{L}\p{Nd}]+", "<$0>")
+    bracketed = (F.regexp_replace(value, r"[\p{L}\p{Nd}]+", "<$0>") for value in (text, keyword))
+    return F.contains(*bracketed)

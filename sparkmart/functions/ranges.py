@@ -14,7 +14,7 @@ _DECIMAL_RANGE = rf"\A{_DECIMAL}(?: *+[-–] *+{_DECIMAL})?\z"
 
 def range_min(text: ColumnOrName) -> Column:
     """The digits at the very start; null if there are none or they don't fit 64 bits."""
-    return first_match(text, r"\A([0-9]+)").try_cast("bigint")
+    return F.regexp_extract(text, r"\A([0-9]+)", 1).try_cast("bigint")
 
 
 def range_max(text: ColumnOrName, unit: str | None = None) -> Column:
@@ -23,7 +23,7 @@ def range_max(text: ColumnOrName, unit: str | None = None) -> Column:
     Only whole numbers are read, so ``2.7 - 4.5`` ends in 5. ``decimal_midpoint`` keeps fractions.
     """
     ending = r"\z" if unit is None else rf"\s*+(?:{unit})"
-    return first_match(text, _DIGIT_RUN + ending).try_cast("bigint")
+    return F.regexp_extract(text, _DIGIT_RUN + ending, 1).try_cast("bigint")
 
 
 def midpoint(low: ColumnOrName, high: ColumnOrName) -> Column:
@@ -40,3 +40,8 @@ def decimal_midpoint(text: ColumnOrName) -> Column:
 def bucket_start(value: ColumnOrName, width: Column | float) -> Column:
     """The greatest multiple of ``width`` not above the value. Unlike ``floor`` it has no 64-bit limit."""
     return as_column(value) - F.pmod(value, width)
+
+
+def in_halves(value: ColumnOrName) -> Column:
+    """A midpoint of whole numbers as a whole number of halves, in which sums are exact."""
+    return (as_column(value) * 2).cast("bigint")

@@ -11,6 +11,7 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_ANY_WHITE_SPACE = r"\p{IsWhite_Space}"
 
 # The ASCII punctuation that ends a word: all of it but apostrophe, backtick and equals sign.
 WORD_BREAKS = '!"#$%&()*+,-./:;<>?@[\\]^_{|}~'
@@ -37,24 +38,23 @@ def first_match(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
 
 
 def title_case(text: ColumnOrName) -> Column:
-    """Capitalise each word and lower the rest of it; words break at white space and ``WORD_BREAKS``.
+    """Upper-case each word's first character and lower the rest.
 
-    ``initcap`` breaks at blanks only, so a marker that ends in a blank is put after every other
-    break and taken out again. The marker starts with a vertical tab, and those already in the text
-    are always marked, so they are never mistaken for it.
+    Words break at white space and ``WORD_BREAKS``, where Spark's ``initcap`` breaks at blanks only.
     """
-    marker = "\x0b "
-    needs_marker = rf"[{literal_pattern(WORD_BREAKS)}\p{{IsWhite_Space}}](?<! )(?:(?! )|(?<=\x0b))"
-    marked = F.regexp_replace(text, needs_marker, "$0" + marker)
-    return F.replace(F.initcap(marked), F.lit(marker), F.lit(""))
+    breaks = literal_pattern(WORD_BREAKS) + _ANY_WHITE_SPACE
+    words = F.regexp_extract_all(text, F.lit(f"[^{breaks}]++[{breaks}]*+|[{breaks}]++"), 0)
+    cased = F.transform(words, lambda word: F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2)))))
+    return F.array_join(cased, "")
 
 
-def split_list(text: ColumnOrName, separator: str = ",") -> Column:
-    """The trimmed, non-empty pieces of a delimited list, in order and with repeats; null for null."""
-    pieces = F.split(text, literal_pattern(separator))
-    return F.array_remove(F.transform(pieces, trim_white_space), "")
+def split_list(text: ColumnOrName, separators: str = ",") -> Column:
+    """The trimmed, non-empty pieces between the separator characters, in order and with repeats; null for null."""
+    inner = f"[^{literal_pattern(separators)}]"
+    edge = f"[^{literal_pattern(separators)}{_ANY_WHITE_SPACE}]"
+    return F.regexp_extract_all(text, F.lit(f"{edge}(?:{inner}*{edge})?"), 0)
 
 
 def title_case_list(text: ColumnOrName) -> Column:
-    """The pieces of a comma list in title case. A comma ends a word, so the text is re-cased whole."""
-    return split_list(title_case(text))
+    """The pieces of a comma list in title case; empty for null. A comma ends a word, so the text is cased whole."""
+    return split_list(title_case(F.coalesce(text, F.lit(""))))

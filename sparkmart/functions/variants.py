@@ -1,10 +1,22 @@
-"""Read values out of parsed JSON by their JSON type."""
+"""Read values out of parsed JSON by their JSON type. Each ``value`` is a variant, given as SQL."""
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.functions.bands import first_that_applies
-from sparkmart.functions.columns import ColumnOrName, as_column
+# Spark's names for the types that JSON values parse to, and the kind of value that each stands for.
+_KINDS = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "BIGINT": "integer",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "VOID": "null",
+}
+
+# The column type for each kind of leaf. Arrays may hold anything, and are kept as JSON text.
+LEAF_TYPES = {"string": "string", "integer": "bigint", "number": "double", "boolean": "boolean", "array": "string"}
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -12,26 +24,18 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def value_of_type(value: ColumnOrName, sql_type: str) -> Column:
-    """The variant as ``string``, ``bigint`` or ``boolean`` if that is its own type; a cast would convert it."""
-    return F.when(F.schema_of_variant(value) == sql_type.upper(), as_column(value).cast(sql_type))
+def value_kind(value: str) -> Column:
+    """``object``, ``array``, ``string``, ``boolean``, ``integer`` (of 64 bits), ``number`` or ``null``."""
+    cases = " ".join(f"when '{name[:3]}' then '{kind}'" for name, kind in _KINDS.items())
+    return F.expr(f"case left(schema_of_variant({value}), 3) {cases} end")
 
 
-def value_kind(value: ColumnOrName) -> Column:
-    """``object``, ``array``, ``string``, ``boolean``, ``integer`` (of 64 bits), ``number`` or ``null``."""
-    # Spark's names for the types that JSON values parse to; the rest are decimals and doubles.
-    kinds = {
-        "OBJECT": "object",
-        "ARRAY": "array",
-        "STRING": "string",
-        "BOOLEAN": "boolean",
-        "BIGINT": "integer",
-        "VOID": "null",
-    }
-    schema = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
-    return first_that_applies(((schema.startswith(name), kind) for name, kind in kinds.items()), "number")
-
-
-def object_fields(value: ColumnOrName) -> Column:
+def value_of_kind(value: str, kind: str) -> Column:
+    """The value as a column of its type if it is of that kind, else null. A cast would convert it."""
+    is_kind = " or ".join(f"schema_of_variant({value}) like '{name}%'" for name in _KINDS if _KINDS[name] == kind)
+    return F.expr(f"if({is_kind}, try_cast({value} as {LEAF_TYPES[kind]}), null)")
+
+
+def object_fields(value: str) -> Column:
     """A JSON object as a map from its keys to variants; null for any other value."""
-    return as_column(value).try_cast("map<string, variant>")
+    return F.expr(f"try_cast({value} as map<string, variant>)")

@@ -1,6 +1,6 @@
 """K-means for points that lie on a bounded grid.
 
-Spark counts the rows in each grid cell in one pass. The rounds then run on those counts, whose
+Spark counts the rows in each grid cell in one pass. The iterations then run on those counts, whose
 number is fixed by the grid, instead of passing over all rows up to a hundred times.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 MAX_CELLS = 100_000
 
 
-def cluster_cells(cells: DataFrame, point: Sequence[Column], weight: str, cluster: str, max_rounds: int) -> DataFrame:
+def cluster_cells(cells: DataFrame, point: Sequence[Column], weight: str, cluster: str, max_iterations: int) -> DataFrame:
     """Move weighted cells from their starting ``cluster`` to the nearest centre until none moves.
 
     Ties go to the lower cluster number, and a cluster that becomes empty is gone for good.
@@ -24,7 +24,7 @@ def cluster_cells(cells: DataFrame, point: Sequence[Column], weight: str, cluste
     if not grid:
         return cells
     table = np.array(sorted(grid), dtype=float)
-    centres = _settle(table[:, 0], table[:, 1], table[:, 2:], max_rounds)
+    centres = _settle(table[:, 0], table[:, 1], table[:, 2:], max_iterations)
 
     def distance(centre: np.ndarray) -> Column:
         return sum((value - float(middle)) * (value - float(middle)) for value, middle in zip(point, centre))
@@ -33,9 +33,9 @@ def cluster_cells(cells: DataFrame, point: Sequence[Column], weight: str, cluste
     return cells.withColumn(cluster, F.array_min(F.array(*options))["number"])
 
 
-def _settle(labels: np.ndarray, weights: np.ndarray, points: np.ndarray, max_rounds: int) -> dict[int, np.ndarray]:
-    """The centres that the last round assigned the points to."""
-    for _ in range(max_rounds):
+def _settle(labels: np.ndarray, weights: np.ndarray, points: np.ndarray, max_iterations: int) -> dict[int, np.ndarray]:
+    """The centres that the last iteration assigned the points to."""
+    for _ in range(max_iterations):
         numbers = np.unique(labels)
         centres = np.array([np.average(points[labels == n], axis=0, weights=weights[labels == n]) for n in numbers])
         nearest = numbers[((points[:, None, :] - centres) ** 2).sum(axis=2).argmin(axis=1)]

@@ -1,6 +1,6 @@
 """Connected components of a graph whose nodes are 64-bit integers.
 
-Links always point from a child to a smaller parent. Rounds alternate the two steps of Kiveris et
+Links always point from a child to a smaller parent. Passes alternate the two steps of Kiveris et
 al., "Connected Components in MapReduce and Beyond" (2014), until every component is a star around
 its smallest node. The small-star step is widened to merge everything that meets in one partition.
 """

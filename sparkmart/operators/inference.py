@@ -4,17 +4,15 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.functions.variants import object_fields, value_kind
+from sparkmart.functions.columns import sql_literal
+from sparkmart.functions.variants import object_fields, value_kind, value_of_kind
 from sparkmart.operators.joins import union_all
 from sparkmart.operators.schemas import SEPARATOR
 from sparkmart.scratch import checkpointed
 
-# The column type for each kind of leaf. Arrays may hold anything, and are kept as JSON text.
-COLUMN_TYPES = {"string": "string", "integer": "bigint", "number": "double", "boolean": "boolean", "array": "string"}
-
 
 class InferredColumn(NamedTuple):
     """The column that holds the values of one kind found at one path of keys."""
@@ -25,25 +23,23 @@ class InferredColumn(NamedTuple):
 
 
 def leaves_by_shape(records: DataFrame, load: str) -> DataFrame:
-    """One row per record shape and leaf in it: ``shape``, ``records``, ``first_load``, ``last_load``, ``path``, ``kind``.
+    """Per record ``shape`` and leaf in it: ``path``, ``kind``, ``records``, ``first_load`` and ``last_load``.
 
     Objects in the variant column ``record`` are followed to any depth; every other non-null value is
     a leaf. Records are first grouped by their shape, so only one record of each shape is opened.
     """
-    shapes = records.groupBy(F.schema_of_variant("record").alias("shape")).agg(
+    shapes = records.groupBy(F.expr("sha2(schema_of_variant(record), 256) as shape")).agg(
         F.count("*").alias("records"),
         F.min(load).alias("first_load"),
         F.max(load).alias("last_load"),
         F.first("record").alias("value"),
     )
-    objects = shapes.select(
-        F.sha2("shape", 256).alias("shape"), "records", "first_load", "last_load", "value"
-    ).withColumn("path", F.array().cast("array<string>"))
+    objects = shapes.withColumn("path", F.array().cast("array<string>"))
 
     levels = []
     while not levels or not objects.isEmpty():
         fields = objects.select("*", F.explode(object_fields("value")).alias("key", "child"))
-        opened = {"path": F.array_append("path", F.col("key")), "value": F.col("child"), "kind": value_kind("child")}
+        opened = {"path": F.expr("array_append(path, key)"), "value": F.col("child"), "kind": value_kind("child")}
         levels.append(checkpointed(fields.withColumns(opened).drop("key", "child")))
         objects = levels[-1].where("kind = 'object'")
     return union_all(levels).where("kind not in ('object', 'null')").drop("value")
@@ -77,18 +73,14 @@ def apply_layout(records: DataFrame, layout: Sequence[InferredColumn], keep: Seq
     parents = sorted({column.path[:depth] for column in layout for depth in range(len(column.path))})
     opened = {parent: f"_object_{number}" for number, parent in enumerate(parents)}
 
-    def value_at(path: tuple[str, ...]) -> Column:
-        return F.try_element_at(opened[path[:-1]], F.lit(path[-1])) if path else F.col("record")
+    def value_at(path: tuple[str, ...]) -> str:
+        return f"{opened[path[:-1]]}[{sql_literal(path[-1])}]" if path else "record"
 
     for depth in sorted({len(parent) for parent in parents}):
         level = {opened[parent]: object_fields(value_at(parent)) for parent in parents if len(parent) == depth}
         records = records.withColumns(level)
-
-    def cell(column: InferredColumn) -> Column:
-        value = value_at(column.path)
-        return F.when(value_kind(value) == column.kind, value.try_cast(COLUMN_TYPES[column.kind])).alias(column.name)
-
-    return records.select(*keep, *map(cell, layout))
+    cells = (value_of_kind(value_at(column.path), column.kind).alias(column.name) for column in layout)
+    return records.select(*keep, *cells)
 
 
 def _free_name(path: Sequence[str], kind: str, taken: set[str]) -> str:

@@ -1,4 +1,4 @@
-"""Check the keys of large tables: repeats within one, and references between two."""
+"""Check the keys of large tables: repeats within one, and links between two."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.columns import quoted
+from sparkmart.scratch import materialized
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -15,21 +16,32 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return keys.where("row_count > 1")
 
 
-def key_usage(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Per ``key`` on either side of a foreign key, its ``child_rows`` and ``parent_rows``. Null children are ignored.
+def audit_foreign_key(child: DataFrame, column: str, parent: DataFrame, field: str) -> tuple[DataFrame, DataFrame]:
+    """A one-row summary of a foreign key, and the child rows whose non-null value no parent has.
 
-    Both sides are counted in one aggregation. That reduces a hot key before the shuffle, where a
-    join would send all its rows to one task.
+    The summary has ``child_rows``, ``orphan_rows``, ``orphan_keys``, ``parent_rows`` and
+    ``covered_parents``. Both sides' keys are counted in one aggregation, which reduces a hot key
+    before the shuffle. Only orphaned keys are kept from it, so whole rows meet nothing larger.
     """
-    children = child.select(F.col(column).alias("key"), F.lit(True).alias("is_child")).where("key is not null")
-    parents = parent.select(F.col(field).alias("key"), F.lit(False).alias("is_child"))
-    return (
-        children.unionByName(parents)
+    children = child.selectExpr(f"{quoted(column)} as key", "true as is_child").where("key is not null")
+    parents = parent.selectExpr(f"{quoted(field)} as key", "false as is_child")
+    by_orphan = (
+        children.union(parents)
         .groupBy("key")
-        .agg(F.count_if("is_child").alias("child_rows"), F.count_if(~F.col("is_child")).alias("parent_rows"))
+        .agg(F.expr("count_if(is_child) as children"), F.expr("count_if(not is_child) as parents"))
+        .groupBy(F.expr("if(parents = 0, key, null) as orphan"))
+        .agg(
+            F.expr("sum(children) as children"),
+            F.expr("sum(parents) as parents"),
+            F.expr("sum(if(children > 0, parents, 0)) as covered"),
+        )
     )
-
-
-def orphan_keys(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """The non-null values of ``column`` that no parent row has, each once."""
-    return key_usage(child, column, parent, field).where("parent_rows = 0").select(F.col("key").alias(column))
+    usage = materialized(by_orphan, "key-usage")
+    summary = usage.selectExpr(
+        "sum(children) as child_rows",
+        "sum(if(orphan is null, 0, children)) as orphan_rows",
+        "count(orphan) as orphan_keys",
+        "sum(parents) as parent_rows",
+        "sum(covered) as covered_parents",
+    )
+    return summary.fillna(0), child.join(usage.select(F.col("orphan").alias(column)), column, "left_semi")

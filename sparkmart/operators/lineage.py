@@ -5,16 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from sparkmart.functions.columns import quoted
+from sparkmart.functions.digests import content_digest
 
 COPIES_PER_TASK = 100_000
 
-# Times are written to the microsecond and in UTC, so ids depend on neither rounding nor the session.
-_EXACT_JSON = {
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
 
 def with_lineage(
     rows: DataFrame, load_id: str, load_column: str, row_column: str, copies_per_task: int = COPIES_PER_TASK
@@ -24,10 +18,9 @@ def with_lineage(
     The row id is a digest of the load id, the row's content and its number among its exact copies.
     Copies are counted before the shuffle and spelled out again after it, by many tasks if they are many.
     """
-    content = [F.col(quoted(name)) for name in rows.columns]
-    digest = F.concat_ws("/", F.lit(load_id), F.to_json(F.struct(*content), _EXACT_JSON), "_copy")
-    numbered = _number_copies(_count_copies(rows), copies_per_task)
-    return numbered.select(*content, F.lit(load_id).alias(load_column), F.sha2(digest, 256).alias(row_column))
+    stamped = [*map(quoted, rows.columns), load_column]
+    numbered = _number_copies(_count_copies(rows), copies_per_task).withColumn(load_column, F.lit(load_id))
+    return numbered.select(*stamped, content_digest(*stamped, "_copy").alias(row_column))
 
 
 def _count_copies(rows: DataFrame) -> DataFrame:

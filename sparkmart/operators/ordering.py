@@ -4,7 +4,8 @@ A plain window sorts each group in one task. Here the rows are cut into consecut
 equal size instead, each slice is sorted by its own task, and only the slices' totals are combined.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,13 @@ from sparkmart.scratch import checkpointed
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
+class Ranking(NamedTuple):
+    """A column to rank by, greatest first, among all rows or those that agree in the column ``within``."""
+
+    value: str
+    within: str | None = None
+
+
 def with_total_before(
     rows: DataFrame, name: str, weight: ColumnOrName, order: Sequence[ColumnOrName], group: Sequence[str] = ()
 ) -> DataFrame:
@@ -38,11 +46,24 @@ def with_row_number(rows: DataFrame, name: str, order: Sequence[ColumnOrName], g
     return with_total_before(rows, name, F.lit(1), order, group).withColumn(name, F.col(name) + 1)
 
 
-def descending_ranks(rows: DataFrame, value: str, name: str, group: Sequence[str] = ()) -> DataFrame:
-    """Per group and distinct non-null value, 1 plus the number of rows with a greater value."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
-    ahead = with_total_before(counts, name, "count", [F.desc(value)], group)
-    return ahead.select(*group, value, (F.col(name) + 1).alias(name))
+def with_ranks(rows: DataFrame, rankings: Mapping[str, Ranking]) -> DataFrame:
+    """Add each named rank: 1 plus the number of rows with a greater value, or null for a null value.
+
+    Only the distinct values are sorted, for all rankings at once. ``rows`` is read twice.
+    """
+    entries = ", ".join(f"'{name}', {within or 'null'}, {value}" for name, (value, within) in rankings.items())
+    counts = (
+        rows.selectExpr(f"stack({len(rankings)}, {entries}) as (_ranking, _within, _value)")
+        .where("_value is not null")
+        .groupBy("_ranking", "_within", "_value")
+        .count()
+    )
+    ranked = checkpointed(with_total_before(counts, "_ahead", "count", [F.desc("_value")], ["_ranking", "_within"]))
+    for name, (value, within) in rankings.items():
+        key = {value: "_value"} | ({within: "_within"} if within else {})
+        lookup = ranked.where(f"_ranking = '{name}'").selectExpr(*key.values(), "_ahead + 1").toDF(*key, name)
+        rows = join_null_safe(rows, lookup, list(key), "left")
+    return rows
 
 
 def exact_statistics(rows: DataFrame, value: str, group: Sequence[str]) -> DataFrame:

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame
 
 
-def spread_small_input(rows: DataFrame) -> DataFrame:
-    """Repartition rows that come from fewer files than there are cores and are too small to be split.
+def spread_small_input(scan: DataFrame) -> DataFrame:
+    """Repartition a scan that is too small to be split over all cores.
 
-    A large input already has a task for every core and is returned as it is, without a shuffle.
+    A large scan already has a task for every core and is returned as it is, without a shuffle.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    bytes_per_task = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores) if size < cores * bytes_per_task and len(rows.inputFiles()) < cores else rows
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

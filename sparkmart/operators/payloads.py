@@ -1,12 +1,14 @@
 """Validate JSON arrays of records, and turn them into rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import BooleanType, DataType, LongType, StringType, StructType
 
 from sparkmart.functions.columns import quoted
-from sparkmart.functions.variants import allow_repeated_keys, value_of_type
-from sparkmart.operators.schemas import flatten_structs
+from sparkmart.functions.variants import allow_repeated_keys, value_of_kind
+from sparkmart.operators.schemas import SEPARATOR, leaf_fields
+
+_DECLARABLE_KINDS = {StringType(): "string", LongType(): "integer", BooleanType(): "boolean"}
 
 
 def inspect_json_lists(rows: DataFrame, text: str) -> DataFrame:
@@ -17,23 +19,23 @@ def inspect_json_lists(rows: DataFrame, text: str) -> DataFrame:
     element only if the text was exactly one value.
     """
     allow_repeated_keys(rows.sparkSession)
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    seal = f"xxhash64({quoted(text)})"
     # Only an object can be cast to a struct; any other element becomes null.
-    objects = F.try_variant_get("_sealed", "$[0]", "array<struct<unused: boolean>>")
+    objects = "try_variant_get(_sealed, '$[0]', 'array<struct<unused: boolean>>')"
     return (
-        rows.withColumn("_sealed", sealed)
-        .withColumn("well_formed", F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal))
-        .withColumn("_objects", objects)
-        .withColumn("records", F.expr("if(well_formed and forall(_objects, o -> o is not null), size(_objects), null)"))
-        .withColumn("records", F.col("records").cast("bigint"))
+        rows.selectExpr("*", f"try_parse_json(concat('[', {quoted(text)}, ',', {seal}, ']')) as _sealed")
+        .selectExpr("*", f"try_variant_get(_sealed, '$[1]', 'bigint') <=> {seal} as well_formed", f"{objects} _objects")
+        .selectExpr("*", "bigint(if(well_formed and forall(_objects, o -> o is not null), size(_objects), null)) records")
         .drop("_sealed", "_objects")
     )
 
 
-def explode_records(rows: DataFrame, text: str) -> DataFrame:
-    """Replace a column of valid JSON lists by one row per element: ``position`` from 0, and the variant ``record``."""
-    return _explode(rows, text, "variant")
+def explode_records(rows: DataFrame, text: str, keep_empty: bool = False) -> DataFrame:
+    """Replace a column of valid JSON lists by one row per element: ``position`` from 0, and the variant ``record``.
+
+    With ``keep_empty``, an empty list gives one row in which both are null.
+    """
+    return _explode(rows, text, "variant", keep_empty)
 
 
 def explode_declared_records(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
@@ -42,28 +44,22 @@ def explode_declared_records(rows: DataFrame, text: str, schema: StructType) ->
     Fields can be ``string``, ``bigint``, ``boolean`` or structs of these. A value of another JSON
     type than the declared one gives null, and leaves the record's other fields as they are.
     """
-    records = _explode(rows, text, _with_variant_leaves(schema).simpleString())
-    kept = [F.col(quoted(name)) for name in records.columns if name != "record"]
-    return flatten_structs(records.select(*kept, *_typed_fields(F.col("record"), schema)))
+    fields = {
+        SEPARATOR.join(path): value_of_kind(".".join(["record", *map(quoted, path)]), _DECLARABLE_KINDS[data_type])
+        for path, data_type in leaf_fields(schema)
+    }
+    return _explode(rows, text, _with_variant_leaves(schema), keep_empty=False).withColumns(fields).drop("record")
 
 
-def _explode(rows: DataFrame, text: str, element_type: str) -> DataFrame:
+def _explode(rows: DataFrame, text: str, element_type: str, keep_empty: bool) -> DataFrame:
     allow_repeated_keys(rows.sparkSession)
     elements = F.try_parse_json(text).try_cast(f"array<{element_type}>")
-    return rows.select("*", F.posexplode(elements).alias("position", "record")).drop(text)
-
-
-def _with_variant_leaves(schema: StructType) -> StructType:
-    def leaf_or_struct(field: StructField):
-        return _with_variant_leaves(field.dataType) if isinstance(field.dataType, StructType) else VariantType()
-
-    return StructType([StructField(quoted(field.name), leaf_or_struct(field)) for field in schema])
-
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    return rows.select("*", explode(elements).alias("position", "record")).drop(text)
 
-def _typed_fields(record: Column, schema: StructType) -> list[Column]:
-    def typed(field: StructField) -> Column:
-        if isinstance(field.dataType, StructType):
-            return F.struct(*_typed_fields(record[field.name], field.dataType))
-        return value_of_type(record[field.name], field.dataType.simpleString())
 
-    return [typed(field).alias(field.name) for field in schema]
+def _with_variant_leaves(data_type: DataType) -> str:
+    if not isinstance(data_type, StructType):
+        return "variant"
+    fields = (f"{quoted(field.name)}: {_with_variant_leaves(field.dataType)}" for field in data_type)
+    return f"struct<{', '.join(fields)}>"

@@ -3,7 +3,7 @@
 The rule is sequential: an event notifies if it comes a full period after the last one that did. But
 after a quiet period an event always notifies, so a group falls apart into independent bursts. Small
 bursts are walked event by event. Larger ones are resolved by pointer doubling, which takes a number
-of rounds logarithmic in the burst's duration and never gathers it in one task.
+of passes logarithmic in the burst's duration and never gathers it in one task.
 """
 
 from collections.abc import Sequence
@@ -91,7 +91,7 @@ def _follow_pointers(events: DataFrame, burst: Sequence[str]) -> DataFrame:
         )
     )
 
-    # After n rounds, ``reached`` holds the first 2**n notifications, and a jump skips 2**n of them.
+    # After n passes, ``reached`` holds the first 2**n notifications, and a jump skips 2**n of them.
     source = [*burst, "_from"]
     reached = pointers.where("_from = 0").select(*source)
     jumps = pointers.where("_to < _size").select(*source, "_to")

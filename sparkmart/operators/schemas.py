@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from sparkmart.functions.columns import quoted
 
@@ -13,19 +13,20 @@ SEPARATOR = "__"
 
 def flatten_structs(rows: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     """Replace each struct, in place and at any depth, by columns named ``parent__child``. Lists stay whole."""
-    paths = list(_leaf_paths(rows.schema))
+    paths = [path for path, _ in leaf_fields(rows.schema)]
     names = [separator.join(path) for path in paths]
     if clashes := [name for name, count in Counter(name.lower() for name in names).items() if count > 1]:
         raise ValueError(f"flattening would give several columns named {clashes}")
     return rows.selectExpr(*(f"{'.'.join(map(quoted, path))} AS {quoted(name)}" for path, name in zip(paths, names)))
 
 
-def _leaf_paths(schema: StructType, parents: tuple[str, ...] = ()) -> Iterator[tuple[str, ...]]:
+def leaf_fields(schema: StructType, parents: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], DataType]]:
+    """The path of names to each field that is not a struct, and its type."""
     for field in schema:
         if isinstance(field.dataType, StructType):
-            yield from _leaf_paths(field.dataType, (*parents, field.name))
+            yield from leaf_fields(field.dataType, (*parents, field.name))
         else:
-            yield (*parents, field.name)
+            yield (*parents, field.name), field.dataType
 
 
 def widen_schema(stored: StructType, incoming: StructType) -> StructType:

@@ -5,13 +5,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkmart.filesystem import FileSystem
+
+# Per shared folder, the folder that this process has made in it.
+_own_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the driver and all executors share. Only a local session may lack the setting."""
+    """The folder that all of the cluster's machines share. Only a local session may lack the setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master != "local" and not context.master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="sparkmart-")
     if context.getCheckpointDir() is None:
@@ -20,8 +25,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. It lasts until the application ends."""
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        own = f"{shared}/sparkmart-{uuid.uuid4().hex}"
+        FileSystem(spark, own).make_temporary_folder(own)
+        _own_folders[shared] = own
+    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """A job's output location: the one given, or for a trial run a new scratch folder."""
+    return output.rstrip("/") if output else new_folder(spark, "output")
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

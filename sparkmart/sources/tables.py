@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sparkmart.operators.schemas import flatten_structs
+
 LOAD_ID = "_dlt_load_id"
 ROW_ID = "_dlt_id"
 
@@ -63,6 +65,11 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed records that the raw table doesn't have yet, flattened like it."""
+    return flatten_structs(read_as_stored(spark, data_dir, "breed_incoming"))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a table. Passed as Arrow they become part of the plan, and need no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,12 +1,12 @@
-"""Named Parquet tables that change together or not at all.
+"""Write, audit, publish: named Parquet tables that change together or not at all.
 
 Overwriting a Parquet folder destroys the old table before the new one exists, and can't cover
-several tables. So every write goes to a fresh folder, and a small numbered manifest says which
-folders make up each table. Readers see a write only once its manifest is published; a job that is
+several tables. So every write goes to a fresh folder, and a small numbered manifest lists the
+folders of each table. Readers see a write only once its manifest is published; a job that is
 stopped or blocked before then has changed nothing.
 
-One job at a time may write to a warehouse. Nothing is ever deleted: ``stale_folders`` lists what
-may be expired.
+One job at a time may write a table. Nothing is ever deleted: ``stale_folders`` lists what may be
+expired.
 """
 
 import json
@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparkmart.filesystem import FileSystem
 from sparkmart.operators.joins import join_null_safe
 from sparkmart.operators.schemas import widen_schema
-from sparkmart.sources.folders import FileSystem
-from sparkmart.scratch import new_folder
+from sparkmart.scratch import output_folder
 
 TARGETS = ("dev", "prod")
 
@@ -34,71 +34,86 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.name = self.folder.rsplit("/", 1)[-1]
         self._files = FileSystem(spark, self.folder)
 
     def __contains__(self, table: str) -> bool:
-        return table in self._current()[1]
+        return table in self.draft()
 
     def read(self, table: str) -> DataFrame:
         return self.draft().read(table)
 
     def draft(self) -> "Draft":
         """Start a set of changes from the tables as they are now."""
-        return Draft(self, self._current()[1])
+        return Draft(self, self._manifest()[1]["tables"])
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` in place of a table's earlier content, and return them as read back."""
         draft = self.draft()
         stored = draft.replace(table, rows)
-        draft.publish()
+        self.publish(draft)
         return stored
 
+    def publish(self, draft: "Draft", stream: str | None = None, batch: int = 0) -> None:
+        """Make all of a draft's changes visible in one step. A stream's batch is published only once."""
+        version, manifest = self._manifest()
+        if stream:
+            if batch <= manifest["batches"].get(stream, -1):
+                return
+            manifest["batches"][stream] = batch
+        changed = {table: entry for table, entry in draft.tables.items() if entry != draft.origin.get(table)}
+        if overtaken := [table for table in changed if manifest["tables"].get(table) != draft.origin.get(table)]:
+            raise RuntimeError(f"another job changed {overtaken} in {self.folder}; start this one again")
+        manifest["tables"] |= changed
+        pending = f"{self.folder}/_pending/{uuid.uuid4().hex}.json"
+        self._files.write_text(pending, json.dumps(manifest))
+        self._files.move(pending, self._manifest_path(version + 1))
+
     def stale_folders(self) -> list[str]:
         """The folders that only older manifests or unpublished drafts refer to."""
-        entries = self._current()[1].values()
-        used = {part for entry in entries for part in entry["parts"] + entry["upserts"]}
+        used = {part for entry in self.draft().tables.values() for part in entry["parts"] + entry["upserts"]}
         tables = self._files.names(self.folder)
         parts = (f"{table}/{name}" for table in tables for name in self._files.names(f"{self.folder}/{table}"))
         return [f"{self.folder}/{part}" for part in parts if part not in used]
 
-    def _current(self) -> tuple[int, dict]:
+    def _manifest(self) -> tuple[int, dict]:
         version = self._files.count_entries(f"{self.folder}/_manifests")
-        return version, json.loads(self._files.read_text(self._manifest(version))) if version else {}
+        if not version:
+            return 0, {"tables": {}, "batches": {}}
+        return version, json.loads(self._files.read_text(self._manifest_path(version)))
 
-    def _manifest(self, version: int) -> str:
+    def _manifest_path(self, version: int) -> str:
         return f"{self.folder}/_manifests/{version:08d}.json"
 
-    def _publish(self, before: dict, after: dict) -> None:
-        version, current = self._current()
-        if overtaken := [table for table in after if current.get(table) != before.get(table)]:
-            raise RuntimeError(f"another job changed {overtaken} in {self.folder}; start this one again")
-        pending = f"{self.folder}/_pending/{uuid.uuid4().hex}.json"
-        self._files.write_text(pending, json.dumps(current | after))
-        self._files.make_folder(f"{self.folder}/_manifests")
-        self._files.move(pending, self._manifest(version + 1))
-
 
 class Draft:
-    """Changes to a warehouse that are written and can be read here, but are not published yet."""
+    """Changes to a warehouse that are written and can be read here, but are not published yet.
+
+    Used in a ``with`` block, it is published when the block ends without an error.
+    """
 
-    def __init__(self, warehouse: Warehouse, tables: dict):
+    def __init__(self, warehouse: Warehouse, origin: dict[str, dict]):
         self.warehouse = warehouse
-        self._published = tables
-        self._tables = dict(tables)
+        self.origin = origin
+        self.tables = dict(origin)
+
+    def __enter__(self) -> "Draft":
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        if error is None:
+            self.warehouse.publish(self)
 
     def __contains__(self, table: str) -> bool:
-        return table in self._tables
+        return table in self.tables
 
     def read(self, table: str) -> DataFrame:
         if table not in self:
             raise KeyError(f"no table {table!r} in {self.warehouse.folder}")
-        entry = self._tables[table]
-        rows = self._scan(entry["parts"], StructType.fromJson(entry["schema"]))
+        entry = self.tables[table]
+        rows = self._scan(entry["parts"], self._schema(table))
         if not entry["upserts"]:
             return rows
-        schema = StructType.fromJson(entry["schema"]).add("_upsert", "integer").add("_removed", "boolean")
-        upserted = self._scan(entry["upserts"], schema)
+        upserted = self._scan(entry["upserts"], self._schema(table).add("_upsert", "integer").add("_removed", "boolean"))
         untouched = join_null_safe(rows, upserted.select(*entry["key"]), entry["key"], "left_anti")
         if len(entry["upserts"]) > 1:
             last_first = Window.partitionBy(*entry["key"]).orderBy(F.desc("_upsert"))
@@ -107,19 +122,19 @@ class Draft:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the table's whole content, and return them as read back."""
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": [self._write(table, rows)], "upserts": []}
+        self.tables[table] = {"schema": rows.schema.jsonValue(), "parts": [self._write(table, rows)], "upserts": []}
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows without rewriting earlier ones, widen the table by their new columns, and return them."""
         if table not in self:
             return self.replace(table, rows)
-        entry = self._tables[table]
+        entry = self.tables[table]
         if entry["upserts"]:
             raise ValueError(f"{table!r} is kept by upserts, which would hide appended rows")
-        schema = widen_schema(StructType.fromJson(entry["schema"]), rows.schema)
+        schema = widen_schema(self._schema(table), rows.schema)
         part = self._write(table, rows)
-        self._tables[table] = entry | {"schema": schema.jsonValue(), "parts": [*entry["parts"], part]}
+        self.tables[table] = entry | {"schema": schema.jsonValue(), "parts": [*entry["parts"], part]}
         return self._scan([part], rows.schema)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None) -> None:
@@ -131,29 +146,22 @@ class Draft:
         if table not in self:
             self.replace(table, rows)
             return
-        entry = self._tables[table]
+        entry = self.tables[table]
         if entry.get("key", list(key)) != list(key):
             raise ValueError(f"{table!r} is keyed by {entry['key']}, not {list(key)}")
-        schema = widen_schema(StructType.fromJson(entry["schema"]), rows.schema)
+        schema = widen_schema(self._schema(table), rows.schema)
         changes = rows.withColumn("_removed", F.lit(False))
         if remove is not None:
-            changes = changes.unionByName(remove.select(*key, F.lit(True).alias("_removed")), allowMissingColumns=True)
+            removals = remove.select(*key).withColumn("_removed", F.lit(True))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
         part = self._write(table, changes.withColumn("_upsert", F.lit(len(entry["upserts"]))))
         upserts = [*entry["upserts"], part]
-        self._tables[table] = entry | {"schema": schema.jsonValue(), "key": list(key), "upserts": upserts}
+        self.tables[table] = entry | {"schema": schema.jsonValue(), "key": list(key), "upserts": upserts}
         if len(upserts) >= MAX_PENDING_UPSERTS:
             self.replace(table, self.read(table))
 
-    def publish(self, withhold: Sequence[str] = ()) -> None:
-        """Make all changes visible in one step, except those to the tables in ``withhold``."""
-        changed = {
-            table: entry
-            for table, entry in self._tables.items()
-            if entry != self._published.get(table) and table not in withhold
-        }
-        if changed:
-            self.warehouse._publish(self._published, changed)
-            self._published = self._published | changed
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson(self.tables[table]["schema"])
 
     def _write(self, table: str, rows: DataFrame) -> str:
         part = f"{table}/{uuid.uuid4().hex}"
@@ -165,13 +173,13 @@ class Draft:
         return self.warehouse.spark.read.schema(schema).parquet(*folders)
 
 
-def output_folder(spark: SparkSession, output: str | None) -> str:
-    """A job's output location: the one given, or else a new one in the shared folder."""
-    return output.rstrip("/") if output else new_folder(spark, "sparkmart")
-
-
 def open_target(spark: SparkSession, output: str | None, target: str = "dev") -> Warehouse:
     """The warehouse of a deployment target. Each target has its own folder, so they never mix."""
     if target not in TARGETS:
         raise ValueError(f"target must be one of {TARGETS}, not {target!r}")
     return Warehouse(spark, f"{output_folder(spark, output)}/{target}")
+
+
+def open_dataset(spark: SparkSession, output: str | None, dataset: str = "raw") -> Warehouse:
+    """The warehouse that loads arrive in. All targets build from the same one."""
+    return Warehouse(spark, f"{output_folder(spark, output)}/{dataset}")
