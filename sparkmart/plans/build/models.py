@@ -1,10 +1,12 @@
 """Build one model, or all five, from the raw table."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.functions.text import title_case_list
 from sparkmart.models.breeds import read_staging
 from sparkmart.models.marts import MARTS
 from sparkmart.models.release import LAYERS, write_models
@@ -55,6 +57,18 @@ def build_dim_temperaments(
     return _build_mart(spark, data_dir, output, target, "dim_temperaments")
 
 
+def explode_origins_and_purposes(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("origin", "bred_for")
+) -> DataFrame:
+    """Turn other staged comma lists into a bridge table, with each value's ``position`` in its list."""
+    breeds = read_staging(spark, data_dir).where("breed_id is not null")
+    return (
+        breeds.unpivot("breed_id", list(columns), "source_column", "text")
+        .select("breed_id", "source_column", F.posexplode(title_case_list("text")).alias("position", "value"))
+        .withColumn("position", F.col("position") + 1)
+    )
+
+
 def rebuild_models(spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev") -> DataFrame:
     """Fully refresh a target, and describe its five models as they read back.
 

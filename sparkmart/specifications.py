@@ -1,7 +1,7 @@
 """What each job returns, stated in plain DuckDB SQL and independently of its Spark code.
 
-``<name>.sql`` lies beside the module that implements it. A statement may select from the input
-tables and, by name, from other statements.
+``<name>.sql`` lies beside the module that implements it. A statement selects from the input tables,
+and ``{{name}}`` in it stands for another statement as a subquery.
 """
 
 import re
@@ -10,21 +10,15 @@ from pathlib import Path
 
 
 def specified_names() -> list[str]:
-    return sorted(_statements())
+    return sorted(_files())
 
 
 def specification(name: str) -> str:
     """One self-contained query over the input tables."""
-    steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _with_prerequisites(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
-
-
-def _with_prerequisites(name: str) -> dict[str, None]:
-    sources = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _statements()[name])
-    used = (source for source in sources if source in _statements())
-    return {step: None for source in used for step in _with_prerequisites(source)} | {name: None}
+    statement = _files()[name].read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{specification(used[1])})", statement)
 
 
 @cache
-def _statements() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
