@@ -13,6 +13,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def file_stamp(self, path: str) -> str | None:
+        """A name that changes whenever the file does; None for a folder."""
+        status = self._fs.getFileStatus(self._path(path))
+        return f"{status.getModificationTime()}-{status.getLen()}" if status.isFile() else None
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
-from sparkmart.functions.columns import ColumnOrName
+from sparkmart.functions.columns import ColumnOrName, quoted
 
 # Times are written to the microsecond and in UTC, so digests don't depend on the session.
 _EXACT_JSON = {
@@ -12,8 +13,21 @@ _EXACT_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "ignoreNullFields": "true",
 }
+_HALVES = ("high", "low")
 
 
 def content_digest(*columns: ColumnOrName) -> Column:
-    """The SHA-256 of the columns' names and values. Unlike ``hash`` it tells in which column a null is."""
-    return F.sha2(F.to_json(F.struct(*columns), _EXACT_JSON), 256)
+    """128 bits over the values of flat columns: two different rows in a trillion share them with odds of 1e-15."""
+    # Spark's hashes skip nulls, so they must be told where these are.
+    parts = [*map(F.isnull, columns), *columns]
+    return F.struct(*(F.xxhash64(F.lit(seed), *parts).alias(half) for seed, half in enumerate(_HALVES)))
+
+
+def as_hex(digest: Column) -> Column:
+    return F.concat_ws("-", *(F.hex(digest[half]) for half in _HALVES))
+
+
+def hashable(field: StructField) -> Column:
+    """A column of any type as a flat one. Nested values become JSON, which keeps the places of their nulls."""
+    is_nested = isinstance(field.dataType, (ArrayType, MapType, StructType))
+    return F.to_json(quoted(field.name), _EXACT_JSON) if is_nested else F.col(quoted(field.name))

@@ -9,17 +9,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparkmart.functions.columns import ColumnOrName, as_column, quoted, sql_literal
+from sparkmart.functions.columns import ColumnOrName, quoted, sql_literal
 
 Keywords = Mapping[str, int]
 
 
 def keyword_total(lowered: str, keywords: Keywords) -> Column:
     """The summed weights of the keywords that occur anywhere in the named column, each once; 0 for null."""
-    terms = (
-        f"if(contains({quoted(lowered)}, {sql_literal(word.lower())}), {weight:d}, 0)"
-        for word, weight in keywords.items()
-    )
+    terms = (f"if({_occurs(lowered, word)}, {weight:d}, 0)" for word, weight in keywords.items())
     return F.expr(" + ".join(["0L", *terms]))
 
 
@@ -30,12 +27,13 @@ def signed_totals(lowered: str, keywords: Keywords) -> dict[str, Column]:
     return {"positive_score": keyword_total(lowered, positive), "negative_score": keyword_total(lowered, negative)}
 
 
-def matching_keywords(lowered: ColumnOrName, keywords: Keywords) -> Column:
-    """The ``(keyword, weight)`` entries that occur in the text, sorted by keyword; empty for null text."""
-    entries = sorted((word.lower(), weight) for word, weight in keywords.items())
-    listed = ", ".join(f"({sql_literal(word)}, {weight:d})" for word, weight in entries)
-    candidates = F.expr(f"array({listed})").cast("array<struct<keyword: string, weight: bigint>>")
-    return F.filter(candidates, lambda entry: F.contains(as_column(lowered), entry["keyword"]))
+def matching_keywords(lowered: str, keywords: Keywords) -> Column:
+    """The ``(keyword, weight)`` entries that occur in the named column, sorted by keyword; empty for null."""
+    entries = (
+        f"if({_occurs(lowered, word)}, ({sql_literal(word.lower())} as keyword, {keywords[word]:d}L as weight), null)"
+        for word in sorted(keywords, key=str.lower)
+    )
+    return F.expr(f"array_compact(array({', '.join(entries)}))")
 
 
 def total_weight(entries: ColumnOrName) -> Column:
@@ -51,3 +49,7 @@ def occurs_as_word(text: ColumnOrName, keyword: Column) -> Column:
     """
     bracketed = (F.regexp_replace(value, r"[\p{L}\p{Nd}]+", "<$0>") for value in (text, keyword))
     return F.contains(*bracketed)
+
+
+def _occurs(lowered: str, keyword: str) -> str:
+    return f"contains({quoted(lowered)}, {sql_literal(keyword.lower())})"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparkmart.functions.columns import ColumnOrName
+from sparkmart.functions.columns import ColumnOrName, as_column
 
 # The characters with Unicode's White_Space property. Zero-width spaces are not among them.
 WHITE_SPACE = (
@@ -27,6 +27,16 @@ def trim_white_space(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def trim_if_padded(text: ColumnOrName) -> Column:
+    """Like ``trim_white_space``, but several times faster on text whose ends are visible ASCII.
+
+    It compiles to much more code, so apply it to an array or an unpivoted column, not to many columns.
+    """
+    text = as_column(text)
+    has_visible_ends = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(has_visible_ends, text).otherwise(trim_white_space(text))
+
+
 def clean_text(text: ColumnOrName) -> Column:
     """Trim the text, and turn empty text into null."""
     return F.nullif(trim_white_space(text), F.lit(""))
@@ -44,17 +54,17 @@ def title_case(text: ColumnOrName) -> Column:
     """
     breaks = literal_pattern(WORD_BREAKS) + _ANY_WHITE_SPACE
     words = F.regexp_extract_all(text, F.lit(f"[^{breaks}]++[{breaks}]*+|[{breaks}]++"), 0)
-    cased = F.transform(words, lambda word: F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2)))))
+    cased = F.transform(words, lambda word: F.concat(F.upper(word.substr(1, 1)), F.lower(F.substr(word, F.lit(2)))))
     return F.array_join(cased, "")
 
 
-def split_list(text: ColumnOrName, separators: str = ",") -> Column:
-    """The trimmed, non-empty pieces between the separator characters, in order and with repeats; null for null."""
-    inner = f"[^{literal_pattern(separators)}]"
-    edge = f"[^{literal_pattern(separators)}{_ANY_WHITE_SPACE}]"
-    return F.regexp_extract_all(text, F.lit(f"{edge}(?:{inner}*{edge})?"), 0)
+def title_case_list(text: ColumnOrName, separator: str = ",") -> Column:
+    """The trimmed, non-empty pieces of a list in title case, in order and with repeats; empty for null."""
 
+    def tidy(piece: Column) -> Column:
+        # Most pieces are one capitalised word, which is far cheaper to recognise than to rebuild.
+        is_tidy = piece.rlike(r"\A ?[A-Z][a-z]*+\z")
+        return F.when(is_tidy, F.ltrim(piece)).otherwise(title_case(trim_white_space(piece)))
 
-def title_case_list(text: ColumnOrName) -> Column:
-    """The pieces of a comma list in title case; empty for null. A comma ends a word, so the text is cased whole."""
-    return split_list(title_case(F.coalesce(text, F.lit(""))))
+    pieces = F.split(F.coalesce(text, F.lit("")), literal_pattern(separator))
+    return F.array_remove(F.transform(pieces, tidy), "")

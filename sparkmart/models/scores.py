@@ -38,7 +38,7 @@ def build_scores(staging: DataFrame) -> DataFrame:
 
 def with_scores(staging: DataFrame) -> DataFrame:
     """Add the score columns. A keyword counts once, even inside a word; a row without an id scores nothing."""
-    lowered = staging.withColumn("_lowered", F.expr("if(breed_id is null, null, lower(temperament))"))
+    lowered = staging.withColumn("_lowered", F.expr("if(breed_id is null, '', lower(coalesce(temperament, '')))"))
     return (
         lowered.withColumns(signed_totals("_lowered", FAMILY_KEYWORDS))
         .withColumn("family_friendly_score", F.expr("positive_score + negative_score"))

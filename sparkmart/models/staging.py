@@ -56,9 +56,10 @@ def current_rows(raw: DataFrame) -> DataFrame:
 
 
 def clean_rows(raw: DataFrame) -> DataFrame:
-    """Every raw row in the columns of the staging model."""
-    cleaned = raw.withColumns(_cleaned_texts()).withColumnsRenamed(STAGED_NAMES)
-    return cleaned.withColumns(_parsed_bounds()).selectExpr(*STAGING_COLUMNS)
+    """Every raw row in the columns of the staging model. Text columns that hold no measure may be left out."""
+    texts = {name: cleaned for name, cleaned in _cleaned_texts().items() if name in raw.columns}
+    parsed = raw.withColumns(texts).withColumnsRenamed(STAGED_NAMES).withColumns(_parsed_bounds())
+    return parsed.selectExpr(*(name for name in STAGING_COLUMNS if name in parsed.columns))
 
 
 @cache

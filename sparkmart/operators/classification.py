@@ -1,56 +1,58 @@
-"""Naive Bayes over sets of text features, as one aggregation and one join."""
+"""Predict a label from a set of text features: each feature votes for the labels that it goes with.
 
-import math
+This is naive Bayes with all small probabilities raised to one floor. The model is then a sparse table
+with few rows per feature, however many features and labels there are, and is applied by a join.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.functions.columns import sql_literal
 from sparkmart.scratch import materialized
 
-# The model has a column per label, so it tells apart this many of the commonest labels.
-MAX_LABELS = 64
+# A feature votes for the labels that have more than this share of its training rows.
+FLOOR = 0.05
 
-# A label's evidence is blended with this many rows' worth of the overall feature frequencies.
-SMOOTHING_ROWS = 20
+# Every feature is taken to have this many rows more, so that a rare one has less to say.
+SMOOTHING_ROWS = 5
 
-# Log-probabilities are whole multiples of this fraction, so their sums don't depend on row order.
-_UNITS = 1_000_000
+# Every feature's share favours the common labels anew. This much of that advantage is taken back.
+BALANCE = 0.75
 
-# Every row has this feature, which carries the labels' prior probabilities.
-_ALWAYS = ""
+# Votes are whole multiples of this fraction, so their sums don't depend on row order.
+_UNITS = 1_000_000
 
 
 def predict_labels(rows: DataFrame, features: str, known_label: str, name: str) -> DataFrame:
-    """Replace ``features``, an array of different non-empty texts, by the likeliest label as column ``name``.
+    """Replace ``features``, an array of different texts, by the label with the most votes as column ``name``.
 
-    The model learns from the rows where the SQL expression ``known_label`` is not null; without any,
-    it predicts null. Ties go to the commoner label. The other columns must identify a row.
+    The model learns from the rows where the SQL expression ``known_label`` is not null. A row without
+    votes gets their commonest label, or null if there are none. The other columns must identify a row.
     """
     labelled = rows.selectExpr(f"{known_label} as _label", features).where("_label is not null")
-    commonest = labelled.groupBy("_label").count().orderBy(F.desc("count"), "_label").limit(MAX_LABELS).collect()
-    if not commonest:
-        return rows.drop(features).withColumn(name, F.lit(None).cast("string"))
-
-    feature = F.explode(F.array_append(features, _ALWAYS)).alias("_feature")
-    total = sum(size for _, size in commonest)
-    evidence = [F.expr(f"{_evidence(*label, total)} as _label_{number}") for number, label in enumerate(commonest)]
-    model = materialized(labelled.select("_label", feature).groupBy("_feature").agg(*evidence), "model")
+    sizes = materialized(labelled.groupBy("_label").agg(F.count("*").alias("_size")), "labels")
+    votes = materialized(_votes(labelled.select("_label", F.explode(features).alias("_feature")), sizes), "votes")
+    commonest = sizes.selectExpr("max(struct(_size, _label))._label").scalar()
 
     kept = [column for column in rows.columns if column != features]
-    scores = ", ".join(f"sum(_label_{number})" for number in range(len(commonest)))
-    labels = ", ".join(sql_literal(label) for label, _ in commonest)
     return (
-        rows.select(*kept, feature)
-        .join(model, "_feature")
+        rows.repartition(*kept)
+        .select(*kept, F.explode_outer(features).alias("_feature"))
+        .join(votes, "_feature", "left")
+        .groupBy(*kept, "_label")
+        .agg(F.sum("_vote").alias("_votes"))
         .groupBy(*kept)
-        .agg(F.expr(f"array({scores}) as _scores"))
-        .selectExpr(*kept, f"elt(int(array_position(_scores, array_max(_scores))), {labels}) as {name}")
+        .agg(F.expr("max(struct(_votes, _label))._label").alias(name))
+        .withColumn(name, F.coalesce(name, commonest))
     )
 
 
-def _evidence(label: str, size: int, total: int) -> str:
-    """An aggregate over the rows with one feature: its log-probability under a label that ``size`` rows have."""
-    seen = f"count_if(_label = {sql_literal(label)}) + {SMOOTHING_ROWS} * count(*) / {total}"
-    prior = sql_literal(math.log(size / total))
-    return f"bigint({_UNITS} * if(_feature = '{_ALWAYS}', {prior}, ln(({seen}) / {size + SMOOTHING_ROWS})))"
+def _votes(sightings: DataFrame, sizes: DataFrame) -> DataFrame:
+    pairs = sightings.groupBy("_feature", "_label").agg(F.count("*").alias("_together"))
+    return (
+        pairs.join(pairs.groupBy("_feature").agg(F.sum("_together").alias("_seen")), "_feature")
+        .withColumn("_share", F.col("_together") / (F.col("_seen") + SMOOTHING_ROWS))
+        .where(F.col("_share") > FLOOR)
+        .join(sizes, "_label")
+        .withColumn("_rarity", sizes.agg(F.max("_size")).scalar() / F.col("_size"))
+        .selectExpr("_feature", "_label", f"bigint({_UNITS} * ln(_share / {FLOOR} * pow(_rarity, {BALANCE}))) _vote")
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from sparkmart.functions.columns import quoted
-from sparkmart.functions.digests import content_digest
+from sparkmart.functions.digests import as_hex, content_digest, hashable
 
 COPIES_PER_TASK = 100_000
 
@@ -18,20 +18,17 @@ def with_lineage(
     The row id is a digest of the load id, the row's content and its number among its exact copies.
     Copies are counted before the shuffle and spelled out again after it, by many tasks if they are many.
     """
-    stamped = [*map(quoted, rows.columns), load_column]
-    numbered = _number_copies(_count_copies(rows), copies_per_task).withColumn(load_column, F.lit(load_id))
-    return numbered.select(*stamped, content_digest(*stamped, "_copy").alias(row_column))
-
-
-def _count_copies(rows: DataFrame) -> DataFrame:
-    """Group equal rows. Grouping would turn -0.0 into 0.0, so that sign is carried as a key of its own."""
+    # Grouping would turn -0.0 into 0.0, so that sign is carried as a key of its own.
     floats = [field.name for field in rows.schema if isinstance(field.dataType, (FloatType, DoubleType))]
     flags = {name: f"_minus_zero_{number}" for number, name in enumerate(floats)}
-    keys = [*map(quoted, rows.columns), *flags.values()]
     signs = {flags[name]: F.expr(f"{quoted(name)} = 0 and string({quoted(name)}) = '-0.0'") for name in floats}
     signed = {name: F.expr(f"if({flags[name]}, -{quoted(name)}, {quoted(name)})") for name in floats}
-    counted = rows.withColumns(signs).groupBy(*keys).agg(F.count("*").alias("_copies"))
-    return counted.withColumns(signed).drop(*flags.values())
+
+    columns = [quoted(name) for name in rows.columns]
+    counted = rows.withColumns(signs).groupBy(*columns, *signs).agg(F.count("*").alias("_copies"))
+    row_id = content_digest(F.lit(load_id), "_copy", *map(hashable, rows.schema), *signs)
+    numbered = _number_copies(counted.withColumns(signed), copies_per_task)
+    return numbered.select(*columns, F.lit(load_id).alias(load_column), as_hex(row_id).alias(row_column))
 
 
 def _number_copies(counted: DataFrame, per_task: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.columns import ColumnOrName, as_column
 from sparkmart.operators.joins import join_null_safe
-from sparkmart.scratch import checkpointed
+from sparkmart.scratch import checkpointed, materialized
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
@@ -24,11 +24,19 @@ class Ranking(NamedTuple):
     within: str | None = None
 
 
+def with_slice(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add ``_slice``, which numbers consecutive stretches of the ordered rows that each fit one task.
+
+    The borders come from a sample, so checkpoint the result before reading it twice.
+    """
+    return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+
+
 def with_total_before(
     rows: DataFrame, name: str, weight: ColumnOrName, order: Sequence[ColumnOrName], group: Sequence[str] = ()
 ) -> DataFrame:
     """Add the summed ``weight`` of the rows that come earlier in the same group, 0 for its first row."""
-    sliced = _slice(rows.withColumn("_weight", as_column(weight)), group, order)
+    sliced = checkpointed(with_slice(rows.withColumn("_weight", as_column(weight)), [*group, *order]))
     slices = [*group, "_slice"]
     totals = sliced.groupBy(*slices).agg(F.sum("_weight").alias("_weight"))
     # A slice continues at most one group from the slice before it, so there is one carry per slice at most.
@@ -58,7 +66,8 @@ def with_ranks(rows: DataFrame, rankings: Mapping[str, Ranking]) -> DataFrame:
         .groupBy("_ranking", "_within", "_value")
         .count()
     )
-    ranked = checkpointed(with_total_before(counts, "_ahead", "count", [F.desc("_value")], ["_ranking", "_within"]))
+    ranked = with_total_before(counts, "_ahead", "count", [F.desc("_value")], ["_ranking", "_within"])
+    ranked = materialized(ranked, "ranks")
     for name, (value, within) in rankings.items():
         key = {value: "_value"} | ({within: "_within"} if within else {})
         lookup = ranked.where(f"_ranking = '{name}'").selectExpr(*key.values(), "_ahead + 1").toDF(*key, name)
@@ -73,7 +82,7 @@ def exact_statistics(rows: DataFrame, value: str, group: Sequence[str]) -> DataF
     ``median`` holds all of a group's distinct values in one task's memory; here only the slices that
     hold a group's middle are sorted.
     """
-    counts = _slice(rows.groupBy(*group, F.col(value).alias("_value")).count(), group, ["_value"])
+    counts = checkpointed(with_slice(rows.groupBy(*group, F.col(value).alias("_value")).count(), [*group, "_value"]))
     counts = counts.withColumn("_values", F.expr("if(_value is null, 0, count)"))
     slices = [*group, "_slice"]
     totals = counts.groupBy(*slices).agg(
@@ -108,11 +117,6 @@ def exact_statistics(rows: DataFrame, value: str, group: Sequence[str]) -> DataF
     return join_null_safe(summary, medians, group, "left")
 
 
-def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Number the rows' slices. Their borders come from a sample, so they are fixed by a checkpoint."""
-    return checkpointed(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
-
-
 def _sum_before(weight: str, group: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
     earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(*_EARLIER_ROWS)
     return F.coalesce(F.sum(weight).over(earlier), F.lit(0))

@@ -2,12 +2,14 @@
 
 The rule is sequential: an event notifies if it comes a full period after the last one that did. But
 after a quiet period an event always notifies, so a group falls apart into independent bursts. Small
-bursts are walked event by event. Larger ones are resolved by pointer doubling, which takes a number
+bursts are walked in one task. Larger ones are resolved by pointer doubling, which takes a number
 of passes logarithmic in the burst's duration and never gathers it in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from sparkmart.functions.times import epoch_micros
 from sparkmart.operators.ordering import with_total_before
 from sparkmart.scratch import checkpointed
 
-MAX_WALKED_EVENTS = 10_000
+# A burst of this many events takes some 30 MB in one task.
+MAX_WALKED_EVENTS = 500_000
 
 
 def rate_limit(
@@ -29,7 +32,7 @@ def rate_limit(
     """The events that notify, each with the number that were ``suppressed`` until the next one.
 
     A group's events are taken by ``time``, then by ``event_id``, which is unique in the group. The
-    column ``period_seconds`` is the same throughout a group. None of these columns may be null.
+    column ``period_seconds`` is positive and the same throughout a group. None of these may be null.
     """
     timed = events.select(
         *group,
@@ -63,20 +66,29 @@ def _with_bursts(events: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _walk(events: DataFrame, burst: Sequence[str]) -> DataFrame:
-    notifications = """
-        aggregate(
-            _events,
-            named_struct('seen', 0, 'due', _events[0].at, 'sent', cast(array() as array<int>)),
-            (state, event) -> named_struct(
-                'seen', state.seen + 1,
-                'due', if(event.at >= state.due, event.at + _period, state.due),
-                'sent', if(event.at >= state.due, array_append(state.sent, state.seen), state.sent)),
-            state -> transform(state.sent, (position, number) -> named_struct(
-                '_event', _events[position],
-                'suppressed', bigint(coalesce(get(state.sent, number + 1), state.seen) - position - 1))))
-    """
-    gathered = events.groupBy(*burst, "_period").agg(F.sort_array(F.collect_list("_event")).alias("_events"))
-    return gathered.select(*burst, F.inline(F.expr(notifications)))
+    def stops(times: np.ndarray, period: int) -> Iterator[int]:
+        """The positions of the events that notify, and then the position after the last event."""
+        position = 0
+        while position < len(times):
+            yield position
+            position = times.searchsorted(times[position] + period)
+        yield position
+
+    @F.pandas_udf("array<int>")
+    def stops_per_burst(times: pd.Series, periods: pd.Series) -> pd.Series:
+        return pd.Series([list(stops(*walked)) for walked in zip(times, periods)])
+
+    return (
+        events.groupBy(*burst, "_period")
+        .agg(F.sort_array(F.collect_list("_event")).alias("_events"))
+        .withColumn("_stops", stops_per_burst("_events.at", "_period"))
+        .selectExpr(
+            *burst,
+            """inline(transform(
+                slice(_stops, 2, size(_stops)),
+                (next, number) -> (_events[_stops[number]] as _event, next - _stops[number] - 1L as suppressed)))""",
+        )
+    )
 
 
 def _follow_pointers(events: DataFrame, burst: Sequence[str]) -> DataFrame:

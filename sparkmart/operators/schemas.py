@@ -4,9 +4,9 @@ from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from sparkmart.functions.columns import quoted
+from sparkmart.functions.columns import quoted, sql_literal
 
 SEPARATOR = "__"
 
@@ -29,6 +29,29 @@ def leaf_fields(schema: StructType, parents: tuple[str, ...] = ()) -> Iterator[t
             yield (*parents, field.name), field.dataType
 
 
+def split_off_lists(rows: DataFrame, name: str, row_id: str) -> dict[str, DataFrame]:
+    """Turn a nested table into flat ones: ``name`` itself, and ``<name>__<column>`` for each list at any depth.
+
+    A list's table has a row per element: the ``parent_id`` of the row that held it, its ``position``
+    from 0, its ``value`` (flattened, if a struct) and a ``row_id`` of its own.
+    """
+    flat = flatten_structs(rows)
+    lists = [field.name for field in flat.schema if isinstance(field.dataType, ArrayType)]
+    tables = {name: flat.drop(*lists)}
+    for column in lists:
+        elements = flat.selectExpr(f"{quoted(row_id)} parent_id", f"posexplode({quoted(column)}) as (position, value)")
+        identified = elements.selectExpr("*", f"concat_ws('/', parent_id, {sql_literal(column)}, position) as row_id")
+        tables |= split_off_lists(identified, f"{name}{SEPARATOR}{column}", "row_id")
+    return tables
+
+
+def filled_counts(rows: DataFrame) -> DataFrame:
+    """Per ``column_name``: the ``filled_rows``, in which it is not null, and the table's ``row_count``."""
+    counts = ", ".join(f"{sql_literal(name)}, count({quoted(name)})" for name in rows.columns)
+    totals = rows.selectExpr(f"map({counts}) as counts", "count(*) as row_count")
+    return totals.selectExpr("explode(counts) as (column_name, filled_rows)", "row_count")
+
+
 def widen_schema(stored: StructType, incoming: StructType) -> StructType:
     """The stored columns, followed by the new ones. A changed type is an error: old files would not be readable."""
     types = {field.name.lower(): field.dataType.simpleString() for field in stored}

@@ -1,31 +1,83 @@
-"""Summarise runs of failures in ordered pass/fail observations."""
+"""Summarise how named checks fail over a long history of runs.
+
+The runs are cut into consecutive slices, so a group with a large share of them is spread over many
+tasks. Each slice is summarised by itself, and neighbouring summaries are then joined end to end.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmart.operators.ordering import with_total_before
+from sparkmart.operators.ordering import with_slice
 
 
-def failure_streaks(observations: DataFrame, group: Sequence[str], order: Sequence[str], failed: str) -> DataFrame:
-    """Per group: ``runs``, ``failed_runs``, ``flips``, ``longest_streak``, ``current_streak`` and ``last_failed_at``.
+def failure_streaks(
+    runs: DataFrame, group: Sequence[str], order: Sequence[str], name: str, failing: Column, passing: Column
+) -> DataFrame:
+    """Per group and check ``name``: ``runs``, ``failed_runs``, ``flips``, ``longest_streak``, ``current_streak``
+    and ``last_failed_at``.
 
-    ``order`` starts with the observation's time and breaks all ties. Failures that follow the same
-    number of passes form one streak, so a distributed running count is the only ordered step.
+    ``failing`` and ``passing`` are arrays of a run's check names. A check that a run lists twice
+    counts once, and failed if either entry did; runs that lack it are skipped. ``order`` starts with
+    the run's time and breaks all ties.
     """
-    failed = F.col(failed)
-    counted = with_total_before(observations, "_passes_before", (~failed).cast("int"), order, group)
-    streaks = counted.groupBy(*group, "_passes_before").agg(
-        F.count_if(failed).alias("_length"),
-        F.count_if(~failed).alias("_ended"),
-        F.max(F.when(failed, F.col(order[0]))).alias("_last_failure"),
+    outcomes = F.concat(
+        F.transform(F.array_distinct(failing), lambda check: F.struct(check.alias(name), F.lit(True).alias("_failed"))),
+        F.transform(
+            F.array_except(passing, failing), lambda check: F.struct(check.alias(name), F.lit(False).alias("_failed"))
+        ),
+    )
+    # Whole runs are shuffled, and only then spelled out, so the far more numerous outcomes never are.
+    sliced = with_slice(runs, [*group, *order]).repartition("_slice")
+    observations = sliced.select("_slice", *group, *order, F.inline(outcomes))
+    return (
+        _summarize_slices(observations, [*group, name], order)
+        .groupBy(*group, name)
+        .agg(F.sort_array(F.collect_list(F.struct("_slice", "_summary")))["_summary"].alias("_slices"))
+        .withColumn("_all", F.aggregate(F.slice("_slices", 2, F.size("_slices")), F.get("_slices", 0), _end_to_end))
+        .selectExpr(
+            *group,
+            name,
+            "_all.runs",
+            "_all.failed_runs",
+            "2 * _all.streaks - int(_all.opening > 0) - int(_all.closing > 0) as flips",
+            "_all.longest as longest_streak",
+            "_all.closing as current_streak",
+            "_all.last_failed_at",
+        )
     )
-    return streaks.groupBy(*group).agg(
-        F.expr("sum(_length + _ended)").alias("runs"),
-        F.sum("_length").alias("failed_runs"),
-        F.expr("sum(if(_length > 0, int(_passes_before > 0) + _ended, 0))").alias("flips"),
-        F.max("_length").alias("longest_streak"),
-        F.expr("sum(if(_ended = 0, _length, 0))").alias("current_streak"),
-        F.max("_last_failure").alias("last_failed_at"),
+
+
+def _summarize_slices(observations: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key and slice, a ``_summary`` with the lengths of the streaks at its ``opening`` and ``closing``."""
+    so_far = Window.partitionBy(*key, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summary = f"""
+        struct(
+            count(*) as runs,
+            count_if(_failed) as failed_runs,
+            count_if(_number = _last_pass + 1) as streaks,
+            bigint(max(_number - _last_pass)) as longest,
+            count_if(_last_pass = 0) as opening,
+            count(*) - max(_last_pass) as closing,
+            max(if(_failed, {order[0]}, null)) as last_failed_at)"""
+    return (
+        observations.withColumn("_number", F.row_number().over(so_far))
+        .withColumn("_last_pass", F.max(F.expr("if(_failed, 0, _number)")).over(so_far))
+        .groupBy(*key, "_slice")
+        .agg(F.expr(summary).alias("_summary"))
+    )
+
+
+def _end_to_end(earlier: Column, later: Column) -> Column:
+    across = earlier["closing"] + later["opening"]
+    merged = ((earlier["closing"] > 0) & (later["opening"] > 0)).cast("int")
+    return F.struct(
+        (earlier["runs"] + later["runs"]).alias("runs"),
+        (earlier["failed_runs"] + later["failed_runs"]).alias("failed_runs"),
+        (earlier["streaks"] + later["streaks"] - merged).alias("streaks"),
+        F.greatest(earlier["longest"], across, later["longest"]).alias("longest"),
+        F.when(earlier["opening"] == earlier["runs"], across).otherwise(earlier["opening"]).alias("opening"),
+        F.when(later["closing"] == later["runs"], across).otherwise(later["closing"]).alias("closing"),
+        F.greatest(earlier["last_failed_at"], later["last_failed_at"]).alias("last_failed_at"),
     )

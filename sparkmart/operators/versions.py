@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 
 def mark_changes(states: DataFrame, key: Sequence[str], load: str, content: str) -> DataFrame:
-    """Add ``is_first``, ``is_last`` and ``is_changed``: the never-null ``content`` differs from that at the load before."""
+    """Add ``is_first``, ``is_last`` and ``is_changed``: the never-null ``content`` differs from the load before."""
     by_load = Window.partitionBy(*key).orderBy(load)
     return states.withColumns(
         {
@@ -22,8 +22,8 @@ def mark_changes(states: DataFrame, key: Sequence[str], load: str, content: str)
     )
 
 
-def version_history(states: DataFrame, key: Sequence[str], load: str, content: str) -> DataFrame:
-    """One row per run of loads with the same ``content``, a struct.
+def version_history(states: DataFrame, key: Sequence[str], load: str, content: str, fields: Sequence[str]) -> DataFrame:
+    """The first row of each run of loads with the same ``content``, an array with one value for each of ``fields``.
 
     Adds ``version`` (from 1), ``valid_from_load``, ``valid_to_load`` (the next version's first load),
     ``loads`` and ``changed_fields`` (the sorted names of the fields that differ from the version before).
@@ -33,14 +33,15 @@ def version_history(states: DataFrame, key: Sequence[str], load: str, content: s
     numbering = {"_number": F.row_number().over(by_load), "_end": F.count("*").over(all_loads) + 1}
     starts = mark_changes(states, key, load, content).withColumns(numbering).where("is_first or is_changed")
 
-    fields = sorted(states.schema[content].dataType.names)
-    differing = (F.when(~F.col(content)[name].eqNullSafe(F.col("_before")[name]), name) for name in fields)
-    return starts.withColumn("_before", F.coalesce(F.lag(content).over(by_load), content)).select(
-        *key,
-        F.row_number().over(by_load).alias("version"),
-        F.col(load).alias("valid_from_load"),
-        F.lead(load).over(by_load).alias("valid_to_load"),
-        (F.coalesce(F.lead("_number").over(by_load), "_end") - F.col("_number")).alias("loads"),
-        content,
-        F.array_compact(F.array(*differing)).alias("changed_fields"),
+    versions = starts.withColumns(
+        {
+            "version": F.row_number().over(by_load),
+            "valid_from_load": F.col(load),
+            "valid_to_load": F.lead(load).over(by_load),
+            "loads": F.coalesce(F.lead("_number").over(by_load), "_end") - F.col("_number"),
+            "_before": F.coalesce(F.lag(content).over(by_load), content),
+        }
     )
+    changed = F.filter(F.lit(list(fields)), lambda _, index: ~F.get(content, index).eqNullSafe(F.get("_before", index)))
+    helpers = ("is_first", "is_last", "is_changed", *numbering, "_before")
+    return versions.withColumn("changed_fields", F.sort_array(changed)).drop(*helpers)

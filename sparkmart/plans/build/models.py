@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.text import title_case_list
 from sparkmart.models.breeds import read_staging
+from sparkmart.models.catalog import build_catalog
 from sparkmart.models.marts import MARTS
-from sparkmart.models.release import LAYERS, write_models
+from sparkmart.models.release import LAYERS, derive_models, write_models
 from sparkmart.models.scores import build_scores
 from sparkmart.models.staging import build_staging
 from sparkmart.operators.joins import union_all
+from sparkmart.scratch import materialized
 from sparkmart.sources.tables import LOAD_ID, read_table
 from sparkmart.sources.warehouse import open_target
 
@@ -28,8 +30,8 @@ def stage_as_of_date(spark: SparkSession, data_dir: str, as_of: str = "2025-03-0
     """Reproduce staging from the loads that had succeeded before ``as_of``, an ISO date or time in UTC."""
     moment = datetime.fromisoformat(as_of)
     cutoff = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
-    runs = read_table(spark, data_dir, "load_runs")
-    loads = runs.where(f"status = 'success' and finished_at < timestamp_ntz '{cutoff}'").select(F.col("load_id").alias(LOAD_ID))
+    runs = read_table(spark, data_dir, "load_runs").withColumnRenamed("load_id", LOAD_ID)
+    loads = runs.where(f"status = 'success' and finished_at < timestamp_ntz '{cutoff}'")
     return build_staging(read_table(spark, data_dir, "breed_raw").join(loads, LOAD_ID, "left_semi"))
 
 
@@ -82,6 +84,12 @@ def rebuild_models(spark: SparkSession, data_dir: str, output: str | None = None
     return union_all([_describe(name, rows) for name, rows in models.items()])
 
 
+def document_models(spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev") -> DataFrame:
+    """Replace ``catalog``: every model's columns with their meaning, type and tests, and how well they are filled."""
+    models = derive_models(materialized(read_staging(spark, data_dir), "staging"))
+    return open_target(spark, output, target).replace("catalog", build_catalog(models))
+
+
 def _build_mart(spark: SparkSession, data_dir: str, output: str | None, target: str, name: str) -> DataFrame:
     return open_target(spark, output, target).replace(name, MARTS[name](read_staging(spark, data_dir)))
 

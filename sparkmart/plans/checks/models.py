@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.models.breeds import read_breeds, read_staging
-from sparkmart.models.expectations import PLAUSIBLE, PLAUSIBLE_MEAN_LIFE_SPAN, PLAUSIBLE_MEDIAN_WEIGHT, SUITES, measure_rules
+from sparkmart.models.expectations import (
+    PLAUSIBLE,
+    PLAUSIBLE_MEAN_LIFE_SPAN,
+    PLAUSIBLE_MEDIAN_WEIGHT,
+    SUITES,
+    measure_rules,
+)
 from sparkmart.models.marts import with_measures
 from sparkmart.models.release import derive_models
 from sparkmart.models.staging import MEASURES
 from sparkmart.operators.joins import join_null_safe
 from sparkmart.operators.ordering import exact_statistics
+from sparkmart.operators.tuning import computed_once
 from sparkmart.quality.declared import run_declared
 from sparkmart.quality.rules import between
 from sparkmart.quality.suite import row_failures, run_suite
@@ -56,9 +63,11 @@ def run_declared_rules(spark: SparkSession, data_dir: str, output: str | None =
 
 def store_fact_failures(spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev") -> DataFrame:
     """Replace ``fact_audit``: each measure that breaks a test, with the text and the load that it came from."""
-    failures = row_failures(with_measures(read_staging(spark, data_dir)), measure_rules())
+    sources = {measure: source.text for measure, source in MEASURES.items()}
+    facts = with_measures(read_staging(spark, data_dir))
+    failures = row_failures(computed_once(facts, "breed_id", *PLAUSIBLE, *sources.values(), LOAD_ID), measure_rules())
     values = " ".join(f"when '{column}' then double({column})" for column in PLAUSIBLE)
-    texts = " ".join(f"when startswith(test_id, '{measure}') then {source.text}" for measure, source in MEASURES.items())
+    texts = " ".join(f"when startswith(test_id, '{measure}') then {text}" for measure, text in sources.items())
     audit = failures.selectExpr(
         "test_id",
         "breed_id",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sparkmart.models.breeds import read_breeds
 from sparkmart.models.marts import AVERAGES, MEDIUM
 from sparkmart.operators.ordering import Ranking, with_ranks, with_row_number
+from sparkmart.operators.tuning import computed_once
 from sparkmart.scratch import materialized
 from sparkmart.sources.warehouse import open_target
 
@@ -29,21 +30,20 @@ def top_longevity(spark: SparkSession, data_dir: str, places: int = 10) -> DataF
 
 def recommend_breeds(spark: SparkSession, data_dir: str, min_score: int = 6, weight_class: str = MEDIUM) -> DataFrame:
     """Place all breeds of a weight class that reach a family score: by score, then life span, then id."""
-    of_class = (
-        read_breeds(spark, data_dir)
-        .where(F.col("weight_class") == weight_class)
-        .select("breed_id", "breed_name", "family_friendly_score", "weight_kg_avg", "life_span_years_avg")
-    )
-    # Sorting reads its input twice, first to sample it, and scoring is the costly part.
-    candidates = materialized(of_class, "candidates").where(F.col("family_friendly_score") >= min_score)
+    shown = ["breed_id", "breed_name", "family_friendly_score", "weight_kg_avg", "life_span_years_avg"]
+    wanted = (F.col("weight_class") == weight_class) & (F.col("family_friendly_score") >= min_score)
+    breeds = computed_once(read_breeds(spark, data_dir), *shown, "weight_class")
+    # Sorting reads its input twice, first to sample it.
+    candidates = materialized(breeds.where(wanted).select(*shown), "candidates")
     order = [F.desc("family_friendly_score"), F.desc_nulls_last("life_span_years_avg"), "breed_id"]
     return with_row_number(candidates, "place", order)
 
 
 def sweet_spot_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the breeds that live 10 to 15 years and weigh 10 to 35 kg, with their family category."""
-    measures, verdicts = ["life_span_years_avg", "weight_kg_avg"], ["family_friendly_score", "family_friendly_category"]
-    return read_breeds(spark, data_dir).where(SWEET_SPOT).select("breed_id", "breed_name", *measures, *verdicts)
+    measures = ["life_span_years_avg", "weight_kg_avg"]
+    verdicts = ["family_friendly_score", "family_friendly_category"]
+    return computed_once(read_breeds(spark, data_dir), "breed_id", "breed_name", *measures, *verdicts).where(SWEET_SPOT)
 
 
 def rank_breeds(spark: SparkSession, data_dir: str) -> DataFrame:

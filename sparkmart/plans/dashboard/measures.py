@@ -10,6 +10,7 @@ from sparkmart.models.marts import AVERAGES
 from sparkmart.models.scores import HIGHLY_FRIENDLY_FROM
 from sparkmart.operators.least_squares import pair_sums, with_correlation
 from sparkmart.operators.sketches import estimated_percentiles
+from sparkmart.operators.tuning import computed_once
 from sparkmart.scratch import checkpointed
 
 BUCKET_WIDTHS = {"life_span_years_avg": 1, "weight_kg_avg": 5, "height_cm_avg": 5}
@@ -66,7 +67,7 @@ def size_lifespan_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin the scatter plot of weight against life span, so that it can be drawn for any number of breeds."""
     axes = {"weight_from": "weight_kg_avg", "life_span_from": "life_span_years_avg"}
     return (
-        read_breeds(spark, data_dir)
+        computed_once(read_breeds(spark, data_dir), *axes.values(), "family_friendly_score")
         .where("weight_kg_avg is not null and life_span_years_avg is not null")
         .groupBy(*(bucket_start(metric, BUCKET_WIDTHS[metric]).alias(axis) for axis, metric in axes.items()))
         .agg(
@@ -79,8 +80,9 @@ def size_lifespan_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_lifespan_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how life span falls with weight among the plausible breeds, overall and per breed group."""
-    sums = pair_sums(in_halves("weight_kg_avg"), in_halves("life_span_years_avg"))
-    plausible = read_breeds(spark, data_dir).where(all_plausible("weight_kg_avg", "life_span_years_avg"))
+    measures = ["weight_kg_avg", "life_span_years_avg"]
+    sums = pair_sums(*map(in_halves, measures))
+    plausible = computed_once(read_breeds(spark, data_dir), "breed_group", *measures).where(all_plausible(*measures))
     groups = checkpointed(plausible.groupBy("breed_group").agg(*sums.values()))
     overall = groups.agg(F.lit("all").alias("scope"), *(F.sum(name).alias(name) for name in sums))
     scopes = groups.withColumn("scope", F.lit("group")).unionByName(overall, allowMissingColumns=True)

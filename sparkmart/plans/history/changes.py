@@ -4,38 +4,30 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.digests import content_digest
-from sparkmart.functions.text import clean_text
+from sparkmart.functions.text import clean_text, trim_if_padded
 from sparkmart.operators.latest import latest_per_key
 from sparkmart.operators.versions import mark_changes, version_history
 from sparkmart.sources.tables import LOAD_ID, RAW_TEXT_COLUMNS, RECENCY, ROW_ID, read_table
 from sparkmart.sources.warehouse import open_dataset
 
-PROSE_COLUMNS = ("description", "history")
-
 
 def breed_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw table into numbered versions of each breed, with their validity and the fields that changed."""
-    fields = (
-        (F.sha2(clean_text(name), 256) if name in PROSE_COLUMNS else clean_text(name)).alias(name)
-        for name in RAW_TEXT_COLUMNS
-    )
-    states = _content_per_load(read_table(spark, data_dir, "breed_raw"), F.struct(*fields))
-    return version_history(states, ["id"], LOAD_ID, "content").selectExpr(
-        "id as breed_id",
-        "version",
-        "valid_from_load",
-        "valid_to_load",
-        "bigint(loads) as loads",
-        "content.name as breed_name",
-        "content.temperament",
+    shown = {"breed_name": "name", "temperament": "temperament"}
+    # A field is only compared with its own last value, so 64 bits of it are plenty, and far less to shuffle.
+    hashes = F.expr("transform(texts, text -> xxhash64(text))")
+    states = _content_per_load(read_table(spark, data_dir, "breed_raw"), hashes, *shown.values())
+    return version_history(states, ["id"], LOAD_ID, "content", RAW_TEXT_COLUMNS).select(
+        F.col("id").alias("breed_id"),
+        *("version", "valid_from_load", "valid_to_load", "loads"),
+        *(clean_text(source).alias(name) for name, source in shown.items()),
         "changed_fields",
     )
 
 
 def load_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per load the breeds that were new, changed or merely sent again, and those known so far."""
-    digest = content_digest(*(clean_text(name).alias(name) for name in RAW_TEXT_COLUMNS))
-    states = _content_per_load(read_table(spark, data_dir, "breed_raw"), digest)
+    states = _content_per_load(read_table(spark, data_dir, "breed_raw"), content_digest("texts"))
     loads = (
         mark_changes(states, ["id"], LOAD_ID, "content")
         .groupBy(F.col(LOAD_ID).alias("load_id"))
@@ -84,6 +76,9 @@ def stages_alike(raw: DataFrame, other: DataFrame) -> bool:
     return balance.where("`sum(side)` != 0").isEmpty()
 
 
-def _content_per_load(raw: DataFrame, content: Column) -> DataFrame:
-    states = raw.where("id is not null").select("id", *RECENCY, content.alias("content"))
+def _content_per_load(raw: DataFrame, content: Column, *carried: str) -> DataFrame:
+    """Each id's ``content`` at each of its loads, computed from ``texts``: its trimmed text columns, null as empty."""
+    texts = F.transform(F.array(*RAW_TEXT_COLUMNS), lambda text: F.coalesce(trim_if_padded(text), F.lit("")))
+    cleaned = raw.where("id is not null").withColumn("texts", texts)
+    states = cleaned.select("id", *RECENCY, content.alias("content"), *carried)
     return latest_per_key(states, ["id", LOAD_ID], [ROW_ID]).drop(ROW_ID)

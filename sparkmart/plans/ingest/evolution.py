@@ -8,7 +8,8 @@ from sparkmart.operators.inference import InferredColumn, apply_layout, extend_l
 from sparkmart.operators.latest import not_seen_before
 from sparkmart.operators.lineage import with_lineage
 from sparkmart.operators.payloads import explode_records
-from sparkmart.operators.schemas import SEPARATOR, compare_schemas, flatten_structs
+from sparkmart.operators.schemas import SEPARATOR, compare_schemas, filled_counts, split_off_lists
+from sparkmart.session import COMPILABLE_METHODS, session_defaults
 from sparkmart.sources.loader import RAW_TABLE, land, read_responses
 from sparkmart.sources.responses import accepted, with_record_lineage
 from sparkmart.sources.tables import LOAD_ID, RECENCY, ROW_ID, literal_table, read_as_stored, read_incoming, read_table
@@ -32,12 +33,22 @@ def append_evolving_load(spark: SparkSession, data_dir: str, output: str | None
     return draft.read(RAW_TABLE)
 
 
+def load_list_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None, column: str = "alt_names"
+) -> DataFrame:
+    """Append the incoming records as flat tables, each list as a child table, and return that of one ``column``."""
+    tables = split_off_lists(read_as_stored(spark, data_dir, "breed_incoming"), "breeds", ROW_ID)
+    with open_dataset(spark, output, "flat").draft() as draft:
+        for name, rows in tables.items():
+            draft.append(name, rows)
+    return draft.read(f"breeds{SEPARATOR}{column}")
+
+
 def check_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the incoming load's columns, types and order with the raw table's, before it is appended."""
-    incoming = flatten_structs(read_as_stored(spark, data_dir, "breed_incoming"))
+    incoming = read_incoming(spark, data_dir)
     comparison = compare_schemas(read_as_stored(spark, data_dir, "breed_raw").schema, incoming.schema)
-    counts = ", ".join(f"{sql_literal(name)}, count({quoted(name)})" for name in incoming.columns)
-    filled = incoming.selectExpr(f"map({counts}) counts").selectExpr("explode(counts) as (column_name, incoming_filled)")
+    filled = filled_counts(incoming).selectExpr("column_name", "filled_rows as incoming_filled")
     return literal_table(spark, comparison, _COMPARISON_SCHEMA).join(filled, "column_name", "left")
 
 
@@ -74,13 +85,15 @@ def load_inferred_schema(
     with open_dataset(spark, output).draft() as draft:
         layout = []
         if INFERRED_TABLE in draft:
-            layout = [InferredColumn(name, tuple(path), kind) for name, path, kind in draft.read(INFERRED_LAYOUT).collect()]
+            stored = draft.read(INFERRED_LAYOUT).collect()
+            layout = [InferredColumn(name, tuple(path), kind) for name, path, kind in stored]
             responses = not_seen_before(responses, draft.read(INFERRED_TABLE), "response_id", "response_id")
         records = with_record_lineage(explode_records(responses, "body"))
         fixed = ["response_id", "position", *RECENCY, OVERFLOW]
         layout = extend_layout(layout, records, "load_id", fixed, max_columns)
         overflow = F.to_json("record") if len(layout) >= max_columns else F.lit(None).cast("string")
-        draft.append(INFERRED_TABLE, apply_layout(records.withColumn(OVERFLOW, overflow), layout, fixed))
+        with session_defaults(spark, COMPILABLE_METHODS):
+            draft.append(INFERRED_TABLE, apply_layout(records.withColumn(OVERFLOW, overflow), layout, fixed))
         columns = literal_table(spark, layout, "name string, path array<string>, kind string")
         draft.replace(INFERRED_LAYOUT, columns.coalesce(1))
     return draft.read(INFERRED_TABLE)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.sources.loader import DEFAULT_PREFIX, open_loader, read_responses
+from sparkmart.sources.responses import read_response_files
 from sparkmart.sources.tables import LOAD_ID, read_table
 
 
@@ -25,15 +26,14 @@ def ingest_outcomes(
     dataset: str = "raw",
 ) -> DataFrame:
     """Ingest the responses and answer for each: success or error, why, and how many records it loaded."""
-    landed = open_loader(spark, output, archive, prefix, dataset).ingest(read_responses(spark, data_dir))
-    return landed.selectExpr(
-        "response_id",
-        "load_id",
-        "if(reason is null, 'success', 'error') as status",
-        "if(reason is null, 200, 500) as code",
-        "reason",
-        "records",
-    )
+    return _answers(open_loader(spark, output, archive, prefix, dataset).ingest(read_responses(spark, data_dir)))
+
+
+def ingest_saved_responses(
+    spark: SparkSession, data_dir: str, output: str | None = None, archive: str | None = None
+) -> DataFrame:
+    """Like ``ingest_outcomes``, for a folder in which a fetcher saves each response as a ``.json`` file."""
+    return _answers(open_loader(spark, output, archive).ingest(read_response_files(spark, data_dir)))
 
 
 def resume_ingest(
@@ -64,3 +64,14 @@ def resume_ingest(
             "ids as distinct_ids",
         )
     )
+
+
+def _answers(landed: DataFrame) -> DataFrame:
+    return landed.selectExpr(
+        "response_id",
+        "load_id",
+        "if(reason is null, 'success', 'error') as status",
+        "if(reason is null, 200, 500) as code",
+        "reason",
+        "records",
+    )

@@ -10,6 +10,7 @@ from sparkmart.models.expectations import all_plausible
 from sparkmart.models.marts import AVERAGES, WEIGHT_CEILINGS
 from sparkmart.operators.clustering import cluster_cells
 from sparkmart.operators.least_squares import fit_linear
+from sparkmart.operators.tuning import computed_once
 from sparkmart.scratch import materialized
 
 # In the scatter plot, this many kilograms are as far apart as one year.
@@ -23,10 +24,11 @@ def cluster_size_lifespan(spark: SparkSession, data_dir: str, max_iterations: in
     240 by 59 different points.
     """
     starting_clusters = dict(enumerate(WEIGHT_CEILINGS.values(), 1))
+    measures = ["weight_kg_avg", "life_span_years_avg"]
     cells = (
-        read_breeds(spark, data_dir)
-        .where(all_plausible("weight_kg_avg", "life_span_years_avg"))
-        .groupBy("weight_kg_avg", "life_span_years_avg")
+        computed_once(read_breeds(spark, data_dir), *measures, "is_family_friendly")
+        .where(all_plausible(*measures))
+        .groupBy(*measures)
         .agg(F.expr("count(*) as breeds"), F.expr("count_if(is_family_friendly) as friendly_breeds"))
         .withColumn("cluster", band_below("weight_kg_avg", starting_clusters, len(starting_clusters) + 1))
     )

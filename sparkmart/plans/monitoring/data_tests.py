@@ -1,6 +1,6 @@
 """Read the result files of past data-test runs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.filesystem import FileSystem
@@ -47,23 +47,15 @@ def report_test_runs(spark: SparkSession, data_dir: str, output: str | None = No
 
 def flaky_test_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find flaky and long-broken tests: per deployment, target and test that ever failed, its flips and streaks."""
-    # A test that a run lists twice is one observation, and failed if either entry did.
-    observations = (
-        read_table(spark, data_dir, "test_runs")
-        .selectExpr(
-            *("deployment_id", "target", "finished_at", "run_id"),
-            "filter(results.unique_id, (test, i) -> results.status[i] = 'fail') as failing",
-            "filter(results.unique_id, (test, i) -> results.status[i] in ('pass', 'warn')) as passing",
-        )
-        .selectExpr(
-            "* except (failing, passing)",
-            """inline(concat(
-                transform(array_distinct(failing), test -> (test as unique_id, true as failed)),
-                transform(array_except(passing, failing), test -> (test as unique_id, false as failed))))""",
-        )
-        .where("unique_id is not null")
+    runs = read_table(spark, data_dir, "test_runs").selectExpr(
+        "* except (results)", "results.unique_id as tests", "results.status as statuses"
     )
-    streaks = failure_streaks(observations, ["deployment_id", "target", "unique_id"], ["finished_at", "run_id"], "failed")
+
+    def tests_with(statuses: str) -> Column:
+        return F.expr(f"filter(tests, (test, position) -> test is not null and statuses[position] in ({statuses}))")
+
+    group, order = ["deployment_id", "target"], ["finished_at", "run_id"]
+    streaks = failure_streaks(runs, group, order, "unique_id", tests_with("'fail'"), tests_with("'pass', 'warn'"))
     return streaks.where("failed_runs > 0")
 
 

@@ -8,7 +8,7 @@ from sparkmart.functions.keywords import Keywords, matching_keywords, occurs_as_
 from sparkmart.models.breeds import read_staging
 from sparkmart.models.scores import FAMILY_KEYWORDS, family_category
 from sparkmart.operators.lexicons import score_against_lexicons
-from sparkmart.operators.parallelism import spread_small_input
+from sparkmart.operators.tuning import spread_small_input
 from sparkmart.sources.tables import read_table
 
 DOCUMENT_KEYWORDS = {"the": 3, "with": 2, "of the": 2, "ou": -1, "license": -5}

@@ -50,7 +50,7 @@ def row_failures(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     """Each row once for every rule that it breaks, with that rule's ``test_id``."""
     any_broken = " or ".join(rule.broken for rule in rules) or "false"
     verdicts = ", ".join(f"if({rule.broken}, {sql_literal(rule.test_id)}, null)" for rule in rules) or "string(null)"
-    return rows.where(any_broken).selectExpr(f"explode(array({verdicts})) as test_id", "*").where("test_id is not null")
+    return rows.where(any_broken).selectExpr(f"explode(array({verdicts})) test_id", "*").where("test_id is not null")
 
 
 def suite_results(failures: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -36,7 +36,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """A job's output location: the one given, or for a trial run a new scratch folder."""
-    return output.rstrip("/") if output else new_folder(spark, "output")
+    if output is None:
+        return new_folder(spark, "output")
+    if not output.strip():
+        raise ValueError("missing required setting: a location is blank")
+    return output.rstrip("/")
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,11 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 5
 
+# The JVM never compiles a longer method, so for very wide rows Spark should generate several.
+COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 DEFAULT_SETTINGS = {
+    **COMPILABLE_METHODS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.operators.latest import not_seen_before
-from sparkmart.operators.parallelism import spread_small_input
+from sparkmart.operators.tuning import spread_small_input
 from sparkmart.scratch import materialized, output_folder
 from sparkmart.sources.archive import write_archives
 from sparkmart.sources.responses import accepted, raw_rows, with_outcome
@@ -83,8 +83,9 @@ class Loader:
 def open_loader(
     spark: SparkSession, output: str | None, archive: str | None, prefix: str = DEFAULT_PREFIX, dataset: str = "raw"
 ) -> Loader:
-    """A loader for a job, which writes to a scratch folder where it is given no location."""
-    return Loader(spark, output_folder(spark, output), output_folder(spark, archive or output), prefix, dataset)
+    """A loader for a job. The archive lies in ``<output>/archive`` unless it is given a location of its own."""
+    output = output_folder(spark, output)
+    return Loader(spark, output, f"{output}/archive" if archive is None else archive, prefix, dataset)
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,16 +53,21 @@ DECLARED_SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies: a Parquet file, or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` by its declared columns, or as stored if none are declared."""
+    """Read a table by its declared columns, or as stored if none are declared."""
     if name not in DECLARED_SCHEMAS:
         return read_as_stored(spark, data_dir, name)
-    return spark.read.schema(DECLARED_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(DECLARED_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the columns that its files have."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_incoming(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,12 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.draft().read(table)
 
+    def create_views(self) -> None:
+        """Let Spark SQL select from the tables, as they are published now, by their names."""
+        published = self.draft()
+        for table in published.tables:
+            published.read(table).createOrReplaceTempView(table)
+
     def draft(self) -> "Draft":
         """Start a set of changes from the tables as they are now."""
         return Draft(self, self._manifest()[1]["tables"])

@@ -1,5 +1,5 @@
 """Keep tables current as rows arrive.
 
 Each ``follow_*`` function turns any streaming DataFrame into a writer that is ready to start. Each
-``stream_*`` job replays a stored table through one, as for a backfill, and returns the final table.
+``stream_*`` job feeds one the files that a table has gained since its last run, and returns the result.
 """

@@ -1,17 +1,19 @@
-"""Write a stream to a warehouse exactly once, and replay stored tables as streams."""
+"""Read stored tables as streams, and write streams to a warehouse exactly once."""
 
+import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sparkmart.filesystem import FileSystem
 from sparkmart.session import session_defaults
+from sparkmart.sources.tables import read_table, table_path
 from sparkmart.sources.warehouse import Draft, Warehouse
 
-DELIVERIES = 3
+BATCHES = 3
 
 # State that grows with the stream is kept on disk, and each batch checkpoints only its changes.
 STATE_SETTINGS = {
@@ -19,6 +21,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 Follower = Callable[[DataFrame, Warehouse], DataStreamWriter]
@@ -50,37 +53,40 @@ def add_to_counts(draft: Draft, table: str, steps: DataFrame, key: str) -> None:
     draft.replace(table, totals.where(" or ".join(f"{name} != 0" for name in counts)))
 
 
-def replay(rows: DataFrame, follow: Follower, warehouse: Warehouse, deliveries: int = DELIVERIES) -> None:
-    """Feed a table to a stream in several deliveries of files, stopping and restarting it after each.
+def start(writer: DataStreamWriter, warehouse: Warehouse) -> StreamingQuery:
+    """Start a stream with its state on disk and one state store per core, unless the session says otherwise."""
+    spark = warehouse.spark
+    stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with session_defaults(spark, STATE_SETTINGS | stores):
+        return writer.start()
 
-    Rows are dealt out in turn, so they arrive out of order and copies in different batches. A replay
-    that was cut short goes on with the deliveries that are still waiting.
+
+def follow_table(
+    data_dir: str, table: str, columns: Sequence[str], follow: Follower, warehouse: Warehouse, batches: int = BATCHES
+) -> None:
+    """Stream a table's files through ``follow`` in some ``batches``, and stop when none is left.
+
+    A later run goes on from the stream's checkpoint, and so reads only the files that are new.
     """
-    spark = rows.sparkSession
-    folder = f"{warehouse.folder}/_replays/{follow.__name__}"
-    files = FileSystem(spark, folder)
-    if not files.exists(f"{folder}/waiting"):
-        files.move(_deal(rows, f"{folder}/{uuid.uuid4().hex}", deliveries), f"{folder}/waiting")
-    files.make_folder(f"{folder}/arrived")
-    stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/arrived", recursiveFileLookup=True)
-    writer = follow(stream, warehouse).trigger(availableNow=True)
-
-    waiting = files.names(f"{folder}/waiting")
-    while True:
-        if waiting:
-            delivery = waiting.pop(0)
-            files.move(f"{folder}/waiting/{delivery}", f"{folder}/arrived/{delivery}")
-        with session_defaults(spark, STATE_SETTINGS):
-            query = writer.start()
-        query.awaitTermination()
-        if not waiting:
-            return
-
-
-def _deal(rows: DataFrame, folder: str, deliveries: int) -> str:
-    dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    dealt.write.partitionBy("delivery").parquet(folder)
-    if not FileSystem(rows.sparkSession, folder).names(folder):
-        # Even an empty table is delivered once, so that the stream creates its tables.
-        rows.write.parquet(f"{folder}/delivery=0")
-    return folder
+    spark = warehouse.spark
+    rows, folder = read_table(spark, data_dir, table).select(*columns), table_path(data_dir, table)
+    if stamp := FileSystem(spark, folder).file_stamp(folder):
+        # A file can't be spread over several batches, so a table that is one file is split first.
+        inbox = f"{warehouse.folder}/_inbox/{follow.__name__}"
+        files = _split_file(rows, batches, f"{inbox}/{stamp}", f"{warehouse.folder}/_pending/{uuid.uuid4().hex}")
+        folder = inbox
+    else:
+        files = len(rows.inputFiles())
+    options = {"maxFilesPerTrigger": max(1, math.ceil(files / batches)), "recursiveFileLookup": bool(stamp)}
+    stream = spark.readStream.schema(rows.schema).options(**options).parquet(folder)
+    start(follow(stream, warehouse).trigger(availableNow=True), warehouse).awaitTermination()
+
+
+def _split_file(rows: DataFrame, batches: int, folder: str, pending: str) -> int:
+    """Write the rows to ``folder`` unless they are there already, and count its files."""
+    files = FileSystem(rows.sparkSession, folder)
+    if not files.exists(folder):
+        pieces = batches * rows.rdd.getNumPartitions()
+        rows.write.option("maxRecordsPerFile", rows.count() // pieces + 1).parquet(pending)
+        files.move(pending, folder)
+    return len(files.names(folder))

@@ -9,19 +9,20 @@ from sparkmart.models.expectations import plausible
 from sparkmart.models.marts import with_measures
 from sparkmart.models.release import staged_changes
 from sparkmart.models.scores import with_scores
-from sparkmart.models.staging import STAGING_COLUMNS, clean_rows
+from sparkmart.models.staging import clean_rows
 from sparkmart.operators.latest import latest_per_key, newer_than_stored
 from sparkmart.quality.rules import not_null
 from sparkmart.scratch import materialized
-from sparkmart.sources.tables import LOAD_ID, RECENCY, ROW_ID, read_table
+from sparkmart.sources.tables import LOAD_ID, RAW_COLUMNS, RECENCY, ROW_ID
 from sparkmart.sources.warehouse import Draft, Warehouse, open_target
-from sparkmart.streaming.batches import DELIVERIES, add_to_counts, into_warehouse, replay
+from sparkmart.streaming.batches import BATCHES, add_to_counts, follow_table, into_warehouse
 
 TRAIT_COUNTS = "trait_counts"
 COUNTED_TEMPERAMENTS = "counted_temperaments"
 LOAD_CHECKS = "load_checks"
 LOAD_CHECK_FAILURES = "load_check_failures"
 
+CHECKED_COLUMNS = ("id", "name", "weight__metric", "height__metric", "life_span", *RECENCY)
 ARRIVAL_RULES = {
     "null_id": not_null("breed_id"),
     "null_name": not_null("breed_name"),
@@ -75,10 +76,11 @@ def follow_load_checks(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter
         steps = checked.selectExpr("load_id", "1L as checked", *faults, "bigint(failing_row is not null) failing_rows")
         add_to_counts(draft, LOAD_CHECKS, steps, "load_id")
 
+    cleaned = clean_rows(raw.select(*CHECKED_COLUMNS))
     # Only failing rows carry their content through the shuffle.
-    failing_row = f"if({' or '.join(ARRIVAL_RULES)}, struct({', '.join(STAGING_COLUMNS)}), null) as failing_row"
+    failing_row = f"if({' or '.join(ARRIVAL_RULES)}, struct({', '.join(cleaned.columns)}), null) as failing_row"
     verdicts = (
-        with_measures(clean_rows(raw))
+        with_measures(cleaned)
         .selectExpr("*", *(f"{rule.broken} is true as {name}" for name, rule in ARRIVAL_RULES.items()))
         .selectExpr(ROW_ID, f"{LOAD_ID} as load_id", *ARRIVAL_RULES, failing_row)
     )
@@ -86,28 +88,27 @@ def follow_load_checks(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 
 
 def stream_current_breeds(
-    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev", deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev", batches: int = BATCHES
 ) -> DataFrame:
     """Keep a stored staging table current from the raw rows as a stream; it ends up equal to the batch model."""
     warehouse = open_target(spark, output, target)
-    replay(read_table(spark, data_dir, "breed_raw"), follow_current_breeds, warehouse, deliveries)
+    follow_table(data_dir, "breed_raw", RAW_COLUMNS, follow_current_breeds, warehouse, batches)
     return warehouse.read("staging")
 
 
 def stream_trait_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev", deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev", batches: int = BATCHES
 ) -> DataFrame:
     """Keep the dashboard's breeds per trait current from the raw rows as a stream."""
     warehouse = open_target(spark, output, target)
-    raw = read_table(spark, data_dir, "breed_raw").select("id", "temperament", *RECENCY)
-    replay(raw, follow_trait_counts, warehouse, deliveries)
+    follow_table(data_dir, "breed_raw", ["id", "temperament", *RECENCY], follow_trait_counts, warehouse, batches)
     return warehouse.read(TRAIT_COUNTS)
 
 
 def stream_load_checks(
-    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev", deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev", batches: int = BATCHES
 ) -> DataFrame:
     """Run the key, name and range tests on the raw rows as a stream, with running failure counts per load."""
     warehouse = open_target(spark, output, target)
-    replay(read_table(spark, data_dir, "breed_raw"), follow_load_checks, warehouse, deliveries)
+    follow_table(data_dir, "breed_raw", CHECKED_COLUMNS, follow_load_checks, warehouse, batches)
     return warehouse.read(LOAD_CHECKS)

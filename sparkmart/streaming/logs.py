@@ -9,9 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from sparkmart.operators.joins import join_null_safe
 from sparkmart.operators.rate_limit import rate_limit
 from sparkmart.scratch import materialized
-from sparkmart.sources.tables import read_table
 from sparkmart.sources.warehouse import Draft, Warehouse, open_target
-from sparkmart.streaming.batches import DELIVERIES, into_warehouse, replay
+from sparkmart.streaming.batches import BATCHES, follow_table, into_warehouse
 
 HOURLY_ERRORS = "hourly_errors"
 ALERT_ENTRIES = "alert_entries"
@@ -31,6 +30,7 @@ POLICIES = {
     "run_failures": Policy(f"{_GLOBAL_ERROR} and component in ('data-tests', 'ingestion')", 1800),
 }
 
+_WATCHED_COLUMNS = ("entry_id", "deployment_id", "logged_at", "resource_type", "component", "severity", "summary")
 _ALERT_GROUP = ["policy", "deployment_id"]
 
 
@@ -71,20 +71,20 @@ def follow_failure_alerts(logs: DataFrame, warehouse: Warehouse) -> DataStreamWr
 
 
 def stream_hourly_errors(
-    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev", deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev", batches: int = BATCHES
 ) -> DataFrame:
     """Count the log stream's entries, errors, warnings and failed tests per component and hour."""
     warehouse = open_target(spark, output, target)
-    replay(read_table(spark, data_dir, "service_logs").drop("message"), follow_hourly_errors, warehouse, deliveries)
+    follow_table(data_dir, "service_logs", _WATCHED_COLUMNS, follow_hourly_errors, warehouse, batches)
     return warehouse.read(HOURLY_ERRORS)
 
 
 def stream_failure_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev", deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev", batches: int = BATCHES
 ) -> DataFrame:
     """Raise rate-limited alerts from the log stream when data tests or ingest runs fail."""
     warehouse = open_target(spark, output, target)
-    replay(read_table(spark, data_dir, "service_logs").drop("message"), follow_failure_alerts, warehouse, deliveries)
+    follow_table(data_dir, "service_logs", _WATCHED_COLUMNS, follow_failure_alerts, warehouse, batches)
     return warehouse.read(NOTIFICATIONS)
 
 
@@ -103,9 +103,12 @@ def _revise_notifications(draft: Draft, batch: DataFrame) -> None:
         .agg(F.expr("coalesce(max(logged_at), max(earliest)) as restart")),
         "restarts",
     )
+    (first_restart,) = restarts.selectExpr("string(min(restart))").first()
 
     def reopened(rows: DataFrame) -> DataFrame:
-        return rows.join(restarts, _ALERT_GROUP).where("logged_at >= restart")
+        # The first filter reaches the scan, which then skips the files of settled history.
+        recent = rows.where(F.col("logged_at") >= F.lit(first_restart).cast("timestamp_ntz"))
+        return recent.join(restarts, _ALERT_GROUP).where("logged_at >= restart")
 
     revised = _notifications(reopened(draft.read(ALERT_ENTRIES)))
     draft.upsert(NOTIFICATIONS, revised, ["policy", "entry_id"], remove=reopened(stored))

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sparkmart.sources.loader import RAW_TABLE, RESPONSE_LOG, append_new_responses, land, read_responses
+from sparkmart.sources.loader import RAW_TABLE, RESPONSE_LOG, append_responses, land
 from sparkmart.sources.responses import rejected
 from sparkmart.sources.tables import LOAD_ID
 from sparkmart.sources.warehouse import Draft, Warehouse, open_dataset
-from sparkmart.streaming.batches import DELIVERIES, into_warehouse, replay
+from sparkmart.streaming.batches import BATCHES, follow_table, into_warehouse
 
 REJECTED_RESPONSES = "rejected_responses"
 
@@ -18,18 +18,18 @@ def follow_responses(responses: DataFrame, warehouse: Warehouse) -> DataStreamWr
 
     def load(draft: Draft, batch: DataFrame) -> None:
         landed = land(batch)
-        append_new_responses(draft, landed)
+        append_responses(draft, landed)
         draft.append(REJECTED_RESPONSES, rejected(landed))
 
     return into_warehouse(responses, warehouse, "responses", load)
 
 
 def stream_ingest_responses(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Ingest the responses as a stream, and count each load's responses, stored records and ids."""
     warehouse = open_dataset(spark, output)
-    replay(read_responses(spark, data_dir), follow_responses, warehouse, deliveries)
+    follow_table(data_dir, "api_responses", ["*"], follow_responses, warehouse, batches)
     outcomes = (
         warehouse.read(RESPONSE_LOG)
         .groupBy("load_id")
