@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmart.functions.columns import ColumnOrName, quoted
+from sparkmart.functions.columns import ColumnOrName, quoted, sql_literal
 
 # 2**14 registers give a standard error of 0.8%.
 LOG_REGISTERS = 14
@@ -43,19 +43,16 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float) -> Data
     the share are never returned; those in between may be.
     """
     tracked, wanted = round(20 / share), round(2 / share)
-    sketches = [f"_sketch_{number}" for number in range(len(columns))]
-    partial = rows.groupBy(F.spark_partition_id() % MERGE_FAN_IN).agg(
-        F.count("*").alias("total_rows"),
-        *(
-            F.expr(f"approx_top_k_accumulate(string({quoted(column)}), {tracked})").alias(sketch)
-            for column, sketch in zip(columns, sketches)
-        ),
+    sketches = ", ".join(
+        f"{sql_literal(column)}, approx_top_k_accumulate(string({quoted(column)}), {tracked})" for column in columns
     )
-    tops = (F.expr(f"approx_top_k_estimate(approx_top_k_combine({sketch}, {tracked}), {wanted})") for sketch in sketches)
-    merged = partial.agg(F.sum("total_rows").alias("total_rows"), F.array(*tops).alias("tops"))
+    commonest = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {wanted})"
     return (
-        merged.select("total_rows", F.explode(F.map_from_arrays(F.lit(list(columns)), "tops")))
-        .select(F.col("key").alias("source_column"), F.inline("value"), "total_rows")
-        .where(F.col("item").isNotNull() & (F.col("count") >= F.col("total_rows") * share * 0.75))
-        .selectExpr("source_column", "item as value", "count as estimated_rows", "total_rows")
+        rows.groupBy(F.spark_partition_id() % MERGE_FAN_IN)
+        .agg(F.expr("count(*) as total_rows"), F.expr(f"map({sketches}) as sketches"))
+        .selectExpr("total_rows", "explode(sketches) as (source_column, sketch)")
+        .groupBy("source_column")
+        .agg(F.expr("sum(total_rows) as total_rows"), F.expr(f"{commonest} as commonest"))
+        .selectExpr("source_column", "inline(commonest) as (value, estimated_rows)", "total_rows")
+        .where(f"value is not null and estimated_rows >= {0.75 * share} * total_rows")
     )

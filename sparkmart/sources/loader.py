@@ -57,7 +57,7 @@ class Loader:
         landed = land(responses)
         write_archives(accepted(landed), self.archive_folder)
         with self.warehouse.draft() as draft:
-            append_responses(draft, landed)
+            append_responses(draft, unhandled(draft, landed))
         return landed
 
     def catch_up(self, responses: DataFrame, max_loads: int | None = None) -> LoadCounts:
@@ -77,7 +77,7 @@ class Loader:
             oldest = landed.select("load_id").distinct().orderBy("load_id").limit(max_loads)
             landed = landed.join(oldest, "load_id", "left_semi")
         with self.warehouse.draft() as draft:
-            return append_new_responses(draft, landed)
+            return append_responses(draft, landed)
 
 
 def open_loader(
@@ -98,14 +98,14 @@ def land(responses: DataFrame) -> DataFrame:
     return materialized(with_outcome(responses), "landing")
 
 
-def append_responses(draft: Draft, landed: DataFrame) -> LoadCounts:
-    """Like ``append_new_responses``, but skip the responses that the log already has."""
-    if RESPONSE_LOG in draft:
-        landed = not_seen_before(landed, draft.read(RESPONSE_LOG), "response_id", clustered_by="response_id")
-    return append_new_responses(draft, landed)
+def unhandled(draft: Draft, landed: DataFrame) -> DataFrame:
+    """The responses that the log doesn't have yet."""
+    if RESPONSE_LOG not in draft:
+        return landed
+    return not_seen_before(landed, draft.read(RESPONSE_LOG), "response_id", clustered_by="response_id")
 
 
-def append_new_responses(draft: Draft, landed: DataFrame) -> LoadCounts:
+def append_responses(draft: Draft, landed: DataFrame) -> LoadCounts:
     """Append the accepted responses' records and log all outcomes. Both are counted as they are written."""
     fetched, loaded = Observation(), Observation()
     draft.append(RAW_TABLE, raw_rows(accepted(landed)).observe(loaded, F.count("*").alias("records")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sparkmart.sources.loader import RAW_TABLE, RESPONSE_LOG, append_responses, land
+from sparkmart.sources.loader import RAW_TABLE, RESPONSE_LOG, append_responses, land, unhandled
 from sparkmart.sources.responses import rejected
 from sparkmart.sources.tables import LOAD_ID
 from sparkmart.sources.warehouse import Draft, Warehouse, open_dataset
@@ -17,7 +17,7 @@ def follow_responses(responses: DataFrame, warehouse: Warehouse) -> DataStreamWr
     """Append each accepted response's records to the raw table, and set the others aside with their bodies."""
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        landed = land(batch)
+        landed = unhandled(draft, land(batch))
         append_responses(draft, landed)
         draft.append(REJECTED_RESPONSES, rejected(landed))
 

@@ -47,6 +47,29 @@ def many_tasks(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def crash_once(monkeypatch):
+    """Make the next call of a method end in an ``InterruptedError``, instead of running or ``after_call``."""
+
+    def arrange(owner: type, name: str, after_call: bool = False) -> None:
+        method = getattr(owner, name)
+
+        def crash(*arguments, **options):
+            monkeypatch.setattr(owner, name, method)
+            if after_call:
+                method(*arguments, **options)
+            raise InterruptedError
+
+        monkeypatch.setattr(owner, name, crash)
+
+    return arrange
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
