@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.functions.keywords import Keywords
 from sparkmart.jobs import Job, all_jobs
-from sparkmart.session import get_session
+from sparkmart.session import get_session, size_shuffles
 from sparkmart.sources.warehouse import Warehouse
 
 _TEST_FAILED = "status in ('fail', 'error')"
@@ -47,6 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("sparkmart").setLevel(logging.INFO)
 
     spark = get_session(master)
+    if "data_dir" in options:
+        size_shuffles(spark, options["data_dir"])
     result = job(spark, **options)
     if save:
         result.write.parquet(save)

@@ -13,11 +13,18 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme, such as ``hdfs://host/data``."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def file_stamp(self, path: str) -> str | None:
         """A name that changes whenever the file does; None for a folder."""
         status = self._fs.getFileStatus(self._path(path))
         return f"{status.getModificationTime()}-{status.getLen()}" if status.isFile() else None
 
+    def total_bytes(self, folder: str) -> int:
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
@@ -28,6 +35,9 @@ class FileSystem:
         self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
 
+    def remove_folder(self, folder: str) -> None:
+        self._fs.delete(self._path(folder), True)
+
     def count_entries(self, folder: str) -> int:
         return len(self._statuses(folder))
 

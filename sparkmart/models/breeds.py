@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.models.marts import listed_traits, with_measures
+from sparkmart.models.marts import MARTS, join_marts, listed_traits, with_measures
 from sparkmart.models.scores import with_scores
 from sparkmart.models.staging import build_staging
 from sparkmart.sources.tables import read_table
+from sparkmart.sources.warehouse import Warehouse
 
 
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,20 +15,37 @@ def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_staging(read_table(spark, data_dir, "breed_raw"))
 
 
+def has_marts(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the folder is a target with published marts, and not a folder of input tables."""
+    published = Warehouse(spark, data_dir).draft()
+    return all(name in published for name in MARTS)
+
+
 def read_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``breed_profiles`` over the raw table in ``data_dir``."""
+    """Per breed with an id: the columns of the dimension and the facts, and its sorted, different ``traits``.
+
+    Published marts are joined, which spares staging the raw history, as is done without them.
+    """
+    if has_marts(spark, data_dir):
+        marts = map(Warehouse(spark, data_dir).draft().read, MARTS)
+        return join_marts(*marts).withColumn("traits", F.array_distinct("traits"))
     return breed_profiles(read_staging(spark, data_dir))
 
 
 def breed_profiles(staging: DataFrame) -> DataFrame:
-    """The staged rows that have an id, with scores, averages, weight class and their sorted, different ``traits``.
+    """The staged rows that have an id, with scores, averages, weight class and traits.
 
-    This equals the join of the three marts. Spark reads and computes only the columns that a query uses.
+    This holds the join of the three marts. Spark reads and computes only the columns that a query uses.
     """
-    breeds = with_measures(with_scores(staging.where("breed_id is not null")))
+    return with_traits(with_measures(with_scores(staging.where("breed_id is not null"))))
+
+
+def with_traits(breeds: DataFrame) -> DataFrame:
+    """Add the sorted, different ``traits`` in each ``temperament``."""
     return breeds.withColumn("traits", F.sort_array(F.array_distinct(listed_traits())))
 
 
 def with_trait_rows(breeds: DataFrame) -> DataFrame:
-    """Repeat each row for every different trait in its ``temperament``, which that trait replaces."""
-    return breeds.withColumn("temperament", F.explode(F.array_distinct(listed_traits())))
+    """Repeat each breed for every one of its ``traits``, as column ``temperament``."""
+    # Before an inner explode, Spark would compute the traits once more just to skip the empty lists.
+    return breeds.withColumn("temperament", F.explode_outer("traits")).where("temperament is not null")

@@ -35,7 +35,9 @@ DESCRIPTIONS = {
     LOAD_ID: "The load that brought the raw row.",
     ROW_ID: "The id of the raw row.",
 } | {
-    f"{measure}_{part}": f"{which} of the {what}." for measure, what in _MEASURES.items() for part, which in _PARTS.items()
+    f"{measure}_{part}": f"{which} of the {what}."
+    for measure, what in _MEASURES.items()
+    for part, which in _PARTS.items()
 }
 
 _SCHEMA = "model string, column_name string, position int, data_type string, description string, tests array<string>"

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from sparkmart.models.expectations import SUITES, Models
 from sparkmart.models.marts import MARTS
-from sparkmart.models.scores import build_scores
-from sparkmart.models.staging import build_staging
+from sparkmart.models.scores import build_scores, with_scores
+from sparkmart.models.staging import STAGING_COLUMNS, build_staging, clean_rows
 from sparkmart.operators.joins import union_all
 from sparkmart.operators.latest import newer_than_stored
 from sparkmart.quality.report import ReleaseBlocked, enforce
 from sparkmart.quality.suite import run_suite
 from sparkmart.scratch import materialized
 from sparkmart.session import concurrently
-from sparkmart.sources.tables import RECENCY
+from sparkmart.sources.tables import RAW_COLUMNS, RECENCY
 from sparkmart.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,13 +55,14 @@ def write_marts(draft: Draft, staging: DataFrame) -> dict[str, DataFrame]:
 
 def write_models(draft: Draft, raw: DataFrame) -> dict[str, DataFrame]:
     """Build all five models from one pass over the raw table, and replace the marts."""
-    staging = materialized(build_staging(raw), "staging")
-    return {"staging": staging, "scores": build_scores(staging), **write_marts(draft, staging)}
+    scored = materialized(with_scores(build_staging(raw)), "staging")
+    return {"staging": scored.select(*STAGING_COLUMNS), "scores": build_scores(scored), **write_marts(draft, scored)}
 
 
-def staged_changes(raw: DataFrame, stored: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The staged rows of ``raw`` that are new or newer than the stored ones, each with its ``previous`` row."""
-    return newer_than_stored(build_staging(raw), stored, ["breed_id"], RECENCY, carry)
+def staged_changes(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """The staged rows of ``raw`` that are new or newer than the stored ones, each with its ``previous`` version."""
+    versions = stored.selectExpr("breed_id as id", *RECENCY)
+    return clean_rows(newer_than_stored(raw.select(*RAW_COLUMNS), versions, ["id"], RECENCY), "previous")
 
 
 def refresh_marts(draft: Draft, raw: DataFrame) -> DataFrame:
@@ -90,9 +91,7 @@ def audit_models(audit: Draft, models: Models, skip: Sequence[str] = ()) -> Data
             for rule in SUITES[model](models)
             if not any(fnmatchcase(f"{model}.{rule.test_id}", pattern) for pattern in skip)
         ]
-        # Scores are a view, which each test would otherwise compute again.
-        rows = materialized(models[model], model) if model == "scores" else models[model]
-        return run_suite(audit, model, rows, suite).select(F.lit(model).alias("model"), "*")
+        return run_suite(audit, model, models[model], suite).select(F.lit(model).alias("model"), "*")
 
     results = concurrently(audit.warehouse.spark, run, SUITES)
     return audit.replace("test_results", union_all(list(results.values())).coalesce(1))

@@ -37,7 +37,12 @@ def build_scores(staging: DataFrame) -> DataFrame:
 
 
 def with_scores(staging: DataFrame) -> DataFrame:
-    """Add the score columns. A keyword counts once, even inside a word; a row without an id scores nothing."""
+    """Add the score columns, unless the rows have them already.
+
+    A keyword counts once, even inside a word. A row without an id scores nothing.
+    """
+    if set(SCORE_COLUMNS) <= set(staging.columns):
+        return staging
     lowered = staging.withColumn("_lowered", F.expr("if(breed_id is null, '', lower(coalesce(temperament, '')))"))
     return (
         lowered.withColumns(signed_totals("_lowered", FAMILY_KEYWORDS))

@@ -55,11 +55,11 @@ def current_rows(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw.select(*RAW_COLUMNS), ["id"], RECENCY)
 
 
-def clean_rows(raw: DataFrame) -> DataFrame:
-    """Every raw row in the columns of the staging model. Text columns that hold no measure may be left out."""
+def clean_rows(raw: DataFrame, *carried: str) -> DataFrame:
+    """Every raw row in the staged columns and any ``carried`` ones. Text that holds no measure may be absent."""
     texts = {name: cleaned for name, cleaned in _cleaned_texts().items() if name in raw.columns}
     parsed = raw.withColumns(texts).withColumnsRenamed(STAGED_NAMES).withColumns(_parsed_bounds())
-    return parsed.selectExpr(*(name for name in STAGING_COLUMNS if name in parsed.columns))
+    return parsed.selectExpr(*(name for name in STAGING_COLUMNS if name in parsed.columns), *carried)
 
 
 @cache

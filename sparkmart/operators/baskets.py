@@ -2,11 +2,11 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.scratch import checkpointed
+from sparkmart.operators.joins import union_all
+from sparkmart.scratch import checkpointed, materialized
 
 MAX_ITEMS_PAIRED_IN_PLACE = 200
 
@@ -17,8 +17,8 @@ def pair_lift(rows: DataFrame, basket: str, max_paired_in_place: int = MAX_ITEMS
     Pairs are formed inside each basket and summed before the shuffle, never by joining an item's
     baskets with each other. Equal baskets are paired once, and a very long one is spread over tasks.
     """
-    baskets = checkpointed(rows.groupBy(F.col(basket).alias("items")).agg(F.count("*").alias("copies")))
-    total, longest = baskets.where("size(items) > 0").agg(F.sum("copies"), F.max(F.size("items"))).first()
+    baskets = _distinct_baskets(rows, basket)
+    total, longest = baskets.agg(F.sum("copies"), F.max(F.size("items"))).first()
 
     firsts = baskets.select("items", "copies", F.posexplode("items").alias("position", "item_a"))
     if longest and longest > max_paired_in_place:
@@ -26,7 +26,7 @@ def pair_lift(rows: DataFrame, basket: str, max_paired_in_place: int = MAX_ITEMS
         tasks = rows.sparkSession.sparkContext.defaultParallelism
         firsts = firsts.where(~is_long).unionByName(firsts.where(is_long).repartition(tasks, "item_a"))
     pairs = (
-        firsts.select("item_a", F.expr("explode(slice(items, position + 2, size(items))) as item_b"), "copies")
+        firsts.selectExpr("item_a", f"explode({_after_position('items')}) as item_b", "copies")
         .groupBy("item_a", "item_b")
         .agg(F.sum("copies").alias("baskets"))
     )
@@ -41,14 +41,33 @@ def pair_lift(rows: DataFrame, basket: str, max_paired_in_place: int = MAX_ITEMS
 
 
 def frequent_itemsets(rows: DataFrame, basket: str, min_baskets: int, min_percent: float) -> DataFrame:
-    """All sorted ``items`` of any size that enough non-empty baskets hold, with their ``baskets`` and ``support``."""
-    baskets = checkpointed(rows.select(F.col(basket).alias("items"))).where("size(items) > 0")
-    total = baskets.count()
-    needed = max(min_baskets, math.ceil(total * min_percent / 100), 1)
-    if total < needed:
-        found = baskets.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
-    else:
-        # The miner rounds its threshold up; half a basket less keeps float error from adding one.
-        found = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / total).fit(baskets).freqItemsets
-    support = F.try_divide("freq", F.lit(total))
-    return found.select(F.sort_array("items").alias("items"), F.col("freq").alias("baskets"), support.alias("support"))
+    """All sorted ``items`` of any size that enough non-empty baskets hold, with their ``baskets`` and ``support``.
+
+    Each pass extends the frequent sets within a basket by one of its later items, and shuffles only
+    their counts. MLlib's FP-growth would gather all baskets of a common item in one task's memory.
+    """
+    baskets = _distinct_baskets(rows, basket)
+    (total,) = baskets.agg(F.sum("copies")).first()
+    needed = max(min_baskets, math.ceil((total or 0) * min_percent / 100))
+
+    growing = baskets.selectExpr("slice(items, 1, 0) as items", "items as later", "copies")
+    found = []
+    while True:
+        extended = growing.selectExpr("*", "posexplode(later) as (position, item)")
+        extended = extended.withColumn("items", F.expr("array_append(items, item)"))
+        counts = extended.groupBy("items").agg(F.sum("copies").alias("baskets"))
+        found.append(materialized(counts.where(F.col("baskets") >= needed), "frequent"))
+        if found[-1].isEmpty():
+            return union_all(found).withColumn("support", F.try_divide("baskets", F.lit(total)))
+        survivors = extended.where("position + 1 < size(later)").join(found[-1], "items", "left_semi")
+        shortened = survivors.selectExpr("items", f"{_after_position('later')} as later", "copies")
+        growing = materialized(shortened, "growing")
+
+
+def _distinct_baskets(rows: DataFrame, basket: str) -> DataFrame:
+    counted = rows.groupBy(F.col(basket).alias("items")).agg(F.count("*").alias("copies"))
+    return checkpointed(counted).where("size(items) > 0")
+
+
+def _after_position(items: str) -> str:
+    return f"slice({items}, position + 2, size({items}))"

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 MAX_CELLS = 100_000
 
 
-def cluster_cells(cells: DataFrame, point: Sequence[Column], weight: str, cluster: str, max_iterations: int) -> DataFrame:
+def cluster_cells(
+    cells: DataFrame, point: Sequence[Column], weight: str, cluster: str, max_iterations: int
+) -> DataFrame:
     """Move weighted cells from their starting ``cluster`` to the nearest centre until none moves.
 
     Ties go to the lower cluster number, and a cluster that becomes empty is gone for good.
@@ -29,7 +31,10 @@ def cluster_cells(cells: DataFrame, point: Sequence[Column], weight: str, cluste
     def distance(centre: np.ndarray) -> Column:
         return sum((value - float(middle)) * (value - float(middle)) for value, middle in zip(point, centre))
 
-    options = (F.struct(distance(centre).alias("far"), F.lit(number).alias("number")) for number, centre in centres.items())
+    options = (
+        F.struct(distance(centre).alias("distance"), F.lit(number).alias("number"))
+        for number, centre in centres.items()
+    )
     return cells.withColumn(cluster, F.array_min(F.array(*options))["number"])
 
 

@@ -16,7 +16,7 @@ from sparkmart.scratch import checkpointed
 
 
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
-    """Per ``node`` that is linked to another: its ``component``, named by the smallest node, and that one's ``size``."""
+    """Per ``node`` that is linked to another: its ``component``, named by its smallest node, and its ``size``."""
     ends = links.select(F.col(first).cast("bigint").alias("child"), F.col(second).cast("bigint").alias("parent"))
     forest = checkpointed(_merge_within_partitions(ends.where("child != parent")))
     while not _is_stars(forest):

@@ -9,19 +9,22 @@ from sparkmart.operators.joins import join_null_safe
 from sparkmart.scratch import materialized
 
 
-def with_peer_median(rows: DataFrame, known_value: str, likeness: Sequence[str], min_peers: int, name: str) -> DataFrame:
+def with_peer_median(
+    rows: DataFrame, known_value: str, likeness: Sequence[str], min_peers: int, name: str
+) -> DataFrame:
     """Add the median of the SQL expression ``known_value`` among each row's closest peers that have it.
 
     Peers agree in all ``likeness`` columns. While there are fewer than ``min_peers``, the last column
     is left out, until all rows are peers. The value must come from a small, fixed set, such as a grid.
     """
-    counts = rows.selectExpr(*likeness, f"{known_value} as _value").where("_value is not null").groupBy(*likeness, "_value")
-    medians = materialized(
-        counts.count()
-        .rollup(*likeness)
-        .agg(F.expr("grouping_id() _level"), F.expr("sum(count) _peers"), F.expr("percentile(_value, 0.5, count) _median")),
-        "medians",
+    known = rows.selectExpr(*likeness, f"{known_value} as _value").where("_value is not null")
+    counts = known.groupBy(*likeness, "_value").count()
+    levels = counts.rollup(*likeness).agg(
+        F.expr("grouping_id() as _level"),
+        F.expr("sum(count) as _peers"),
+        F.expr("percentile(_value, 0.5, count) as _median"),
     )
+    medians = materialized(levels, "medians")
     estimates = []
     for left_out in range(len(likeness) + 1):
         key = likeness[: len(likeness) - left_out]

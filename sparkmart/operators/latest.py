@@ -20,17 +20,19 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 
 def newer_than_stored(
-    candidates: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
-    """The candidates whose key is not stored or that are strictly newer than its stored row.
+    """Each key's latest row, if the key is not stored or that row is strictly newer than its one stored row.
 
-    Both tables have one row per key. The added struct ``previous`` holds the stored row's ``order``
-    and ``carry`` columns, and is null for a new key. No other stored column is read.
+    The added struct ``previous`` holds the stored row's ``order`` and ``carry`` columns, and is null
+    for a new key. No other stored column is read.
     """
-    versions = stored.select(*key, F.struct(*order, *carry).alias("previous"))
+    # The outer join alone would shuffle the whole stored table, even for a small batch.
+    touched = join_null_safe(stored, rows.select(*key).distinct(), key, "left_semi")
+    versions = touched.select(*key, F.struct(*order, *carry).alias("previous"))
     previous_order = F.struct(*(F.col("previous")[name].alias(name) for name in order))
     is_newer = F.col("previous").isNull() | (F.struct(*order) > previous_order)
-    return join_null_safe(candidates, versions, key, "left").where(is_newer)
+    return join_null_safe(latest_per_key(rows, key, order), versions, key, "left").where(is_newer)
 
 
 def not_seen_before(rows: DataFrame, seen: DataFrame, key: str, clustered_by: str) -> DataFrame:

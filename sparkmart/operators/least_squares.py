@@ -15,8 +15,8 @@ def fit_linear(rows: DataFrame, features: Sequence[Column], target: Column) -> l
     """The intercept and one weight per feature with the least squared error; None unless they are unique."""
     terms = [F.lit(1).cast("bigint"), *features]
     sums = rows.agg(*(F.sum(left * right) for left in terms for right in (*terms, target))).first()
-    width = len(terms) + 1
-    equations = [[Fraction(value or 0) for value in sums[start : start + width]] for start in range(0, len(sums), width)]
+    exact, width = [Fraction(value or 0) for value in sums], len(terms) + 1
+    equations = [exact[start : start + width] for start in range(0, len(exact), width)]
     # Gauss-Jordan elimination. In normal equations a zero pivot means that a feature is redundant.
     for column in range(len(terms)):
         pivot = equations[column]

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.text import clean_text
-from sparkmart.scratch import checkpointed
+from sparkmart.scratch import materialized
 
-# Keywords with up to this many characters in all are sent to every task; more are matched by a join.
+# Lists of up to this many characters in all are sent to every task; longer ones are matched by a join.
 MAX_BROADCAST_CHARACTERS = 2_000_000
 
 
@@ -23,13 +23,14 @@ def score_against_lexicons(
     lower-cased, and matches if the lower-cased text contains it anywhere. Each entry counts once per
     text. Entries without a keyword or weight are ignored, but their lexicon is still reported.
     """
-    weights = checkpointed(_weights_by_keyword(entries))
-    keywords = weights.select("keyword").where("keyword != ''")
-    characters, lengths = keywords.agg(F.sum(F.length("keyword")), F.collect_set(F.length("keyword"))).first()
+    weights = materialized(_weights_by_keyword(entries), "keywords")
+    size = F.sum(F.length(F.concat_ws(" ", "lexicon", "keyword")))
+    characters, lengths = weights.agg(size, F.collect_set(F.nullifzero(F.length("keyword")))).first()
 
     texts = rows.select(key, F.coalesce(F.lower(text), F.lit("")).alias("_text"))
-    if characters and characters <= max_broadcast_characters and find_spec("ahocorasick"):
-        candidates = _occurring(F.col("_text"), sorted({row.keyword for row in keywords.collect()}))
+    if lengths and characters <= max_broadcast_characters and find_spec("ahocorasick"):
+        keywords = {keyword for (keyword,) in weights.select("keyword").collect() if keyword}
+        candidates, weights = _occurring(F.col("_text"), sorted(keywords)), F.broadcast(weights)
     else:
         candidates = _substrings(F.col("_text"), lengths)
     return (

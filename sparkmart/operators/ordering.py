@@ -16,6 +16,10 @@ from sparkmart.scratch import checkpointed, materialized
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
+# The sketch's ranks are certain to be off by at most one part in this many. The bracket allows for five.
+_SKETCH_ACCURACY = 1_000
+_BRACKET = 5 / _SKETCH_ACCURACY
+
 
 class Ranking(NamedTuple):
     """A column to rank by, greatest first, among all rows or those that agree in the column ``within``."""
@@ -24,12 +28,14 @@ class Ranking(NamedTuple):
     within: str | None = None
 
 
-def with_slice(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def with_slice(rows: DataFrame, order: Sequence[ColumnOrName], slices: int | None = None) -> DataFrame:
     """Add ``_slice``, which numbers consecutive stretches of the ordered rows that each fit one task.
 
-    The borders come from a sample, so checkpoint the result before reading it twice.
+    Spark chooses how many unless ``slices`` says so. The borders come from a sample, so checkpoint the
+    result before reading it twice.
     """
-    return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
+    return ranged.withColumn("_slice", F.spark_partition_id())
 
 
 def with_total_before(
@@ -75,46 +81,31 @@ def with_ranks(rows: DataFrame, rankings: Mapping[str, Ranking]) -> DataFrame:
     return rows
 
 
-def exact_statistics(rows: DataFrame, value: str, group: Sequence[str]) -> DataFrame:
-    """Per group: ``row_count``, and the ``value_count``, ``distinct_values``, ``mean`` and ``median`` of its values.
+def exact_medians(rows: DataFrame, value: str, group: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Per group: any other ``aggregates``, the ``value_count`` of non-null values, and their exact ``median``.
 
-    Nulls are skipped, and an even count gives the mean of the two middle values. Spark's own
-    ``median`` holds all of a group's distinct values in one task's memory; here only the slices that
-    hold a group's middle are sorted.
+    Spark's own ``median`` holds all of a group's distinct values in one task's memory. Here a sketch
+    first brackets the middle. Moving all values beyond the bracket onto its ends doesn't move the
+    median, and leaves a hundredth of them to be sorted. ``rows`` is read twice.
     """
-    counts = checkpointed(with_slice(rows.groupBy(*group, F.col(value).alias("_value")).count(), [*group, "_value"]))
-    counts = counts.withColumn("_values", F.expr("if(_value is null, 0, count)"))
-    slices = [*group, "_slice"]
-    totals = counts.groupBy(*slices).agg(
-        F.sum("count").alias("_rows"),
-        F.sum("_values").alias("_values"),
-        F.count("_value").alias("_distinct"),
-        F.sum(F.col("_value").cast("double") * F.col("count")).alias("_sum"),
-    )
-    summary = totals.groupBy(*group).agg(
-        F.sum("_rows").alias("row_count"),
-        F.sum("_values").alias("value_count"),
-        F.sum("_distinct").alias("distinct_values"),
-        F.try_divide(F.sum("_sum"), F.sum("_values")).alias("mean"),
+    bracket = F.percentile_approx(value, [0.5 - _BRACKET, 0.5 + _BRACKET], _SKETCH_ACCURACY).alias("_bracket")
+    value_count = F.count(value).alias("value_count")
+    summary = materialized(rows.groupBy(*group).agg(*aggregates, value_count, bracket), "summary")
+    values = rows.select(*group, F.col(value).alias("_value")).where("_value is not null")
+    counts = (
+        join_null_safe(values, summary.select(*group, "value_count", "_bracket"), group)
+        .groupBy(*group, "value_count", F.expr("least(greatest(_value, _bracket[0]), _bracket[1]) as _value"))
+        .count()
     )
-
     # The middle of n values lies at position n / 2, counted from 0 between the values. It is inside
     # one value's run of copies, or on the border of two runs, whose values are then averaged.
-    holds_middle = "_values > 0 and _middle between _start and _start + _values"
-    middle_slices = (
-        totals.withColumn("_start", _sum_before("_values", group, ["_slice"]))
-        .withColumn("_middle", F.sum("_values").over(Window.partitionBy(*group)) / 2)
-        .where(holds_middle)
-        .select(*slices, "_start", "_middle")
-    )
     medians = (
-        join_null_safe(counts, middle_slices, slices)
-        .withColumn("_start", F.col("_start") + _sum_before("_values", slices, ["_value"]))
-        .where(holds_middle)
+        with_total_before(counts, "_start", "count", ["_value"], group)
+        .where("value_count / 2 between _start and _start + count")
         .groupBy(*group)
         .agg(F.avg("_value").alias("median"))
     )
-    return join_null_safe(summary, medians, group, "left")
+    return join_null_safe(summary.drop("_bracket"), medians, group, "left")
 
 
 def _sum_before(weight: str, group: Sequence[str], order: Sequence[ColumnOrName]) -> Column:

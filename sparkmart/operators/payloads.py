@@ -22,10 +22,11 @@ def inspect_json_lists(rows: DataFrame, text: str) -> DataFrame:
     seal = f"xxhash64({quoted(text)})"
     # Only an object can be cast to a struct; any other element becomes null.
     objects = "try_variant_get(_sealed, '$[0]', 'array<struct<unused: boolean>>')"
+    records = "bigint(if(well_formed and forall(_objects, object -> object is not null), size(_objects), null))"
     return (
         rows.selectExpr("*", f"try_parse_json(concat('[', {quoted(text)}, ',', {seal}, ']')) as _sealed")
         .selectExpr("*", f"try_variant_get(_sealed, '$[1]', 'bigint') <=> {seal} as well_formed", f"{objects} _objects")
-        .selectExpr("*", "bigint(if(well_formed and forall(_objects, o -> o is not null), size(_objects), null)) records")
+        .selectExpr("*", f"{records} as records")
         .drop("_sealed", "_objects")
     )
 

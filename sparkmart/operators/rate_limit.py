@@ -34,11 +34,9 @@ def rate_limit(
     A group's events are taken by ``time``, then by ``event_id``, which is unique in the group. The
     column ``period_seconds`` is positive and the same throughout a group. None of these may be null.
     """
-    timed = events.select(
-        *group,
-        F.struct(epoch_micros(time).alias("at"), F.col(event_id).alias("id"), F.col(time).alias("time")).alias("_event"),
-        (F.col(period_seconds).cast("bigint") * 1_000_000).alias("_period"),
-    )
+    event = F.struct(epoch_micros(time).alias("at"), F.col(event_id).alias("id"), F.col(time).alias("time"))
+    period = F.col(period_seconds).cast("bigint") * 1_000_000
+    timed = events.select(*group, event.alias("_event"), period.alias("_period"))
     bursts = checkpointed(_with_bursts(timed, group))
     burst = [*group, "_burst"]
     notified = _walk(bursts.where(F.col("_size") <= max_walked_events), burst)

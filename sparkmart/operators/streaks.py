@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.operators.ordering import with_slice
+from sparkmart.session import shuffle_tasks
 
 
 def failure_streaks(
@@ -29,7 +30,8 @@ def failure_streaks(
         ),
     )
     # Whole runs are shuffled, and only then spelled out, so the far more numerous outcomes never are.
-    sliced = with_slice(runs, [*group, *order]).repartition("_slice")
+    slices = shuffle_tasks(runs.sparkSession)
+    sliced = with_slice(runs, [*group, *order], slices).repartitionById(slices, "_slice")
     observations = sliced.select("_slice", *group, *order, F.inline(outcomes))
     return (
         _summarize_slices(observations, [*group, name], order)

@@ -43,11 +43,12 @@ def daily_refresh(
     """Run the whole day: ingest the responses, rebuild and test the models, and publish them if no test fails.
 
     Returns the rows and test outcomes of the raw table and each model. It can be started again at
-    any point, and never loads a response twice.
+    any point, and never loads a response twice. The stored raw table builds on the files of the
+    input's ``breed_raw``, which must stay in place.
     """
     output = output_folder(spark, output)
     warehouse, loader = open_target(spark, output, target), open_loader(spark, output, archive)
-    loader.start_from(read_table(spark, data_dir, "breed_raw"))
+    loader.start_from(data_dir, copy=False)
     loader.ingest(read_responses(spark, data_dir))
     raw = loader.raw_table()
     release = release_models(warehouse, raw, skip)
@@ -78,7 +79,8 @@ def compare_release_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the breeds that the incoming loads would move between family categories and weight classes."""
 
     def packed(breeds: DataFrame, name: str) -> DataFrame:
-        return breeds.select("breed_id", F.struct(F.struct(*RECENCY).alias("version"), *COMPARED_ATTRIBUTES).alias(name))
+        version = F.struct(*RECENCY).alias("version")
+        return breeds.select("breed_id", F.struct(version, *COMPARED_ATTRIBUTES).alias(name))
 
     incoming = breed_profiles(build_staging(read_incoming(spark, data_dir)))
     moves = ", ".join(f"'{name}', old.{name}, new.{name}" for name in COMPARED_ATTRIBUTES)

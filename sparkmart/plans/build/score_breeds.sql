@@ -4,7 +4,8 @@ WITH points AS (
         sum(greatest(weight, 0))::BIGINT AS positive_score,
         sum(least(weight, 0))::BIGINT AS negative_score,
         coalesce(sum(weight), 0)::BIGINT AS score
-    FROM {{stage_breeds}} LEFT JOIN {{family_keywords}} ON breed_id IS NOT NULL AND contains(lower(temperament), keyword)
+    FROM {{stage_breeds}}
+    LEFT JOIN {{family_keywords}} ON breed_id IS NOT NULL AND contains(lower(temperament), keyword)
     GROUP BY ALL
 )
 SELECT

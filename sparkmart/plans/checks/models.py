@@ -1,4 +1,9 @@
-"""Test the models. Each job stores its failing rows in ``<name>_failures``, in place of the last run's."""
+"""Test the models. Each job stores its failing rows in ``<name>_failures``, in place of the last run's.
+
+``select`` is a pattern such as ``breed_id.*``, which limits a run to the tests whose names match it.
+"""
+
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +19,7 @@ from sparkmart.models.expectations import (
 from sparkmart.models.marts import with_measures
 from sparkmart.models.release import derive_models
 from sparkmart.models.staging import MEASURES
-from sparkmart.operators.joins import join_null_safe
-from sparkmart.operators.ordering import exact_statistics
+from sparkmart.operators.ordering import exact_medians
 from sparkmart.operators.tuning import computed_once
 from sparkmart.quality.declared import run_declared
 from sparkmart.quality.rules import between
@@ -25,33 +29,39 @@ from sparkmart.sources.tables import LOAD_ID, read_table
 from sparkmart.sources.warehouse import open_target
 
 
-def validate_staging(spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev") -> DataFrame:
+def validate_staging(
+    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev", select: str = "*"
+) -> DataFrame:
     """Run the staging model's three tests of keys and names."""
-    return _validate(spark, data_dir, output, target, "staging")
+    return _validate(spark, data_dir, output, target, "staging", select)
 
 
-def validate_scores(spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev") -> DataFrame:
+def validate_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev", select: str = "*"
+) -> DataFrame:
     """Run the scoring model's 29 tests of nulls, types, ranges, labels, consistency and shape."""
-    return _validate(spark, data_dir, output, target, "scores")
+    return _validate(spark, data_dir, output, target, "scores", select)
 
 
-def validate_dim_breed(spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev") -> DataFrame:
+def validate_dim_breed(
+    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev", select: str = "*"
+) -> DataFrame:
     """Run the breed dimension's 13 tests of keys, names, labels and row counts."""
-    return _validate(spark, data_dir, output, target, "dim_breed")
+    return _validate(spark, data_dir, output, target, "dim_breed", select)
 
 
 def validate_fact_metrics(
-    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev"
+    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev", select: str = "*"
 ) -> DataFrame:
     """Run the fact table's 23 tests of keys, plausible ranges, order of bounds, mean and median."""
-    return _validate(spark, data_dir, output, target, "fact_breed_metrics")
+    return _validate(spark, data_dir, output, target, "fact_breed_metrics", select)
 
 
 def validate_dim_temperaments(
-    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev"
+    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev", select: str = "*"
 ) -> DataFrame:
     """Run the trait bridge's nine tests of keys, lengths, repeats, coverage and size."""
-    return _validate(spark, data_dir, output, target, "dim_temperaments")
+    return _validate(spark, data_dir, output, target, "dim_temperaments", select)
 
 
 def run_declared_rules(spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev") -> DataFrame:
@@ -61,7 +71,9 @@ def run_declared_rules(spark: SparkSession, data_dir: str, output: str | None =
         return run_declared(audit, "declared", staging, read_table(spark, data_dir, "quality_rules"), "breed_group")
 
 
-def store_fact_failures(spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev") -> DataFrame:
+def store_fact_failures(
+    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev"
+) -> DataFrame:
     """Replace ``fact_audit``: each measure that breaks a test, with the text and the load that it came from."""
     sources = {measure: source.text for measure, source in MEASURES.items()}
     facts = with_measures(read_staging(spark, data_dir))
@@ -81,12 +93,10 @@ def store_fact_failures(spark: SparkSession, data_dir: str, output: str | None =
 def check_group_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each breed group's mean life span and exact median weight for plausibility."""
     measures = read_breeds(spark, data_dir).select("breed_group", "life_span_years_avg", "weight_kg_avg")
-    breeds = materialized(measures, "measures")
-    means = breeds.groupBy("breed_group").agg(F.avg("life_span_years_avg").alias("mean_life_span"))
-    weights = exact_statistics(breeds, "weight_kg_avg", ["breed_group"])
-    return join_null_safe(means, weights, ["breed_group"]).selectExpr(
+    others = F.expr("count(*) as breeds"), F.expr("avg(life_span_years_avg) as mean_life_span")
+    return exact_medians(materialized(measures, "measures"), "weight_kg_avg", ["breed_group"], *others).selectExpr(
         "breed_group",
-        "row_count as breeds",
+        "breeds",
         "mean_life_span",
         "median as median_weight",
         f"if({between('mean_life_span', *PLAUSIBLE_MEAN_LIFE_SPAN).broken}, 'fail', 'pass') as mean_status",
@@ -94,7 +104,13 @@ def check_group_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _validate(spark: SparkSession, data_dir: str, output: str | None, target: str, model: str) -> DataFrame:
+def _validate(
+    spark: SparkSession, data_dir: str, output: str | None, target: str, model: str, select: str
+) -> DataFrame:
     models = derive_models(read_staging(spark, data_dir))
+    if model in ("fact_breed_metrics", "dim_temperaments"):
+        # Several of their tests read the dimension, but only its keys.
+        models["dim_breed"] = materialized(models["dim_breed"].select("breed_id"), "keys")
+    suite = [rule for rule in SUITES[model](models) if fnmatchcase(rule.test_id, select)]
     with open_target(spark, output, target).draft() as audit:
-        return run_suite(audit, model, materialized(models[model], model), SUITES[model](models))
+        return run_suite(audit, model, materialized(models[model], model), suite)

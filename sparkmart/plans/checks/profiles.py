@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions.bands import first_that_applies
+from sparkmart.functions.digests import content_digest
 from sparkmart.functions.ranges import decimal_midpoint, range_max, range_min
-from sparkmart.functions.text import clean_text, trim_white_space
+from sparkmart.functions.text import clean_text, trim_if_padded
 from sparkmart.models.breeds import read_staging
 from sparkmart.models.staging import MEASURES, STAGED_NAMES
+from sparkmart.operators.tuning import spread_small_input
 from sparkmart.sources.tables import RAW_TEXT_COLUMNS, literal_table, read_table
 
 # Kilograms per pound, and centimetres per inch.
@@ -16,20 +18,23 @@ METRIC_PER_IMPERIAL = {"weight": 0.45359237, "height": 2.54}
 
 def profile_raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per text column the null, blank, padded and clean rows, and the different cleaned values."""
-    cells = read_table(spark, data_dir, "breed_raw").unpivot([], list(RAW_TEXT_COLUMNS), "column_name", "raw")
-    profiles = (
-        cells.withColumn("trimmed", trim_white_space("raw"))
-        .groupBy("column_name", "trimmed")
-        .agg(F.expr("count(*) as copies"), F.expr("count_if(octet_length(raw) > octet_length(trimmed)) as padded"))
-        .groupBy("column_name")
-        .agg(
-            F.expr("sum(if(trimmed is null, copies, 0)) as null_rows"),
-            F.expr("sum(if(trimmed = '', copies, 0)) as blank_rows"),
-            F.expr("sum(if(trimmed != '', padded, 0)) as padded_rows"),
-            F.expr("sum(if(trimmed != '', copies - padded, 0)) as clean_rows"),
-            F.expr("count_if(trimmed != '') as distinct_values"),
-            F.expr("bigint(nullif(max(char_length(trimmed)), 0)) as max_length"),
-        )
+    texts = spread_small_input(read_table(spark, data_dir, "breed_raw").select(*RAW_TEXT_COLUMNS))
+    # Values are told apart by their digests, so that no prose is shuffled.
+    values = (
+        texts.unpivot([], None, "column_name", "raw")
+        .withColumn("trimmed", trim_if_padded("raw"))
+        .withColumn("digest", content_digest("trimmed"))
+        .selectExpr("column_name", "digest.*", "char_length(trimmed) as length", "raw != trimmed as is_padded")
+        .groupBy("column_name", "high", "low", "length")
+        .agg(F.expr("count(*) as copies"), F.expr("count_if(is_padded) as padded"))
+    )
+    profiles = values.groupBy("column_name").agg(
+        F.expr("sum(if(length is null, copies, 0)) as null_rows"),
+        F.expr("sum(if(length = 0, copies, 0)) as blank_rows"),
+        F.expr("sum(if(length > 0, padded, 0)) as padded_rows"),
+        F.expr("sum(if(length > 0, copies - padded, 0)) as clean_rows"),
+        F.expr("count_if(length > 0) as distinct_values"),
+        F.expr("bigint(nullif(max(length), 0)) as max_length"),
     )
     columns = literal_table(spark, [(name,) for name in RAW_TEXT_COLUMNS], "column_name string")
     counts = [name for name in profiles.columns if name != "max_length"]

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.bands import is_finite
 from sparkmart.models.expectations import MIN_COVERAGE
-from sparkmart.operators.joins import union_all
+from sparkmart.operators.joins import join_null_safe, union_all
 from sparkmart.operators.keys import audit_foreign_key, repeated_keys
-from sparkmart.operators.ordering import exact_statistics
+from sparkmart.operators.ordering import exact_medians
 from sparkmart.quality import rules
 from sparkmart.quality.suite import rows_checked, run_suite
 from sparkmart.session import concurrently
@@ -44,7 +44,9 @@ LINEITEM_RULES = (
 )
 
 
-def check_lineitem_rules(spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev") -> DataFrame:
+def check_lineitem_rules(
+    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev"
+) -> DataFrame:
     """Run row rules with conditions, strict bounds and severities on the line items, and store the failing rows."""
     items = read_table(spark, data_dir, "lineitem")
     with open_target(spark, output, target).draft() as audit:
@@ -60,7 +62,9 @@ def find_duplicate_keys(
     return repeated_keys(read_table(spark, data_dir, table), key)
 
 
-def check_relationships(spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev") -> DataFrame:
+def check_relationships(
+    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev"
+) -> DataFrame:
     """Check each foreign key for orphans, which are stored, and for how much of its parent table it covers."""
     status = f"""
         case when orphan_rows > 0 then 'fail' when covered_parents < {MIN_COVERAGE} * parent_rows then 'warn'
@@ -79,4 +83,8 @@ def check_relationships(spark: SparkSession, data_dir: str, output: str | None =
 def exact_price_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact mean and median of the finite prices per return flag, however many distinct ones there are."""
     price = F.when(is_finite("l_extendedprice"), F.col("l_extendedprice")).alias("price")
-    return exact_statistics(read_table(spark, data_dir, "lineitem").select("l_returnflag", price), "price", ["l_returnflag"])
+    prices = read_table(spark, data_dir, "lineitem").select("l_returnflag", price)
+    medians = exact_medians(prices, "price", ["l_returnflag"], F.expr("count(*) row_count"), F.expr("avg(price) mean"))
+    different = prices.groupBy("l_returnflag").agg(F.count_distinct("price").alias("distinct_values"))
+    statistics = join_null_safe(medians, different, ["l_returnflag"])
+    return statistics.select("l_returnflag", "row_count", "value_count", "distinct_values", "mean", "median")

@@ -1 +1 @@
-"""The queries behind the dashboard."""
+"""The queries behind the dashboard. Their ``data_dir`` holds the raw table, or is a target with published marts."""

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmart.models.breeds import read_breeds
+from sparkmart.models.breeds import breed_profiles, has_marts, read_breeds
 from sparkmart.models.marts import AVERAGES, MEDIUM
+from sparkmart.models.staging import build_staging
 from sparkmart.operators.ordering import Ranking, with_ranks, with_row_number
 from sparkmart.operators.tuning import computed_once
 from sparkmart.scratch import materialized
+from sparkmart.sources.tables import read_table
 from sparkmart.sources.warehouse import open_target
 
 SWEET_SPOT = "life_span_years_avg between 10 and 15 and weight_kg_avg between 10 and 35"
@@ -61,5 +63,12 @@ def breed_star_view(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def preview_dim_breed(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """Show the breeds with the smallest ids: a quick look at the dimension that is the same every time."""
-    first = read_breeds(spark, data_dir).orderBy("breed_id").limit(rows)
+    if has_marts(spark, data_dir):
+        breeds = read_breeds(spark, data_dir)
+    else:
+        # Finding the ids first spares all other breeds' rows the shuffle.
+        raw = read_table(spark, data_dir, "breed_raw")
+        last_id = raw.select("id").dropna().distinct().orderBy("id").limit(rows).agg(F.max("id")).scalar()
+        breeds = breed_profiles(build_staging(raw.where(F.col("id") <= last_id)))
+    first = breeds.orderBy("breed_id").limit(rows)
     return first.select("breed_id", "breed_name", "breed_group", "family_friendly_score", "weight_class")

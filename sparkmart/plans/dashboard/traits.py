@@ -33,7 +33,9 @@ def trait_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.toDF("trait_a", "trait_b", "breeds", "breeds_a", "breeds_b", "lift")
 
 
-def frequent_trait_sets(spark: SparkSession, data_dir: str, min_breeds: int = 10, min_percent: float = 1.0) -> DataFrame:
+def frequent_trait_sets(
+    spark: SparkSession, data_dir: str, min_breeds: int = 10, min_percent: float = 1.0
+) -> DataFrame:
     """Find all sets of traits, of any size, that enough of the breeds with traits share."""
     found = frequent_itemsets(read_breeds(spark, data_dir), "traits", min_breeds, min_percent)
     return found.selectExpr("items as traits", "size(items) as size", "baskets as breeds", "support")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.digests import content_digest
 from sparkmart.functions.text import clean_text, trim_if_padded
 from sparkmart.operators.latest import latest_per_key
+from sparkmart.operators.tuning import spread_small_input
 from sparkmart.operators.versions import mark_changes, version_history
 from sparkmart.sources.tables import LOAD_ID, RAW_TEXT_COLUMNS, RECENCY, ROW_ID, read_table
 from sparkmart.sources.warehouse import open_dataset
@@ -79,6 +80,6 @@ def stages_alike(raw: DataFrame, other: DataFrame) -> bool:
 def _content_per_load(raw: DataFrame, content: Column, *carried: str) -> DataFrame:
     """Each id's ``content`` at each of its loads, computed from ``texts``: its trimmed text columns, null as empty."""
     texts = F.transform(F.array(*RAW_TEXT_COLUMNS), lambda text: F.coalesce(trim_if_padded(text), F.lit("")))
-    cleaned = raw.where("id is not null").withColumn("texts", texts)
+    cleaned = spread_small_input(raw.where("id is not null")).withColumn("texts", texts)
     states = cleaned.select("id", *RECENCY, content.alias("content"), *carried)
     return latest_per_key(states, ["id", LOAD_ID], [ROW_ID]).drop(ROW_ID)

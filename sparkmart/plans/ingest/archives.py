@@ -67,16 +67,14 @@ def archive_retention(
     )
     loads = materialized(per_load, "archived-loads")
     stored = read_table(spark, data_dir, "breed_raw").selectExpr(f"{LOAD_ID} as load_id", "true as stored").distinct()
+    verdict = f"case when age_days < {days:d} then 'keep' when missing_loads > 0 then 'only_copy' else 'expire' end"
     return (
         loads.join(stored, "load_id", "left")
         .groupBy("archive_name", "run_at")
         .agg(F.expr("sum(responses) as responses"), F.expr("count_if(has_records and stored is null) missing_loads"))
         .withColumn("newest", loads.agg(F.max("run_at")).scalar())
         .selectExpr("archive_name", "extract(day from newest - run_at) as age_days", "responses", "missing_loads")
-        .withColumn(
-            "verdict",
-            F.expr(f"case when age_days < {days:d} then 'keep' when missing_loads > 0 then 'only_copy' else 'expire' end"),
-        )
+        .withColumn("verdict", F.expr(verdict))
     )
 
 

@@ -46,7 +46,7 @@ def resume_ingest(
     """
     history, responses = read_table(spark, data_dir, "breed_raw"), read_responses(spark, data_dir)
     loader = open_loader(spark, output, archive)
-    loader.start_from(history)
+    loader.start_from(data_dir, copy=True)
     if stop_after:
         loader.catch_up(responses, max_loads=stop_after)
     loader.catch_up(responses)

@@ -32,7 +32,8 @@ def predict_breed_group(spark: SparkSession, data_dir: str) -> DataFrame:
         _role(known="breed_group is not null", otherwise="unlabelled"),
         F.expr(f"concat(traits, {_MEASURE_FEATURES}) as features"),
     )
-    return predict_labels(materialized(examples, "examples"), "features", "if(role = 'train', label, null)", "predicted_group")
+    known_label = "if(role = 'train', label, null)"
+    return predict_labels(materialized(examples, "examples"), "features", known_label, "predicted_group")
 
 
 def impute_missing_weight(spark: SparkSession, data_dir: str) -> DataFrame:

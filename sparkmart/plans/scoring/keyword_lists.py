@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.keywords import matching_keywords, total_weight
 from sparkmart.functions.text import literal_pattern
-from sparkmart.models.breeds import read_breeds, read_staging, with_trait_rows
+from sparkmart.models.breeds import breed_profiles, read_staging, with_trait_rows
 from sparkmart.models.scores import FAMILY_KEYWORDS, FRIENDLY_FROM
 from sparkmart.sources.tables import literal_table
 
@@ -35,7 +35,7 @@ def unscored_traits(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the traits that hold no keyword, with their breeds, and how many of these no keyword matches at all."""
     any_keyword = "|".join(map(literal_pattern, FAMILY_KEYWORDS))
     return (
-        with_trait_rows(read_breeds(spark, data_dir))
+        with_trait_rows(breed_profiles(read_staging(spark, data_dir)))
         .groupBy("temperament")
         .agg(
             F.expr("count(*) as breeds"),

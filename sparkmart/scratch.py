@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,9 @@ from sparkmart.filesystem import FileSystem
 # Per shared folder, the folder that this process has made in it.
 _own_folders: dict[str, str] = {}
 
+# The folders that ``materialized`` has made within the current ``short_lived_results`` block.
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all of the cluster's machines share. Only a local session may lack the setting."""
@@ -53,4 +59,18 @@ def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into Parquet, so that each reader scans only its columns and sizes are known."""
     folder = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
+    _short_lived.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materializes when it ends, so that a job that runs for weeks doesn't fill the disk."""
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            FileSystem(spark, folder).remove_folder(folder)

@@ -8,11 +8,17 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from sparkmart.filesystem import FileSystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 5
 
+INPUT_BYTES_PER_TASK = 64 * 2**20
+MAX_SHUFFLE_TASKS = 100_000
+_INITIAL_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # The JVM never compiles a longer method, so for very wide rows Spark should generate several.
 COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
@@ -35,6 +41,18 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+    """Start shuffles with enough tasks for a large input, unless the session sets that. Spark merges small ones."""
+    needed = FileSystem(spark, data_dir).total_bytes(data_dir) // INPUT_BYTES_PER_TASK
+    if spark.conf.get(_INITIAL_TASKS, None) is None and needed > shuffle_tasks(spark):
+        spark.conf.set(_INITIAL_TASKS, min(needed, MAX_SHUFFLE_TASKS))
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle starts with."""
+    return int(spark.conf.get(_INITIAL_TASKS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session doesn't set itself."""

@@ -15,7 +15,7 @@ from sparkmart.operators.tuning import spread_small_input
 from sparkmart.scratch import materialized, output_folder
 from sparkmart.sources.archive import write_archives
 from sparkmart.sources.responses import accepted, raw_rows, with_outcome
-from sparkmart.sources.tables import LOAD_ID, read_table
+from sparkmart.sources.tables import LOAD_ID, read_table, table_path
 from sparkmart.sources.warehouse import Draft, open_dataset
 
 log = logging.getLogger(__name__)
@@ -47,10 +47,19 @@ class Loader:
     def raw_table(self) -> DataFrame:
         return self.warehouse.read(RAW_TABLE)
 
-    def start_from(self, history: DataFrame) -> None:
-        """Copy an existing raw table as the starting point, unless a table is stored already."""
-        if RAW_TABLE not in self.warehouse:
-            self.warehouse.replace(RAW_TABLE, history)
+    def start_from(self, data_dir: str, copy: bool) -> None:
+        """Start with the raw table in ``data_dir``, unless one is stored already. That table is never written to.
+
+        Without a ``copy`` it is read where it lies, and must stay there.
+        """
+        if RAW_TABLE in self.warehouse:
+            return
+        history = read_table(self.warehouse.spark, data_dir, RAW_TABLE)
+        with self.warehouse.draft() as draft:
+            if copy:
+                draft.replace(RAW_TABLE, history)
+            else:
+                draft.adopt(RAW_TABLE, table_path(data_dir, RAW_TABLE), history.schema)
 
     def ingest(self, responses: DataFrame) -> DataFrame:
         """Land, archive and load the responses, and return each with its ``reason`` and ``records``."""

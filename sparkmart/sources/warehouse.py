@@ -119,7 +119,8 @@ class Draft:
         rows = self._scan(entry["parts"], self._schema(table))
         if not entry["upserts"]:
             return rows
-        upserted = self._scan(entry["upserts"], self._schema(table).add("_upsert", "integer").add("_removed", "boolean"))
+        marked = self._schema(table).add("_upsert", "integer").add("_removed", "boolean")
+        upserted = self._scan(entry["upserts"], marked)
         untouched = join_null_safe(rows, upserted.select(*entry["key"]), entry["key"], "left_anti")
         if len(entry["upserts"]) > 1:
             last_first = Window.partitionBy(*entry["key"]).orderBy(F.desc("_upsert"))
@@ -131,6 +132,11 @@ class Draft:
         self.tables[table] = {"schema": rows.schema.jsonValue(), "parts": [self._write(table, rows)], "upserts": []}
         return self.read(table)
 
+    def adopt(self, table: str, path: str, schema: StructType) -> None:
+        """Start a table from Parquet files that lie elsewhere and will stay there unchanged, without copying them."""
+        part = FileSystem(self.warehouse.spark, path).qualified(path)
+        self.tables[table] = {"schema": schema.jsonValue(), "parts": [part], "upserts": []}
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows without rewriting earlier ones, widen the table by their new columns, and return them."""
         if table not in self:
@@ -175,7 +181,7 @@ class Draft:
         return part
 
     def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        folders = (f"{self.warehouse.folder}/{part}" for part in parts)
+        folders = (part if ":/" in part else f"{self.warehouse.folder}/{part}" for part in parts)
         return self.warehouse.spark.read.schema(schema).parquet(*folders)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sparkmart.filesystem import FileSystem
+from sparkmart.scratch import short_lived_results
 from sparkmart.session import session_defaults
 from sparkmart.sources.tables import read_table, table_path
 from sparkmart.sources.warehouse import Draft, Warehouse
@@ -24,6 +25,14 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Hadoop's local file system has checksums of its own, and by default starts a process for every rename.
+LOCAL_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 Follower = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
 
@@ -38,7 +47,8 @@ def into_warehouse(
 
     def write(batch: DataFrame, number: int) -> None:
         draft = warehouse.draft()
-        apply(draft, batch)
+        with short_lived_results(warehouse.spark):
+            apply(draft, batch)
         warehouse.publish(draft, stream=name, batch=number)
 
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{warehouse.folder}/_streams/{name}")
@@ -56,8 +66,10 @@ def add_to_counts(draft: Draft, table: str, steps: DataFrame, key: str) -> None:
 def start(writer: DataStreamWriter, warehouse: Warehouse) -> StreamingQuery:
     """Start a stream with its state on disk and one state store per core, unless the session says otherwise."""
     spark = warehouse.spark
-    stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with session_defaults(spark, STATE_SETTINGS | stores):
+    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if FileSystem(spark, warehouse.folder).qualified(warehouse.folder).startswith("file:"):
+        settings |= LOCAL_CHECKPOINT_SETTINGS
+    with session_defaults(spark, settings):
         return writer.start()
 
 

@@ -1,16 +1,15 @@
 """Keep staging, the trait counts and the load checks current as raw rows arrive, in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sparkmart.models.breeds import with_trait_rows
+from sparkmart.models.breeds import with_trait_rows, with_traits
 from sparkmart.models.expectations import plausible
 from sparkmart.models.marts import with_measures
 from sparkmart.models.release import staged_changes
 from sparkmart.models.scores import with_scores
-from sparkmart.models.staging import clean_rows
-from sparkmart.operators.latest import latest_per_key, newer_than_stored
+from sparkmart.models.staging import build_staging, clean_rows
+from sparkmart.operators.latest import newer_than_stored
 from sparkmart.quality.rules import not_null
 from sparkmart.scratch import materialized
 from sparkmart.sources.tables import LOAD_ID, RAW_COLUMNS, RECENCY, ROW_ID
@@ -36,8 +35,8 @@ def follow_current_breeds(raw: DataFrame, warehouse: Warehouse) -> DataStreamWri
     """Upsert every row that is newer than its breed's stored one into the table ``staging``."""
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        stored = draft.read("staging") if "staging" in draft else clean_rows(batch).limit(0)
-        draft.upsert("staging", staged_changes(batch, stored).drop("previous"), ["breed_id"])
+        changes = staged_changes(batch, draft.read("staging")) if "staging" in draft else build_staging(batch)
+        draft.upsert("staging", changes.drop("previous"), ["breed_id"])
 
     return into_warehouse(raw, warehouse, "current_breeds", merge)
 
@@ -46,14 +45,13 @@ def follow_trait_counts(raw: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     """Keep ``trait_counts`` current: a breed's newer row adds its traits and takes back those counted before."""
 
     def recount(draft: Draft, batch: DataFrame) -> None:
-        newest = latest_per_key(batch, ["breed_id"], RECENCY)
         counted = draft.read(COUNTED_TEMPERAMENTS) if COUNTED_TEMPERAMENTS in draft else batch.limit(0)
-        changes = materialized(newer_than_stored(newest, counted, ["breed_id"], RECENCY, ["temperament"]), "changes")
+        changes = materialized(newer_than_stored(batch, counted, ["breed_id"], RECENCY, ["temperament"]), "changes")
         draft.upsert(COUNTED_TEMPERAMENTS, changes.drop("previous"), ["breed_id"])
         signed = changes.where("temperament is distinct from previous.temperament").selectExpr(
             "breed_id", "stack(2, temperament, 1L, previous.temperament, -1L) as (temperament, sign)"
         )
-        steps = with_trait_rows(with_scores(signed)).selectExpr(
+        steps = with_trait_rows(with_traits(with_scores(signed))).selectExpr(
             "temperament", "sign as breeds", "if(is_family_friendly, sign, 0) as friendly_breeds"
         )
         add_to_counts(draft, TRAIT_COUNTS, steps, "temperament")

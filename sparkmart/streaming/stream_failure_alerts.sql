@@ -1,7 +1,8 @@
 WITH RECURSIVE errors AS (
     SELECT DISTINCT ON (entry_id) * FROM service_logs WHERE resource_type = 'global' AND severity = 'ERROR'
 ), matches AS (
-    SELECT 'test_failures' AS policy, 3600 AS period, * FROM errors WHERE component = 'data-tests' AND summary.failed > 0
+    SELECT 'test_failures' AS policy, 3600 AS period, * FROM errors
+    WHERE component = 'data-tests' AND summary.failed > 0
     UNION ALL
     SELECT 'run_failures', 1800, * FROM errors WHERE component IN ('data-tests', 'ingestion')
 ), entries AS (

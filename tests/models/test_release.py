@@ -8,6 +8,7 @@ from sparkmart.models.staging import build_staging
 from sparkmart.plans.build.increments import merge_new_loads, refresh_marts_incrementally
 from sparkmart.plans.build.models import rebuild_models, stage_as_of_date
 from sparkmart.plans.build.releases import daily_refresh, gate_release, publish_with_quarantine
+from sparkmart.plans.checks.models import validate_staging
 from sparkmart.plans.history import changes
 from sparkmart.sources.warehouse import Warehouse, open_dataset, open_target
 from tests.frames import declared_table, same_rows, tuples
@@ -47,7 +48,8 @@ def test_warnings_allow_a_release_and_failures_leave_the_last_one_in_place(spark
     assert ("all", 77, 76, 1, 0, "ERROR", False) in tuples(blocked)
     warehouse = open_target(spark, output)
     assert warehouse.read("dim_breed").count() == warehouse.read("fact_breed_metrics").count() == 80
-    assert tuples(warehouse.read("fact_breed_metrics_failures"), "test_id", "breed_id") == [("height_cm_max.between", 99)]
+    failures = warehouse.read("fact_breed_metrics_failures")
+    assert tuples(failures, "test_id", "breed_id") == [("height_cm_max.between", 99)]
     assert warehouse.read("test_results").where("status = 'fail'").count() == 1
 
 
@@ -56,6 +58,11 @@ def test_skipped_tests_do_not_block(spark, tmp_path):
     assert ("all", 73, 73, 0, 0, "INFO", True) in tuples(summary)
 
 
+def test_some_of_a_models_tests_can_be_selected(spark, awkward_dir):
+    results = validate_staging(spark, awkward_dir, select="breed_id.*")
+    assert tuples(results, "test_id", "status") == [("breed_id.not_null", "fail"), ("breed_id.unique", "pass")]
+
+
 def test_a_stopped_rebuild_changes_nothing_and_can_be_started_again(spark, tmp_path, output, crash_once):
     rebuild_models(spark, write_tables(tmp_path / "old", breed_raw=[raw_row(1)]), output)
     newer = write_tables(tmp_path / "new", breed_raw=[raw_row(2)])

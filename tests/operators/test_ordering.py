@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sparkmart.operators.ordering import Ranking, exact_statistics, with_ranks, with_slice, with_total_before
+from sparkmart.operators.ordering import Ranking, exact_medians, with_ranks, with_slice, with_total_before
 from sparkmart.sources.tables import literal_table
 from tests.frames import same_rows
 
@@ -41,12 +41,18 @@ def test_ranks_equal_those_of_a_window(rows):
     assert same_rows(ranked, rows.withColumns({"overall": rank(), "in_team": rank("team")}))
 
 
-def test_statistics_are_exact(rows):
+def test_medians_are_exact(rows):
     listed = rows.collect()
-    results = {row.team: row for row in exact_statistics(rows, "value", ["team"]).collect()}
-    assert results.pop("void")[1:] == (1, 0, 0, None, None)
-    assert results["even"].median == 2.5
+    results = {row.team: row[1:] for row in exact_medians(rows, "value", ["team"], F.avg("value")).collect()}
+    assert results.pop("void") == (None, 0, None)
+    assert results["even"] == (4.0, 4, 2.5)
     for team, result in results.items():
         values = [row.value for row in listed if row.team == team and row.value is not None]
-        expected = (len(values), len(set(values)), statistics.mean(values), statistics.median(values))
-        assert result[2:] == pytest.approx(expected)
+        assert result == (pytest.approx(statistics.mean(values)), len(values), statistics.median(values))
+
+
+def test_medians_stay_exact_for_groups_of_any_size(spark):
+    # The groups have from one to over 30,000 different values, far more than the sketch keeps.
+    rows = spark.range(1, 300_000, numPartitions=16).selectExpr("int(8 * ln(id)) as team", "double(hash(id)) as value")
+    expected = rows.groupBy("team").agg(F.median("value").alias("median"))
+    assert same_rows(expected, exact_medians(rows, "value", ["team"]))

@@ -10,7 +10,8 @@ from tests.frames import tuples
 def test_only_strict_json_lists_of_objects_are_counted(spark):
     lists = {"[]": 0, ' [{},\n{"a": [1]}]\r\n': 2, '[{"a": 1, "a": 2}]': 1, '[{"unused": "x"}]': 1}
     other_json = ["{}", "null", "7", '"[]"', "[1]", "[{}, null]", "[[]]", '["{}"]']
-    malformed = [None, "", " ", "[", "[{},]", "[] junk", "[] []", "[],[]", "[]]", "[{'a': 1}]", '[{"a": NaN}]', "[{a: 1}]"]
+    malformed = [None, "", " ", "[", "[{},]", "[{'a': 1}]", '[{"a": NaN}]', "[{a: 1}]"]
+    malformed += ["[] junk", "[] []", "[],[]", "[]]"]
     expected = (
         {body: (True, records) for body, records in lists.items()}
         | dict.fromkeys(other_json, (True, None))

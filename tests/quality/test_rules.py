@@ -92,8 +92,8 @@ def test_tests_need_different_names(rows):
 def test_a_long_list_of_declared_rules_takes_several_scans(spark, rows, tmp_path):
     kinds = ["not_null", "between", "unique", "length_between"]
     declared = [{"rule_id": n, "kind": kind, "column_name": "name", "max_value": 2} for n, kind in enumerate(kinds)]
-    audit = Warehouse(spark, str(tmp_path)).draft()
-    results = run_declared(audit, "own", rows, declared_table(spark, "quality_rules", declared), "name", rules_per_scan=2)
+    audit, table = Warehouse(spark, str(tmp_path)).draft(), declared_table(spark, "quality_rules", declared)
+    results = run_declared(audit, "own", rows, table, "name", rules_per_scan=2)
     assert tuples(results) == [(0, 6, 3, "fail"), (1, None, None, "error"), (2, 6, 1, "fail"), (3, 6, 0, "pass")]
     assert audit.read("own_failures").count() == 4
 

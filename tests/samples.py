@@ -185,10 +185,11 @@ def _operations(dice: random.Random) -> dict[str, list[dict]]:
 
 def _settings(dice: random.Random) -> dict[str, list[dict]]:
     def rule(number: int) -> dict:
+        kinds = [None, "matches", "not_null", "unique", "accepted_values", "between", "length_between"]
         columns = [None, "absent", "BREED_ID", "breed_id", "breed_name", "breed_group", "weight_kg_max"]
         return {
             "rule_id": number,
-            "kind": dice.choice([None, "matches", "not_null", "unique", "accepted_values", "between", "length_between"]),
+            "kind": dice.choice(kinds),
             "column_name": dice.choice(columns),
             "min_value": dice.choice([None, 0.0, 5.0, 9.5, -INFINITY]),
             "max_value": dice.choice([None, 9.0, 45.0, INFINITY]),

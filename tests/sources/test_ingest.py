@@ -35,7 +35,7 @@ def archived_lines(loader: Loader) -> list[dict]:
 
 
 def test_archive_keeps_every_field_and_digit_under_the_time_of_the_run(loader, responses):
-    body = '[\n {"id": 1, "undeclared": {"x": [1.10, null]}, "text": "a\\nb", "big": 123456789012345678901234567890}\r\n]'
+    body = '[\n {"id": 1, "extra": {"x": [1.10, null]}, "text": "a\\nb", "big": 123456789012345678901234567890}\r\n]'
     loader.ingest(responses(response(1, body, run_at=datetime(2025, 1, 31, 2, 0, 5, 900_000)), response(2, "{}")))
     assert [line["records"] for line in archived_lines(loader)] == [json.loads(body, parse_float=str)]
     assert {path.parent.name for path in archive_files(loader)} == {"archive_name=raw_20250131T020005Z"}
@@ -62,8 +62,9 @@ def test_a_crash_between_archive_and_load_loses_and_doubles_nothing(loader, resp
     assert len(archived_lines(loader)) == 1 and loader.raw_table().count() == 1
 
 
-def test_catching_up_skips_old_loads_and_completes_an_interrupted_one(spark, loader, responses):
-    loader.start_from(declared_table(spark, "breed_raw", [raw_row(0, load="1")]))
+@pytest.mark.parametrize("copy", [True, False])
+def test_catching_up_skips_old_loads_and_completes_an_interrupted_one(loader, responses, tmp_path, copy):
+    loader.start_from(write_tables(tmp_path, breed_raw=[raw_row(0, load="1")]), copy)
     pages = [response(number, [{"id": number}], load) for number, load in enumerate("1223", 1)]
     assert loader.catch_up(responses(*pages[:2])) == (1, 1)
     assert loader.catch_up(responses(*pages)) == (2, 2)

@@ -24,7 +24,8 @@ def test_options_reach_the_job_and_the_result_can_be_saved(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "name", "status"), [("validate_staging", "Named", 0), ("validate_staging", " ", 1), ("gate_release", " ", 1)]
+    ("job", "name", "status"),
+    [("validate_staging", "Named", 0), ("validate_staging", " ", 1), ("gate_release", " ", 1)],
 )
 def test_failed_tests_end_with_status_one(tmp_path, job, name, status):
     assert main([job, write_tables(tmp_path, breed_raw=[raw_row(1, name=name)])]) == status

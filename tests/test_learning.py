@@ -53,7 +53,9 @@ def test_life_span_model_equals_least_squares(spark, any_dir):
     trains = np.array([is_plausible(breed, YEARS) for breed in breeds], dtype=bool)
     years = np.array([breed[YEARS] for breed in breeds], dtype=float)
     found = tuples(fit_lifespan_model(spark, any_dir))
-    assert [row[:3] for row in found] == [(breed["breed_id"], breed[YEARS], used) for breed, used in zip(breeds, trains)]
+    assert [row[:3] for row in found] == [
+        (breed["breed_id"], breed[YEARS], used) for breed, used in zip(breeds, trains)
+    ]
     assert [row[3] for row in found] == pytest.approx(features @ np.linalg.lstsq(features[trains], years[trains])[0])
 
 
@@ -65,10 +67,9 @@ def test_there_is_no_life_span_model_if_height_follows_from_weight(spark, tmp_pa
 
 def test_every_breed_gets_a_role_and_a_group_that_was_learned(spark, any_dir):
     found = tuples(predict_breed_group(spark, any_dir), "breed_id", "label", "role", "predicted_group")
-    assert [row[:3] for row in found] == [
-        (breed["breed_id"], *((group.lower(), role(breed)) if (group := breed["breed_group"]) else (None, "unlabelled")))
-        for breed in plausible_breeds(any_dir)
-    ]
+    for row, breed in zip(found, plausible_breeds(any_dir), strict=True):
+        group = breed["breed_group"]
+        assert row[:3] == (breed["breed_id"], group and group.lower(), role(breed) if group else "unlabelled")
     assert {row[3] for row in found} <= {row[1] for row in found if row[2] == "train"}
 
 
@@ -106,7 +107,10 @@ def test_weights_are_predicted_far_better_than_by_the_median(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("job", "answer", "prediction"),
-    [(predict_breed_group, "breed_group", "predicted_group"), (impute_missing_weight, "weight__metric", "predicted_kg")],
+    [
+        (predict_breed_group, "breed_group", "predicted_group"),
+        (impute_missing_weight, "weight__metric", "predicted_kg"),
+    ],
 )
 def test_held_out_answers_and_row_order_never_change_a_prediction(spark, tiny_dir, tmp_path, job, answer, prediction):
     rows = pq.read_table(f"{tiny_dir}/breed_raw.parquet").to_pylist()
