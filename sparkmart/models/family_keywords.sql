@@ -5,8 +5,8 @@ FROM (VALUES
     (2, ['playful', 'loyal', 'devoted', 'trustworthy', 'calm', 'easygoing', 'adaptable', 'sociable', 'good-natured',
          'even tempered', 'good-tempered', 'cheerful', 'merry', 'happy', 'joyful', 'people-oriented', 'companionable']),
     (1, ['intelligent', 'trainable', 'obedient', 'responsive', 'reliable', 'stable']),
-    (-1, ['independent', 'stubborn', 'willful', 'strong willed']),
-    (-2, ['territorial', 'suspicious', 'aloof']),
+    (-5, ['aggressive']),
     (-3, ['dominant', 'fierce']),
-    (-5, ['aggressive'])
+    (-2, ['territorial', 'suspicious', 'aloof']),
+    (-1, ['independent', 'stubborn', 'willful', 'strong willed'])
 ) AS lists(weight, keywords)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sparkmart.models.expectations import NAME_LENGTH, PLAUSIBLE, TEMPERAMENT_LENGTH, TRAIT_LENGTH, plausible
 from sparkmart.models.marts import listed_traits, with_measures
 from sparkmart.models.staging import MEASURES, STAGING_COLUMNS
-from sparkmart.operators.joins import join_null_safe
+from sparkmart.operators.joins import join_lookup
 from sparkmart.quality.rules import length_between
 from sparkmart.scratch import materialized
 
@@ -32,7 +32,7 @@ def with_reasons(staging: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("name_holders"))
         .where("name_holders > 1")
     )
-    breeds = with_measures(join_null_safe(staging, materialized(shared_names, "shared-names"), ["breed_name"], "left"))
+    breeds = with_measures(join_lookup(staging, materialized(shared_names, "shared-names"), ["breed_name"], "left"))
     reasons = ", ".join(f"if({applies}, '{reason}', null)" for reason, applies in REASONS.items())
     return breeds.withColumn("traits", listed_traits()).selectExpr(
         *STAGING_COLUMNS, f"array_compact(array({reasons})) as reasons"

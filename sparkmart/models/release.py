@@ -47,9 +47,7 @@ def derive_models(staging: DataFrame) -> dict[str, DataFrame]:
 
 def write_marts(draft: Draft, staging: DataFrame) -> dict[str, DataFrame]:
     """Replace the marts, and return them as read back. Each reads ``staging``, so it should be materialized."""
-    stored = concurrently(
-        staging.sparkSession, lambda name: draft.replace(name, _STORED_TABLES[name](staging)), _STORED_TABLES
-    )
+    stored = draft.replace_all({name: build(staging) for name, build in _STORED_TABLES.items()})
     return {name: stored[name] for name in MARTS}
 
 

@@ -11,16 +11,18 @@ from sparkmart.functions.keywords import signed_totals
 
 # The temperament keywords by the points that each adds to a breed's score.
 KEYWORDS_BY_WEIGHT = {
-    3: "gentle, patient, tolerant, loving, affectionate, friendly, sweet-tempered, familial",
-    2: "playful, loyal, devoted, trustworthy, calm, easygoing, adaptable, sociable, good-natured, even tempered, "
-    "good-tempered, cheerful, merry, happy, joyful, people-oriented, companionable",
-    1: "intelligent, trainable, obedient, responsive, reliable, stable",
-    -1: "independent, stubborn, willful, strong willed",
-    -2: "territorial, suspicious, aloof",
-    -3: "dominant, fierce",
-    -5: "aggressive",
+    3: ["gentle", "patient", "tolerant", "loving", "affectionate", "friendly", "sweet-tempered", "familial"],
+    2: [
+        "playful", "loyal", "devoted", "trustworthy", "calm", "easygoing", "adaptable", "sociable", "good-natured",
+        "even tempered", "good-tempered", "cheerful", "merry", "happy", "joyful", "people-oriented", "companionable",
+    ],
+    1: ["intelligent", "trainable", "obedient", "responsive", "reliable", "stable"],
+    -5: ["aggressive"],
+    -3: ["dominant", "fierce"],
+    -2: ["territorial", "suspicious", "aloof"],
+    -1: ["independent", "stubborn", "willful", "strong willed"],
 }
-FAMILY_KEYWORDS = {word: weight for weight, words in KEYWORDS_BY_WEIGHT.items() for word in words.split(", ")}
+FAMILY_KEYWORDS = {word: weight for weight, words in KEYWORDS_BY_WEIGHT.items() for word in words}
 
 # The score at which each category starts.
 CATEGORY_FLOORS = {"highly_family_friendly": 6, "family_friendly": 3, "moderately_suitable": 0}

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.operators.joins import union_all
+from sparkmart.operators.joins import join_lookup, union_all
 from sparkmart.scratch import checkpointed, materialized
 
 MAX_ITEMS_PAIRED_IN_PLACE = 200
@@ -31,13 +31,12 @@ def pair_lift(rows: DataFrame, basket: str, max_paired_in_place: int = MAX_ITEMS
         .agg(F.sum("copies").alias("baskets"))
     )
 
-    singles = baskets.select(F.explode("items").alias("item"), "copies").groupBy("item").sum("copies")
+    items = baskets.select(F.explode("items").alias("item"), "copies")
+    singles = materialized(items.groupBy("item").sum("copies"), "items")
+    for side in "ab":
+        pairs = join_lookup(pairs, singles.toDF(f"item_{side}", f"baskets_{side}"), [f"item_{side}"])
     lift = F.col("baskets").cast("double") * F.lit(total) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
-    return (
-        pairs.join(singles.toDF("item_a", "baskets_a"), "item_a")
-        .join(singles.toDF("item_b", "baskets_b"), "item_b")
-        .select("item_a", "item_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
-    )
+    return pairs.withColumn("lift", lift)
 
 
 def frequent_itemsets(rows: DataFrame, basket: str, min_baskets: int, min_percent: float) -> DataFrame:
@@ -59,7 +58,7 @@ def frequent_itemsets(rows: DataFrame, basket: str, min_baskets: int, min_percen
         found.append(materialized(counts.where(F.col("baskets") >= needed), "frequent"))
         if found[-1].isEmpty():
             return union_all(found).withColumn("support", F.try_divide("baskets", F.lit(total)))
-        survivors = extended.where("position + 1 < size(later)").join(found[-1], "items", "left_semi")
+        survivors = join_lookup(extended.where("position + 1 < size(later)"), found[-1], ["items"], "left_semi")
         shortened = survivors.selectExpr("items", f"{_after_position('later')} as later", "copies")
         growing = materialized(shortened, "growing")
 

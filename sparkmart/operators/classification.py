@@ -7,6 +7,7 @@ with few rows per feature, however many features and labels there are, and is ap
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.operators.joins import join_lookup
 from sparkmart.scratch import materialized
 
 # A feature votes for the labels that have more than this share of its training rows.
@@ -34,10 +35,9 @@ def predict_labels(rows: DataFrame, features: str, known_label: str, name: str)
     commonest = sizes.selectExpr("max(struct(_size, _label))._label").scalar()
 
     kept = [column for column in rows.columns if column != features]
+    sightings = rows.repartition(*kept).select(*kept, F.explode_outer(features).alias("_feature"))
     return (
-        rows.repartition(*kept)
-        .select(*kept, F.explode_outer(features).alias("_feature"))
-        .join(votes, "_feature", "left")
+        join_lookup(sightings, votes, ["_feature"], "left")
         .groupBy(*kept, "_label")
         .agg(F.sum("_vote").alias("_votes"))
         .groupBy(*kept)
@@ -48,11 +48,13 @@ def predict_labels(rows: DataFrame, features: str, known_label: str, name: str)
 
 def _votes(sightings: DataFrame, sizes: DataFrame) -> DataFrame:
     pairs = sightings.groupBy("_feature", "_label").agg(F.count("*").alias("_together"))
-    return (
+    voting = (
         pairs.join(pairs.groupBy("_feature").agg(F.sum("_together").alias("_seen")), "_feature")
         .withColumn("_share", F.col("_together") / (F.col("_seen") + SMOOTHING_ROWS))
         .where(F.col("_share") > FLOOR)
-        .join(sizes, "_label")
+    )
+    return (
+        join_lookup(voting, sizes, ["_label"])
         .withColumn("_rarity", sizes.agg(F.max("_size")).scalar() / F.col("_size"))
         .selectExpr("_feature", "_label", f"bigint({_UNITS} * ln(_share / {FLOOR} * pow(_rarity, {BALANCE}))) _vote")
     )

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.scratch import checkpointed
+from sparkmart.operators.joins import join_lookup
+from sparkmart.scratch import checkpointed, materialized
 
 
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
@@ -23,14 +24,15 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
         # A merge leaves a child at most one link per partition, so no child is hot in this shuffle.
         forest = checkpointed(_merge_within_partitions(_link_to_grandparents(forest).repartition("child")))
 
-    sizes = forest.groupBy("parent").agg((F.count("*") + 1).alias("size"))
-    members = forest.join(sizes, "parent").selectExpr("child as node", "parent as component", "size")
+    sizes = materialized(forest.groupBy("parent").agg((F.count("*") + 1).alias("size")), "components")
+    members = join_lookup(forest, sizes, ["parent"]).selectExpr("child as node", "parent as component", "size")
     return members.unionByName(sizes.selectExpr("parent as node", "parent as component", "size"))
 
 
 def _link_to_grandparents(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("child").agg(F.min("parent").alias("grandparent")).withColumnRenamed("child", "parent")
-    return links.join(smallest, "parent", "left").select("child", F.coalesce("grandparent", "parent").alias("parent"))
+    linked = join_lookup(links, materialized(smallest, "grandparents"), ["parent"], "left")
+    return linked.select("child", F.coalesce("grandparent", "parent").alias("parent"))
 
 
 def _is_stars(links: DataFrame) -> bool:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.operators.joins import join_null_safe
+from sparkmart.operators.joins import join_lookup
 from sparkmart.scratch import materialized
 
 
@@ -31,7 +31,7 @@ def with_peer_median(
         peers = medians.where(f"_level = {2**left_out - 1}")
         if key:
             enough = peers.where(f"_peers >= {min_peers:d}").selectExpr(*key, f"_median as _median_{left_out}")
-            rows = join_null_safe(rows, enough, key, "left")
+            rows = join_lookup(rows, enough, key, "left")
         else:
             rows = rows.withColumn(f"_median_{left_out}", peers.select("_median").scalar())
         estimates.append(f"_median_{left_out}")

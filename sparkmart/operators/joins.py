@@ -1,18 +1,49 @@
-"""Joins that treat null as a key like any other."""
+"""Joins that treat null as a key like any other, and that a hot key doesn't stall."""
 
-import operator
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.functions.columns import quoted
+from sparkmart.scratch import stored_bytes
+
+MAX_BROADCAST_BYTES = 8 * 2**20
+
+# A hot key gets a task for every so many of its rows.
+ROWS_PER_TASK = 200_000
+
+# Only the hottest keys need several tasks: any other has less than one row in this many.
+MAX_SALTED_KEYS = 50_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null keys are equal. The key columns come from ``left``."""
     renamed = {name: f"_right_{name}" for name in key}
-    equal = reduce(operator.and_, (F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+    # A column of untyped nulls is equal in all rows, yet Spark would match none of them.
+    types = dict(left.dtypes)
+    equal = (f"{quoted(name)} <=> {quoted(other)}" for name, other in renamed.items() if types[name] != "void")
+    return left.join(right.withColumnsRenamed(renamed), F.expr(" and ".join(equal)), how).drop(*renamed.values())
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``join_null_safe``, where one key may hold a large share of ``rows``. ``lookup`` is read from files.
+
+    If these are small it is broadcast. Otherwise each hot key is salted: its rows are dealt out to
+    several tasks, which all get its part of the lookup. ``rows`` is then read twice.
+    """
+    if stored_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return join_null_safe(rows, F.broadcast(lookup), key, how)
+    shares = rows.groupBy(*key).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_tasks"))
+    hot = F.broadcast(shares.where("_tasks > 1").orderBy(F.desc("_tasks"), *key).limit(MAX_SALTED_KEYS))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return join_null_safe(side, hot, key, "left").withColumn("_salt", F.expr(salt)).drop("_tasks")
+
+    dealt = salted(rows, "spark_partition_id() % coalesce(_tasks, 1)")
+    copied = salted(lookup, "explode(sequence(0L, coalesce(_tasks, 1) - 1))")
+    return join_null_safe(dealt, copied, [*key, "_salt"], how).drop("_salt")
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:

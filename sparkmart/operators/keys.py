@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.columns import quoted
+from sparkmart.operators.joins import join_lookup
 from sparkmart.scratch import materialized
 
 
@@ -44,4 +45,5 @@ def audit_foreign_key(child: DataFrame, column: str, parent: DataFrame, field: s
         "sum(parents) as parent_rows",
         "sum(covered) as covered_parents",
     )
-    return summary.fillna(0), child.join(usage.select(F.col("orphan").alias(column)), column, "left_semi")
+    orphaned = usage.select(F.col("orphan").alias(column)).dropna()
+    return summary.fillna(0), join_lookup(child, orphaned, [column], "left_semi")

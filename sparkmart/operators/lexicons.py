@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.text import clean_text
+from sparkmart.operators.joins import join_lookup
 from sparkmart.scratch import materialized
 
 # Lists of up to this many characters in all are sent to every task; longer ones are matched by a join.
@@ -30,12 +31,12 @@ def score_against_lexicons(
     texts = rows.select(key, F.coalesce(F.lower(text), F.lit("")).alias("_text"))
     if lengths and characters <= max_broadcast_characters and find_spec("ahocorasick"):
         keywords = {keyword for (keyword,) in weights.select("keyword").collect() if keyword}
-        candidates, weights = _occurring(F.col("_text"), sorted(keywords)), F.broadcast(weights)
+        candidates = _occurring(F.col("_text"), sorted(keywords))
     else:
         candidates = _substrings(F.col("_text"), lengths)
+    found = texts.select(key, F.explode(F.array_append(candidates, "")).alias("keyword"))
     return (
-        texts.select(key, F.explode(F.array_append(candidates, "")).alias("keyword"))
-        .join(weights, "keyword")
+        join_lookup(found, weights, ["keyword"])
         .groupBy(key, "lexicon")
         .agg(*(F.sum(name).alias(name) for name in ("matches", "positive_score", "negative_score")))
         .withColumn("net_score", F.col("positive_score") + F.col("negative_score"))

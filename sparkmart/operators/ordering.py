@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.columns import ColumnOrName, as_column
-from sparkmart.operators.joins import join_null_safe
+from sparkmart.operators.joins import join_lookup, join_null_safe
 from sparkmart.scratch import checkpointed, materialized
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
@@ -77,7 +77,7 @@ def with_ranks(rows: DataFrame, rankings: Mapping[str, Ranking]) -> DataFrame:
     for name, (value, within) in rankings.items():
         key = {value: "_value"} | ({within: "_within"} if within else {})
         lookup = ranked.where(f"_ranking = '{name}'").selectExpr(*key.values(), "_ahead + 1").toDF(*key, name)
-        rows = join_null_safe(rows, lookup, list(key), "left")
+        rows = join_lookup(rows, lookup, list(key), "left")
     return rows
 
 
@@ -93,7 +93,7 @@ def exact_medians(rows: DataFrame, value: str, group: Sequence[str], *aggregates
     summary = materialized(rows.groupBy(*group).agg(*aggregates, value_count, bracket), "summary")
     values = rows.select(*group, F.col(value).alias("_value")).where("_value is not null")
     counts = (
-        join_null_safe(values, summary.select(*group, "value_count", "_bracket"), group)
+        join_lookup(values, summary.select(*group, "value_count", "_bracket"), group)
         .groupBy(*group, "value_count", F.expr("least(greatest(_value, _bracket[0]), _bracket[1]) as _value"))
         .count()
     )

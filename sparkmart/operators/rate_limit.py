@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.times import epoch_micros
+from sparkmart.operators.joins import join_lookup
 from sparkmart.operators.ordering import with_total_before
-from sparkmart.scratch import checkpointed
+from sparkmart.scratch import checkpointed, materialized
 
 # A burst of this many events takes some 30 MB in one task.
 MAX_WALKED_EVENTS = 500_000
@@ -33,34 +34,35 @@ def rate_limit(
 
     A group's events are taken by ``time``, then by ``event_id``, which is unique in the group. The
     column ``period_seconds`` is positive and the same throughout a group. None of these may be null.
+    ``events`` is read more than once.
     """
     event = F.struct(epoch_micros(time).alias("at"), F.col(event_id).alias("id"), F.col(time).alias("time"))
     period = F.col(period_seconds).cast("bigint") * 1_000_000
     timed = events.select(*group, event.alias("_event"), period.alias("_period"))
-    bursts = checkpointed(_with_bursts(timed, group))
-    burst = [*group, "_burst"]
-    notified = _walk(bursts.where(F.col("_size") <= max_walked_events), burst)
-    large = bursts.where(F.col("_size") > max_walked_events)
-    if not large.isEmpty():
-        notified = notified.unionByName(_follow_pointers(large, burst))
+    slotted = timed.withColumn("_slot", F.expr("_event.at - pmod(_event.at, _period)"))
+    slot, burst = [*group, "_period", "_slot"], [*group, "_burst"]
+    bursts = materialized(_bursts_of_slots(slotted, group), "bursts")
+    is_large = F.col("_size") > max_walked_events
+
+    notified = _walk(join_lookup(slotted, bursts.where(~is_large), slot), burst)
+    if not bursts.where(is_large).isEmpty():
+        notified = notified.unionByName(_follow_pointers(join_lookup(slotted, bursts.where(is_large), slot), burst))
     return notified.select(*group, F.col("_event.id").alias(event_id), F.col("_event.time").alias(time), "suppressed")
 
 
-def _with_bursts(events: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add each event's ``_burst`` and its ``_size``. The windows see one row per period, not per event."""
-    slotted = events.withColumn("_slot", F.expr("_event.at - pmod(_event.at, _period)"))
+def _bursts_of_slots(slotted: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each period-long slot's ``_burst``, and that one's ``_size``. The windows see one row per slot, not per event."""
     slot = [*group, "_period", "_slot"]
     slots = slotted.groupBy(*slot).agg(
         F.min("_event.at").alias("_first"), F.max("_event.at").alias("_last"), F.count("*").alias("_size")
     )
     in_order = Window.partitionBy(*group).orderBy("_slot")
     after_quiet = F.col("_first") - F.lag("_last").over(in_order) >= F.col("_period")
-    bursts = (
+    return (
         slots.withColumn("_after_quiet", after_quiet)
         .withColumn("_burst", F.count_if("_after_quiet").over(in_order))
         .select(*slot, "_burst", F.sum("_size").over(Window.partitionBy(*group, "_burst")).alias("_size"))
     )
-    return slotted.join(bursts, slot).drop("_slot")
 
 
 def _walk(events: DataFrame, burst: Sequence[str]) -> DataFrame:

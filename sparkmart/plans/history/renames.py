@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.text import clean_text
 from sparkmart.operators.components import connected_components
-from sparkmart.operators.joins import join_null_safe
+from sparkmart.operators.joins import join_lookup
 from sparkmart.scratch import materialized
 from sparkmart.sources.tables import read_table
 
@@ -20,7 +20,7 @@ def link_renamed_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
     telling = names.where((F.length("name") >= 2) & ~F.col("name").isin(*PLACEHOLDER_NAMES))
     # Each holder of a name is linked to its first holder only, so a common name costs one link per id.
     first_holders = telling.groupBy("name").agg(F.min("id").alias("first"), F.count("*").alias("holders"))
-    links = join_null_safe(telling, first_holders.where("holders > 1"), ["name"])
+    links = join_lookup(telling, materialized(first_holders.where("holders > 1"), "shared-names"), ["name"])
     return (
         names.selectExpr("id as node")
         .distinct()

@@ -39,8 +39,7 @@ def load_list_tables(
     """Append the incoming records as flat tables, each list as a child table, and return that of one ``column``."""
     tables = split_off_lists(read_as_stored(spark, data_dir, "breed_incoming"), "breeds", ROW_ID)
     with open_dataset(spark, output, "flat").draft() as draft:
-        for name, rows in tables.items():
-            draft.append(name, rows)
+        draft.append_all(tables)
     return draft.read(f"breeds{SEPARATOR}{column}")
 
 

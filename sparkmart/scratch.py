@@ -1,10 +1,12 @@
 """Keep intermediate results where they outlive any executor: in ``spark.checkpoint.dir``."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +65,13 @@ def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def stored_bytes(rows: DataFrame) -> float:
+    """The size of the folders that the rows are read from; infinite if there are none."""
+    folders = {name.rsplit("/", 1)[0] for name in map(unquote, rows.inputFiles())}
+    sizes = [FileSystem(rows.sparkSession, folder).total_bytes(folder) for folder in folders]
+    return sum(sizes) if sizes else math.inf
+
+
 @contextmanager
 def short_lived_results(spark: SparkSession) -> Iterator[None]:
     """Remove what the block materializes when it ends, so that a job that runs for weeks doesn't fill the disk."""

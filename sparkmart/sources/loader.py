@@ -117,9 +117,10 @@ def unhandled(draft: Draft, landed: DataFrame) -> DataFrame:
 def append_responses(draft: Draft, landed: DataFrame) -> LoadCounts:
     """Append the accepted responses' records and log all outcomes. Both are counted as they are written."""
     fetched, loaded = Observation(), Observation()
-    draft.append(RAW_TABLE, raw_rows(accepted(landed)).observe(loaded, F.count("*").alias("records")))
+    rows = raw_rows(accepted(landed)).observe(loaded, F.expr("count(*) as records"))
     outcomes = landed.select("response_id", "load_id", "reason", "records")
-    draft.append(RESPONSE_LOG, outcomes.observe(fetched, F.expr("coalesce(sum(records), 0) as records")))
+    outcomes = outcomes.observe(fetched, F.expr("coalesce(sum(records), 0) as records"))
+    draft.append_all({RAW_TABLE: rows, RESPONSE_LOG: outcomes})
     counts = LoadCounts(fetched.get["records"], loaded.get["records"])
     log.info("fetched %d records, loaded %d", *counts)
     return counts

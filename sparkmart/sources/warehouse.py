@@ -11,7 +11,7 @@ expired.
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from sparkmart.filesystem import FileSystem
 from sparkmart.operators.joins import join_null_safe
 from sparkmart.operators.schemas import widen_schema
 from sparkmart.scratch import output_folder
+from sparkmart.session import concurrently
 
 TARGETS = ("dev", "prod")
 
@@ -149,6 +150,14 @@ class Draft:
         self.tables[table] = entry | {"schema": schema.jsonValue(), "parts": [*entry["parts"], part]}
         return self._scan([part], rows.schema)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """``replace`` several tables side by side."""
+        return concurrently(self.warehouse.spark, lambda table: self.replace(table, tables[table]), tables)
+
+    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """``append`` to several tables side by side."""
+        concurrently(self.warehouse.spark, lambda table: self.append(table, tables[table]), tables)
+
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None) -> None:
         """Replace all stored rows of each key in ``rows``, writing nothing but the changes.
 

@@ -2,8 +2,10 @@
 
 import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,6 +17,7 @@ from sparkmart.sources.tables import read_table, table_path
 from sparkmart.sources.warehouse import Draft, Warehouse
 
 BATCHES = 3
+MAX_FILES_PER_BATCH = 5_000
 
 # State that grows with the stream is kept on disk, and each batch checkpoints only its changes.
 STATE_SETTINGS = {
@@ -54,6 +57,24 @@ def into_warehouse(
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{warehouse.folder}/_streams/{name}")
 
 
+def without_copies(stream: DataFrame, row_id: str, watermark: tuple[str, str] | None = None) -> DataFrame:
+    """The first row of each ``row_id``, in whichever batches its copies come.
+
+    The state holds every id, unless a ``watermark`` gives a column of arrival times and how far they
+    may lag. Ids are then forgotten after that long, and rows that lag more are taken for copies.
+    """
+
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield chunk.take(pc.index_in(chunk[row_id].unique(), chunk[row_id]))
+
+    # A stream's dropDuplicates shuffles every row, and so would send a flood of copies to one task.
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    if watermark is None:
+        return thinned.dropDuplicates([row_id])
+    return thinned.withWatermark(*watermark).dropDuplicatesWithinWatermark([row_id])
+
+
 def add_to_counts(draft: Draft, table: str, steps: DataFrame, key: str) -> None:
     """Add the other columns of ``steps`` to a table of counts per key. A key whose counts are all 0 is dropped."""
     counts = [name for name in steps.columns if name != key]
@@ -76,7 +97,7 @@ def start(writer: DataStreamWriter, warehouse: Warehouse) -> StreamingQuery:
 def follow_table(
     data_dir: str, table: str, columns: Sequence[str], follow: Follower, warehouse: Warehouse, batches: int = BATCHES
 ) -> None:
-    """Stream a table's files through ``follow`` in some ``batches``, and stop when none is left.
+    """Stream a table's files through ``follow`` in about so many ``batches``, and stop when none is left.
 
     A later run goes on from the stream's checkpoint, and so reads only the files that are new.
     """
@@ -89,7 +110,8 @@ def follow_table(
         folder = inbox
     else:
         files = len(rows.inputFiles())
-    options = {"maxFilesPerTrigger": max(1, math.ceil(files / batches)), "recursiveFileLookup": bool(stamp)}
+    files_per_batch = min(math.ceil(files / batches) or 1, MAX_FILES_PER_BATCH)
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": bool(stamp)}
     stream = spark.readStream.schema(rows.schema).options(**options).parquet(folder)
     start(follow(stream, warehouse).trigger(availableNow=True), warehouse).awaitTermination()
 

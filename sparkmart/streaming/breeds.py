@@ -14,7 +14,7 @@ from sparkmart.quality.rules import not_null
 from sparkmart.scratch import materialized
 from sparkmart.sources.tables import LOAD_ID, RAW_COLUMNS, RECENCY, ROW_ID
 from sparkmart.sources.warehouse import Draft, Warehouse, open_target
-from sparkmart.streaming.batches import BATCHES, add_to_counts, follow_table, into_warehouse
+from sparkmart.streaming.batches import BATCHES, add_to_counts, follow_table, into_warehouse, without_copies
 
 TRAIT_COUNTS = "trait_counts"
 COUNTED_TEMPERAMENTS = "counted_temperaments"
@@ -82,7 +82,7 @@ def follow_load_checks(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter
         .selectExpr("*", *(f"{rule.broken} is true as {name}" for name, rule in ARRIVAL_RULES.items()))
         .selectExpr(ROW_ID, f"{LOAD_ID} as load_id", *ARRIVAL_RULES, failing_row)
     )
-    return into_warehouse(verdicts.dropDuplicates([ROW_ID]), warehouse, LOAD_CHECKS, count)
+    return into_warehouse(without_copies(verdicts, ROW_ID), warehouse, LOAD_CHECKS, count)
 
 
 def stream_current_breeds(

@@ -1,4 +1,8 @@
-"""Watch the service log, whose entries may come twice, late and out of order."""
+"""Watch the service log, whose entries may come twice, late and out of order.
+
+A live feed whose ``received_at`` never runs backwards by more than some ``max_lag``, such as
+``"1 day"``, can pass that to bound the stream's state. Stored files come in any order, so the jobs don't.
+"""
 
 from typing import NamedTuple
 
@@ -6,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sparkmart.operators.joins import join_null_safe
+from sparkmart.operators.joins import join_lookup
 from sparkmart.operators.rate_limit import rate_limit
 from sparkmart.scratch import materialized
 from sparkmart.sources.warehouse import Draft, Warehouse, open_target
-from sparkmart.streaming.batches import BATCHES, follow_table, into_warehouse
+from sparkmart.streaming.batches import BATCHES, follow_table, into_warehouse, without_copies
 
 HOURLY_ERRORS = "hourly_errors"
 ALERT_ENTRIES = "alert_entries"
@@ -30,15 +34,17 @@ POLICIES = {
     "run_failures": Policy(f"{_GLOBAL_ERROR} and component in ('data-tests', 'ingestion')", 1800),
 }
 
-_WATCHED_COLUMNS = ("entry_id", "deployment_id", "logged_at", "resource_type", "component", "severity", "summary")
+_WATCHED_COLUMNS = (
+    *("entry_id", "deployment_id", "logged_at", "received_at"),
+    *("resource_type", "component", "severity", "summary"),
+)
 _ALERT_GROUP = ["policy", "deployment_id"]
 
 
-def follow_hourly_errors(logs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep ``hourly_errors`` current. There is no watermark: an entry counts in its hour however late it comes."""
+def follow_hourly_errors(logs: DataFrame, warehouse: Warehouse, max_lag: str | None = None) -> DataStreamWriter:
+    """Keep ``hourly_errors`` current. An entry counts in the hour that it was logged, however late it arrives."""
     hours = (
-        logs.selectExpr("entry_id", "logged_at", "component", "severity", "summary.failed")
-        .dropDuplicates(["entry_id"])
+        _different_entries(logs, max_lag, "component", "severity", "summary.failed")
         .groupBy(F.window("logged_at", "1 hour"), "component")
         .agg(
             F.expr("count(*) as entries"),
@@ -55,17 +61,16 @@ def follow_hourly_errors(logs: DataFrame, warehouse: Warehouse) -> DataStreamWri
     return into_warehouse(hours, warehouse, HOURLY_ERRORS, store).outputMode("update")
 
 
-def follow_failure_alerts(logs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def follow_failure_alerts(logs: DataFrame, warehouse: Warehouse, max_lag: str | None = None) -> DataStreamWriter:
     """Keep the rate-limited ``notifications`` of all policies as if the log had come in order. Nothing is sent."""
-    verdicts = ", ".join(f"'{name}', {period}, {matches}" for name, (matches, period) in POLICIES.items())
+    matching = logs.where(" or ".join(f"({policy.matches})" for policy in POLICIES.values()))
+    verdicts = [f"{policy.matches} as {name}" for name, policy in POLICIES.items()]
+    policies = ", ".join(f"'{name}', {policy.period_seconds}, {name}" for name, policy in POLICIES.items())
     entries = (
-        logs.where(" or ".join(f"({policy.matches})" for policy in POLICIES.values()))
-        .selectExpr(
-            f"stack({len(POLICIES)}, {verdicts}) as (policy, period, matches)", "deployment_id", "entry_id", "logged_at"
-        )
+        _different_entries(matching, max_lag, "deployment_id", *verdicts)
+        .selectExpr("*", f"stack({len(POLICIES)}, {policies}) as (policy, period, matches)")
         .where("matches")
-        .drop("matches")
-        .dropDuplicates(["policy", "entry_id"])
+        .select(*_ALERT_GROUP, "period", "entry_id", "logged_at")
     )
     return into_warehouse(entries, warehouse, "failure_alerts", _revise_notifications)
 
@@ -88,6 +93,11 @@ def stream_failure_alerts(
     return warehouse.read(NOTIFICATIONS)
 
 
+def _different_entries(logs: DataFrame, max_lag: str | None, *columns: str) -> DataFrame:
+    entries = logs.selectExpr("entry_id", "logged_at", "timestamp(received_at) as received_at", *columns)
+    return without_copies(entries, "entry_id", ("received_at", max_lag) if max_lag else None)
+
+
 def _revise_notifications(draft: Draft, batch: DataFrame) -> None:
     """Decide again from each group's last notification before its earliest new entry; older ones stand."""
     new = draft.append(ALERT_ENTRIES, batch)
@@ -96,7 +106,7 @@ def _revise_notifications(draft: Draft, batch: DataFrame) -> None:
         return
     stored = draft.read(NOTIFICATIONS)
     earliest = new.groupBy(*_ALERT_GROUP).agg(F.min("logged_at").alias("earliest"))
-    settled = join_null_safe(stored, earliest, _ALERT_GROUP).where("logged_at < earliest")
+    settled = stored.join(earliest, _ALERT_GROUP).where("logged_at < earliest")
     restarts = materialized(
         earliest.unionByName(settled, allowMissingColumns=True)
         .groupBy(*_ALERT_GROUP)
@@ -108,7 +118,7 @@ def _revise_notifications(draft: Draft, batch: DataFrame) -> None:
     def reopened(rows: DataFrame) -> DataFrame:
         # The first filter reaches the scan, which then skips the files of settled history.
         recent = rows.where(F.col("logged_at") >= F.lit(first_restart).cast("timestamp_ntz"))
-        return recent.join(restarts, _ALERT_GROUP).where("logged_at >= restart")
+        return join_lookup(recent, restarts, _ALERT_GROUP).where("logged_at >= restart")
 
     revised = _notifications(reopened(draft.read(ALERT_ENTRIES)))
     draft.upsert(NOTIFICATIONS, revised, ["policy", "entry_id"], remove=reopened(stored))

@@ -7,6 +7,7 @@ import pytest
 
 from sparkmart.session import get_session
 from tests import samples
+from tests.frames import MANY_TASKS
 
 
 @pytest.fixture(scope="session")
@@ -16,8 +17,6 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # The tests' many short queries never earn back the time of the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
     }
     session = get_session("local[*]", settings)
@@ -46,7 +45,7 @@ def configure(spark):
 @pytest.fixture
 def many_tasks(configure):
     """Keep small shuffles spread over several tasks, as large ones would be."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(MANY_TASKS)
 
 
 @pytest.fixture

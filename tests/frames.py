@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from sparkmart.sources.tables import DECLARED_SCHEMAS, literal_table
 
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def declared_table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """Rows of an input table. The columns that they leave out are null."""

@@ -33,12 +33,14 @@ def test_running_total_equals_a_window(rows, group):
     assert same_rows(with_total_before(rows, "before", "value", [F.desc("id")], group), expected)
 
 
-def test_ranks_equal_those_of_a_window(rows):
-    def rank(*group):
-        return F.when(F.isnotnull("value"), F.rank().over(Window.partitionBy(*group).orderBy(F.desc("value"))))
-
-    ranked = with_ranks(rows, {"overall": Ranking("value"), "in_team": Ranking("value", within="team")})
-    assert same_rows(ranked, rows.withColumns({"overall": rank(), "in_team": rank("team")}))
+@pytest.mark.parametrize("scopes", [[None], ["team"], [None, "team"]])
+def test_ranks_equal_those_of_a_window(rows, scopes):
+    def rank(within: str | None):
+        greatest_first = Window.partitionBy(within or []).orderBy(F.desc("value"))
+        return F.when(F.isnotnull("value"), F.rank().over(greatest_first))
+
+    ranked = with_ranks(rows, {f"in_{within}": Ranking("value", within) for within in scopes})
+    assert same_rows(ranked, rows.withColumns({f"in_{within}": rank(within) for within in scopes}))
 
 
 def test_medians_are_exact(rows):

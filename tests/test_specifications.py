@@ -5,8 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from sparkmart.jobs import all_jobs
+from sparkmart.session import session_defaults
 from sparkmart.specifications import specified_names
 from tests.comparison import assert_as_specified
+from tests.frames import MANY_TASKS
 
 JOBS = {name: job for name, job in all_jobs().items() if name in specified_names()}
 
@@ -20,7 +22,9 @@ def comparisons(request, spark):
     def compare(name: str) -> None:
         assert_as_specified(JOBS[name](spark, data_dir), data_dir, name)
 
-    with ThreadPoolExecutor(4) as pool:
+    # Spark would merge the awkward tables' shuffles into one task, and so hide faults at the borders of tasks.
+    settings = MANY_TASKS if request.param == "awkward_dir" else {}
+    with session_defaults(spark, settings), ThreadPoolExecutor(4) as pool:
         yield {case["job"]: pool.submit(compare, case["job"]) for case in cases if case["comparisons"] == request.param}
         pool.shutdown(cancel_futures=True)
 

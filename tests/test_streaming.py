@@ -1,12 +1,16 @@
 """Every stream ends at its specified result, even if it crashes and more files arrive later."""
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sparkmart.sources.tables import DECLARED_SCHEMAS
 from sparkmart.sources.warehouse import Warehouse
+from sparkmart.streaming.batches import start
 from sparkmart.streaming.breeds import stream_current_breeds, stream_load_checks, stream_trait_counts
-from sparkmart.streaming.logs import stream_failure_alerts, stream_hourly_errors
+from sparkmart.streaming.logs import HOURLY_ERRORS, follow_hourly_errors, stream_failure_alerts, stream_hourly_errors
 from sparkmart.streaming.responses import REJECTED_RESPONSES, stream_ingest_responses
 from tests.comparison import assert_as_specified
 from tests.frames import tuples
@@ -49,6 +53,19 @@ def test_a_lost_trait_is_taken_back_and_a_late_row_changes_nothing(spark, tmp_pa
     assert counts == [[("Alert", 1, 1), ("Friendly", 1, 1)], [("Alert", 1, 0)], [("Alert", 1, 0)]]
 
 
+def test_with_bounded_state_late_entries_still_count_and_old_copies_do_not(spark, tmp_path):
+    def entry(day: int) -> dict:
+        return {"entry_id": day, "logged_at": datetime(2025, 1, 1), "received_at": datetime(2025, 1, day)}
+
+    inbox, warehouse = tmp_path / "inbox", Warehouse(spark, str(tmp_path / "out"))
+    for number, days in enumerate([[1, 1, 2], [2, 20], [1, 20, 21]]):
+        write_file(inbox / f"{number}.parquet", "service_logs", [entry(day) for day in days])
+        logs = spark.readStream.schema(DECLARED_SCHEMAS["service_logs"]).parquet(str(inbox))
+        query = start(follow_hourly_errors(logs, warehouse, max_lag="3 days").trigger(availableNow=True), warehouse)
+        query.awaitTermination()
+    assert tuples(warehouse.read(HOURLY_ERRORS), "window_start", "entries") == [(datetime(2025, 1, 1), 4)]
+
+
 def test_a_table_file_that_has_grown_adds_only_its_new_responses(spark, tmp_path):
     fetched = [response(1, [{"id": 1}]), response(2, {}), response(3, [{}, {"id": 1}])]
     for known in (2, 3):
