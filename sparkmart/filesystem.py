@@ -22,8 +22,11 @@ class FileSystem:
         status = self._fs.getFileStatus(self._path(path))
         return f"{status.getModificationTime()}-{status.getLen()}" if status.isFile() else None
 
-    def total_bytes(self, folder: str) -> int:
-        return self._fs.getContentSummary(self._path(folder)).getLength()
+    def total_bytes(self, path: str) -> int:
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def total_files(self, folder: str) -> int:
+        return self._fs.getContentSummary(self._path(folder)).getFileCount()
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))

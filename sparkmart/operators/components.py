@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 from sparkmart.operators.joins import join_lookup
 from sparkmart.scratch import checkpointed, materialized
 
+# The more links meet in a task, the fewer passes are needed. This many take some 30 MB.
+LINKS_PER_TASK = 300_000
 
-def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
+
+def connected_components(links: DataFrame, first: str, second: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Per ``node`` that is linked to another: its ``component``, named by its smallest node, and its ``size``."""
     ends = links.select(F.col(first).cast("bigint").alias("child"), F.col(second).cast("bigint").alias("parent"))
     forest = checkpointed(_merge_within_partitions(ends.where("child != parent")))
+    tasks = forest.count() // links_per_task + 1
     while not _is_stars(forest):
         # A merge leaves a child at most one link per partition, so no child is hot in this shuffle.
-        forest = checkpointed(_merge_within_partitions(_link_to_grandparents(forest).repartition("child")))
+        forest = checkpointed(_merge_within_partitions(_link_to_grandparents(forest).repartition(tasks, "child")))
 
     sizes = materialized(forest.groupBy("parent").agg((F.count("*") + 1).alias("size")), "components")
     members = join_lookup(forest, sizes, ["parent"]).selectExpr("child as node", "parent as component", "size")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.columns import quoted
-from sparkmart.scratch import stored_bytes
+from sparkmart.scratch import is_stored_within
 
 MAX_BROADCAST_BYTES = 8 * 2**20
 
@@ -33,7 +33,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     If these are small it is broadcast. Otherwise each hot key is salted: its rows are dealt out to
     several tasks, which all get its part of the lookup. ``rows`` is then read twice.
     """
-    if stored_bytes(lookup) <= MAX_BROADCAST_BYTES:
+    if is_stored_within(lookup, MAX_BROADCAST_BYTES):
         return join_null_safe(rows, F.broadcast(lookup), key, how)
     shares = rows.groupBy(*key).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_tasks"))
     hot = F.broadcast(shares.where("_tasks > 1").orderBy(F.desc("_tasks"), *key).limit(MAX_SALTED_KEYS))

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from importlib.util import find_spec
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,8 +62,8 @@ def _weights_by_keyword(entries: DataFrame) -> DataFrame:
 def _occurring(text: Column, keywords: Sequence[str]) -> Column:
     """The keywords in the text, found in one pass over it by an Aho-Corasick automaton."""
 
-    @F.pandas_udf("array<string>")
-    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<string>")
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import ahocorasick
 
         automaton = ahocorasick.Automaton()
@@ -71,7 +71,8 @@ def _occurring(text: Column, keywords: Sequence[str]) -> Column:
             automaton.add_word(keyword, keyword)
         automaton.make_automaton()
         for batch in batches:
-            yield batch.map(lambda value: list({keyword for _, keyword in automaton.iter(value)}))
+            found = [{keyword for _, keyword in automaton.iter(value)} for value in batch.to_pylist()]
+            yield pa.array(found, pa.list_(pa.string()))
 
     return search(text)
 

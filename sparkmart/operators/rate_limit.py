@@ -9,7 +9,7 @@ of passes logarithmic in the burst's duration and never gathers it in one task.
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,9 +74,10 @@ def _walk(events: DataFrame, burst: Sequence[str]) -> DataFrame:
             position = times.searchsorted(times[position] + period)
         yield position
 
-    @F.pandas_udf("array<int>")
-    def stops_per_burst(times: pd.Series, periods: pd.Series) -> pd.Series:
-        return pd.Series([list(stops(*walked)) for walked in zip(times, periods)])
+    @F.arrow_udf("array<int>")
+    def stops_per_burst(times: pa.Array, periods: pa.Array) -> pa.Array:
+        bursts = zip(times.to_numpy(zero_copy_only=False), periods.to_numpy())
+        return pa.array([list(stops(*walked)) for walked in bursts], pa.list_(pa.int32()))
 
     return (
         events.groupBy(*burst, "_period")

@@ -13,7 +13,7 @@ from sparkmart.models.marts import MARTS
 from sparkmart.models.release import LAYERS, derive_models, write_models
 from sparkmart.models.scores import build_scores
 from sparkmart.models.staging import build_staging
-from sparkmart.operators.joins import union_all
+from sparkmart.operators.joins import join_lookup, union_all
 from sparkmart.scratch import materialized
 from sparkmart.sources.tables import LOAD_ID, read_table
 from sparkmart.sources.warehouse import open_target
@@ -32,7 +32,7 @@ def stage_as_of_date(spark: SparkSession, data_dir: str, as_of: str = "2025-03-0
     cutoff = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
     runs = read_table(spark, data_dir, "load_runs").withColumnRenamed("load_id", LOAD_ID)
     loads = runs.where(f"status = 'success' and finished_at < timestamp_ntz '{cutoff}'")
-    return build_staging(read_table(spark, data_dir, "breed_raw").join(loads, LOAD_ID, "left_semi"))
+    return build_staging(join_lookup(read_table(spark, data_dir, "breed_raw"), loads, [LOAD_ID], "left_semi"))
 
 
 def score_breeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from sparkmart.operators.joins import union_all
 from sparkmart.quality.report import summarize
 from sparkmart.scratch import materialized, output_folder
 from sparkmart.sources.loader import open_loader, read_responses
-from sparkmart.sources.tables import RECENCY, read_incoming, read_table
+from sparkmart.sources.tables import RECENCY, read_incoming, read_table, table_path
 from sparkmart.sources.warehouse import open_target
 
 COMPARED_ATTRIBUTES = ("family_friendly_category", "weight_class")
@@ -43,12 +43,12 @@ def daily_refresh(
     """Run the whole day: ingest the responses, rebuild and test the models, and publish them if no test fails.
 
     Returns the rows and test outcomes of the raw table and each model. It can be started again at
-    any point, and never loads a response twice. The stored raw table builds on the files of the
-    input's ``breed_raw``, which must stay in place.
+    any point, and never loads a response twice. If the input has a ``breed_raw``, the stored raw
+    table builds on its files, which must then stay in place.
     """
     output = output_folder(spark, output)
     warehouse, loader = open_target(spark, output, target), open_loader(spark, output, archive)
-    loader.start_from(data_dir, copy=False)
+    loader.build_on(table_path(data_dir, "breed_raw"))
     loader.ingest(read_responses(spark, data_dir))
     raw = loader.raw_table()
     release = release_models(warehouse, raw, skip)

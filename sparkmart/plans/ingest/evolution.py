@@ -15,6 +15,7 @@ from sparkmart.sources.responses import accepted, with_outcome, with_record_line
 from sparkmart.sources.tables import LOAD_ID, RECENCY, ROW_ID, literal_table, read_as_stored, read_incoming, read_table
 from sparkmart.sources.warehouse import open_dataset
 
+FLAT_TABLE = "breeds"
 INFERRED_TABLE = "inferred_records"
 INFERRED_LAYOUT = "inferred_columns"
 OVERFLOW = "_overflow"
@@ -25,22 +26,30 @@ _COMPARISON_SCHEMA = """
 
 
 def append_evolving_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Flatten the incoming records and append them to the raw table, which widens by their new fields."""
+    """Flatten the incoming records and append them to the raw table, which widens by their new fields.
+
+    The first run starts the table as a copy of the input's. Later runs skip the rows that it has.
+    """
+    incoming = read_incoming(spark, data_dir)
     with open_dataset(spark, output).draft() as draft:
-        if RAW_TABLE not in draft:
+        if RAW_TABLE in draft:
+            incoming = not_seen_before(incoming, draft.read(RAW_TABLE), ROW_ID, clustered_by=LOAD_ID)
+        else:
             draft.replace(RAW_TABLE, read_table(spark, data_dir, "breed_raw"))
-        draft.append(RAW_TABLE, read_incoming(spark, data_dir))
+        draft.append(RAW_TABLE, incoming)
     return draft.read(RAW_TABLE)
 
 
 def load_list_tables(
     spark: SparkSession, data_dir: str, output: str | None = None, column: str = "alt_names"
 ) -> DataFrame:
-    """Append the incoming records as flat tables, each list as a child table, and return that of one ``column``."""
-    tables = split_off_lists(read_as_stored(spark, data_dir, "breed_incoming"), "breeds", ROW_ID)
+    """Append the new incoming records as flat tables, each list as a child table, and return that of one ``column``."""
+    incoming = read_as_stored(spark, data_dir, "breed_incoming")
     with open_dataset(spark, output, "flat").draft() as draft:
-        draft.append_all(tables)
-    return draft.read(f"breeds{SEPARATOR}{column}")
+        if FLAT_TABLE in draft:
+            incoming = not_seen_before(incoming, draft.read(FLAT_TABLE), ROW_ID, clustered_by=LOAD_ID)
+        draft.append_all(split_off_lists(incoming, FLAT_TABLE, ROW_ID))
+    return draft.read(f"{FLAT_TABLE}{SEPARATOR}{column}")
 
 
 def check_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:

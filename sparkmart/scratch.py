@@ -1,11 +1,11 @@
 """Keep intermediate results where they outlive any executor: in ``spark.checkpoint.dir``."""
 
-import math
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,11 +65,13 @@ def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def stored_bytes(rows: DataFrame) -> float:
-    """The size of the folders that the rows are read from; infinite if there are none."""
-    folders = {name.rsplit("/", 1)[0] for name in map(unquote, rows.inputFiles())}
-    sizes = [FileSystem(rows.sparkSession, folder).total_bytes(folder) for folder in folders]
-    return sum(sizes) if sizes else math.inf
+def is_stored_within(rows: DataFrame, max_bytes: int) -> bool:
+    """Whether the rows are read from files of at most this size in all."""
+    paths = [unquote(uri) for uri in rows.inputFiles()]
+    if not paths:
+        return False
+    sizes = map(FileSystem(rows.sparkSession, paths[0]).total_bytes, paths)
+    return all(so_far <= max_bytes for so_far in accumulate(sizes))
 
 
 @contextmanager

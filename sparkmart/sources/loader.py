@@ -9,13 +9,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from sparkmart.filesystem import FileSystem
+from sparkmart.operators.joins import join_lookup
 from sparkmart.operators.latest import not_seen_before
 from sparkmart.operators.tuning import spread_small_input
 from sparkmart.scratch import materialized, output_folder
 from sparkmart.sources.archive import write_archives
 from sparkmart.sources.responses import accepted, raw_rows, with_outcome
-from sparkmart.sources.tables import LOAD_ID, read_table, table_path
+from sparkmart.sources.tables import DECLARED_SCHEMAS, LOAD_ID, read_table
 from sparkmart.sources.warehouse import Draft, open_dataset
 
 log = logging.getLogger(__name__)
@@ -47,19 +50,16 @@ class Loader:
     def raw_table(self) -> DataFrame:
         return self.warehouse.read(RAW_TABLE)
 
-    def start_from(self, data_dir: str, copy: bool) -> None:
-        """Start with the raw table in ``data_dir``, unless one is stored already. That table is never written to.
+    def start_from(self, history: DataFrame) -> None:
+        """Start with a copy of an existing raw table, unless one is stored already."""
+        if RAW_TABLE not in self.warehouse:
+            self.warehouse.replace(RAW_TABLE, history)
 
-        Without a ``copy`` it is read where it lies, and must stay there.
-        """
-        if RAW_TABLE in self.warehouse:
-            return
-        history = read_table(self.warehouse.spark, data_dir, RAW_TABLE)
-        with self.warehouse.draft() as draft:
-            if copy:
-                draft.replace(RAW_TABLE, history)
-            else:
-                draft.adopt(RAW_TABLE, table_path(data_dir, RAW_TABLE), history.schema)
+    def build_on(self, path: str) -> None:
+        """Like ``start_from``, for Parquet files that are read where they lie. There need not be any."""
+        if RAW_TABLE not in self.warehouse and FileSystem(self.warehouse.spark, path).exists(path):
+            with self.warehouse.draft() as draft:
+                draft.adopt(RAW_TABLE, path, StructType.fromDDL(DECLARED_SCHEMAS[RAW_TABLE]))
 
     def ingest(self, responses: DataFrame) -> DataFrame:
         """Land, archive and load the responses, and return each with its ``reason`` and ``records``."""
@@ -80,7 +80,7 @@ class Loader:
             handled = self.warehouse.read(RESPONSE_LOG)
             started_with = started_with.join(handled.select("load_id").distinct(), "load_id", "left_anti")
             responses = responses.join(handled.select("response_id"), "response_id", "left_anti")
-        landed = land(responses.join(materialized(started_with, "loads"), "load_id", "left_anti"))
+        landed = land(join_lookup(responses, materialized(started_with, "loads"), ["load_id"], "left_anti"))
         write_archives(accepted(landed), self.archive_folder)
         if max_loads is not None:
             oldest = landed.select("load_id").distinct().orderBy("load_id").limit(max_loads)

@@ -1,4 +1,7 @@
-"""The input tables and their declared columns."""
+"""The input tables and their declared columns.
+
+A ``data_dir`` holds them as ``<name>.parquet``, or is a warehouse in which an earlier job has published them.
+"""
 
 from collections.abc import Iterable, Sequence
 
@@ -8,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sparkmart.operators.schemas import flatten_structs
+from sparkmart.sources.warehouse import Warehouse
 
 LOAD_ID = "_dlt_load_id"
 ROW_ID = "_dlt_id"
@@ -62,12 +66,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table by its declared columns, or as stored if none are declared."""
     if name not in DECLARED_SCHEMAS:
         return read_as_stored(spark, data_dir, name)
+    if name in (warehouse := Warehouse(spark, data_dir)):
+        return warehouse.read(name).to(StructType.fromDDL(DECLARED_SCHEMAS[name]))
     return spark.read.schema(DECLARED_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the columns that its files have."""
-    return spark.read.parquet(table_path(data_dir, name))
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse.read(name) if name in warehouse else spark.read.parquet(table_path(data_dir, name))
 
 
 def read_incoming(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ def follow_table(
         files = _split_file(rows, batches, f"{inbox}/{stamp}", f"{warehouse.folder}/_pending/{uuid.uuid4().hex}")
         folder = inbox
     else:
-        files = len(rows.inputFiles())
+        files = FileSystem(spark, folder).total_files(folder)
     files_per_batch = min(math.ceil(files / batches) or 1, MAX_FILES_PER_BATCH)
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": bool(stamp)}
     stream = spark.readStream.schema(rows.schema).options(**options).parquet(folder)

@@ -53,9 +53,10 @@ def test_warnings_allow_a_release_and_failures_leave_the_last_one_in_place(spark
     assert warehouse.read("test_results").where("status = 'fail'").count() == 1
 
 
-def test_skipped_tests_do_not_block(spark, tmp_path):
-    summary = gate_release(spark, write_tables(tmp_path, breed_raw=[raw_row(1)]), skip=["*.table.row_count"])
-    assert ("all", 73, 73, 0, 0, "INFO", True) in tuples(summary)
+def test_a_first_day_needs_no_history_and_skipped_tests_do_not_block(spark, tmp_path):
+    fetched = [response(1, [{"id": 1, "name": "Newcomer", "temperament": "Merry"}])]
+    day = daily_refresh(spark, write_tables(tmp_path, api_responses=fetched), skip=["*.table.row_count"]).collect()
+    assert all(row.published and row.row_count == 1 for row in day) and sum(row.tests for row in day) == 73
 
 
 def test_some_of_a_models_tests_can_be_selected(spark, awkward_dir):

@@ -12,4 +12,4 @@ def test_long_chains_stars_and_cycles_are_joined_across_tasks(spark, many_tasks)
     links = [*pairwise(chain), *((star[-1], node) for node in star), *pairwise(cycle * 2), (5000, 5000)]
     table = literal_table(spark, links, "a bigint, b bigint").repartition(8)
     expected = sorted((node, min(nodes), len(nodes)) for nodes in (chain, star, cycle) for node in nodes)
-    assert tuples(connected_components(table, "a", "b")) == expected
+    assert tuples(connected_components(table, "a", "b", links_per_task=100)) == expected

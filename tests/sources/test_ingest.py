@@ -7,6 +7,8 @@ from pathlib import Path
 
 import pytest
 
+from sparkmart.plans.build.models import stage_breeds
+from sparkmart.plans.ingest.evolution import append_evolving_load, load_list_tables
 from sparkmart.plans.ingest.responses import ingest_outcomes, ingest_saved_responses
 from sparkmart.sources.loader import RAW_TABLE, Loader
 from sparkmart.sources.tables import LOAD_ID, ROW_ID
@@ -62,9 +64,8 @@ def test_a_crash_between_archive_and_load_loses_and_doubles_nothing(loader, resp
     assert len(archived_lines(loader)) == 1 and loader.raw_table().count() == 1
 
 
-@pytest.mark.parametrize("copy", [True, False])
-def test_catching_up_skips_old_loads_and_completes_an_interrupted_one(loader, responses, tmp_path, copy):
-    loader.start_from(write_tables(tmp_path, breed_raw=[raw_row(0, load="1")]), copy)
+def test_catching_up_skips_old_loads_and_completes_an_interrupted_one(spark, loader, responses):
+    loader.start_from(declared_table(spark, "breed_raw", [raw_row(0, load="1")]))
     pages = [response(number, [{"id": number}], load) for number, load in enumerate("1223", 1)]
     assert loader.catch_up(responses(*pages[:2])) == (1, 1)
     assert loader.catch_up(responses(*pages)) == (2, 2)
@@ -88,6 +89,19 @@ def test_prefix_and_dataset_decide_where_successful_responses_go(spark, tmp_path
     assert tuples(Warehouse(spark, str(tmp_path / "out" / "d")).read(RAW_TABLE), "id") == [(1,)]
 
 
+@pytest.mark.parametrize(("job", "sizes"), [(append_evolving_load, [3, 3, 4]), (load_list_tables, [2, 2, 3])])
+def test_records_that_were_appended_before_are_skipped(spark, tmp_path, job, sizes):
+    first, late = (raw_row(number, load="2", alt_names=["Other"]) for number in (2, 3))
+    for incoming, size in zip([[first, first], [first, first], [first, late]], sizes):
+        data_dir = write_tables(tmp_path, breed_raw=[raw_row(1)], breed_incoming=incoming)
+        assert job(spark, data_dir, str(tmp_path / "out")).count() == size
+
+
+def test_other_jobs_can_read_the_stored_raw_table(spark, loader, responses):
+    loader.ingest(responses(response(1, [{"id": 1, "weight": {"metric": "3 - 5"}}])))
+    assert tuples(stage_breeds(spark, loader.warehouse.folder), "breed_id", "weight_kg_max") == [(1, 5)]
+
+
 def test_saved_files_are_loaded_once_if_they_hold_a_list(spark, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "out"
     landing.mkdir()
