@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparkmart.functions.columns import ColumnOrName, as_column
+from sparkmart.functions.columns import ColumnOrName, quoted, sql_literal
 
 # The characters with Unicode's White_Space property. Zero-width spaces are not among them.
 WHITE_SPACE = (
@@ -27,14 +27,15 @@ def trim_white_space(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def trim_if_padded(text: ColumnOrName) -> Column:
+def trim_if_padded(column: str) -> Column:
     """Like ``trim_white_space``, but several times faster on text whose ends are visible ASCII.
 
-    It compiles to much more code, so apply it to an array or an unpivoted column, not to many columns.
+    It generates much more code, so one stage of a query can afford it for about 15 columns.
     """
-    text = as_column(text)
-    has_visible_ends = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
-    return F.when(has_visible_ends, text).otherwise(trim_white_space(text))
+    text = quoted(column)
+    last_byte = f"substr(binary({text}), -1)"
+    has_visible_ends = f"{text} >= '!' and {text} < '~' and {last_byte} >= binary('!') and {last_byte} < binary('~')"
+    return F.expr(f"if({has_visible_ends}, {text}, btrim({text}, {sql_literal(WHITE_SPACE)}))")
 
 
 def clean_text(text: ColumnOrName) -> Column:

@@ -14,6 +14,7 @@ from sparkmart.models.scores import build_scores, with_scores
 from sparkmart.models.staging import STAGING_COLUMNS, build_staging, clean_rows
 from sparkmart.operators.joins import union_all
 from sparkmart.operators.latest import newer_than_stored
+from sparkmart.operators.tuning import computed_once
 from sparkmart.quality.report import ReleaseBlocked, enforce
 from sparkmart.quality.suite import run_suite
 from sparkmart.scratch import materialized
@@ -51,9 +52,15 @@ def write_marts(draft: Draft, staging: DataFrame) -> dict[str, DataFrame]:
     return {name: stored[name] for name in MARTS}
 
 
+def scored_staging(raw: DataFrame) -> DataFrame:
+    """The staging model with the score columns, from which every other model follows cheaply."""
+    # Fused into one generated method, the two steps would be too long for the JVM to compile.
+    return with_scores(computed_once(build_staging(raw), *STAGING_COLUMNS))
+
+
 def write_models(draft: Draft, raw: DataFrame) -> dict[str, DataFrame]:
     """Build all five models from one pass over the raw table, and replace the marts."""
-    scored = materialized(with_scores(build_staging(raw)), "staging")
+    scored = materialized(scored_staging(raw), "staging")
     return {"staging": scored.select(*STAGING_COLUMNS), "scores": build_scores(scored), **write_marts(draft, scored)}
 
 

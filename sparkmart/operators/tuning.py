@@ -14,7 +14,7 @@ def spread_small_input(scan: DataFrame) -> DataFrame:
 
 
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
-    """Select derived columns so that a later filter reads their values.
+    """Select derived columns in a step of their own, so that later steps read their values.
 
     After a plain ``select``, Spark copies a column's expression into the filter at every mention,
     and so would parse the same text again for each bound that it is compared with.

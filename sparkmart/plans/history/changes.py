@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmart.functions.digests import content_digest
 from sparkmart.functions.text import clean_text, trim_if_padded
 from sparkmart.operators.latest import latest_per_key
 from sparkmart.operators.tuning import spread_small_input
@@ -15,9 +14,7 @@ from sparkmart.sources.warehouse import open_dataset
 def breed_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw table into numbered versions of each breed, with their validity and the fields that changed."""
     shown = {"breed_name": "name", "temperament": "temperament"}
-    # A field is only compared with its own last value, so 64 bits of it are plenty, and far less to shuffle.
-    hashes = F.expr("transform(texts, text -> xxhash64(text))")
-    states = _content_per_load(read_table(spark, data_dir, "breed_raw"), hashes, *shown.values())
+    states = _content_per_load(read_table(spark, data_dir, "breed_raw"), _field_hashes(), *shown.values())
     return version_history(states, ["id"], LOAD_ID, "content", RAW_TEXT_COLUMNS).select(
         F.col("id").alias("breed_id"),
         *("version", "valid_from_load", "valid_to_load", "loads"),
@@ -28,7 +25,7 @@ def breed_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per load the breeds that were new, changed or merely sent again, and those known so far."""
-    states = _content_per_load(read_table(spark, data_dir, "breed_raw"), content_digest("texts"))
+    states = _content_per_load(read_table(spark, data_dir, "breed_raw"), F.xxhash64(_field_hashes()))
     loads = (
         mark_changes(states, ["id"], LOAD_ID, "content")
         .groupBy(F.col(LOAD_ID).alias("load_id"))
@@ -77,9 +74,11 @@ def stages_alike(raw: DataFrame, other: DataFrame) -> bool:
     return balance.where("`sum(side)` != 0").isEmpty()
 
 
+def _field_hashes() -> Column:
+    """A hash of each cleaned text column. A field is only compared with its own last value, so 64 bits are plenty."""
+    return F.array(*(F.xxhash64(F.coalesce(trim_if_padded(name), F.lit(""))) for name in RAW_TEXT_COLUMNS))
+
+
 def _content_per_load(raw: DataFrame, content: Column, *carried: str) -> DataFrame:
-    """Each id's ``content`` at each of its loads, computed from ``texts``: its trimmed text columns, null as empty."""
-    texts = F.transform(F.array(*RAW_TEXT_COLUMNS), lambda text: F.coalesce(trim_if_padded(text), F.lit("")))
-    cleaned = spread_small_input(raw.where("id is not null")).withColumn("texts", texts)
-    states = cleaned.select("id", *RECENCY, content.alias("content"), *carried)
+    states = spread_small_input(raw.where("id is not null")).select("id", *RECENCY, content.alias("content"), *carried)
     return latest_per_key(states, ["id", LOAD_ID], [ROW_ID]).drop(ROW_ID)

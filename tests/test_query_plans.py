@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from sparkmart.jobs import all_jobs
 from sparkmart.models.expectations import measure_rules
-from sparkmart.models.marts import FACT_COLUMNS
+from sparkmart.models.marts import FACT_COLUMNS, build_dimension
+from sparkmart.models.release import scored_staging
+from sparkmart.models.staging import build_staging
 from sparkmart.quality.suite import failing_rows
 from sparkmart.scratch import materialized
+from sparkmart.sources.tables import read_table
 
 
 @pytest.fixture
@@ -68,6 +71,16 @@ def test_results_of_test_runs_are_summarised_before_they_are_shuffled(plan_of):
     assert "Exchange" not in steps[steps.index("Window") - 1 : steps.index("Generate")]
 
 
+def test_the_widest_stages_stay_short_enough_for_the_jvm_to_compile(spark, tiny_dir, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    raw = read_table(spark, tiny_dir, "breed_raw")
+    jobs = ["breed_change_history", "load_change_counts", "sweet_spot_breeds"]
+    models = [scored_staging(raw), build_dimension(build_staging(raw))]
+    for rows in [*models, *(all_jobs()[job](spark, tiny_dir) for job in jobs)]:
+        rows.explain("codegen")
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_all_row_rules_share_one_scan(spark, explain):
     facts = materialized(spark.range(3).select(*(F.col("id").alias(name) for name in FACT_COLUMNS)), "facts")
     plan = explain(failing_rows(facts, measure_rules()))
