@@ -7,8 +7,8 @@ from sparkmart.functions.variants import object_fields, value_of_kind
 from sparkmart.operators.payloads import explode_records
 from sparkmart.scratch import materialized, output_folder
 from sparkmart.sources.archive import read_archives, write_archives
-from sparkmart.sources.loader import DEFAULT_PREFIX, RAW_TABLE, land, read_responses
-from sparkmart.sources.responses import accepted, raw_rows
+from sparkmart.sources.loader import DEFAULT_PREFIX, RAW_TABLE, accepted_responses
+from sparkmart.sources.responses import raw_rows
 from sparkmart.sources.tables import LOAD_ID, read_table
 from sparkmart.sources.warehouse import open_dataset
 
@@ -19,7 +19,9 @@ def archive_responses(
     spark: SparkSession, data_dir: str, archive: str | None = None, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
     """Archive every run's accepted responses unchanged, and describe each archive as it reads back."""
-    records = explode_records(_up_to_date_archives(spark, data_dir, archive, prefix), "body", keep_empty=True)
+    folder = f"{output_folder(spark, archive)}/{prefix}"
+    write_archives(accepted_responses(spark, data_dir), folder)
+    records = explode_records(read_archives(spark, folder), "body", keep_empty=True)
     filled_fields = "size(filter(map_values(fields), value -> not is_variant_null(value)))"
     return (
         records.select("archive_name", "position", object_fields("record").alias("fields"))
@@ -36,32 +38,23 @@ def archive_responses(
 
 
 def restore_from_archive(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    archive: str | None = None,
-    prefix: str = DEFAULT_PREFIX,
-    dataset: str = "restored",
+    spark: SparkSession, data_dir: str, output: str | None = None, dataset: str = "restored"
 ) -> DataFrame:
-    """Rebuild the raw table from the archive alone, with the row ids that the ingest gave, in its own dataset."""
-    archived = _up_to_date_archives(spark, data_dir, archive, prefix)
-    return open_dataset(spark, output, dataset).replace(RAW_TABLE, raw_rows(archived))
+    """Rebuild a lost raw table from the archives in ``data_dir`` alone, such as ``<output>/archive/breeds``.
+
+    The rows get the ids that the ingest gave them, and go to a dataset of their own.
+    """
+    return open_dataset(spark, output, dataset).replace(RAW_TABLE, raw_rows(read_archives(spark, data_dir)))
 
 
-def archive_retention(
-    spark: SparkSession,
-    data_dir: str,
-    archive: str | None = None,
-    prefix: str = DEFAULT_PREFIX,
-    days: int = RETENTION_DAYS,
-) -> DataFrame:
-    """Tell which archives may be expired; nothing is deleted.
+def archive_retention(spark: SparkSession, data_dir: str, archives: str, days: int = RETENTION_DAYS) -> DataFrame:
+    """Tell which archives in the folder ``archives`` may be expired; nothing is deleted.
 
     An archive's ``verdict`` is ``keep`` until it is ``days`` older than the newest one. Then it is
     ``expire``, or ``only_copy`` if it holds records of a load that the raw table lacks.
     """
     per_load = (
-        _up_to_date_archives(spark, data_dir, archive, prefix)
+        read_archives(spark, archives)
         .groupBy("archive_name", "run_at", "load_id")
         .agg(F.expr("count(*) as responses"), F.expr("bool_or(contains(body, '{')) as has_records"))
     )
@@ -76,9 +69,3 @@ def archive_retention(
         .selectExpr("archive_name", "extract(day from newest - run_at) as age_days", "responses", "missing_loads")
         .withColumn("verdict", F.expr(verdict))
     )
-
-
-def _up_to_date_archives(spark: SparkSession, data_dir: str, archive: str | None, prefix: str) -> DataFrame:
-    folder = f"{output_folder(spark, archive)}/{prefix}"
-    write_archives(accepted(land(read_responses(spark, data_dir))), folder)
-    return read_archives(spark, folder)

@@ -8,10 +8,9 @@ from sparkmart.operators.latest import not_seen_before
 from sparkmart.operators.lineage import with_lineage
 from sparkmart.operators.payloads import explode_records
 from sparkmart.operators.schemas import SEPARATOR, compare_schemas, filled_counts, split_off_lists
-from sparkmart.operators.tuning import computed_once
 from sparkmart.session import COMPILABLE_METHODS, session_defaults
-from sparkmart.sources.loader import RAW_TABLE, land, read_responses
-from sparkmart.sources.responses import accepted, with_outcome, with_record_lineage
+from sparkmart.sources.loader import RAW_TABLE, accepted_responses, land, read_responses
+from sparkmart.sources.responses import accepted, with_record_lineage
 from sparkmart.sources.tables import LOAD_ID, RECENCY, ROW_ID, literal_table, read_as_stored, read_incoming, read_table
 from sparkmart.sources.warehouse import open_dataset
 
@@ -62,8 +61,7 @@ def check_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field and JSON type that the source sends, since when, and whether the raw table declares it."""
-    judged = computed_once(with_outcome(read_responses(spark, data_dir)), "load_id", "body", "reason")
-    records = explode_records(accepted(judged), "body")
+    records = explode_records(accepted_responses(spark, data_dir), "body")
     leaves = leaves_by_shape(records, "load_id").withColumns(
         {"field_path": F.array_join("path", SEPARATOR), "json_type": F.expr("if(kind = 'integer', 'number', kind)")}
     )

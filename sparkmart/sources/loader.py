@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from sparkmart.filesystem import FileSystem
 from sparkmart.operators.joins import join_lookup
 from sparkmart.operators.latest import not_seen_before
-from sparkmart.operators.tuning import spread_small_input
+from sparkmart.operators.tuning import computed_once, spread_small_input
 from sparkmart.scratch import materialized, output_folder
 from sparkmart.sources.archive import write_archives
 from sparkmart.sources.responses import accepted, raw_rows, with_outcome
@@ -62,12 +62,12 @@ class Loader:
                 draft.adopt(RAW_TABLE, path, StructType.fromDDL(DECLARED_SCHEMAS[RAW_TABLE]))
 
     def ingest(self, responses: DataFrame) -> DataFrame:
-        """Land, archive and load the responses, and return each with its ``reason`` and ``records``."""
-        landed = land(responses)
-        write_archives(accepted(landed), self.archive_folder)
+        """Land, archive and load the new responses. Returns every response's logged ``reason`` and ``records``."""
         with self.warehouse.draft() as draft:
-            append_responses(draft, unhandled(draft, landed))
-        return landed
+            landed = land(unhandled(draft, responses))
+            write_archives(accepted(landed), self.archive_folder)
+            append_responses(draft, landed)
+        return draft.read(RESPONSE_LOG).join(responses.select("response_id"), "response_id", "left_semi")
 
     def catch_up(self, responses: DataFrame, max_loads: int | None = None) -> LoadCounts:
         """Like ``ingest``, but skip the loads that the table started with.
@@ -102,16 +102,22 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_small_input(read_table(spark, data_dir, "api_responses"))
 
 
+def accepted_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable responses, validated as they are read. To read them several times, ``land`` them instead."""
+    validated = with_outcome(read_responses(spark, data_dir))
+    return accepted(computed_once(validated, *validated.columns))
+
+
 def land(responses: DataFrame) -> DataFrame:
     """Write the bodies to files with their outcomes, so that no later step has to validate them again."""
     return materialized(with_outcome(responses), "landing")
 
 
-def unhandled(draft: Draft, landed: DataFrame) -> DataFrame:
+def unhandled(draft: Draft, responses: DataFrame) -> DataFrame:
     """The responses that the log doesn't have yet."""
     if RESPONSE_LOG not in draft:
-        return landed
-    return not_seen_before(landed, draft.read(RESPONSE_LOG), "response_id", clustered_by="response_id")
+        return responses
+    return not_seen_before(responses, draft.read(RESPONSE_LOG), "response_id", clustered_by="response_id")
 
 
 def append_responses(draft: Draft, landed: DataFrame) -> LoadCounts:

@@ -25,8 +25,10 @@ from sparkmart.session import concurrently
 
 TARGETS = ("dev", "prod")
 
-# Upserts are stored beside a table and applied when it is read. After this many it is rewritten.
+# Upserts are stored beside a table and applied when it is read. After this many they are merged: into
+# the table if they have reached this share of its size, and otherwise only with each other.
 MAX_PENDING_UPSERTS = 16
+REWRITE_SHARE = 0.2
 
 
 class Warehouse:
@@ -120,13 +122,8 @@ class Draft:
         rows = self._scan(entry["parts"], self._schema(table))
         if not entry["upserts"]:
             return rows
-        marked = self._schema(table).add("_upsert", "integer").add("_removed", "boolean")
-        upserted = self._scan(entry["upserts"], marked)
-        untouched = join_null_safe(rows, upserted.select(*entry["key"]), entry["key"], "left_anti")
-        if len(entry["upserts"]) > 1:
-            last_first = Window.partitionBy(*entry["key"]).orderBy(F.desc("_upsert"))
-            upserted = upserted.withColumn("_age", F.rank().over(last_first)).where("_age = 1").drop("_age")
-        return untouched.unionByName(upserted.where("not _removed").drop("_upsert", "_removed"))
+        untouched = join_null_safe(rows, self._upserts(table).select(*entry["key"]), entry["key"], "left_anti")
+        return untouched.unionByName(self._last_upserts(table).where("not _removed").drop("_upsert", "_removed"))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the table's whole content, and return them as read back."""
@@ -179,7 +176,26 @@ class Draft:
         upserts = [*entry["upserts"], part]
         self.tables[table] = entry | {"schema": schema.jsonValue(), "key": list(key), "upserts": upserts}
         if len(upserts) >= MAX_PENDING_UPSERTS:
+            self._merge_upserts(table)
+
+    def _merge_upserts(self, table: str) -> None:
+        entry = self.tables[table]
+        if self._bytes(entry["upserts"]) >= REWRITE_SHARE * self._bytes(entry["parts"]):
             self.replace(table, self.read(table))
+        else:
+            merged = self._last_upserts(table).withColumn("_upsert", F.lit(0))
+            self.tables[table] = entry | {"upserts": [self._write(table, merged)]}
+
+    def _upserts(self, table: str) -> DataFrame:
+        marked = self._schema(table).add("_upsert", "integer").add("_removed", "boolean")
+        return self._scan(self.tables[table]["upserts"], marked)
+
+    def _last_upserts(self, table: str) -> DataFrame:
+        """Each key's rows from the last upsert that had it."""
+        if len(self.tables[table]["upserts"]) == 1:
+            return self._upserts(table)
+        last_first = Window.partitionBy(*self.tables[table]["key"]).orderBy(F.desc("_upsert"))
+        return self._upserts(table).withColumn("_age", F.rank().over(last_first)).where("_age = 1").drop("_age")
 
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self.tables[table]["schema"])
@@ -190,8 +206,14 @@ class Draft:
         return part
 
     def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        folders = (part if ":/" in part else f"{self.warehouse.folder}/{part}" for part in parts)
-        return self.warehouse.spark.read.schema(schema).parquet(*folders)
+        return self.warehouse.spark.read.schema(schema).parquet(*map(self._path, parts))
+
+    def _bytes(self, parts: Sequence[str]) -> int:
+        return sum(FileSystem(self.warehouse.spark, path).total_bytes(path) for path in map(self._path, parts))
+
+    def _path(self, part: str) -> str:
+        """Parts are named from the warehouse's folder, which can so be moved. Adopted ones have a scheme."""
+        return part if ":/" in part else f"{self.warehouse.folder}/{part}"
 
 
 def open_target(spark: SparkSession, output: str | None, target: str = "dev") -> Warehouse:

@@ -15,7 +15,11 @@ def specified_names() -> list[str]:
 
 def specification(name: str) -> str:
     """One self-contained query over the input tables."""
-    statement = _files()[name].read_text(encoding="utf-8")
+    return expand(_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(statement: str) -> str:
+    """Put in the statements that another one names."""
     return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{specification(used[1])})", statement)
 
 

@@ -25,8 +25,11 @@ def specified_rows(data_dir: str, name: str) -> list[dict]:
 
 
 def assert_as_specified(actual: DataFrame, data_dir: str, name: str) -> None:
+    assert_same_table(actual, run_sql(data_dir, specification(name)))
+
+
+def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """The columns, their types and the rows are the same, in any order of rows and up to rounding."""
-    expected = run_sql(data_dir, specification(name))
     types = [(field.name, from_arrow_type(field.type, True).simpleString()) for field in expected.schema]
     assert actual.dtypes == types
     found, wanted = _sorted_rows(actual.toArrow()), _sorted_rows(expected)

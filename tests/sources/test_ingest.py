@@ -2,18 +2,19 @@
 
 import json
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from sparkmart.plans.build.models import stage_breeds
+from sparkmart.plans.ingest.archives import archive_retention, restore_from_archive
 from sparkmart.plans.ingest.evolution import append_evolving_load, load_list_tables
 from sparkmart.plans.ingest.responses import ingest_outcomes, ingest_saved_responses
 from sparkmart.sources.loader import RAW_TABLE, Loader
 from sparkmart.sources.tables import LOAD_ID, ROW_ID
 from sparkmart.sources.warehouse import Warehouse
-from tests.frames import declared_table, tuples
+from tests.frames import declared_table, same_rows, tuples
 from tests.samples import raw_row, response, write_tables
 
 
@@ -97,6 +98,19 @@ def test_records_that_were_appended_before_are_skipped(spark, tmp_path, job, siz
         assert job(spark, data_dir, str(tmp_path / "out")).count() == size
 
 
+def test_the_archive_alone_restores_the_raw_table(spark, loader, responses):
+    loader.ingest(responses(response(1, [{"id": 1, "name": " é\n"}, {"id": "2"}]), response(2, [])))
+    assert same_rows(restore_from_archive(spark, loader.archive_folder), loader.raw_table())
+
+
+def test_old_archives_may_be_expired_unless_they_are_the_only_copy(spark, loader, responses, tmp_path):
+    runs = [("stored", 91), ("lost", 90), ("lost", 89), ("stored", 0)]
+    newest = datetime(2025, 5, 1)
+    loader.ingest(responses(*(response(age, [{}], load, run_at=newest - timedelta(age)) for load, age in runs)))
+    found = archive_retention(spark, write_tables(tmp_path, breed_raw=[raw_row(1, "stored")]), loader.archive_folder)
+    assert tuples(found, "age_days", "verdict") == [(0, "keep"), (89, "keep"), (90, "only_copy"), (91, "expire")]
+
+
 def test_other_jobs_can_read_the_stored_raw_table(spark, loader, responses):
     loader.ingest(responses(response(1, [{"id": 1, "weight": {"metric": "3 - 5"}}])))
     assert tuples(stage_breeds(spark, loader.warehouse.folder), "breed_id", "weight_kg_max") == [(1, 5)]

@@ -52,14 +52,19 @@ def test_append_widens_the_table_without_rewriting_it(spark, warehouse, table):
     assert files < set(warehouse.read("a").inputFiles())
 
 
-@pytest.mark.parametrize("max_pending", [2, 16])
-def test_upserts_replace_and_remove_whole_keys(warehouse, table, monkeypatch, max_pending):
+@pytest.mark.parametrize(("max_pending", "rewrite_share"), [(16, 0), (2, 0), (2, 100)])
+def test_upserts_replace_and_remove_whole_keys(warehouse, table, monkeypatch, max_pending, rewrite_share):
     monkeypatch.setattr(warehouses, "MAX_PENDING_UPSERTS", max_pending)
+    monkeypatch.setattr(warehouses, "REWRITE_SHARE", rewrite_share)
     with warehouse.draft() as draft:
         draft.upsert("a", table((None, "a"), (1, "a"), (1, "b"), (2, "a"), (3, "a"), (4, "a")), ["key"])
+        first_files = set(draft.read("a").inputFiles())
         draft.upsert("a", table((None, "b"), (1, "c")), ["key"], remove=table((1, ""), (2, ""), (3, "")))
         draft.upsert("a", table((None, "c"), (2, "d"), (2, "d")), ["key"])
-    assert tuples(warehouse.read("a")) == [(None, "c"), (1, "c"), (2, "d"), (2, "d"), (4, "a")]
+        assert tuples(draft.read("a")) == [(None, "c"), (1, "c"), (2, "d"), (2, "d"), (4, "a")]
+        draft.upsert("a", table((2, "e")), ["key"])
+    assert tuples(warehouse.read("a")) == [(None, "c"), (1, "c"), (2, "e"), (4, "a")]
+    assert first_files.isdisjoint(warehouse.read("a").inputFiles()) == ((max_pending, rewrite_share) == (2, 0))
 
 
 def test_a_stream_batch_is_published_once(warehouse, table):
