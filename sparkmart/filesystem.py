@@ -41,21 +41,22 @@ class FileSystem:
     def remove_folder(self, folder: str) -> None:
         self._fs.delete(self._path(folder), True)
 
-    def count_entries(self, folder: str) -> int:
-        return len(self._statuses(folder))
-
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, without hidden files and markers; none if it is missing."""
-        names = (status.getPath().getName() for status in self._statuses(folder))
+        statuses = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        names = (status.getPath().getName() for status in statuses)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name of the last path that matches a glob pattern, in sorted order; None if there is none."""
+        statuses = self._fs.globStatus(self._path(pattern))
+        return statuses[-1].getPath().getName() if statuses else None
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is not taken yet."""
-        if self.exists(target):
-            raise FileExistsError(target)
         self.make_folder(target.rsplit("/", 1)[0])
-        if not self._fs.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not move {source} to {target}")
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise FileExistsError(target) if self.exists(target) else OSError(f"could not move {source} to {target}")
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -71,6 +72,3 @@ class FileSystem:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-
-    def _statuses(self, folder: str):
-        return self._fs.listStatus(self._path(folder)) if self.exists(folder) else []

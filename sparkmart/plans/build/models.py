@@ -20,7 +20,11 @@ from sparkmart.sources.warehouse import open_target
 
 
 def stage_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each breed's newest raw row, clean its text and parse its ranges; also the view ``staging``."""
+    """Keep each breed's newest raw row, clean its text and parse its ranges; also the view ``staging``.
+
+    A bound is the run of digits at the start or end of its text (for life span, the one before ``year``), and
+    null if there is none. All rows without an id count as one breed.
+    """
     staging = read_staging(spark, data_dir)
     staging.createOrReplaceTempView("staging")
     return staging
@@ -36,14 +40,21 @@ def stage_as_of_date(spark: SparkSession, data_dir: str, as_of: str = "2025-03-0
 
 
 def score_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate how family-friendly each breed is from the keywords in its temperament; also the view ``scores``."""
+    """Rate how family-friendly each breed is from the keywords in its temperament; also the view ``scores``.
+
+    A keyword counts once, even inside a longer word. From 3 points a breed is family-friendly, from 6 highly
+    so, and below 0 less suitable.
+    """
     scores = build_scores(read_staging(spark, data_dir))
     scores.createOrReplaceTempView("scores")
     return scores
 
 
 def build_dim_breed(spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev") -> DataFrame:
-    """Replace ``dim_breed``: each breed's descriptive fields, family score and weight class."""
+    """Replace ``dim_breed``: each breed's descriptive fields, family score and weight class.
+
+    The classes change at 10, 25 and 45 kg of average weight. An unknown weight is classed as Giant.
+    """
     return _build_mart(spark, data_dir, output, target, "dim_breed")
 
 

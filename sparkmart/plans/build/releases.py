@@ -67,7 +67,11 @@ def daily_refresh(
 def publish_with_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev"
 ) -> DataFrame:
-    """Publish the breeds that pass the row-level tests, and set the others aside in ``quarantine`` with reasons."""
+    """Publish the breeds that pass the row-level tests, and set the others aside in ``quarantine`` with reasons.
+
+    Unlike ``gate_release``, this lets a few bad breeds hold up only themselves. The reasons are those in
+    ``models.quarantine.REASONS``.
+    """
     judged = materialized(with_reasons(read_staging(spark, data_dir)), "judged")
     with open_target(spark, output, target).draft() as draft:
         write_marts(draft, judged.where("size(reasons) = 0"))
@@ -76,7 +80,11 @@ def publish_with_quarantine(
 
 
 def compare_release_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the breeds that the incoming loads would move between family categories and weight classes."""
+    """Count the breeds that the incoming loads would move between family categories and weight classes.
+
+    One row per ``attribute`` and pair of values, unchanged pairs included. ``old_value`` is null for new
+    breeds. Nothing is written, so this can be run before a release.
+    """
 
     def packed(breeds: DataFrame, name: str) -> DataFrame:
         version = F.struct(*RECENCY).alias("version")

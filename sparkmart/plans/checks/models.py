@@ -91,7 +91,10 @@ def store_fact_failures(
 
 
 def check_group_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each breed group's mean life span and exact median weight for plausibility."""
+    """Test each breed group's mean life span and exact median weight for plausibility.
+
+    The table-wide tests of the same limits can hide a group whose figures are all in a wrong unit.
+    """
     measures = read_breeds(spark, data_dir).select("breed_group", "life_span_years_avg", "weight_kg_avg")
     others = F.expr("count(*) as breeds"), F.expr("avg(life_span_years_avg) as mean_life_span")
     return exact_medians(materialized(measures, "measures"), "weight_kg_avg", ["breed_group"], *others).selectExpr(

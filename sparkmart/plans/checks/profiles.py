@@ -17,7 +17,10 @@ METRIC_PER_IMPERIAL = {"weight": 0.45359237, "height": 2.54}
 
 
 def profile_raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per text column the null, blank, padded and clean rows, and the different cleaned values."""
+    """Count per text column the null, blank, padded and clean rows, and the different cleaned values.
+
+    Cleaning makes blank text null and trims padded text. ``max_length`` is that of the longest cleaned value.
+    """
     texts = spread_small_input(read_table(spark, data_dir, "breed_raw").select(*RAW_TEXT_COLUMNS))
     # Values are told apart by their digests, so that no prose is shuffled.
     values = (
@@ -42,7 +45,11 @@ def profile_raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_range_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the shapes of the range texts, like ``9 - 9``, and how often staging loses or reverses their bounds."""
+    """List the shapes of the range texts, like ``9 - 9``, and how often staging loses or reverses their bounds.
+
+    A shape is a text with each run of digits replaced by one 9; ``example`` is its least text. All raw rows
+    count, not only the current ones.
+    """
     raw_names = {staged: raw for raw, staged in STAGED_NAMES.items()}
     units = {raw_names[source.text]: source.unit for source in MEASURES.values()}
     high = first_that_applies((F.col("source_column") == name, range_max("text", unit)) for name, unit in units.items())

@@ -65,7 +65,11 @@ def find_duplicate_keys(
 def check_relationships(
     spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev"
 ) -> DataFrame:
-    """Check each foreign key for orphans, which are stored, and for how much of its parent table it covers."""
+    """Check each foreign key for orphans, which are stored, and for how much of its parent table it covers.
+
+    The ``status`` is ``fail`` if a non-null value has no parent, and else ``warn`` if fewer than four in five
+    parents are referred to.
+    """
     status = f"""
         case when orphan_rows > 0 then 'fail' when covered_parents < {MIN_COVERAGE} * parent_rows then 'warn'
         else 'pass' end as status"""

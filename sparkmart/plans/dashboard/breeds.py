@@ -49,7 +49,10 @@ def sweet_spot_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all breeds by weight and by life span, overall and within their group."""
+    """Rank all breeds by weight and by life span, overall and within their group.
+
+    The greatest value ranks first. Ties share a rank and leave a gap, and an unknown value has no rank.
+    """
     measures = read_breeds(spark, data_dir).select("breed_id", "breed_group", "weight_kg_avg", "life_span_years_avg")
     return with_ranks(materialized(measures, "measures"), RANKINGS)
 

@@ -79,7 +79,10 @@ def size_lifespan_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def size_lifespan_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how life span falls with weight among the plausible breeds, overall and per breed group."""
+    """Measure how life span falls with weight among the plausible breeds, overall and per breed group.
+
+    ``correlation`` is Pearson's, and ``slope`` is in years per kg. Each is null where the values don't vary.
+    """
     measures = ["weight_kg_avg", "life_span_years_avg"]
     sums = pair_sums(*map(in_halves, measures))
     plausible = computed_once(read_breeds(spark, data_dir), "breed_group", *measures).where(all_plausible(*measures))

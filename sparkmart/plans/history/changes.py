@@ -12,7 +12,11 @@ from sparkmart.sources.warehouse import open_dataset
 
 
 def breed_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the raw table into numbered versions of each breed, with their validity and the fields that changed."""
+    """Turn the raw table into numbered versions of each breed, with their validity and the fields that changed.
+
+    A version starts wherever the cleaned content differs from that at the breed's load before, and is valid
+    until the next version's first load. ``loads`` counts the loads that showed it.
+    """
     shown = {"breed_name": "name", "temperament": "temperament"}
     states = _content_per_load(read_table(spark, data_dir, "breed_raw"), _field_hashes(), *shown.values())
     return version_history(states, ["id"], LOAD_ID, "content", RAW_TEXT_COLUMNS).select(

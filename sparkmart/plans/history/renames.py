@@ -14,7 +14,11 @@ PLACEHOLDER_NAMES = ("unknown", "unnamed cross")
 
 
 def link_renamed_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the ids that ever shared a name, directly or by a chain of renames, to explain duplicate names."""
+    """Cluster the ids that ever shared a name, directly or by a chain of renames, to explain duplicate names.
+
+    Names are compared trimmed and in lower case; placeholders and single letters link nothing. A cluster is
+    named by its smallest id.
+    """
     raw = read_table(spark, data_dir, "breed_raw").where("id is not null")
     names = materialized(raw.select("id", F.lower(clean_text("name")).alias("name")).distinct(), "names")
     telling = names.where((F.length("name") >= 2) & ~F.col("name").isin(*PLACEHOLDER_NAMES))

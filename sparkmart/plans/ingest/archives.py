@@ -18,7 +18,11 @@ RETENTION_DAYS = 90
 def archive_responses(
     spark: SparkSession, data_dir: str, archive: str | None = None, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
-    """Archive every run's accepted responses unchanged, and describe each archive as it reads back."""
+    """Archive every run's accepted responses unchanged, and describe each archive as it reads back.
+
+    An archive is named by its run's time in UTC. ``fields`` counts the records' non-null top-level fields,
+    undeclared ones included.
+    """
     folder = f"{output_folder(spark, archive)}/{prefix}"
     write_archives(accepted_responses(spark, data_dir), folder)
     records = explode_records(read_archives(spark, folder), "body", keep_empty=True)

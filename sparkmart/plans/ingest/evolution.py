@@ -52,7 +52,11 @@ def load_list_tables(
 
 
 def check_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the incoming load's columns, types and order with the raw table's, before it is appended."""
+    """Compare the incoming load's columns, types and order with the raw table's, before it is appended.
+
+    The ``verdict`` is the first that applies of ``new``, ``missing``, ``type_differs``, ``moved`` and ``same``.
+    ``incoming_filled`` counts the incoming rows in which the column is not null.
+    """
     incoming = read_incoming(spark, data_dir)
     comparison = compare_schemas(read_as_stored(spark, data_dir, "breed_raw").schema, incoming.schema)
     filled = filled_counts(incoming).selectExpr("column_name", "filled_rows as incoming_filled")
@@ -60,7 +64,11 @@ def check_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every field and JSON type that the source sends, since when, and whether the raw table declares it."""
+    """List every field and JSON type that the source sends, since when, and whether the raw table declares it.
+
+    Nested objects are followed to any depth, with names joined by ``__``; lists are not opened. A field that
+    changes its type has a row for each.
+    """
     records = explode_records(accepted_responses(spark, data_dir), "body")
     leaves = leaves_by_shape(records, "load_id").withColumns(
         {"field_path": F.array_join("path", SEPARATOR), "json_type": F.expr("if(kind = 'integer', 'number', kind)")}

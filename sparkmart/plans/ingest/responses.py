@@ -11,7 +11,11 @@ from sparkmart.sources.tables import LOAD_ID, read_table
 def ingest_responses(
     spark: SparkSession, data_dir: str, output: str | None = None, archive: str | None = None
 ) -> DataFrame:
-    """Validate, archive, flatten and append the responses, and return the raw table as stored."""
+    """Validate, archive, flatten and append the responses, and return the raw table as stored.
+
+    A response is accepted if its status is below 400 and its body is a JSON list of objects. A field of the
+    wrong JSON type becomes null, and its record is kept.
+    """
     loader = open_loader(spark, output, archive)
     loader.ingest(read_responses(spark, data_dir))
     return loader.raw_table()
@@ -25,7 +29,11 @@ def ingest_outcomes(
     prefix: str = DEFAULT_PREFIX,
     dataset: str = "raw",
 ) -> DataFrame:
-    """Ingest the responses and answer for each: success or error, why, and how many records it loaded."""
+    """Ingest the responses and answer for each: success or error, why, and how many records it loaded.
+
+    The ``reason`` is ``no_response``, ``http_error``, ``invalid_json`` or ``not_a_list``. A bad response never
+    affects another; a blank setting is an error before anything is written.
+    """
     return _answers(open_loader(spark, output, archive, prefix, dataset).ingest(read_responses(spark, data_dir)))
 
 

@@ -25,7 +25,11 @@ _MEASURE_FEATURES = """
 
 
 def predict_breed_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the breed group from traits and measures, and predict it for all breeds."""
+    """Learn the breed group from traits and measures, and predict it for all breeds.
+
+    It learns only from the ``train`` rows, so the ``test`` rows show how far to trust it on the ``unlabelled``
+    ones.
+    """
     examples = read_breeds(spark, data_dir).select(
         "breed_id",
         F.lower("breed_group").alias("label"),
@@ -37,7 +41,11 @@ def predict_breed_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_missing_weight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate weight from height and breed group, so that an unreadable weight need not be classed as Giant."""
+    """Estimate weight from height and breed group, so that an unreadable weight need not be classed as Giant.
+
+    The estimate is the median weight of the ``train`` breeds of about that height, in the same group if there
+    are enough.
+    """
     measures = read_breeds(spark, data_dir).select(
         "breed_id", "weight_kg_avg", "height_cm_avg", F.lower("breed_group").alias("breed_group")
     )

@@ -46,7 +46,11 @@ def cluster_size_lifespan(spark: SparkSession, data_dir: str, max_iterations: in
 
 
 def fit_lifespan_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit life span to weight and height by least squares, and predict it for every breed of plausible size."""
+    """Fit life span to weight and height by least squares, and predict it for every breed of plausible size.
+
+    Breeds whose life span is plausible train it. If they don't determine a single model, all predictions are
+    null.
+    """
     measures = materialized(read_breeds(spark, data_dir).select("breed_id", *AVERAGES), "measures")
     breeds = measures.where(all_plausible("weight_kg_avg", "height_cm_avg")).selectExpr(
         "*", f"({all_plausible('life_span_years_avg')}) is true as used_for_training"

@@ -46,7 +46,11 @@ def report_test_runs(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def flaky_test_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find flaky and long-broken tests: per deployment, target and test that ever failed, its flips and streaks."""
+    """Find flaky and long-broken tests: per deployment, target and test that ever failed, its flips and streaks.
+
+    ``flips`` counts the changes between failing and not, so many of them mean flaky. ``current_streak`` is the
+    number of failures in a row at the end. Runs that lack a test don't break its streak.
+    """
     runs = read_table(spark, data_dir, "test_runs").selectExpr(
         "* except (results)", "results.unique_id as tests", "results.status as statuses"
     )

@@ -14,7 +14,11 @@ LOAD_SKETCHES = "load_sketches"
 
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the raw table with the loader's log: rows, keys, repeats, status and run time of every load."""
+    """Reconcile the raw table with the loader's log: rows, keys, repeats, status and run time of every load.
+
+    A load that only one side knows has no rows, or is not ``logged``. ``repeated_rows`` are the surplus exact
+    copies.
+    """
     stored = (
         read_table(spark, data_dir, "breed_raw")
         .groupBy(F.col(LOAD_ID).alias("load_id"))
@@ -31,7 +35,11 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_load_health(spark: SparkSession, data_dir: str, slow_seconds: float = 30.0) -> DataFrame:
-    """Show for every day of the log its runs, the rows that they loaded, and the days since the last success."""
+    """Show for every day of the log its runs, the rows that they loaded, and the days since the last success.
+
+    Days without a run are included. ``days_stale`` is 0 on a day with a successful run, and null before the
+    first.
+    """
     sizes = read_table(spark, data_dir, "breed_raw").groupBy(F.col(LOAD_ID).alias("load_id")).count()
     runs = read_table(spark, data_dir, "load_runs").withColumn("day", F.col("started_at").cast("date"))
     days = (
@@ -69,5 +77,8 @@ def approx_hot_values(
     columns: Sequence[str] = ("id", "name", "breed_group", "temperament"),
     share: float = 0.01,
 ) -> DataFrame:
-    """Spot the values that hold at least a ``share`` of the raw rows, such as a breed re-sent by a retry storm."""
+    """Spot the values that hold at least a ``share`` of the raw rows, such as a breed re-sent by a retry storm.
+
+    One pass with sketches of fixed size. Values with less than half of that share are never reported.
+    """
     return heavy_hitters(read_table(spark, data_dir, "breed_raw"), columns, share)

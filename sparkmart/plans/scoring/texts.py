@@ -31,14 +31,21 @@ def score_documents(spark: SparkSession, data_dir: str, keywords: Keywords = DOC
 
 
 def score_with_lexicons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every breed against each of the editors' keyword lists in ``trait_weights``."""
+    """Score every breed against each of the editors' keyword lists in ``trait_weights``.
+
+    Keywords are matched as literal text in any case. Each entry counts once per breed, and ``matches`` counts
+    those of weight 0 too.
+    """
     entries = read_table(spark, data_dir, "trait_weights").withColumnRenamed("trait", "keyword")
     breeds = read_staging(spark, data_dir).where("breed_id is not null")
     return score_against_lexicons(breeds, "breed_id", "temperament", entries)
 
 
 def rescore_whole_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescore the breeds so that 'unfriendly' no longer earns the points of 'friendly', and show what changes."""
+    """Rescore the breeds so that 'unfriendly' no longer earns the points of 'friendly', and show what changes.
+
+    ``lost_keywords`` are those that occur only inside longer words.
+    """
     lost = F.filter("matched", lambda entry: ~occurs_as_word("lowered", entry["keyword"]))
     return (
         read_staging(spark, data_dir)

@@ -5,13 +5,15 @@ several tables. So every write goes to a fresh folder, and a small numbered mani
 folders of each table. Readers see a write only once its manifest is published; a job that is
 stopped or blocked before then has changed nothing.
 
-One job at a time may write a table. Nothing is ever deleted: ``stale_folders`` lists what may be
-expired.
+One job at a time may write a table. Several applications may share a warehouse only where a rename
+never overwrites, as on HDFS. Nothing is ever deleted: ``stale_folders`` lists what may be expired.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,9 @@ TARGETS = ("dev", "prod")
 MAX_PENDING_UPSERTS = 16
 REWRITE_SHARE = 0.2
 
+PUBLISH_ATTEMPTS = 5
+_publishing = threading.Lock()
+
 
 class Warehouse:
     """The published tables below one folder."""
@@ -64,6 +69,21 @@ class Warehouse:
 
     def publish(self, draft: "Draft", stream: str | None = None, batch: int = 0) -> None:
         """Make all of a draft's changes visible in one step. A stream's batch is published only once."""
+        with _publishing:
+            for _ in range(PUBLISH_ATTEMPTS):
+                # Another application may take the next version first.
+                with suppress(FileExistsError):
+                    return self._write_next_manifest(draft, stream, batch)
+        raise RuntimeError(f"too many jobs are publishing to {self.folder}; start this one again")
+
+    def stale_folders(self) -> list[str]:
+        """The folders that only older manifests or unpublished drafts refer to."""
+        used = {part for entry in self.draft().tables.values() for part in entry["parts"] + entry["upserts"]}
+        tables = self._files.names(self.folder)
+        parts = (f"{table}/{name}" for table in tables for name in self._files.names(f"{self.folder}/{table}"))
+        return [f"{self.folder}/{part}" for part in parts if part not in used]
+
+    def _write_next_manifest(self, draft: "Draft", stream: str | None, batch: int) -> None:
         version, manifest = self._manifest()
         if stream:
             if batch <= manifest["batches"].get(stream, -1):
@@ -77,17 +97,11 @@ class Warehouse:
         self._files.write_text(pending, json.dumps(manifest))
         self._files.move(pending, self._manifest_path(version + 1))
 
-    def stale_folders(self) -> list[str]:
-        """The folders that only older manifests or unpublished drafts refer to."""
-        used = {part for entry in self.draft().tables.values() for part in entry["parts"] + entry["upserts"]}
-        tables = self._files.names(self.folder)
-        parts = (f"{table}/{name}" for table in tables for name in self._files.names(f"{self.folder}/{table}"))
-        return [f"{self.folder}/{part}" for part in parts if part not in used]
-
     def _manifest(self) -> tuple[int, dict]:
-        version = self._files.count_entries(f"{self.folder}/_manifests")
-        if not version:
+        newest = self._files.last_name(f"{self.folder}/_manifests/*.json")
+        if newest is None:
             return 0, {"tables": {}, "batches": {}}
+        version = int(newest.removesuffix(".json"))
         return version, json.loads(self._files.read_text(self._manifest_path(version)))
 
     def _manifest_path(self, version: int) -> str:

@@ -87,7 +87,11 @@ def stream_hourly_errors(
 def stream_failure_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev", batches: int = BATCHES
 ) -> DataFrame:
-    """Raise rate-limited alerts from the log stream when data tests or ingest runs fail."""
+    """Raise rate-limited alerts from the log stream when data tests or ingest runs fail.
+
+    Per policy and deployment, an entry notifies if it comes a full period after the last one that did.
+    ``suppressed`` counts the entries until the next. A late entry can revise later notifications.
+    """
     warehouse = open_target(spark, output, target)
     follow_table(data_dir, "service_logs", _WATCHED_COLUMNS, follow_failure_alerts, warehouse, batches)
     return warehouse.read(NOTIFICATIONS)

@@ -27,7 +27,11 @@ def follow_responses(responses: DataFrame, warehouse: Warehouse) -> DataStreamWr
 def stream_ingest_responses(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Ingest the responses as a stream, and count each load's responses, stored records and ids."""
+    """Ingest the responses as a stream, and count each load's responses, stored records and ids.
+
+    Each record reaches the raw table exactly once. Bad responses go to ``rejected_responses`` with their
+    bodies.
+    """
     warehouse = open_dataset(spark, output)
     follow_table(data_dir, "api_responses", ["*"], follow_responses, warehouse, batches)
     outcomes = (

@@ -1,5 +1,9 @@
+import shutil
+
 import pytest
 
+from sparkmart.filesystem import FileSystem
+from sparkmart.session import concurrently
 from sparkmart.sources import warehouse as warehouses
 from sparkmart.sources.tables import literal_table
 from sparkmart.sources.warehouse import Warehouse, open_target
@@ -42,6 +46,33 @@ def test_of_two_jobs_that_write_one_table_the_later_must_start_again(warehouse,
         warehouse.publish(slow)
 
 
+def test_jobs_that_write_different_tables_can_publish_at_once(spark, warehouse, table):
+    drafts = {f"table_{number}": warehouse.draft() for number in range(10)}
+    for name, draft in drafts.items():
+        draft.replace(name, table())
+    concurrently(spark, lambda name: warehouse.publish(drafts[name]), drafts)
+    assert all(name in warehouse for name in drafts)
+
+
+def test_publishing_goes_on_if_another_application_took_the_version(warehouse, table, tmp_path, monkeypatch):
+    def overtaken(files, source, target):
+        monkeypatch.undo()
+        shutil.copy(tmp_path / "_manifests" / "00000001.json", target)
+        files.move(source, target)
+
+    warehouse.replace("a", table())
+    monkeypatch.setattr(FileSystem, "move", overtaken)
+    warehouse.replace("b", table())
+    assert "a" in warehouse and "b" in warehouse
+
+
+def test_old_manifests_may_be_expired(warehouse, table, tmp_path):
+    for version in (1, 2, 3):
+        warehouse.replace("a", table((version, "x")))
+    (tmp_path / "_manifests" / "00000001.json").unlink()
+    assert tuples(warehouse.read("a")) == [(3, "x")]
+
+
 def test_append_widens_the_table_without_rewriting_it(spark, warehouse, table):
     files = set(warehouse.replace("a", table((1, "x"))).inputFiles())
     with warehouse.draft() as draft:

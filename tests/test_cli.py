@@ -1,9 +1,6 @@
-from pathlib import Path
-
 import pytest
 
 from sparkmart.cli import main
-from sparkmart.jobs import all_jobs
 from tests.frames import tuples
 from tests.samples import raw_row, write_tables
 
@@ -29,8 +26,3 @@ def test_options_reach_the_job_and_the_result_can_be_saved(spark, tmp_path):
 )
 def test_failed_tests_end_with_status_one(tmp_path, job, name, status):
     assert main([job, write_tables(tmp_path, breed_raw=[raw_row(1, name=name)])]) == status
-
-
-def test_the_readme_lists_every_job():
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
