@@ -40,7 +40,7 @@ _OPTION_KINDS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the command and return its exit status."""
+    """Run the command. The exit status is 1 if the data failed a check, and 2 if a setting or input is unusable."""
     options = vars(_parser().parse_args(arguments))
     job, master, save, show = (options.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -49,7 +49,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = get_session(master)
     if "data_dir" in options:
         size_shuffles(spark, options["data_dir"])
-    result = job(spark, **options)
+    try:
+        result = job(spark, **options)
+    except ValueError as error:
+        print(json.dumps({"status": "error", "message": str(error)}))
+        return 2
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)

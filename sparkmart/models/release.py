@@ -15,7 +15,7 @@ from sparkmart.models.staging import STAGING_COLUMNS, build_staging, clean_rows
 from sparkmart.operators.joins import union_all
 from sparkmart.operators.latest import newer_than_stored
 from sparkmart.operators.tuning import computed_once
-from sparkmart.quality.report import ReleaseBlocked, enforce
+from sparkmart.quality.report import ReleaseBlocked, enforce, log_summary
 from sparkmart.quality.suite import run_suite
 from sparkmart.scratch import materialized
 from sparkmart.session import concurrently
@@ -108,6 +108,7 @@ def release_models(warehouse: Warehouse, raw: DataFrame, skip: Sequence[str] = (
     models = write_models(candidate, raw)
     with warehouse.draft() as audit:
         results = audit_models(audit, models, skip)
+    log_summary(results)
     try:
         enforce(results)
     except ReleaseBlocked as blocked:

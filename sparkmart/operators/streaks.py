@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.operators.ordering import with_slice
-from sparkmart.session import shuffle_tasks
+from sparkmart.operators.tuning import tasks_for
 
 
 def failure_streaks(
@@ -30,7 +30,7 @@ def failure_streaks(
         ),
     )
     # Whole runs are shuffled, and only then spelled out, so the far more numerous outcomes never are.
-    slices = shuffle_tasks(runs.sparkSession)
+    slices = tasks_for(runs)
     sliced = with_slice(runs, [*group, *order], slices).repartitionById(slices, "_slice")
     observations = sliced.select("_slice", *group, *order, F.inline(outcomes))
     return (

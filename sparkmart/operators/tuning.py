@@ -13,6 +13,11 @@ def spread_small_input(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def tasks_for(scan: DataFrame) -> int:
+    """A task for each of a scan's splits, and at least one for every core."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+
+
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     """Select derived columns in a step of their own, so that later steps read their values.
 

@@ -1,10 +1,14 @@
 """Sum up test results, and decide whether they allow a release."""
 
+import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 class ReleaseBlocked(RuntimeError):
     """A test of severity ``error`` failed or could not run."""
@@ -33,6 +37,13 @@ def summarize(results: DataFrame, *group: str) -> DataFrame:
     return counts.withColumn("level", F.when(F.expr("total_tests = 0"), "WARNING").otherwise(log_level()))
 
 
+def log_summary(results: DataFrame) -> None:
+    """Log the totals at their level as one line of JSON, with the fields that the alert policies look for."""
+    summary = summarize(results).first().asDict()
+    level = summary.pop("level")
+    log.log(getattr(logging, level), json.dumps({"component": "data-tests", "severity": level, "summary": summary}))
+
+
 def enforce(results: DataFrame) -> None:
     """Raise ``ReleaseBlocked`` unless every test passed or merely warned."""
     name = F.concat_ws(".", *(column for column in ("model", "test_id") if column in results.columns))

@@ -22,30 +22,38 @@ _INITIAL_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # The JVM never compiles a longer method, so for very wide rows Spark should generate several.
 COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-DEFAULT_SETTINGS = {
-    **COMPILABLE_METHODS,
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+# These can be set only as the application starts.
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# These give way to whatever spark-submit or the caller sets.
+SQL_DEFAULTS = {
+    **COMPILABLE_METHODS,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution on. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("sparkmart").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session that suits the jobs, which also run in any other. Without ``master``, spark-submit names it."""
+    builder = SparkSession.builder.appName("sparkmart").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_unless_set(spark, SQL_DEFAULTS)
+    return spark
 
 
 def size_shuffles(spark: SparkSession, data_dir: str) -> None:
     """Start shuffles with enough tasks for a large input, unless the session sets that. Spark merges small ones."""
     needed = FileSystem(spark, data_dir).total_bytes(data_dir) // INPUT_BYTES_PER_TASK
-    if spark.conf.get(_INITIAL_TASKS, None) is None and needed > shuffle_tasks(spark):
-        spark.conf.set(_INITIAL_TASKS, min(needed, MAX_SHUFFLE_TASKS))
+    if needed > shuffle_tasks(spark):
+        _set_unless_set(spark, {_INITIAL_TASKS: str(min(needed, MAX_SHUFFLE_TASKS))})
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -56,13 +64,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session doesn't set itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    applied = _set_unless_set(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 
@@ -71,3 +77,11 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
         return {item: future.result() for item, future in futures.items()}
+
+
+def _set_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session lacks, and return their names."""
+    lacking = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in lacking:
+        spark.conf.set(name, settings[name])
+    return lacking

@@ -1,5 +1,7 @@
 """What the jobs that build and publish leave in the warehouse, on a first run and on later ones."""
 
+import json
+
 import pytest
 
 from sparkmart.models.marts import MARTS
@@ -38,7 +40,7 @@ def test_a_sound_day_is_published_and_can_be_run_again(spark, tmp_path, output):
     assert "dim_breed" not in open_target(spark, output, "dev")
 
 
-def test_warnings_allow_a_release_and_failures_leave_the_last_one_in_place(spark, tmp_path, output):
+def test_warnings_allow_a_release_and_failures_leave_the_last_one_in_place(spark, tmp_path, output, caplog):
     traitless = [raw_row(number, temperament=None) for number in range(60, 80)]
     warned = gate_release(spark, write_tables(tmp_path / "warned", breed_raw=SOUND_BREEDS + traitless), output)
     assert ("all", 77, 76, 0, 1, "WARNING", True) in tuples(warned)
@@ -46,6 +48,8 @@ def test_warnings_allow_a_release_and_failures_leave_the_last_one_in_place(spark
     too_tall = [*SOUND_BREEDS, raw_row(99, height__metric="90 - 130")]
     blocked = gate_release(spark, write_tables(tmp_path / "blocked", breed_raw=too_tall), output)
     assert ("all", 77, 76, 1, 0, "ERROR", False) in tuples(blocked)
+    logged = [json.loads(entry.message) for entry in caplog.records if entry.name == "sparkmart.quality.report"]
+    assert [(line["severity"], line["summary"]["failed"]) for line in logged] == [("WARNING", 0), ("ERROR", 1)]
     warehouse = open_target(spark, output)
     assert warehouse.read("dim_breed").count() == warehouse.read("fact_breed_metrics").count() == 80
     failures = warehouse.read("fact_breed_metrics_failures")

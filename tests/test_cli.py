@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from sparkmart.cli import main
@@ -26,3 +28,8 @@ def test_options_reach_the_job_and_the_result_can_be_saved(spark, tmp_path):
 )
 def test_failed_tests_end_with_status_one(tmp_path, job, name, status):
     assert main([job, write_tables(tmp_path, breed_raw=[raw_row(1, name=name)])]) == status
+
+
+def test_a_missing_setting_is_reported_as_a_result(tiny_dir, capsys):
+    assert main(["ingest_outcomes", tiny_dir, "--archive", ""]) == 2
+    assert json.loads(capsys.readouterr().out) == {"status": "error", "message": "missing required setting: archive"}
