@@ -115,5 +115,7 @@ def _validate(
         # Several of their tests read the dimension, but only its keys.
         models["dim_breed"] = materialized(models["dim_breed"].select("breed_id"), "keys")
     suite = [rule for rule in SUITES[model](models) if fnmatchcase(rule.test_id, select)]
+    if not suite:
+        raise ValueError(f"no test of {model} matches {select!r}")
     with open_target(spark, output, target).draft() as audit:
         return run_suite(audit, model, materialized(models[model], model), suite)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.columns import quoted, sql_literal
+from sparkmart.operators.joins import join_lookup
+from sparkmart.scratch import materialized
 
 Bound = int | float | None
 
@@ -115,11 +117,13 @@ def unique_combination(*columns: str) -> QueryRule:
 
 
 def relationships(column: str, parent: DataFrame, parent_column: str) -> QueryRule:
-    """Every non-null value occurs in the parent table."""
+    """Every non-null value occurs in the parent table. Only the different values are compared with it."""
 
     def orphans(rows: DataFrame) -> DataFrame:
         keys = parent.select(F.col(quoted(parent_column)).alias(column))
-        return rows.where(f"{quoted(column)} is not null").join(keys, column, "left_anti")
+        values = rows.select(quoted(column)).where(f"{quoted(column)} is not null").distinct()
+        unknown = values.join(keys, column, "left_anti")
+        return join_lookup(rows, materialized(unknown, "orphans"), [column], "left_semi")
 
     return QueryRule(f"{column}.relationships", orphans)
 

@@ -66,6 +66,8 @@ def test_a_first_day_needs_no_history_and_skipped_tests_do_not_block(spark, tmp_
 def test_some_of_a_models_tests_can_be_selected(spark, awkward_dir):
     results = validate_staging(spark, awkward_dir, select="breed_id.*")
     assert tuples(results, "test_id", "status") == [("breed_id.not_null", "fail"), ("breed_id.unique", "pass")]
+    with pytest.raises(ValueError, match="no test of staging"):
+        validate_staging(spark, awkward_dir, select="bread_id.*")
 
 
 def test_a_stopped_rebuild_changes_nothing_and_can_be_started_again(spark, tmp_path, output, crash_once):

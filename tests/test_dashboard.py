@@ -1,12 +1,15 @@
-"""The dashboard shows the same from published marts as from the raw table."""
+"""The dashboard and the learning jobs give the same from published marts as from the raw table."""
 
 import pytest
 
 from sparkmart.jobs import all_jobs
 from sparkmart.plans import dashboard
 from sparkmart.plans.build.models import rebuild_models
+from sparkmart.plans.learning.gaps import impute_missing_weight, predict_breed_group
+from sparkmart.plans.learning.size_and_life_span import cluster_size_lifespan, fit_lifespan_model
 from sparkmart.specifications import specified_names
 from tests.comparison import assert_as_specified
+from tests.frames import same_rows
 
 JOBS = [
     job
@@ -25,3 +28,8 @@ def published(spark, awkward_dir, tmp_path_factory) -> str:
 @pytest.mark.parametrize("job", JOBS)
 def test_query_on_published_marts(spark, awkward_dir, published, job):
     assert_as_specified(job(spark, published), awkward_dir, job.__name__)
+
+
+@pytest.mark.parametrize("job", [predict_breed_group, impute_missing_weight, cluster_size_lifespan, fit_lifespan_model])
+def test_learning_from_published_marts(spark, awkward_dir, published, job):
+    assert same_rows(job(spark, published), job(spark, awkward_dir))

@@ -1,3 +1,4 @@
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -5,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from sparkmart import session
+from sparkmart.jobs import all_jobs
 from sparkmart.scratch import checkpointed, materialized, shared_folder, short_lived_results
 
 
@@ -44,3 +46,12 @@ def test_shuffles_grow_with_the_input(spark, request, tmp_path, monkeypatch, siz
     (tmp_path / "table").write_bytes(bytes(size))
     session.size_shuffles(spark, str(tmp_path))
     assert session.shuffle_tasks(spark) == tasks
+
+
+@pytest.mark.parametrize("job", ["recommend_breeds", "flaky_test_streaks", "stamp_load_lineage"])
+def test_numbered_rows_come_out_the_same_after_the_executors_shuffle_files_are_lost(spark, tiny_dir, many_tasks, job):
+    result = all_jobs()[job](spark, tiny_dir)
+    first = Counter(result.collect())
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert first and Counter(result.collect()) == first
