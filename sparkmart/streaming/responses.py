@@ -1,11 +1,14 @@
 """Ingest responses as they land."""
 
+from functools import partial, update_wrapper
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sparkmart.sources.loader import RAW_TABLE, RESPONSE_LOG, append_responses, land, unhandled
-from sparkmart.sources.responses import rejected
+from sparkmart.sources.archive import write_archives
+from sparkmart.sources.loader import DEFAULT_PREFIX, RAW_TABLE, RESPONSE_LOG, append_responses, land, unhandled
+from sparkmart.sources.responses import accepted, rejected
 from sparkmart.sources.tables import LOAD_ID
 from sparkmart.sources.warehouse import Draft, Warehouse, open_dataset
 from sparkmart.streaming.batches import BATCHES, follow_table, into_warehouse
@@ -13,11 +16,16 @@ from sparkmart.streaming.batches import BATCHES, follow_table, into_warehouse
 REJECTED_RESPONSES = "rejected_responses"
 
 
-def follow_responses(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append each accepted response's records to the raw table, and set the others aside with their bodies."""
+def follow_responses(responses: DataFrame, warehouse: Warehouse, archive: str | None = None) -> DataStreamWriter:
+    """Append each accepted response's records to the raw table, and set the others aside with their bodies.
+
+    Given an ``archive`` location, the accepted responses are first archived there, as by the batch ingest.
+    """
 
     def load(draft: Draft, batch: DataFrame) -> None:
         landed = unhandled(draft, land(batch))
+        if archive:
+            write_archives(accepted(landed), f"{archive}/{DEFAULT_PREFIX}")
         append_responses(draft, landed)
         draft.append(REJECTED_RESPONSES, rejected(landed))
 
@@ -25,15 +33,16 @@ def follow_responses(responses: DataFrame, warehouse: Warehouse) -> DataStreamWr
 
 
 def stream_ingest_responses(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output: str | None = None, archive: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Ingest the responses as a stream, and count each load's responses, stored records and ids.
 
     Each record reaches the raw table exactly once. Bad responses go to ``rejected_responses`` with their
-    bodies.
+    bodies. Without an ``archive`` nothing is archived, so these records can't be restored from one.
     """
     warehouse = open_dataset(spark, output)
-    follow_table(data_dir, "api_responses", ["*"], follow_responses, warehouse, batches)
+    follow = update_wrapper(partial(follow_responses, archive=archive), follow_responses)
+    follow_table(data_dir, "api_responses", ["*"], follow, warehouse, batches)
     outcomes = (
         warehouse.read(RESPONSE_LOG)
         .groupBy("load_id")

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sparkmart.sources.archive import read_archives
 from sparkmart.sources.tables import DECLARED_SCHEMAS
 from sparkmart.sources.warehouse import Warehouse
 from sparkmart.streaming.batches import start
@@ -70,7 +71,8 @@ def test_a_table_file_that_has_grown_adds_only_its_new_responses(spark, tmp_path
     fetched = [response(1, [{"id": 1}]), response(2, {}), response(3, [{}, {"id": 1}])]
     for known in (2, 3):
         data_dir = write_tables(tmp_path, api_responses=fetched[:known])
-        loads = stream_ingest_responses(spark, data_dir, str(tmp_path / "out"), batches=1)
+        loads = stream_ingest_responses(spark, data_dir, str(tmp_path / "out"), str(tmp_path / "archive"), batches=1)
     assert tuples(loads) == [("2.5", 2, 1, 3, 1, 1)]
+    assert tuples(read_archives(spark, str(tmp_path / "archive" / "breeds")), "response_id") == [(1,), (3,)]
     rejected = Warehouse(spark, str(tmp_path / "out" / "raw")).read(REJECTED_RESPONSES)
     assert tuples(rejected, "response_id", "body", "reason") == [(2, "{}", "not_a_list")]
