@@ -18,6 +18,9 @@ from sparkmart.scratch import checkpointed, materialized
 # The more links meet in a task, the fewer passes are needed. This many take some 30 MB.
 LINKS_PER_TASK = 300_000
 
+# A larger partition is merged in stretches of this many links.
+MAX_LINKS_HELD = 1_000_000
+
 
 def connected_components(links: DataFrame, first: str, second: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Per ``node`` that is linked to another: its ``component``, named by its smallest node, and its ``size``."""
@@ -33,6 +36,19 @@ def connected_components(links: DataFrame, first: str, second: str, links_per_ta
     return members.unionByName(sizes.selectExpr("parent as node", "parent as component", "size"))
 
 
+def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest links that connect what the given ones do: from each node to the smallest that it reaches."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    left, right = np.split(ends, 2)
+    root = np.arange(len(nodes))
+    while not np.array_equal(root[left], root[right]):
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+    is_child = nodes[root] != nodes
+    return nodes[is_child], nodes[root][is_child]
+
+
 def _link_to_grandparents(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("child").agg(F.min("parent").alias("grandparent")).withColumnRenamed("child", "parent")
     linked = join_lookup(links, materialized(smallest, "grandparents"), ["parent"], "left")
@@ -48,17 +64,11 @@ def _is_stars(links: DataFrame) -> bool:
 
 def _merge_within_partitions(links: DataFrame) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
-        left, right = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while not np.array_equal(root[left], root[right]):
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while not np.array_equal(root[root], root):
-                root = root[root]
-        is_child = nodes[root] != nodes
-        yield from pa.table({"child": nodes[is_child], "parent": nodes[root][is_child]}).to_batches(100_000)
+        for first in batches:
+            held = [first]
+            while sum(map(len, held)) < MAX_LINKS_HELD and (batch := next(batches, None)) is not None:
+                held.append(batch)
+            ends = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+            yield pa.record_batch(list(spanning_links(*ends)), ["child", "parent"])
 
     return links.mapInArrow(merge, "child bigint, parent bigint")
