@@ -11,4 +11,11 @@ The package is layered; each layer uses only those listed before it:
 ``streaming``  the jobs that keep tables current as rows arrive
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code that they run, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

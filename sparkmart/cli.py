@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,13 +35,14 @@ _OPTION_KINDS = {
     int: {"type": int},
     float: {"type": float},
     Sequence[str]: {"nargs": "+"},
+    Sequence[float]: {"nargs": "+", "type": float},
     Keywords: {"type": json.loads, "metavar": "JSON"},
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run the command. The exit status is 1 if the data failed a check, and 2 if a setting or input is unusable."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs or {**all_jobs(), "sql": sql}).parse_args(arguments))
     job, master, save, show = (options.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("sparkmart").setLevel(logging.INFO)
@@ -68,10 +69,10 @@ def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sparkmart", description=__doc__)
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for name, job in {**all_jobs(), "sql": sql}.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "'").replace("%", "%%")
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser

@@ -22,6 +22,9 @@ _INITIAL_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # The JVM never compiles a longer method, so for very wide rows Spark should generate several.
 COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# Frees a query's shuffle files when it ends. Suits queries whose results are written, and so never run twice.
+SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # These can be set only as the application starts.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
