@@ -1,8 +1,11 @@
 """Start a Spark session, and run independent actions in it side by side."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +28,9 @@ COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # Frees a query's shuffle files when it ends. Suits queries whose results are written, and so never run twice.
 SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The last of a JSON object's equal keys wins. Such JSON is well-formed, but Spark refuses it by default.
+REPEATED_JSON_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # These can be set only as the application starts.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -37,12 +43,17 @@ STARTUP_SETTINGS = {
 # These give way to whatever spark-submit or the caller sets.
 SQL_DEFAULTS = {
     **COMPILABLE_METHODS,
+    **REPEATED_JSON_KEYS,
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ui.explainMode": "simple",
 }
 
+# Per session and setting: how many ``session_defaults`` blocks rely on it, in any threads.
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_changing_settings = threading.Lock()
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session that suits the jobs, which also run in any other. Without ``master``, spark-submit names it."""
@@ -67,12 +78,43 @@ def shuffle_tasks(spark: SparkSession) -> int:
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session doesn't set itself."""
-    applied = _set_unless_set(spark, settings)
+    with _changing_settings:
+        lent = [name for name in settings if _open_blocks[spark, name]] + _set_unless_set(spark, settings)
+        _open_blocks.update((spark, name) for name in lent)
+    try:
+        yield
+    finally:
+        with _changing_settings:
+            for name in lent:
+                _open_blocks[spark, name] -= 1
+                if not _open_blocks[spark, name]:
+                    del _open_blocks[spark, name]
+                    spark.conf.unset(name)
+
+
+@contextmanager
+def session_override(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Within the block, apply a setting whatever the session says."""
+    earlier = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in applied:
+        if earlier is None:
             spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)
+
+
+def parses_json(job: Callable[..., Result]) -> Callable[..., Result]:
+    """Run a job with ``REPEATED_JSON_KEYS`` as a default. It must have done all its parsing when it returns."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> Result:
+        with session_defaults(spark, REPEATED_JSON_KEYS):
+            return job(spark, *arguments, **options)
+
+    return run
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:

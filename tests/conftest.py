@@ -1,8 +1,5 @@
 """One Spark session for all tests, and the data sets that they share."""
 
-import os
-from pathlib import Path
-
 import pytest
 
 from sparkmart.session import get_session
@@ -73,12 +70,12 @@ def any_dir(request) -> str:
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(samples.sample_folder("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(samples.sample_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 LARGEST = 2**63 - 1
 NAN, INFINITY = float("nan"), float("inf")
@@ -37,6 +38,12 @@ JSON_VALUES = [None, 7, -3, 2.5, "7", "", True, [], [1, "a"], {}, {"deep": {"er"
 NUMBERS = [None, NAN, INFINITY, -INFINITY, 0.0, -0.0, 0.05, 0.1, 1.0, 2.0, 3.0, 50.0, 51.0, 30000.0]
 
 
+def sample_folder(size: str) -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], size)
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write rows as input tables, with the columns of the sample tables of the same names."""
     folder.mkdir(exist_ok=True)
@@ -46,7 +53,7 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 
 def write_file(path: Path, table: str, rows: list[dict]) -> None:
-    schema = pq.read_schema(Path(os.environ["TEST_DATA_DIR"], "sf0.001", f"{table}.parquet"))
+    schema = pq.read_schema(sample_folder("sf0.001") / f"{table}.parquet")
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
@@ -77,7 +84,8 @@ def response(response_id: int, body, load: str = "2.5", status: int | None = 200
 def awkward_tables() -> dict[str, list[dict]]:
     """Every input table, dense with nulls, copies, ties, a hot key and values on all sorts of limits."""
     dice = random.Random(1)
-    return {**_breeds(dice), **_operations(dice), **_settings(dice), **_shop(dice)}
+    tables = {**_breeds(dice), **_operations(dice), **_settings(dice), **_shop(dice)}
+    return tables | {"raw_archive": _archive(dice, tables["breed_raw"]), "breed_profiles": _profiles(dice)}
 
 
 def _with_copies(dice: random.Random, rows: list[dict]) -> list[dict]:
@@ -143,6 +151,38 @@ def _breeds(dice: random.Random) -> dict[str, list[dict]]:
     }
 
 
+def _archive(dice: random.Random, raw: list[dict]) -> list[dict]:
+    def file(number: int) -> dict:
+        load = dice.choice(LOADS)
+        records = dice.choices([row for row in raw if row["_dlt_load_id"] == load], k=dice.randrange(5))
+        records = [row | dice.choice([{}] * 8 + [{"name": "Altered"}, {"_dlt_id": f"lost{number}"}]) for row in records]
+        row_ids = [row["_dlt_id"] for row in records]
+        return {
+            "archive_id": number,
+            "load_id": load,
+            "archived_at": dice.choice([_time(dice)] * 4 + [datetime(2999, 1, 1)]),
+            "body": dice.choice([json.dumps(records)] * 5 + [dice.choice(BROKEN_BODIES)]),
+            "row_ids": dice.choice([row_ids] * 6 + [None, row_ids[:1], [None, *row_ids[1:]]]),
+        }
+
+    return [file(number) for number in range(150)]
+
+
+def _profiles(dice: random.Random) -> list[dict]:
+    def listed(element) -> list | None:
+        return dice.choice([None, *([dice.choice([None, element(), element()]) for _ in range(n)] for n in (0, 1, 3))])
+
+    def texts() -> list | None:
+        return listed(lambda: dice.choice(TEXTS))
+
+    def profile(number: int) -> dict:
+        registrations = listed(lambda: {"varieties": listed(lambda: {"colors": texts()})})
+        nested = {"alt_names": texts(), "care": dice.choice([None, {"screenings": texts()}])}
+        return {"record_id": number, "load_id": dice.choice(LOADS), "registrations": registrations, **nested}
+
+    return _with_copies(dice, [profile(number) for number in range(60)])
+
+
 def _operations(dice: random.Random) -> dict[str, list[dict]]:
     def load_run(load: str) -> dict:
         start = _time(dice)

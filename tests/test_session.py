@@ -1,4 +1,5 @@
 from collections import Counter
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -39,6 +40,15 @@ def test_defaults_give_way_to_the_session_and_end_with_their_block(spark):
     assert spark.conf.get("sparkmart.example", None) is None
 
 
+def test_a_default_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    with ExitStack() as first, ExitStack() as second:
+        for block in (first, second):
+            block.enter_context(session.session_defaults(spark, {"sparkmart.example": "on"}))
+        first.close()
+        assert spark.conf.get("sparkmart.example") == "on"
+    assert spark.conf.get("sparkmart.example", None) is None
+
+
 @pytest.mark.parametrize(("size", "tasks"), [(10, 8), (500, 50)])
 def test_shuffles_grow_with_the_input(spark, request, tmp_path, monkeypatch, size, tasks):
     request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum"))
