@@ -45,7 +45,7 @@ class FileSystem:
         """The sorted entries of a folder, without hidden files and markers; none if it is missing."""
         statuses = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
         names = (status.getPath().getName() for status in statuses)
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if "=" in name or not name.startswith((".", "_")))
 
     def last_name(self, pattern: str) -> str | None:
         """The name of the last path that matches a glob pattern, in sorted order; None if there is none."""

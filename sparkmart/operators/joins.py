@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.functions.columns import quoted
+from sparkmart.functions.columns import quoted, sql_literal
 from sparkmart.scratch import is_stored_within
 
 MAX_BROADCAST_BYTES = 8 * 2**20
@@ -17,6 +17,9 @@ ROWS_PER_TASK = 200_000
 # Only the hottest keys need several tasks: any other has less than one row in this many.
 MAX_SALTED_KEYS = 50_000
 
+# Up to this many values are written into a filter, where Spark can skip partitions and files by them.
+MAX_LISTED_VALUES = 10_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null keys are equal. The key columns come from ``left``."""
@@ -46,6 +49,16 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return join_null_safe(dealt, copied, [*key, "_salt"], how).drop("_salt")
 
 
+def where_listed(rows: DataFrame, values: DataFrame, max_listed: int = MAX_LISTED_VALUES) -> DataFrame:
+    """The rows whose value is in the one column of ``values``, which has the same name. Null is never listed."""
+    (column,) = values.columns
+    values = values.dropna()
+    listed = values.distinct().take(max_listed + 1)
+    if len(listed) > max_listed:
+        return join_lookup(rows, values, [column], "left_semi")
+    return rows.where(f"{quoted(column)} in ({', '.join(sql_literal(value) for (value,) in listed) or 'null'})")
+
+
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     """Stack tables by column name; columns that a table lacks are null in its rows."""
     return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread_small_input(scan: DataFrame) -> DataFrame:
-    """Repartition a scan that is too small to be split over all cores.
+def spread_small_input(scan: DataFrame, *order: str) -> DataFrame:
+    """Repartition a scan that is too small to be split over all cores, into ranges of ``order`` if that is given.
 
     A large scan already has a task for every core and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    if scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartitionByRange(cores, *order) if order else scan.repartition(cores)
 
 
 def tasks_for(scan: DataFrame) -> int:

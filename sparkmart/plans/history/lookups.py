@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.text import clean_text
 from sparkmart.operators.latest import latest_per_key
-from sparkmart.sources.tables import LOAD_ID, RECENCY, ROW_ID, read_table
+from sparkmart.sources.tables import LOAD_ID, RECENCY, ROW_ID, read_load_ids, read_table
 
 
 def latest_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the raw rows of the newest load, unchanged. Its id reaches the scan as a filter."""
-    raw = read_table(spark, data_dir, "breed_raw")
-    newest = raw.select(LOAD_ID).distinct().agg(F.max(LOAD_ID))
-    return raw.where(F.col(LOAD_ID) == newest.scalar())
+    """Show the raw rows of the newest load, unchanged. Of a stored raw table, only that partition is read."""
+    (newest,) = read_load_ids(spark, data_dir).agg(F.max(LOAD_ID)).first()
+    return read_table(spark, data_dir, "breed_raw").where(F.col(LOAD_ID) == newest)
 
 
 def null_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,14 +17,15 @@ from sparkmart.operators.latest import not_seen_before
 from sparkmart.operators.tuning import computed_once, spread_small_input
 from sparkmart.scratch import materialized, output_folder
 from sparkmart.sources.archive import write_archives
-from sparkmart.sources.responses import accepted, raw_rows, with_outcome
-from sparkmart.sources.tables import DECLARED_SCHEMAS, LOAD_ID, read_table
+from sparkmart.sources.responses import accepted, raw_rows, rejected, with_outcome
+from sparkmart.sources.tables import DECLARED_SCHEMAS, read_table
 from sparkmart.sources.warehouse import Draft, open_dataset
 
 log = logging.getLogger(__name__)
 
 RAW_TABLE = "breed_raw"
 RESPONSE_LOG = "response_log"
+REJECTED_RESPONSES = "rejected_responses"
 DEFAULT_PREFIX = "breeds"
 
 
@@ -75,7 +76,7 @@ class Loader:
         With ``max_loads`` the run stops after that many of the oldest loads. The others are archived,
         and wait for the next run.
         """
-        started_with = self.raw_table().selectExpr(f"{LOAD_ID} as load_id").distinct()
+        started_with = self.warehouse.draft().partitions(RAW_TABLE).toDF("load_id")
         if RESPONSE_LOG in self.warehouse:
             handled = self.warehouse.read(RESPONSE_LOG)
             started_with = started_with.join(handled.select("load_id").distinct(), "load_id", "left_anti")
@@ -98,8 +99,11 @@ def open_loader(
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetched responses, spread over all cores: parsing them costs far more than reading them."""
-    return spread_small_input(read_table(spark, data_dir, "api_responses"))
+    """The fetched responses, spread over all cores: parsing them costs far more than reading them.
+
+    Those of one load stay together, so that its partition of the raw table doesn't get a file from every task.
+    """
+    return spread_small_input(read_table(spark, data_dir, "api_responses"), "load_id", "response_id")
 
 
 def accepted_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +125,12 @@ def unhandled(draft: Draft, responses: DataFrame) -> DataFrame:
 
 
 def append_responses(draft: Draft, landed: DataFrame) -> LoadCounts:
-    """Append the accepted responses' records and log all outcomes. Both are counted as they are written."""
+    """Append the accepted responses' records, keep the others' bodies, and log all outcomes."""
     fetched, loaded = Observation(), Observation()
     rows = raw_rows(accepted(landed)).observe(loaded, F.expr("count(*) as records"))
     outcomes = landed.select("response_id", "load_id", "reason", "records")
     outcomes = outcomes.observe(fetched, F.expr("coalesce(sum(records), 0) as records"))
-    draft.append_all({RAW_TABLE: rows, RESPONSE_LOG: outcomes})
+    draft.append_all({RAW_TABLE: rows, RESPONSE_LOG: outcomes, REJECTED_RESPONSES: rejected(landed)})
     counts = LoadCounts(fetched.get["records"], loaded.get["records"])
     log.info("fetched %d records, loaded %d", *counts)
     return counts

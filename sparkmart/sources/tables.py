@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sparkmart.filesystem import FileSystem
 from sparkmart.operators.schemas import flatten_structs
 from sparkmart.sources.warehouse import Warehouse
 
@@ -40,6 +41,7 @@ RAW_COLUMNS = ("id", *RAW_TEXT_COLUMNS, *RECENCY)
 DECLARED_SCHEMAS = {
     "breed_raw": ", ".join(["id bigint", *(f"{name} string" for name in RAW_COLUMNS[1:])]),
     "api_responses": "response_id bigint, load_id string, run_at timestamp_ntz, http_status int, body string",
+    "raw_archive": "archive_id bigint, load_id string, archived_at timestamp_ntz, body string, row_ids array<string>",
     "load_runs": """
         load_id string, started_at timestamp_ntz, finished_at timestamp_ntz, status string, started_by string""",
     "test_runs": """
@@ -62,6 +64,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return name in Warehouse(spark, data_dir) or FileSystem(spark, data_dir).exists(table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table by its declared columns, or as stored if none are declared."""
     if name not in DECLARED_SCHEMAS:
@@ -77,6 +83,14 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return warehouse.read(name) if name in warehouse else spark.read.parquet(table_path(data_dir, name))
 
 
+def read_load_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The different load ids of the raw table. A stored one knows them from its partitions."""
+    stored = Warehouse(spark, data_dir).draft()
+    if "breed_raw" in stored:
+        return stored.partitions("breed_raw")
+    return read_table(spark, data_dir, "breed_raw").select(LOAD_ID).distinct()
+
+
 def read_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed records that the raw table doesn't have yet, flattened like it."""
     return flatten_structs(read_as_stored(spark, data_dir, "breed_incoming"))

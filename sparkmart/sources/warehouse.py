@@ -12,21 +12,27 @@ never overwrites, as on HDFS. Nothing is ever deleted: ``stale_folders`` lists w
 import json
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import suppress
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkmart.filesystem import FileSystem
-from sparkmart.operators.joins import join_null_safe
+from sparkmart.operators.joins import join_lookup, join_null_safe, where_listed
 from sparkmart.operators.schemas import widen_schema
 from sparkmart.scratch import output_folder
 from sparkmart.session import concurrently
+from sparkmart.sources.partitions import partition_value, read_partitions, write_partitions
 
 TARGETS = ("dev", "prod")
 
+# Readers of these tables skip the files of all values that they don't ask for.
+PARTITION_COLUMNS = {"breed_raw": "_dlt_load_id"}
+
 # Upserts are stored beside a table and applied when it is read. After this many they are merged: into
 # the table if they have reached this share of its size, and otherwise only with each other.
 MAX_PENDING_UPSERTS = 16
@@ -36,6 +42,14 @@ PUBLISH_ATTEMPTS = 5
 _publishing = threading.Lock()
 
 
+class StreamBatch(NamedTuple):
+    """A batch of a stream. Spark gives the stream a new ``query_id`` whenever it starts without its checkpoint."""
+
+    stream: str
+    query_id: str
+    number: int
+
+
 class Warehouse:
     """The published tables below one folder."""
 
@@ -67,36 +81,54 @@ class Warehouse:
         self.publish(draft)
         return stored
 
-    def publish(self, draft: "Draft", stream: str | None = None, batch: int = 0) -> None:
+    def publish(self, draft: "Draft", batch: StreamBatch | None = None) -> None:
         """Make all of a draft's changes visible in one step. A stream's batch is published only once."""
         with _publishing:
             for _ in range(PUBLISH_ATTEMPTS):
                 # Another application may take the next version first.
                 with suppress(FileExistsError):
-                    return self._write_next_manifest(draft, stream, batch)
+                    return self._write_next_manifest(draft, batch)
         raise RuntimeError(f"too many jobs are publishing to {self.folder}; start this one again")
 
     def stale_folders(self) -> list[str]:
         """The folders that only older manifests or unpublished drafts refer to."""
         used = {part for entry in self.draft().tables.values() for part in entry["parts"] + entry["upserts"]}
-        tables = self._files.names(self.folder)
-        parts = (f"{table}/{name}" for table in tables for name in self._files.names(f"{self.folder}/{table}"))
-        return [f"{self.folder}/{part}" for part in parts if part not in used]
+        partly_used = {part.rpartition("/")[0] for part in used}
+
+        def unused(folder: str) -> Iterator[str]:
+            for part in (f"{folder}/{name}" for name in self._files.names(f"{self.folder}/{folder}")):
+                if part in partly_used:
+                    yield from unused(part)
+                elif part not in used:
+                    yield f"{self.folder}/{part}"
 
-    def _write_next_manifest(self, draft: "Draft", stream: str | None, batch: int) -> None:
+        return [path for table in self._files.names(self.folder) for path in unused(table)]
+
+    def _write_next_manifest(self, draft: "Draft", batch: StreamBatch | None) -> None:
         version, manifest = self._manifest()
-        if stream:
-            if batch <= manifest["batches"].get(stream, -1):
-                return
-            manifest["batches"][stream] = batch
-        changed = {table: entry for table, entry in draft.tables.items() if entry != draft.origin.get(table)}
+        if batch and not self._record_batch(manifest, batch):
+            return
+        changed = [table for table in draft.origin | draft.tables if draft.tables.get(table) != draft.origin.get(table)]
         if overtaken := [table for table in changed if manifest["tables"].get(table) != draft.origin.get(table)]:
             raise RuntimeError(f"another job changed {overtaken} in {self.folder}; start this one again")
-        manifest["tables"] |= changed
+        tables = manifest["tables"] | {table: draft.tables.get(table) for table in changed}
+        manifest["tables"] = {table: entry for table, entry in tables.items() if entry}
         pending = f"{self.folder}/_pending/{uuid.uuid4().hex}.json"
         self._files.write_text(pending, json.dumps(manifest))
         self._files.move(pending, self._manifest_path(version + 1))
 
+    def _record_batch(self, manifest: dict, batch: StreamBatch) -> bool:
+        """Note a stream's next batch; false for a repeat of its last. Any other would lose or double rows."""
+        last = manifest["batches"].get(batch.stream, -1)
+        query_id = manifest.setdefault("query_ids", {}).setdefault(batch.stream, batch.query_id)
+        if batch.query_id != query_id or batch.number not in (last, last + 1):
+            raise RuntimeError(
+                f"the checkpoint of the stream {batch.stream!r} doesn't belong to the tables in {self.folder}; "
+                "restore the one that does, or stream into a new output"
+            )
+        manifest["batches"][batch.stream] = batch.number
+        return batch.number > last
+
     def _manifest(self) -> tuple[int, dict]:
         newest = self._files.last_name(f"{self.folder}/_manifests/*.json")
         if newest is None:
@@ -133,7 +165,7 @@ class Draft:
         if table not in self:
             raise KeyError(f"no table {table!r} in {self.warehouse.folder}")
         entry = self.tables[table]
-        rows = self._scan(entry["parts"], self._schema(table))
+        rows = self._scan(table, entry["parts"], self._schema(table))
         if not entry["upserts"]:
             return rows
         untouched = join_null_safe(rows, self._upserts(table).select(*entry["key"]), entry["key"], "left_anti")
@@ -141,7 +173,7 @@ class Draft:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the table's whole content, and return them as read back."""
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "parts": [self._write(table, rows)], "upserts": []}
+        self.tables[table] = {"schema": rows.schema.jsonValue(), "parts": self._write(table, rows), "upserts": []}
         return self.read(table)
 
     def adopt(self, table: str, path: str, schema: StructType) -> None:
@@ -157,9 +189,31 @@ class Draft:
         if entry["upserts"]:
             raise ValueError(f"{table!r} is kept by upserts, which would hide appended rows")
         schema = widen_schema(self._schema(table), rows.schema)
-        part = self._write(table, rows)
-        self.tables[table] = entry | {"schema": schema.jsonValue(), "parts": [*entry["parts"], part]}
-        return self._scan([part], rows.schema)
+        parts = self._write(table, rows)
+        self.tables[table] = entry | {"schema": schema.jsonValue(), "parts": entry["parts"] + parts}
+        return self._scan(table, parts, rows.schema)
+
+    def drop(self, table: str) -> None:
+        """Stop listing a table, if there is one. Its files stay."""
+        self.tables.pop(table, None)
+
+    def partitions(self, table: str) -> DataFrame:
+        """The different values of a table's partition column. Only files outside the named partitions are read."""
+        column, (named, mixed) = PARTITION_COLUMNS[table], self._split_parts(table)
+        names = pa.table({column: pa.array(set(named.values()), pa.string())})
+        others = self._scan(table, mixed, self._schema(table)).select(column)
+        return self.warehouse.spark.createDataFrame(names).union(others).distinct()
+
+    def take_out(self, table: str, values: DataFrame) -> DataFrame:
+        """Remove and return the rows with these values of the partition column. Named partitions aren't rewritten."""
+        column, (named, mixed) = PARTITION_COLUMNS[table], self._split_parts(table)
+        taken, others = where_listed(self.read(table), values), self._scan(table, mixed, self._schema(table))
+        unwanted = {value for (value,) in where_listed(self.partitions(table), values).collect()}
+        if not where_listed(others, values).isEmpty():
+            mixed = self._write(table, join_lookup(others, values, [column], "left_anti"))
+        kept = [part for part, value in named.items() if value not in unwanted]
+        self.tables[table] = self.tables[table] | {"parts": kept + mixed}
+        return taken
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``replace`` several tables side by side."""
@@ -186,8 +240,7 @@ class Draft:
         if remove is not None:
             removals = remove.select(*key).withColumn("_removed", F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        part = self._write(table, changes.withColumn("_upsert", F.lit(len(entry["upserts"]))))
-        upserts = [*entry["upserts"], part]
+        upserts = entry["upserts"] + self._write(table, changes.withColumn("_upsert", F.lit(len(entry["upserts"]))))
         self.tables[table] = entry | {"schema": schema.jsonValue(), "key": list(key), "upserts": upserts}
         if len(upserts) >= MAX_PENDING_UPSERTS:
             self._merge_upserts(table)
@@ -198,11 +251,11 @@ class Draft:
             self.replace(table, self.read(table))
         else:
             merged = self._last_upserts(table).withColumn("_upsert", F.lit(0))
-            self.tables[table] = entry | {"upserts": [self._write(table, merged)]}
+            self.tables[table] = entry | {"upserts": self._write(table, merged)}
 
     def _upserts(self, table: str) -> DataFrame:
         marked = self._schema(table).add("_upsert", "integer").add("_removed", "boolean")
-        return self._scan(self.tables[table]["upserts"], marked)
+        return self._scan(table, self.tables[table]["upserts"], marked)
 
     def _last_upserts(self, table: str) -> DataFrame:
         """Each key's rows from the last upsert that had it."""
@@ -214,13 +267,26 @@ class Draft:
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self.tables[table]["schema"])
 
-    def _write(self, table: str, rows: DataFrame) -> str:
+    def _write(self, table: str, rows: DataFrame) -> list[str]:
+        """Write to a fresh folder, and return it or else its partitions as parts."""
+        if column := PARTITION_COLUMNS.get(table):
+            # Named like a partition, so that Spark can read several writes as one partitioned table.
+            part = f"{table}/write=w{uuid.uuid4().hex}"
+            return [f"{part}/{name}" for name in write_partitions(rows, self._path(part), column)]
         part = f"{table}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.warehouse.folder}/{part}")
-        return part
-
-    def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        return self.warehouse.spark.read.schema(schema).parquet(*map(self._path, parts))
+        rows.write.parquet(self._path(part))
+        return [part]
+
+    def _scan(self, table: str, parts: Sequence[str], schema: StructType) -> DataFrame:
+        spark, paths = self.warehouse.spark, [self._path(part) for part in parts]
+        if column := PARTITION_COLUMNS.get(table):
+            return read_partitions(spark, self._path(table), paths, schema, column)
+        return spark.read.schema(schema).parquet(*paths)
+
+    def _split_parts(self, table: str) -> tuple[dict[str, str], list[str]]:
+        """The parts that hold one value of the partition column, with that value, and the other parts."""
+        values = {part: partition_value(part, PARTITION_COLUMNS[table]) for part in self.tables[table]["parts"]}
+        return {part: value for part, value in values.items() if value}, [part for part in values if not values[part]]
 
     def _bytes(self, parts: Sequence[str]) -> int:
         return sum(FileSystem(self.warehouse.spark, path).total_bytes(path) for path in map(self._path, parts))

@@ -6,19 +6,26 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from sparkmart.filesystem import FileSystem
 from sparkmart.scratch import short_lived_results
-from sparkmart.session import session_defaults
+from sparkmart.session import REPEATED_JSON_KEYS, session_defaults, session_override
 from sparkmart.sources.tables import read_table, table_path
-from sparkmart.sources.warehouse import Draft, Warehouse
+from sparkmart.sources.warehouse import Draft, StreamBatch, Warehouse
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 5_000
 
+# By default Spark silently skips a file that is a week older than the newest one that it has seen.
+ANY_FILE_AGE = "36500d"
+
+INPUT_BYTES_PER_STATE_STORE = 2**30
+_STATE_STORES = "spark.sql.shuffle.partitions"
+
 # State that grows with the stream is kept on disk, and each batch checkpoints only its changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,34 +52,27 @@ def into_warehouse(
     """A writer that applies each batch to a draft, and publishes the draft together with the batch's number.
 
     After a stop Spark may run the last batch again. It is then applied, which restores the stream's
-    state, but not published a second time.
+    state, but not published a second time. A stream whose checkpoint was lost or replaced fails.
     """
 
     def write(batch: DataFrame, number: int) -> None:
-        draft = warehouse.draft()
+        draft, query_id = warehouse.draft(), warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with short_lived_results(warehouse.spark):
             apply(draft, batch)
-        warehouse.publish(draft, stream=name, batch=number)
+        warehouse.publish(draft, StreamBatch(name, query_id, number))
 
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{warehouse.folder}/_streams/{name}")
 
 
-def without_copies(stream: DataFrame, row_id: str, watermark: tuple[str, str] | None = None) -> DataFrame:
-    """The first row of each ``row_id``, in whichever batches its copies come.
-
-    The state holds every id, unless a ``watermark`` gives a column of arrival times and how far they
-    may lag. Ids are then forgotten after that long, and rows that lag more are taken for copies.
-    """
+def without_copies(stream: DataFrame, row_id: str) -> DataFrame:
+    """The first row of each ``row_id``, in whichever batches its copies come. The state holds every id."""
 
     def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
             yield chunk.take(pc.index_in(chunk[row_id].unique(), chunk[row_id]))
 
     # A stream's dropDuplicates shuffles every row, and so would send a flood of copies to one task.
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    if watermark is None:
-        return thinned.dropDuplicates([row_id])
-    return thinned.withWatermark(*watermark).dropDuplicatesWithinWatermark([row_id])
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([row_id])
 
 
 def add_to_counts(draft: Draft, table: str, steps: DataFrame, key: str) -> None:
@@ -84,25 +84,43 @@ def add_to_counts(draft: Draft, table: str, steps: DataFrame, key: str) -> None:
     draft.replace(table, totals.where(" or ".join(f"{name} != 0" for name in counts)))
 
 
-def start(writer: DataStreamWriter, warehouse: Warehouse) -> StreamingQuery:
-    """Start a stream with its state on disk and one state store per core, unless the session says otherwise."""
-    spark = warehouse.spark
-    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+def read_arrivals(spark: SparkSession, folder: str, schema: StructType | str, **options) -> DataFrame:
+    """The Parquet files that arrive in a folder as a stream, however old their modification times are."""
+    return spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE, **options).parquet(folder)
+
+
+def start(writer: DataStreamWriter, warehouse: Warehouse, state_stores: int) -> StreamingQuery:
+    """Start a stream with its state on disk. Its checkpoint keeps the first start's number of stores for good."""
+    spark, settings = warehouse.spark, STATE_SETTINGS | REPEATED_JSON_KEYS
     if FileSystem(spark, warehouse.folder).qualified(warehouse.folder).startswith("file:"):
         settings |= LOCAL_CHECKPOINT_SETTINGS
-    with session_defaults(spark, settings):
+    with session_defaults(spark, settings), session_override(spark, _STATE_STORES, str(state_stores)):
         return writer.start()
 
 
+def state_stores_for(spark: SparkSession, folder: str) -> int:
+    """Enough stores for the input so far, and at least the session's shuffle partitions or else its cores."""
+    by_size = math.ceil(FileSystem(spark, folder).total_bytes(folder) / INPUT_BYTES_PER_STATE_STORE)
+    return max(by_size, int(spark.conf.get(_STATE_STORES, None) or spark.sparkContext.defaultParallelism))
+
+
 def follow_table(
-    data_dir: str, table: str, columns: Sequence[str], follow: Follower, warehouse: Warehouse, batches: int = BATCHES
+    data_dir: str,
+    table: str,
+    columns: Sequence[str],
+    follow: Follower,
+    warehouse: Warehouse,
+    batches: int = BATCHES,
+    state_stores: int | None = None,
 ) -> None:
     """Stream a table's files through ``follow`` in about so many ``batches``, and stop when none is left.
 
-    A later run goes on from the stream's checkpoint, and so reads only the files that are new.
+    A later run goes on from the stream's checkpoint, and so reads only the files that are new. The number of
+    ``state_stores`` follows the table's size at the first run; give it if the table will grow many times over.
     """
     spark = warehouse.spark
     rows, folder = read_table(spark, data_dir, table).select(*columns), table_path(data_dir, table)
+    state_stores = state_stores or state_stores_for(spark, folder)
     if stamp := FileSystem(spark, folder).file_stamp(folder):
         # A file can't be spread over several batches, so a table that is one file is split first.
         inbox = f"{warehouse.folder}/_inbox/{follow.__name__}"
@@ -112,8 +130,8 @@ def follow_table(
         files = FileSystem(spark, folder).total_files(folder)
     files_per_batch = min(math.ceil(files / batches) or 1, MAX_FILES_PER_BATCH)
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": bool(stamp)}
-    stream = spark.readStream.schema(rows.schema).options(**options).parquet(folder)
-    start(follow(stream, warehouse).trigger(availableNow=True), warehouse).awaitTermination()
+    stream = read_arrivals(spark, folder, rows.schema, **options)
+    start(follow(stream, warehouse).trigger(availableNow=True), warehouse, state_stores).awaitTermination()
 
 
 def _split_file(rows: DataFrame, batches: int, folder: str, pending: str) -> int:

@@ -104,12 +104,17 @@ def stream_trait_counts(
 
 
 def stream_load_checks(
-    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev", batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    target: str = "dev",
+    batches: int = BATCHES,
+    state_stores: int | None = None,
 ) -> DataFrame:
     """Run the key, name and range tests on the raw rows as a stream, with running failure counts per load.
 
     Copies count once, even across batches. The failing rows are kept in ``load_check_failures``.
     """
     warehouse = open_target(spark, output, target)
-    follow_table(data_dir, "breed_raw", CHECKED_COLUMNS, follow_load_checks, warehouse, batches)
+    follow_table(data_dir, "breed_raw", CHECKED_COLUMNS, follow_load_checks, warehouse, batches, state_stores)
     return warehouse.read(LOAD_CHECKS)

@@ -1,7 +1,6 @@
 """Watch the service log, whose entries may come twice, late and out of order.
 
-A live feed whose ``received_at`` never runs backwards by more than some ``max_lag``, such as
-``"1 day"``, can pass that to bound the stream's state. Stored files come in any order, so the jobs don't.
+No entry is dropped for being late, so the streams' state holds the id of every entry that they have counted.
 """
 
 from typing import NamedTuple
@@ -34,17 +33,14 @@ POLICIES = {
     "run_failures": Policy(f"{_GLOBAL_ERROR} and component in ('data-tests', 'ingestion')", 1800),
 }
 
-_WATCHED_COLUMNS = (
-    *("entry_id", "deployment_id", "logged_at", "received_at"),
-    *("resource_type", "component", "severity", "summary"),
-)
+_WATCHED_COLUMNS = ("entry_id", "deployment_id", "logged_at", "resource_type", "component", "severity", "summary")
 _ALERT_GROUP = ["policy", "deployment_id"]
 
 
-def follow_hourly_errors(logs: DataFrame, warehouse: Warehouse, max_lag: str | None = None) -> DataStreamWriter:
+def follow_hourly_errors(logs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``hourly_errors`` current. An entry counts in the hour that it was logged, however late it arrives."""
     hours = (
-        _different_entries(logs, max_lag, "component", "severity", "summary.failed")
+        _different_entries(logs, "component", "severity", "summary.failed")
         .groupBy(F.window("logged_at", "1 hour"), "component")
         .agg(
             F.expr("count(*) as entries"),
@@ -61,13 +57,13 @@ def follow_hourly_errors(logs: DataFrame, warehouse: Warehouse, max_lag: str | N
     return into_warehouse(hours, warehouse, HOURLY_ERRORS, store).outputMode("update")
 
 
-def follow_failure_alerts(logs: DataFrame, warehouse: Warehouse, max_lag: str | None = None) -> DataStreamWriter:
+def follow_failure_alerts(logs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the rate-limited ``notifications`` of all policies as if the log had come in order. Nothing is sent."""
     matching = logs.where(" or ".join(f"({policy.matches})" for policy in POLICIES.values()))
     verdicts = [f"{policy.matches} as {name}" for name, policy in POLICIES.items()]
     policies = ", ".join(f"'{name}', {policy.period_seconds}, {name}" for name, policy in POLICIES.items())
     entries = (
-        _different_entries(matching, max_lag, "deployment_id", *verdicts)
+        _different_entries(matching, "deployment_id", *verdicts)
         .selectExpr("*", f"stack({len(POLICIES)}, {policies}) as (policy, period, matches)")
         .where("matches")
         .select(*_ALERT_GROUP, "period", "entry_id", "logged_at")
@@ -76,16 +72,26 @@ def follow_failure_alerts(logs: DataFrame, warehouse: Warehouse, max_lag: str |
 
 
 def stream_hourly_errors(
-    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev", batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    target: str = "dev",
+    batches: int = BATCHES,
+    state_stores: int | None = None,
 ) -> DataFrame:
     """Count the log stream's entries, errors, warnings and failed tests per component and hour."""
     warehouse = open_target(spark, output, target)
-    follow_table(data_dir, "service_logs", _WATCHED_COLUMNS, follow_hourly_errors, warehouse, batches)
+    follow_table(data_dir, "service_logs", _WATCHED_COLUMNS, follow_hourly_errors, warehouse, batches, state_stores)
     return warehouse.read(HOURLY_ERRORS)
 
 
 def stream_failure_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev", batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    target: str = "dev",
+    batches: int = BATCHES,
+    state_stores: int | None = None,
 ) -> DataFrame:
     """Raise rate-limited alerts from the log stream when data tests or ingest runs fail.
 
@@ -93,13 +99,12 @@ def stream_failure_alerts(
     ``suppressed`` counts the entries until the next. A late entry can revise later notifications.
     """
     warehouse = open_target(spark, output, target)
-    follow_table(data_dir, "service_logs", _WATCHED_COLUMNS, follow_failure_alerts, warehouse, batches)
+    follow_table(data_dir, "service_logs", _WATCHED_COLUMNS, follow_failure_alerts, warehouse, batches, state_stores)
     return warehouse.read(NOTIFICATIONS)
 
 
-def _different_entries(logs: DataFrame, max_lag: str | None, *columns: str) -> DataFrame:
-    entries = logs.selectExpr("entry_id", "logged_at", "timestamp(received_at) as received_at", *columns)
-    return without_copies(entries, "entry_id", ("received_at", max_lag) if max_lag else None)
+def _different_entries(logs: DataFrame, *columns: str) -> DataFrame:
+    return without_copies(logs.selectExpr("entry_id", "logged_at", *columns), "entry_id")
 
 
 def _revise_notifications(draft: Draft, batch: DataFrame) -> None:

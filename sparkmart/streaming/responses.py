@@ -8,13 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sparkmart.sources.archive import write_archives
 from sparkmart.sources.loader import DEFAULT_PREFIX, RAW_TABLE, RESPONSE_LOG, append_responses, land, unhandled
-from sparkmart.sources.responses import accepted, rejected
+from sparkmart.sources.responses import accepted
 from sparkmart.sources.tables import LOAD_ID
 from sparkmart.sources.warehouse import Draft, Warehouse, open_dataset
 from sparkmart.streaming.batches import BATCHES, follow_table, into_warehouse
 
-REJECTED_RESPONSES = "rejected_responses"
-
 
 def follow_responses(responses: DataFrame, warehouse: Warehouse, archive: str | None = None) -> DataStreamWriter:
     """Append each accepted response's records to the raw table, and set the others aside with their bodies.
@@ -27,7 +25,6 @@ def follow_responses(responses: DataFrame, warehouse: Warehouse, archive: str |
         if archive:
             write_archives(accepted(landed), f"{archive}/{DEFAULT_PREFIX}")
         append_responses(draft, landed)
-        draft.append(REJECTED_RESPONSES, rejected(landed))
 
     return into_warehouse(responses, warehouse, "responses", load)
 

@@ -6,7 +6,7 @@ from sparkmart.filesystem import FileSystem
 from sparkmart.session import concurrently
 from sparkmart.sources import warehouse as warehouses
 from sparkmart.sources.tables import literal_table
-from sparkmart.sources.warehouse import Warehouse, open_target
+from sparkmart.sources.warehouse import StreamBatch, Warehouse, open_target
 from tests.frames import tuples
 
 
@@ -98,14 +98,41 @@ def test_upserts_replace_and_remove_whole_keys(warehouse, table, monkeypatch, ma
     assert first_files.isdisjoint(warehouse.read("a").inputFiles()) == ((max_pending, rewrite_share) == (2, 0))
 
 
+def test_the_raw_table_keeps_every_load_id_as_text_and_gives_up_loads_without_a_rewrite(spark, warehouse):
+    loads = ["9.5", "9.50", "10.5", "007", "", " a/b=c%", "é" * 300, "__HIVE_DEFAULT_PARTITION__", None]
+    rows = literal_table(spark, [(load, number) for number, load in enumerate(loads)], "_dlt_load_id string, id long")
+    with warehouse.draft() as draft:
+        assert draft.replace("breed_raw", rows.limit(0)).isEmpty()
+        draft.append("breed_raw", rows)
+        draft.append("breed_raw", rows)
+        assert tuples(draft.read("breed_raw")) == tuples(rows.union(rows))
+        assert tuples(draft.partitions("breed_raw")) == tuples(rows, "_dlt_load_id")
+
+        untouched = {name for name in draft.read("breed_raw").inputFiles() if "=9.50/" in name}
+        taken = draft.take_out("breed_raw", literal_table(spark, [("9.5",), ("",), ("absent",)], "_dlt_load_id string"))
+    assert tuples(taken, "id") == [(0,), (0,), (4,), (4,)]
+    assert tuples(warehouse.read("breed_raw")) == tuples(rows.union(rows).where("id not in (0, 4)"))
+    assert set() < untouched < set(warehouse.read("breed_raw").inputFiles())
+    stale_loads = sorted(folder.partition("_dlt_load_id=")[2] for folder in warehouse.stale_folders())
+    assert stale_loads == ["", "9.5", "9.5", "__HIVE_DEFAULT_PARTITION__", "__HIVE_DEFAULT_PARTITION__"]
+
+
 def test_a_stream_batch_is_published_once(warehouse, table):
     for batch in (0, 0, 1):
         draft = warehouse.draft()
         draft.append("a", table((batch, "x")))
-        warehouse.publish(draft, stream="feed", batch=batch)
+        warehouse.publish(draft, StreamBatch("feed", "query", batch))
     assert tuples(warehouse.read("a")) == [(0, "x"), (1, "x")]
 
 
+@pytest.mark.parametrize(("query_id", "number"), [("other", 1), ("other", 2), ("query", 0), ("query", 3)])
+def test_a_batch_that_neither_follows_nor_repeats_the_last_is_refused(warehouse, query_id, number):
+    for batch in (0, 1):
+        warehouse.publish(warehouse.draft(), StreamBatch("feed", "query", batch))
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        warehouse.publish(warehouse.draft(), StreamBatch("feed", query_id, number))
+
+
 def test_unknown_targets_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="target"):
         open_target(spark, str(tmp_path), "staging")

@@ -1,18 +1,19 @@
 """Every stream ends at its specified result, even if it crashes and more files arrive later."""
 
-from datetime import datetime
+import os
+import shutil
+import time
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from sparkmart.sources.archive import read_archives
-from sparkmart.sources.tables import DECLARED_SCHEMAS
+from sparkmart.sources.loader import REJECTED_RESPONSES
 from sparkmart.sources.warehouse import Warehouse
-from sparkmart.streaming.batches import start
 from sparkmart.streaming.breeds import stream_current_breeds, stream_load_checks, stream_trait_counts
-from sparkmart.streaming.logs import HOURLY_ERRORS, follow_hourly_errors, stream_failure_alerts, stream_hourly_errors
-from sparkmart.streaming.responses import REJECTED_RESPONSES, stream_ingest_responses
+from sparkmart.streaming.logs import stream_failure_alerts, stream_hourly_errors
+from sparkmart.streaming.responses import stream_ingest_responses
 from tests.comparison import assert_as_specified
 from tests.frames import tuples
 from tests.samples import raw_row, response, write_file, write_tables
@@ -28,7 +29,7 @@ SOURCES = {
 
 
 @pytest.mark.parametrize("job", SOURCES)
-def test_a_batch_that_is_run_again_after_a_crash_counts_once(spark, awkward_dir, tmp_path, crash_once, job):
+def test_a_batch_that_is_run_again_counts_once_and_so_does_an_old_file(spark, awkward_dir, tmp_path, crash_once, job):
     table, data_dir, output = SOURCES[job], tmp_path / "in", str(tmp_path / "out")
     rows = pq.read_table(f"{awkward_dir}/{table}.parquet").to_pylist()
 
@@ -41,9 +42,31 @@ def test_a_batch_that_is_run_again_after_a_crash_counts_once(spark, awkward_dir,
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         job(spark, str(data_dir), output)
     deliver(2)
+    month_ago = time.time() - 30 * 86_400
+    os.utime(data_dir / f"{table}.parquet" / "2.parquet", (month_ago, month_ago))
     assert_as_specified(job(spark, str(data_dir), output), str(data_dir), job.__name__)
 
 
+def test_a_fresh_checkpoint_over_old_tables_is_an_error(spark, tmp_path):
+    write_file(tmp_path / "breed_raw.parquet" / "1.parquet", "breed_raw", [raw_row(1)])
+    stream_current_breeds(spark, str(tmp_path), str(tmp_path / "out"))
+    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    write_file(tmp_path / "breed_raw.parquet" / "2.parquet", "breed_raw", [raw_row(2)])
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="doesn't belong to the tables"):
+            stream_current_breeds(spark, str(tmp_path), str(tmp_path / "copy"), batches=1)
+
+
+@pytest.mark.parametrize(("wanted", "stores"), [(None, 20), (3, 3)])
+def test_state_stores_follow_the_input_unless_their_number_is_given(spark, tmp_path, monkeypatch, wanted, stores):
+    data_dir = write_tables(tmp_path, breed_raw=[raw_row(1)])
+    size = (tmp_path / "breed_raw.parquet").stat().st_size
+    monkeypatch.setattr("sparkmart.streaming.batches.INPUT_BYTES_PER_STATE_STORE", size / 19.5)
+    stream_load_checks(spark, data_dir, str(tmp_path / "out"), batches=1, state_stores=wanted)
+    assert len(list(tmp_path.glob("out/dev/_streams/load_checks/state/0/[0-9]*"))) == stores
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_lost_trait_is_taken_back_and_a_late_row_changes_nothing(spark, tmp_path):
     arrivals = [("2", "Friendly, Alert"), ("3", "alert"), ("1", "Calm")]
     counts = []
@@ -54,19 +77,6 @@ def test_a_lost_trait_is_taken_back_and_a_late_row_changes_nothing(spark, tmp_pa
     assert counts == [[("Alert", 1, 1), ("Friendly", 1, 1)], [("Alert", 1, 0)], [("Alert", 1, 0)]]
 
 
-def test_with_bounded_state_late_entries_still_count_and_old_copies_do_not(spark, tmp_path):
-    def entry(day: int) -> dict:
-        return {"entry_id": day, "logged_at": datetime(2025, 1, 1), "received_at": datetime(2025, 1, day)}
-
-    inbox, warehouse = tmp_path / "inbox", Warehouse(spark, str(tmp_path / "out"))
-    for number, days in enumerate([[1, 1, 2], [2, 20], [1, 20, 21]]):
-        write_file(inbox / f"{number}.parquet", "service_logs", [entry(day) for day in days])
-        logs = spark.readStream.schema(DECLARED_SCHEMAS["service_logs"]).parquet(str(inbox))
-        query = start(follow_hourly_errors(logs, warehouse, max_lag="3 days").trigger(availableNow=True), warehouse)
-        query.awaitTermination()
-    assert tuples(warehouse.read(HOURLY_ERRORS), "window_start", "entries") == [(datetime(2025, 1, 1), 4)]
-
-
 def test_a_table_file_that_has_grown_adds_only_its_new_responses(spark, tmp_path):
     fetched = [response(1, [{"id": 1}]), response(2, {}), response(3, [{}, {"id": 1}])]
     for known in (2, 3):
