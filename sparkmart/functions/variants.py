@@ -1,39 +1,41 @@
 """Read values out of parsed JSON by their JSON type. Each ``value`` is a variant, given as SQL."""
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's names for the types that JSON values parse to, and the kind of value that each stands for.
+# The kinds of JSON value, and how Spark's names for the types that they parse to begin.
+# A double is sure to hold 15 digits, so a number with more is a kind of its own.
 _KINDS = {
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "BIGINT": "integer",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
-    "VOID": "null",
+    "string": "like 'STRING%'",
+    "integer": "like 'BIGINT%'",
+    "object": "like 'OBJECT%'",
+    "array": "like 'ARRAY%'",
+    "boolean": "like 'BOOLEAN%'",
+    "null": "like 'VOID%'",
+    "number": "rlike '^(DOUBLE|DECIMAL[(]([0-9]|1[0-5]),)'",
+    "decimal": "rlike '^DECIMAL[(](1[6-9]|[23][0-9]),'",
 }
 
 # The column type for each kind of leaf. Arrays may hold anything, and are kept as JSON text.
-LEAF_TYPES = {"string": "string", "integer": "bigint", "number": "double", "boolean": "boolean", "array": "string"}
-
-
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of an object's equal keys win. Such JSON is well-formed, but Spark refuses it by default."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+LEAF_TYPES = {
+    "string": "string",
+    "integer": "bigint",
+    "number": "double",
+    "decimal": "string",
+    "boolean": "boolean",
+    "array": "string",
+}
 
 
 def value_kind(value: str) -> Column:
-    """``object``, ``array``, ``string``, ``boolean``, ``integer`` (of 64 bits), ``number`` or ``null``."""
-    cases = " ".join(f"when '{name[:3]}' then '{kind}'" for name, kind in _KINDS.items())
-    return F.expr(f"case left(schema_of_variant({value}), 3) {cases} end")
+    """``object``, ``array``, ``string``, ``boolean``, ``integer`` (of 64 bits), ``number``, ``decimal`` or ``null``."""
+    cases = " ".join(f"when schema_of_variant({value}) {test} then '{kind}'" for kind, test in _KINDS.items())
+    return F.expr(f"case {cases} end")
 
 
 def value_of_kind(value: str, kind: str) -> Column:
     """The value as a column of its type if it is of that kind, else null. A cast would convert it."""
-    is_kind = " or ".join(f"schema_of_variant({value}) like '{name}%'" for name in _KINDS if _KINDS[name] == kind)
-    return F.expr(f"if({is_kind}, try_cast({value} as {LEAF_TYPES[kind]}), null)")
+    return F.expr(f"if(schema_of_variant({value}) {_KINDS[kind]}, try_cast({value} as {LEAF_TYPES[kind]}), null)")
 
 
 def object_fields(value: str) -> Column:

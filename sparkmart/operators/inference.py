@@ -48,22 +48,25 @@ def leaves_by_shape(records: DataFrame, load: str) -> DataFrame:
 def extend_layout(
     layout: Sequence[InferredColumn], records: DataFrame, load: str, reserved: Sequence[str], max_columns: int
 ) -> list[InferredColumn]:
-    """Add a column for every path and kind of leaf that ``layout`` lacks, up to ``max_columns`` in all.
+    """Add a column for every path and kind of leaf that ``layout`` lacks.
 
     The kind that a field first had gets the plain name ``parent__child``; kinds that come later get
-    ``parent__child__as_<kind>``. Existing columns never change their name or type.
+    ``parent__child__as_<kind>``. Existing columns never change their name or type. Needing more than
+    ``max_columns`` is an error: the keys are then most likely data, such as ids.
     """
     leaves = leaves_by_shape(records, load).groupBy("path", "kind")
     found = leaves.agg(F.min("first_load").alias("first_load"), F.sum("records").alias("records"))
-    oldest_first = found.orderBy("first_load", F.desc("records"), "path", "kind").limit(max_columns)
+    oldest_first = found.orderBy("first_load", F.desc("records"), "path", "kind").limit(max_columns + 1)
 
     layout = list(layout)
     known = {(column.path, column.kind) for column in layout}
     taken = {name.lower() for name in reserved} | {column.name for column in layout}
     for leaf in oldest_first.collect():
-        if (tuple(leaf.path), leaf.kind) not in known and len(layout) < max_columns:
+        if (tuple(leaf.path), leaf.kind) not in known:
             layout.append(InferredColumn(_free_name(leaf.path, leaf.kind, taken), tuple(leaf.path), leaf.kind))
             taken.add(layout[-1].name)
+    if len(layout) > max_columns:
+        raise ValueError(f"the records need more than {max_columns} columns")
     return layout
 
 

@@ -18,17 +18,26 @@ def with_lineage(
     The row id is a digest of the load id, the row's content and its number among its exact copies.
     Copies are counted before the shuffle and spelled out again after it, by many tasks if they are many.
     """
+    numbered, signs = _with_copy_numbers(rows, copies_per_task)
+    row_id = as_hex(content_digest(F.lit(load_id), "_copy", *map(hashable, rows.schema), *signs))
+    return numbered.select(*map(quoted, rows.columns), F.lit(load_id).alias(load_column), row_id.alias(row_column))
+
+
+def with_copy_number(rows: DataFrame, name: str, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
+    """Add each row's number among its exact copies, from 1."""
+    numbered, _ = _with_copy_numbers(rows, copies_per_task)
+    return numbered.select(*map(quoted, rows.columns), F.col("_copy").alias(name))
+
+
+def _with_copy_numbers(rows: DataFrame, per_task: int) -> tuple[DataFrame, list[str]]:
+    """The rows with ``_copy``, and the names of the further columns that tell -0.0 from 0.0."""
     # Grouping would turn -0.0 into 0.0, so that sign is carried as a key of its own.
     floats = [field.name for field in rows.schema if isinstance(field.dataType, (FloatType, DoubleType))]
     flags = {name: f"_minus_zero_{number}" for number, name in enumerate(floats)}
     signs = {flags[name]: F.expr(f"{quoted(name)} = 0 and string({quoted(name)}) = '-0.0'") for name in floats}
     signed = {name: F.expr(f"if({flags[name]}, -{quoted(name)}, {quoted(name)})") for name in floats}
-
-    columns = [quoted(name) for name in rows.columns]
-    counted = rows.withColumns(signs).groupBy(*columns, *signs).agg(F.count("*").alias("_copies"))
-    row_id = content_digest(F.lit(load_id), "_copy", *map(hashable, rows.schema), *signs)
-    numbered = _number_copies(counted.withColumns(signed), copies_per_task)
-    return numbered.select(*columns, F.lit(load_id).alias(load_column), as_hex(row_id).alias(row_column))
+    counted = rows.withColumns(signs).groupBy(*map(quoted, rows.columns), *signs).agg(F.count("*").alias("_copies"))
+    return _number_copies(counted.withColumns(signed), per_task), list(signs)
 
 
 def _number_copies(counted: DataFrame, per_task: int) -> DataFrame:

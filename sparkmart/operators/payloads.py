@@ -1,11 +1,14 @@
-"""Validate JSON arrays of records, and turn them into rows."""
+"""Validate JSON arrays of records, and turn them into rows.
 
-from pyspark.sql import DataFrame
+An object that repeats a key is accepted only with ``session.REPEATED_JSON_KEYS``, which the jobs apply.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, LongType, StringType, StructType
 
 from sparkmart.functions.columns import quoted
-from sparkmart.functions.variants import allow_repeated_keys, value_of_kind
+from sparkmart.functions.variants import value_of_kind
 from sparkmart.operators.schemas import SEPARATOR, leaf_fields
 
 _DECLARABLE_KINDS = {StringType(): "string", LongType(): "integer", BooleanType(): "boolean"}
@@ -18,7 +21,6 @@ def inspect_json_lists(rows: DataFrame, text: str) -> DataFrame:
     parsed as the first element of an array and followed by its own hash, which ends up as the second
     element only if the text was exactly one value.
     """
-    allow_repeated_keys(rows.sparkSession)
     seal = f"xxhash64({quoted(text)})"
     # Only an object can be cast to a struct; any other element becomes null.
     objects = "try_variant_get(_sealed, '$[0]', 'array<struct<unused: boolean>>')"
@@ -31,6 +33,15 @@ def inspect_json_lists(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
+def quote_long_numbers(text: str) -> Column:
+    """Well-formed JSON in which every number that Spark's parser would round has become a string."""
+    string, number = r'"(?:[^"\\]++|\\.)*+"', r"-?\d[\d.eE+-]*+"
+    rounded = r"-?(?:(?:\.?\d){39}|(?:\.?\d){16,}+[eE]|[\d.]++[eE][+-]?\d{3})"
+    # Each match runs from the end of the last one, over all strings and harmless numbers.
+    next_rounded = rf'\G((?:{string}|[^"\d-]++|(?!{rounded}){number})*+)({number})'
+    return F.regexp_replace(text, next_rounded, '$1"$2"')
+
+
 def explode_records(rows: DataFrame, text: str, keep_empty: bool = False) -> DataFrame:
     """Replace a column of valid JSON lists by one row per element: ``position`` from 0, and the variant ``record``.
 
@@ -53,7 +64,6 @@ def explode_declared_records(rows: DataFrame, text: str, schema: StructType) ->
 
 
 def _explode(rows: DataFrame, text: str, element_type: str, keep_empty: bool) -> DataFrame:
-    allow_repeated_keys(rows.sparkSession)
     elements = F.try_parse_json(text).try_cast(f"array<{element_type}>")
     explode = F.posexplode_outer if keep_empty else F.posexplode
     return rows.select("*", explode(elements).alias("position", "record")).drop(text)

@@ -1,12 +1,13 @@
 """Flatten nested columns, and widen or compare the schemas of loads."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from sparkmart.functions.columns import quoted, sql_literal
+from sparkmart.operators.joins import union_all
 
 SEPARATOR = "__"
 
@@ -33,7 +34,8 @@ def split_off_lists(rows: DataFrame, name: str, row_id: str) -> dict[str, DataFr
     """Turn a nested table into flat ones: ``name`` itself, and ``<name>__<column>`` for each list at any depth.
 
     A list's table has a row per element: the ``parent_id`` of the row that held it, its ``position``
-    from 0, its ``value`` (flattened, if a struct) and a ``row_id`` of its own.
+    from 0, its ``value`` (flattened, if a struct) and a ``row_id`` of its own. The ids in the column
+    that ``row_id`` names must be unique, as ``lineage.with_copy_number`` can make them.
     """
     flat = flatten_structs(rows)
     lists = [field.name for field in flat.schema if isinstance(field.dataType, ArrayType)]
@@ -45,6 +47,12 @@ def split_off_lists(rows: DataFrame, name: str, row_id: str) -> dict[str, DataFr
     return tables
 
 
+def row_counts(tables: Mapping[str, DataFrame], name: str, count: str) -> DataFrame:
+    """A row per table, in two columns with these names. Parquet files are counted from their footers."""
+    counts = [rows.selectExpr(sql_literal(table), "count(*)").toDF(name, count) for table, rows in tables.items()]
+    return union_all(counts)
+
+
 def filled_counts(rows: DataFrame) -> DataFrame:
     """Per ``column_name``: the ``filled_rows``, in which it is not null, and the table's ``row_count``."""
     counts = ", ".join(f"{sql_literal(name)}, count({quoted(name)})" for name in rows.columns)

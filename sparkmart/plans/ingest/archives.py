@@ -1,20 +1,26 @@
 """Keep, replay and age the JSON archive of what the source sent."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, date, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.functions.digests import content_digest
 from sparkmart.functions.variants import object_fields, value_of_kind
+from sparkmart.operators.joins import where_listed
+from sparkmart.operators.latest import latest_per_key
 from sparkmart.operators.payloads import explode_records
 from sparkmart.scratch import materialized, output_folder
-from sparkmart.sources.archive import read_archives, write_archives
+from sparkmart.session import parses_json
+from sparkmart.sources.archive import archived_files, archived_rows, read_archives, write_archives
 from sparkmart.sources.loader import DEFAULT_PREFIX, RAW_TABLE, accepted_responses
-from sparkmart.sources.responses import raw_rows
-from sparkmart.sources.tables import LOAD_ID, read_table
+from sparkmart.sources.tables import LOAD_ID, RAW_COLUMNS, RECENCY, ROW_ID, read_table
 from sparkmart.sources.warehouse import open_dataset
 
 RETENTION_DAYS = 90
 
 
+@parses_json
 def archive_responses(
     spark: SparkSession, data_dir: str, archive: str | None = None, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
@@ -27,7 +33,7 @@ def archive_responses(
     write_archives(accepted_responses(spark, data_dir), folder)
     records = explode_records(read_archives(spark, folder), "body", keep_empty=True)
     filled_fields = "size(filter(map_values(fields), value -> not is_variant_null(value)))"
-    return (
+    described = (
         records.select("archive_name", "position", object_fields("record").alias("fields"))
         .select("archive_name", "position", value_of_kind("fields['id']", "integer"), F.expr(filled_fields))
         .toDF("archive_name", "position", "id", "filled")
@@ -39,37 +45,81 @@ def archive_responses(
             F.expr("sum(if(position is null, 0, filled)) as fields"),
         )
     )
+    return materialized(described, "archives")
 
 
+@parses_json
 def restore_from_archive(
     spark: SparkSession, data_dir: str, output: str | None = None, dataset: str = "restored"
 ) -> DataFrame:
-    """Rebuild a lost raw table from the archives in ``data_dir`` alone, such as ``<output>/archive/breeds``.
+    """Rebuild as much of a lost raw table as the archive holds; ``audit_archive`` tells in advance how much that is.
 
-    The rows get the ids that the ingest gave them, and go to a dataset of their own.
+    ``data_dir`` has the table ``raw_archive``, or is a folder such as ``<output>/archive/breeds``. Each row id is
+    restored once, from the last file that has it, to a dataset of its own. Unreadable files give no rows.
     """
-    return open_dataset(spark, output, dataset).replace(RAW_TABLE, raw_rows(read_archives(spark, data_dir)))
+    return open_dataset(spark, output, dataset).replace(RAW_TABLE, _last_archived(spark, data_dir))
 
 
-def archive_retention(spark: SparkSession, data_dir: str, archives: str, days: int = RETENTION_DAYS) -> DataFrame:
-    """Tell which archives in the folder ``archives`` may be expired; nothing is deleted.
+@parses_json
+def audit_archive(spark: SparkSession, data_dir: str, archives: str | None = None) -> DataFrame:
+    """Count per load the row ids that a restore would bring back as they are, ``altered``, or not at all.
 
-    An archive's ``verdict`` is ``keep`` until it is ``days`` older than the newest one. Then it is
-    ``expire``, or ``only_copy`` if it holds records of a load that the raw table lacks.
+    ``not_loaded`` are those that only the archive has. The archive is the table ``raw_archive``, unless ``archives``
+    names a folder. Rows are compared by their digests, so no prose is shuffled.
     """
-    per_load = (
-        read_archives(spark, archives)
-        .groupBy("archive_name", "run_at", "load_id")
-        .agg(F.expr("count(*) as responses"), F.expr("bool_or(contains(body, '{')) as has_records"))
+    stored = read_table(spark, data_dir, RAW_TABLE).select(*RECENCY, _digest().alias("stored")).distinct()
+    restored = _last_archived(spark, archives or data_dir, restored=_digest()).select(*RECENCY, "restored")
+    loads = stored.join(restored, list(RECENCY), "full").groupBy(F.col(LOAD_ID).alias("load_id"))
+    counts = loads.agg(
+        F.expr("count_if(stored = restored) as restorable"),
+        F.expr("count_if(stored != restored) as altered"),
+        F.expr("count_if(restored is null) as not_archived"),
+        F.expr("count_if(stored is null) as not_loaded"),
     )
-    loads = materialized(per_load, "archived-loads")
-    stored = read_table(spark, data_dir, "breed_raw").selectExpr(f"{LOAD_ID} as load_id", "true as stored").distinct()
-    verdict = f"case when age_days < {days:d} then 'keep' when missing_loads > 0 then 'only_copy' else 'expire' end"
-    return (
-        loads.join(stored, "load_id", "left")
-        .groupBy("archive_name", "run_at")
-        .agg(F.expr("sum(responses) as responses"), F.expr("count_if(has_records and stored is null) missing_loads"))
-        .withColumn("newest", loads.agg(F.max("run_at")).scalar())
-        .selectExpr("archive_name", "extract(day from newest - run_at) as age_days", "responses", "missing_loads")
-        .withColumn("verdict", F.expr(verdict))
+    return materialized(counts, "archive-audit")
+
+
+@parses_json
+def archive_retention(
+    spark: SparkSession,
+    data_dir: str,
+    archives: str | None = None,
+    as_of: str | None = None,
+    days: int = RETENTION_DAYS,
+) -> DataFrame:
+    """Tell which archives may be expired on the date ``as_of``, by default today in UTC; nothing is deleted.
+
+    An archive's ``verdict`` is ``keep`` until it is ``days`` old. Then it is ``only_copy`` if the raw table lacks any
+    of its records or holds it with other content, ``unreadable`` if that can't be told, and else ``expire``. The
+    archive is the table ``raw_archive``, unless ``archives`` names a folder.
+    """
+    today = date.fromisoformat(as_of) if as_of else datetime.now(UTC).date()
+    files = archived_files(spark, archives or data_dir)
+    stored = where_listed(read_table(spark, data_dir, RAW_TABLE), files.selectExpr(f"load_id as {LOAD_ID}"))
+    records = archived_rows(files).groupBy("archive_name", _digest().alias("digest")).count()
+    missing = records.join(stored.select(_digest().alias("digest")).distinct(), "digest", "left_anti")
+    verdict = f"""
+        case when age_days < {days:d} then 'keep' when missing_records > 0 then 'only_copy'
+        when unreadable > 0 then 'unreadable' else 'expire' end as verdict"""
+    verdicts = (
+        files.select("archive_name", "run_at", "records", "reason")
+        .unionByName(missing, allowMissingColumns=True)
+        .groupBy("archive_name")
+        .agg(
+            F.datediff(F.lit(today), F.max("run_at")).alias("age_days"),
+            F.expr("sum(records) as records"),
+            F.expr("coalesce(sum(count), 0) as missing_records"),
+            F.expr("count(reason) as unreadable"),
+        )
+        .selectExpr("* except (unreadable)", verdict)
     )
+    return materialized(verdicts, "retention")
+
+
+def _last_archived(spark: SparkSession, location: str, **derived: Column) -> DataFrame:
+    rows = archived_rows(archived_files(spark, location)).withColumns(derived)
+    return latest_per_key(rows, [ROW_ID], ["run_at", "response_id", "position"]).drop("archive_name", "run_at")
+
+
+def _digest() -> Column:
+    return content_digest(*RAW_COLUMNS)

@@ -3,21 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.functions.columns import sql_literal
 from sparkmart.operators.inference import InferredColumn, apply_layout, extend_layout, leaves_by_shape
+from sparkmart.operators.joins import union_all
 from sparkmart.operators.latest import not_seen_before
-from sparkmart.operators.lineage import with_lineage
-from sparkmart.operators.payloads import explode_records
+from sparkmart.operators.lineage import with_copy_number, with_lineage
+from sparkmart.operators.payloads import explode_records, quote_long_numbers
 from sparkmart.operators.schemas import SEPARATOR, compare_schemas, filled_counts, split_off_lists
-from sparkmart.session import COMPILABLE_METHODS, session_defaults
+from sparkmart.scratch import materialized
+from sparkmart.session import COMPILABLE_METHODS, parses_json, session_defaults
 from sparkmart.sources.loader import RAW_TABLE, accepted_responses, land, read_responses
 from sparkmart.sources.responses import accepted, with_record_lineage
 from sparkmart.sources.tables import LOAD_ID, RECENCY, ROW_ID, literal_table, read_as_stored, read_incoming, read_table
 from sparkmart.sources.warehouse import open_dataset
 
 FLAT_TABLE = "breeds"
+PROFILE_TABLE = "profiles"
 INFERRED_TABLE = "inferred_records"
 INFERRED_LAYOUT = "inferred_columns"
-OVERFLOW = "_overflow"
 
 _COMPARISON_SCHEMA = """
     column_name string, stored_position int, incoming_position int,
@@ -42,13 +45,27 @@ def append_evolving_load(spark: SparkSession, data_dir: str, output: str | None
 def load_list_tables(
     spark: SparkSession, data_dir: str, output: str | None = None, column: str = "alt_names"
 ) -> DataFrame:
-    """Append the new incoming records as flat tables, each list as a child table, and return that of one ``column``."""
-    incoming = read_as_stored(spark, data_dir, "breed_incoming")
-    with open_dataset(spark, output, "flat").draft() as draft:
-        if FLAT_TABLE in draft:
-            incoming = not_seen_before(incoming, draft.read(FLAT_TABLE), ROW_ID, clustered_by=LOAD_ID)
-        draft.append_all(split_off_lists(incoming, FLAT_TABLE, ROW_ID))
-    return draft.read(f"{FLAT_TABLE}{SEPARATOR}{column}")
+    """Append the new incoming records as flat tables, each list as a child table, and return that of one ``column``.
+
+    Every row has a ``row_id`` of its own, copies of a record too, and a child names its one parent in ``parent_id``.
+    """
+    tables = _append_flat_tables(read_as_stored(spark, data_dir, "breed_incoming"), output, FLAT_TABLE, ROW_ID, LOAD_ID)
+    return tables[f"{FLAT_TABLE}{SEPARATOR}{column}"]
+
+
+def load_profile_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Append the new breed profiles, whose lists hold further lists, as linked flat tables, and describe these.
+
+    ``parents`` counts the rows of the table above that have at least one row in this one.
+    """
+    profiles = read_as_stored(spark, data_dir, "breed_profiles")
+    tables = _append_flat_tables(profiles, output, PROFILE_TABLE, "record_id", "load_id")
+
+    def described(name: str) -> DataFrame:
+        parents = "0L" if name == PROFILE_TABLE else "count_if(position = 0)"
+        return tables[name].selectExpr(f"{sql_literal(name)} table_name", "count(*) row_count", f"{parents} as parents")
+
+    return union_all([described(name) for name in tables])
 
 
 def check_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +80,7 @@ def check_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, comparison, _COMPARISON_SCHEMA).join(filled, "column_name", "left")
 
 
+@parses_json
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field and JSON type that the source sends, since when, and whether the raw table declares it.
 
@@ -70,8 +88,9 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     changes its type has a row for each.
     """
     records = explode_records(accepted_responses(spark, data_dir), "body")
+    json_type = F.expr("if(kind in ('integer', 'decimal'), 'number', kind)")
     leaves = leaves_by_shape(records, "load_id").withColumns(
-        {"field_path": F.array_join("path", SEPARATOR), "json_type": F.expr("if(kind = 'integer', 'number', kind)")}
+        {"field_path": F.array_join("path", SEPARATOR), "json_type": json_type}
     )
     # A nested field and one named like its flat form share a path, and count once per record.
     return (
@@ -87,16 +106,17 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@parses_json
 def load_inferred_schema(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_columns: int = 500
+    spark: SparkSession, data_dir: str, output: str | None = None, max_columns: int = 10_000
 ) -> DataFrame:
     """Load records of unknown shape into a table that gains a typed column for every new field or type.
 
-    A value whose type differs from the field's first goes to ``<field>__as_<kind>``. Once the table
-    has ``max_columns`` inferred columns, records are also kept whole as JSON in ``_overflow``, so no
-    value is ever lost. Responses that were loaded before are skipped.
+    A value whose type differs from the field's first goes to ``<field>__as_<kind>``. Numbers with more digits than a
+    bigint or double holds are kept as text. Responses that were loaded before are skipped. If the table would need
+    more than ``max_columns`` inferred columns, the job ends with an error and writes nothing.
     """
-    responses = accepted(land(read_responses(spark, data_dir)))
+    responses = accepted(land(read_responses(spark, data_dir))).withColumn("body", quote_long_numbers("body"))
     with open_dataset(spark, output).draft() as draft:
         layout = []
         if INFERRED_TABLE in draft:
@@ -104,11 +124,10 @@ def load_inferred_schema(
             layout = [InferredColumn(name, tuple(path), kind) for name, path, kind in stored]
             responses = not_seen_before(responses, draft.read(INFERRED_TABLE), "response_id", "response_id")
         records = with_record_lineage(explode_records(responses, "body"))
-        fixed = ["response_id", "position", *RECENCY, OVERFLOW]
+        fixed = ["response_id", "position", *RECENCY]
         layout = extend_layout(layout, records, "load_id", fixed, max_columns)
-        overflow = F.to_json("record") if len(layout) >= max_columns else F.lit(None).cast("string")
         with session_defaults(spark, COMPILABLE_METHODS):
-            draft.append(INFERRED_TABLE, apply_layout(records.withColumn(OVERFLOW, overflow), layout, fixed))
+            draft.append(INFERRED_TABLE, apply_layout(records, layout, fixed))
         columns = literal_table(spark, layout, "name string, path array<string>, kind string")
         draft.replace(INFERRED_LAYOUT, columns.coalesce(1))
     return draft.read(INFERRED_TABLE)
@@ -119,3 +138,14 @@ def stamp_load_lineage(
 ) -> DataFrame:
     """Give every row of a table the load id, and a unique row id that is the same on a retry."""
     return with_lineage(read_table(spark, data_dir, table), load_id, LOAD_ID, ROW_ID)
+
+
+def _append_flat_tables(records: DataFrame, output: str | None, name: str, key: str, load: str) -> dict[str, DataFrame]:
+    """Skip the records whose ``key`` is stored, split the others into flat tables, and return these as stored."""
+    with open_dataset(records.sparkSession, output, "flat").draft() as draft:
+        if name in draft:
+            records = not_seen_before(records, draft.read(name), key, clustered_by=load)
+        identified = with_copy_number(records, "row_id").withColumn("row_id", F.concat_ws("#", key, "row_id"))
+        tables = split_off_lists(materialized(identified, "records"), name, "row_id")
+        draft.append_all(tables)
+    return {table: draft.read(table) for table in tables}

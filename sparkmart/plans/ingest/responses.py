@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.sources.loader import DEFAULT_PREFIX, open_loader, read_responses
+from sparkmart.scratch import new_folder
+from sparkmart.session import parses_json
+from sparkmart.sources.loader import DEFAULT_PREFIX, Loader, open_loader, read_responses
 from sparkmart.sources.responses import read_response_files
 from sparkmart.sources.tables import LOAD_ID, read_table
 
 
+@parses_json
 def ingest_responses(
     spark: SparkSession, data_dir: str, output: str | None = None, archive: str | None = None
 ) -> DataFrame:
@@ -21,6 +24,7 @@ def ingest_responses(
     return loader.raw_table()
 
 
+@parses_json
 def ingest_outcomes(
     spark: SparkSession,
     data_dir: str,
@@ -32,11 +36,21 @@ def ingest_outcomes(
     """Ingest the responses and answer for each: success or error, why, and how many records it loaded.
 
     The ``reason`` is ``no_response``, ``http_error``, ``invalid_json`` or ``not_a_list``. A bad response never
-    affects another; a blank setting is an error before anything is written.
+    affects another, and its body is kept in ``rejected_responses``. The ``archive`` location is required, and
+    also holds the dataset unless there is an ``output``. A missing setting is an error before anything is written.
     """
-    return _answers(open_loader(spark, output, archive, prefix, dataset).ingest(read_responses(spark, data_dir)))
+    if not archive or archive.isspace():
+        raise ValueError("missing required setting: archive")
+    loader = Loader(spark, archive if output is None else output, archive, prefix, dataset)
+    return _answers(loader.ingest(read_responses(spark, data_dir)))
 
 
+def rehearse_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what ``ingest_outcomes`` would answer, by running it into a folder that ends with the application."""
+    return ingest_outcomes(spark, data_dir, archive=new_folder(spark, "rehearsal"))
+
+
+@parses_json
 def ingest_saved_responses(
     spark: SparkSession, data_dir: str, output: str | None = None, archive: str | None = None
 ) -> DataFrame:
@@ -44,20 +58,23 @@ def ingest_saved_responses(
     return _answers(open_loader(spark, output, archive).ingest(read_response_files(spark, data_dir)))
 
 
+@parses_json
 def resume_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None, archive: str | None = None, stop_after: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    archive: str | None = None,
+    max_loads: int | None = None,
 ) -> DataFrame:
     """Append the loads that the raw table lacks, each exactly once, and count every load's rows before and after.
 
-    The catch-up stops after ``stop_after`` loads and starts again from nothing but what is stored,
-    as it would after a crash. With 0 it runs through.
+    A run goes on from nothing but what is stored, wherever the last one stopped. With ``max_loads`` it archives
+    everything but loads only so many of the oldest loads, which cuts a long backlog into several runs.
     """
     history, responses = read_table(spark, data_dir, "breed_raw"), read_responses(spark, data_dir)
     loader = open_loader(spark, output, archive)
     loader.start_from(history)
-    if stop_after:
-        loader.catch_up(responses, max_loads=stop_after)
-    loader.catch_up(responses)
+    loader.catch_up(responses, max_loads)
 
     before = history.groupBy(LOAD_ID).agg(F.count("*").alias("rows_before"))
     after = loader.raw_table().groupBy(LOAD_ID).agg(F.expr("count(*) rows_after"), F.expr("count(distinct id) ids"))

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from sparkmart.filesystem import FileSystem
 from sparkmart.functions.times import utc_stamp
 from sparkmart.operators.latest import not_seen_before
+from sparkmart.operators.tuning import spread_small_input
+from sparkmart.scratch import materialized
+from sparkmart.sources.responses import accepted, raw_rows, with_outcome
+from sparkmart.sources.tables import ROW_ID, has_table, read_table
 
 _SCHEMA = "response struct<response_id: bigint, load_id: string>, records string, archive_name string"
 
@@ -39,3 +43,22 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The archived responses: ``archive_name``, ``run_at``, ``response_id``, ``load_id`` and ``body``."""
     run_at = """to_timestamp_ntz(archive_name, "'raw_'yyyyMMdd'T'HHmmss'Z'") as run_at"""
     return spark.read.schema(_SCHEMA).json(folder).selectExpr("archive_name", run_at, "response.*", "records as body")
+
+
+def archived_files(spark: SparkSession, location: str) -> DataFrame:
+    """The archived responses with their outcomes, and any ``row_ids`` that were recorded for their records.
+
+    ``location`` is a folder of archives, or holds the table ``raw_archive``, where each file is an archive of its own.
+    """
+    if has_table(spark, location, "raw_archive"):
+        renamed = "string(archive_id) as archive_name", "archived_at as run_at", "archive_id as response_id"
+        files = read_table(spark, location, "raw_archive").selectExpr(*renamed, "load_id", "body", "row_ids")
+    else:
+        files = read_archives(spark, location).withColumn("row_ids", F.lit(None).cast("array<string>"))
+    return materialized(with_outcome(spread_small_input(files).withColumn("http_status", F.lit(200))), "archived")
+
+
+def archived_rows(files: DataFrame) -> DataFrame:
+    """The raw rows in the readable ``archived_files``. One without a recorded id gets the id that the ingest gives."""
+    rows = raw_rows(accepted(files), "archive_name", "run_at", "get(row_ids, position) as recorded_id")
+    return rows.withColumn(ROW_ID, F.coalesce("recorded_id", ROW_ID)).drop("recorded_id")

@@ -53,7 +53,7 @@ def with_record_lineage(records: DataFrame) -> DataFrame:
     return records.withColumns({LOAD_ID: F.col("load_id"), ROW_ID: F.expr("concat(response_id, '-', position)")})
 
 
-def raw_rows(responses: DataFrame) -> DataFrame:
-    """One flat, uncleaned row per record of accepted responses."""
+def raw_rows(responses: DataFrame, *carried: str) -> DataFrame:
+    """One flat, uncleaned row per record of accepted responses, and any ``carried`` expressions."""
     records = explode_declared_records(responses, "body", StructType.fromDDL(RECORD_SCHEMA))
-    return with_record_lineage(records).selectExpr("response_id", "position", *RAW_COLUMNS)
+    return with_record_lineage(records).selectExpr("response_id", "position", *RAW_COLUMNS, *carried)

@@ -1,13 +1,16 @@
 import json
 from collections import Counter
+from decimal import Decimal
 
-from sparkmart.plans.ingest.evolution import OVERFLOW, load_inferred_schema
+import pytest
+
+from sparkmart.plans.ingest.evolution import load_inferred_schema
 from sparkmart.sources.tables import RECENCY
 from tests.comparison import specified_rows
 from tests.frames import tuples
 from tests.samples import response, write_tables
 
-FIXED_COLUMNS = ("response_id", "position", *RECENCY, OVERFLOW)
+FIXED_COLUMNS = ("response_id", "position", *RECENCY)
 
 
 def leaves(value) -> list:
@@ -15,6 +18,8 @@ def leaves(value) -> list:
         return [leaf for child in value.values() for leaf in leaves(child)]
     if isinstance(value, list):
         return [json.dumps(value, separators=(",", ":"), ensure_ascii=False)]
+    if isinstance(value, int) and value >= 2**63:
+        return [str(value)]
     return [] if value is None else [value]
 
 
@@ -39,8 +44,25 @@ def test_later_loads_add_columns_for_new_fields_and_changed_types(spark, tmp_pat
     assert tuples(table, *columns) == [(None, None, "two", 2.5, True, "x"), (1, 2, None, None, None, None)]
 
 
-def test_records_are_kept_whole_once_the_table_is_too_wide(spark, tmp_path):
-    record = {"a": 1, "b": 2, "c": 3}
-    table = load_inferred_schema(spark, write_tables(tmp_path, api_responses=[response(1, [record])]), max_columns=2)
-    assert table.columns == [*FIXED_COLUMNS, "a", "b"]
-    assert json.loads(table.first()[OVERFLOW]) == record
+def test_every_field_of_a_wide_record_gets_a_column(spark, tmp_path):
+    record = {f"field_{number}": number for number in range(600)}
+    table = load_inferred_schema(spark, write_tables(tmp_path, api_responses=[response(1, [record])]))
+    assert table.drop(*FIXED_COLUMNS).first().asDict() == record
+
+
+def test_needing_too_many_columns_is_an_error_before_anything_is_written(spark, tmp_path):
+    data_dir = write_tables(tmp_path, api_responses=[response(1, [{"a": 1, "b": 2, "c": 3}])])
+    with pytest.raises(ValueError, match="more than 2 columns"):
+        load_inferred_schema(spark, data_dir, str(tmp_path / "out"), max_columns=2)
+    assert not (tmp_path / "out").exists()
+
+
+def test_no_number_loses_a_digit(spark, tmp_path):
+    numbers = ["12345678901234567891", "12345678901234567892", "1" + "0" * 19, "-0.000000001234567890123456789", "2.5"]
+    numbers += ["9" * 38, "9" * 39, "-0." + "3" * 50, "1.2345678901234567891e5", "1e400", "1.5E-7", "-7"]
+    note = '\\" ' + "9" * 50
+    body = "[" + ", ".join(f'{{"note": "{note}", "id": {number}}}' for number in numbers) + "]"
+    table = load_inferred_schema(spark, write_tables(tmp_path, api_responses=[response(1, body)]))
+    ids = table.orderBy("position").drop(*FIXED_COLUMNS, "note").collect()
+    assert [Decimal(str(value)) for row in ids for value in row if value is not None] == list(map(Decimal, numbers))
+    assert tuples(table.select("note").distinct()) == [(note[1:],)]

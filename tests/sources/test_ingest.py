@@ -8,10 +8,11 @@ from pathlib import Path
 import pytest
 
 from sparkmart.plans.build.models import stage_breeds
-from sparkmart.plans.ingest.archives import archive_retention, restore_from_archive
-from sparkmart.plans.ingest.evolution import append_evolving_load, load_list_tables
-from sparkmart.plans.ingest.responses import ingest_outcomes, ingest_saved_responses
-from sparkmart.sources.loader import RAW_TABLE, Loader
+from sparkmart.plans.ingest.archives import archive_retention, audit_archive, restore_from_archive
+from sparkmart.plans.ingest.evolution import append_evolving_load, load_list_tables, load_profile_tables
+from sparkmart.plans.ingest.responses import ingest_outcomes, ingest_saved_responses, rehearse_ingest, resume_ingest
+from sparkmart.session import REPEATED_JSON_KEYS
+from sparkmart.sources.loader import RAW_TABLE, REJECTED_RESPONSES, Loader
 from sparkmart.sources.tables import LOAD_ID, ROW_ID
 from sparkmart.sources.warehouse import Warehouse
 from tests.frames import declared_table, same_rows, tuples
@@ -77,10 +78,34 @@ def test_catching_up_skips_old_loads_and_completes_an_interrupted_one(spark, loa
 @pytest.mark.parametrize("setting", ["archive", "dataset"])
 def test_a_missing_setting_is_an_error_before_anything_is_written(spark, tiny_dir, tmp_path, setting):
     with pytest.raises(ValueError, match=f"missing required setting: {setting}"):
-        ingest_outcomes(spark, tiny_dir, str(tmp_path), **{setting: ""})
+        ingest_outcomes(spark, tiny_dir, str(tmp_path), **{"archive": str(tmp_path / "archive"), setting: ""})
     assert not list(tmp_path.iterdir())
 
 
+def test_the_archive_location_alone_keeps_everything_and_rejected_bodies_too(spark, tmp_path):
+    too_deep = "[" + '{"a":' * 1001 + "1" + "}" * 1001 + "]"
+    data_dir = write_tables(tmp_path / "in", api_responses=[response(1, [{"id": 1}]), response(2, too_deep)])
+    ingest_outcomes(spark, data_dir, archive=str(tmp_path / "bucket"))
+    dataset = Warehouse(spark, str(tmp_path / "bucket" / "raw"))
+    assert tuples(dataset.read(RAW_TABLE), "id") == [(1,)]
+    assert tuples(dataset.read(REJECTED_RESPONSES), "response_id", "body") == [(2, too_deep)]
+
+
+@pytest.mark.parametrize(("setting", "reason"), [(None, None), ("false", "invalid_json")])
+def test_a_callers_session_keeps_its_setting_on_repeated_keys(spark, tmp_path, setting, reason):
+    (name,), other = REPEATED_JSON_KEYS, spark.newSession()
+    if setting:
+        other.conf.set(name, setting)
+    answers = rehearse_ingest(other, write_tables(tmp_path, api_responses=[response(1, '[{"id": 1, "id": 2}]')]))
+    assert (other.conf.get(name, None), answers.first().reason) == (setting, reason)
+
+
+def test_a_backlog_can_be_loaded_in_several_runs(spark, tmp_path):
+    pages = [response(number, [{"id": number}], load) for number, load in enumerate("123")]
+    data_dir = write_tables(tmp_path, breed_raw=[], api_responses=pages)
+    assert [resume_ingest(spark, data_dir, str(tmp_path / "out"), max_loads=2).count() for _ in range(3)] == [2, 3, 3]
+
+
 def test_prefix_and_dataset_decide_where_successful_responses_go(spark, tmp_path):
     fetched = [response(1, [{"id": 1}]), response(2, [{"id": 2}], status=500)]
     data_dir = write_tables(tmp_path / "in", api_responses=fetched)
@@ -98,17 +123,43 @@ def test_records_that_were_appended_before_are_skipped(spark, tmp_path, job, siz
         assert job(spark, data_dir, str(tmp_path / "out")).count() == size
 
 
+@pytest.mark.parametrize("job", [load_list_tables, load_profile_tables])
+def test_every_child_row_has_its_own_id_and_exactly_one_parent(spark, awkward_dir, tmp_path, job):
+    job(spark, awkward_dir, str(tmp_path))
+    flat = Warehouse(spark, str(tmp_path / "flat")).draft()
+    rows = [row for table in flat.tables for row in flat.read(table).collect()]
+    ids = {row.row_id for row in rows}
+    assert len(ids) == len(rows)
+    assert set() < {row.parent_id for row in rows if "parent_id" in row} <= ids
+
+
 def test_the_archive_alone_restores_the_raw_table(spark, loader, responses):
     loader.ingest(responses(response(1, [{"id": 1, "name": " é\n"}, {"id": "2"}]), response(2, [])))
     assert same_rows(restore_from_archive(spark, loader.archive_folder), loader.raw_table())
 
 
-def test_old_archives_may_be_expired_unless_they_are_the_only_copy(spark, loader, responses, tmp_path):
-    runs = [("stored", 91), ("lost", 90), ("lost", 89), ("stored", 0)]
-    newest = datetime(2025, 5, 1)
-    loader.ingest(responses(*(response(age, [{}], load, run_at=newest - timedelta(age)) for load, age in runs)))
-    found = archive_retention(spark, write_tables(tmp_path, breed_raw=[raw_row(1, "stored")]), loader.archive_folder)
-    assert tuples(found, "age_days", "verdict") == [(0, "keep"), (89, "keep"), (90, "only_copy"), (91, "expire")]
+def test_old_archives_may_be_expired_only_if_all_their_records_are_stored(spark, loader, responses, tmp_path):
+    today, pair = datetime(2025, 5, 1), [{"id": 1, "name": "Rex"}, {"id": 2}]
+    fetched = [response(age, pair, f"load{age}", run_at=today - timedelta(age)) for age in range(89, 93)]
+    loader.ingest(responses(*fetched))
+    lost, altered = {"89-0", "89-1", "90-1"}, {"91-0": {"name": "REX"}}
+    rows = [row.asDict() | altered.get(row[ROW_ID], {}) for row in loader.raw_table().collect()]
+    stored = [*(row for row in rows if row[ROW_ID] not in lost), raw_row(3, "load92")]
+    data_dir = write_tables(tmp_path, breed_raw=stored)
+
+    found = archive_retention(spark, data_dir, loader.archive_folder, as_of="2025-05-01")
+    assert tuples(found, "age_days", "missing_records", "verdict") == [
+        (89, 2, "keep"),
+        (90, 1, "only_copy"),
+        (91, 1, "only_copy"),
+        (92, 0, "expire"),
+    ]
+    assert tuples(audit_archive(spark, data_dir, loader.archive_folder)) == [
+        ("load89", 0, 0, 0, 2),
+        ("load90", 1, 0, 0, 1),
+        ("load91", 1, 1, 0, 0),
+        ("load92", 2, 0, 1, 0),
+    ]
 
 
 def test_other_jobs_can_read_the_stored_raw_table(spark, loader, responses):

@@ -30,6 +30,8 @@ def test_failed_tests_end_with_status_one(tmp_path, job, name, status):
     assert main([job, write_tables(tmp_path, breed_raw=[raw_row(1, name=name)])]) == status
 
 
-def test_a_missing_setting_is_reported_as_a_result(tiny_dir, capsys):
-    assert main(["ingest_outcomes", tiny_dir, "--archive", ""]) == 2
+@pytest.mark.parametrize("archive", [[], ["--archive", ""]])
+def test_a_missing_setting_is_reported_as_a_result(tiny_dir, tmp_path, capsys, archive):
+    assert main(["ingest_outcomes", tiny_dir, "--output", str(tmp_path), *archive]) == 2
+    assert not list(tmp_path.iterdir())
     assert json.loads(capsys.readouterr().out) == {"status": "error", "message": "missing required setting: archive"}

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from sparkmart.jobs import all_jobs
+from sparkmart.scratch import new_folder
 from sparkmart.session import session_defaults
 from sparkmart.specifications import specified_names
 from tests.comparison import assert_as_specified
@@ -20,7 +21,8 @@ def comparisons(request, spark):
     cases = (item.callspec.params for item in request.session.items if item.module is request.module)
 
     def compare(name: str) -> None:
-        assert_as_specified(JOBS[name](spark, data_dir), data_dir, name)
+        required = {"archive": new_folder(spark, "archive")} if name == "ingest_outcomes" else {}
+        assert_as_specified(JOBS[name](spark, data_dir, **required), data_dir, name)
 
     # Spark would merge the awkward tables' shuffles into one task, and so hide faults at the borders of tasks.
     settings = MANY_TASKS if request.param == "awkward_dir" else {}
