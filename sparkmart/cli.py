@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.functions.keywords import Keywords
 from sparkmart.jobs import Job, all_jobs
+from sparkmart.models.release import current_views
 from sparkmart.session import get_session, size_shuffles
 from sparkmart.sources.warehouse import Warehouse
 
@@ -19,9 +20,11 @@ _TEST_FAILED = "status in ('fail', 'error')"
 # These jobs end with status 1 if a row of their result meets the condition, which stops a deployment.
 FAILURE_SIGNS = {
     "daily_refresh": "not published",
+    "gate_incremental_refresh": "not published",
     "gate_release": "not release_allowed",
     "report_test_runs": "exit_code != 0",
     "ingest_outcomes": "status = 'error'",
+    "rehearse_ingest": "status = 'error'",
     "ingest_saved_responses": "status = 'error'",
     "validate_*": _TEST_FAILED,
     "run_declared_rules": _TEST_FAILED,
@@ -33,6 +36,7 @@ FAILURE_SIGNS = {
 # How a job's parameter is given, by its type. All others are plain text.
 _OPTION_KINDS = {
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     Sequence[str]: {"nargs": "+"},
     Sequence[float]: {"nargs": "+", "type": float},
@@ -64,8 +68,14 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None
 
 
 def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
-    """Run Spark SQL on the published tables of a warehouse folder, such as <output>/prod or <output>/raw."""
-    Warehouse(spark, warehouse).create_views()
+    """Run Spark SQL on the published tables of a warehouse folder, such as <output>/prod or <output>/raw.
+
+    A target with models also has the views staging and scores. A stored table named staging takes that view's place.
+    """
+    published = Warehouse(spark, warehouse)
+    for name, rows in current_views(published.draft()).items():
+        rows.createOrReplaceTempView(name)
+    published.create_views()
     return spark.sql(statement)
 
 

@@ -1,6 +1,7 @@
 """The documentation of the models: what each column means, how it is tested, and how well it is filled."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sparkmart.models.expectations import SUITES, Models
 from sparkmart.operators.joins import union_all
@@ -11,6 +12,11 @@ _MEASURES = {"life_span_years": "life span in years", "weight_kg": "weight in kg
 _PARTS = {"min": "The lower bound", "max": "The upper bound", "avg": "The middle of the range"}
 
 DESCRIPTIONS = {
+    "staging": "Each breed's newest raw row, with clean text and parsed ranges.",
+    "scores": "How family-friendly each breed is, by the keywords in its temperament.",
+    "dim_breed": "The dimension: what describes each breed.",
+    "fact_breed_metrics": "The facts: each breed's life span, weight and height.",
+    "dim_temperaments": "The bridge: a row per breed and trait.",
     "breed_id": "The source's id of the breed.",
     "breed_name": "The breed's name.",
     "breed_group": "The kennel group.",
@@ -44,12 +50,19 @@ _SCHEMA = "model string, column_name string, position int, data_type string, des
 
 
 def build_catalog(models: Models) -> DataFrame:
-    """One row per model and column, with its type, description and tests, and the model's filled and total rows."""
+    """One row per model and column, with its type, description and tests, and the model's filled and total rows.
+
+    A further row per model, at position 0 and without a column, describes the model and the tests of its whole table.
+    """
     declared = []
     for model, rows in models.items():
         tests = sorted(rule.test_id.split(".") for rule in SUITES[model](models))
-        for position, (name, data_type) in enumerate(rows.dtypes, 1):
-            own_tests = [test for column, test in tests if column == name]
-            declared.append((model, name, position, data_type, DESCRIPTIONS[name], own_tests))
+        for position, (name, data_type) in enumerate([(None, None), *rows.dtypes]):
+            own_tests = [test for column, test in tests if column == (name or "table")]
+            declared.append((model, name, position, data_type, DESCRIPTIONS[name or model], own_tests))
     counts = union_all([filled_counts(rows).selectExpr(f"'{model}' as model", "*") for model, rows in models.items()])
-    return literal_table(counts.sparkSession, declared, _SCHEMA).join(counts, ["model", "column_name"])
+    by_model = counts.groupBy("model", "row_count").agg(
+        F.expr("map_from_entries(collect_list(struct(column_name, filled_rows))) as filled")
+    )
+    described = literal_table(counts.sparkSession, declared, _SCHEMA).join(by_model, "model")
+    return described.selectExpr("* except (filled, row_count)", "filled[column_name] as filled_rows", "row_count")

@@ -8,32 +8,38 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.filesystem import FileSystem
+from sparkmart.models.catalog import build_catalog
 from sparkmart.models.expectations import SUITES, Models
 from sparkmart.models.marts import MARTS
 from sparkmart.models.scores import build_scores, with_scores
 from sparkmart.models.staging import STAGING_COLUMNS, build_staging, clean_rows
-from sparkmart.operators.joins import union_all
+from sparkmart.operators.joins import join_null_safe, union_all
 from sparkmart.operators.latest import newer_than_stored
 from sparkmart.operators.tuning import computed_once
 from sparkmart.quality.report import ReleaseBlocked, enforce, log_summary
 from sparkmart.quality.suite import run_suite
 from sparkmart.scratch import materialized
 from sparkmart.session import concurrently
-from sparkmart.sources.tables import RAW_COLUMNS, RECENCY
-from sparkmart.sources.warehouse import Draft, Warehouse
+from sparkmart.sources.tables import RAW_COLUMNS, RECENCY, has_table, literal_table, read_table
+from sparkmart.sources.warehouse import Draft
 
 log = logging.getLogger(__name__)
 
 LAYERS = {"staging": "staging", "scores": "intermediate"} | dict.fromkeys(MARTS, "marts")
 
-# The raw row that each breed in the marts was built from, which tells later refreshes what is new.
-VERSIONS = "breed_versions"
+# The staged and scored row that each breed in the marts was built from. It tells later refreshes what is new,
+# and lets them be tested without the raw history. A target lacks it if its marts weren't built together and in full.
+BUILT = "built_breeds"
 
-_STORED_TABLES = MARTS | {VERSIONS: lambda staging: staging.select("breed_id", *RECENCY)}
+# Where the raw table of the last build lies, so that the views can follow it.
+SOURCE = "model_source"
+
+ALL_TESTS = ("*",)
 
 
 class Release(NamedTuple):
-    """The tested models, one result row per model and test, and whether the marts were published."""
+    """The tested models, one result row per model and test, and whether the models were published."""
 
     models: Models
     results: DataFrame
@@ -42,26 +48,53 @@ class Release(NamedTuple):
 
 def derive_models(staging: DataFrame) -> dict[str, DataFrame]:
     """All five models in dependency order, as queries over the staging model."""
-    marts = {name: build(staging) for name, build in MARTS.items()}
-    return {"staging": staging, "scores": build_scores(staging), **marts}
-
-
-def write_marts(draft: Draft, staging: DataFrame) -> dict[str, DataFrame]:
-    """Replace the marts, and return them as read back. Each reads ``staging``, so it should be materialized."""
-    stored = draft.replace_all({name: build(staging) for name, build in _STORED_TABLES.items()})
-    return {name: stored[name] for name in MARTS}
+    return _views(staging) | {name: build(staging) for name, build in MARTS.items()}
 
 
 def scored_staging(raw: DataFrame) -> DataFrame:
     """The staging model with the score columns, from which every other model follows cheaply."""
-    # Fused into one generated method, the two steps would be too long for the JVM to compile.
-    return with_scores(computed_once(build_staging(raw), *STAGING_COLUMNS))
+    return _scored(build_staging(raw))
+
+
+def write_models(draft: Draft, data_dir: str) -> None:
+    """Replace all five models, from one pass over the raw table in ``data_dir``."""
+    built = draft.replace(BUILT, scored_staging(read_table(draft.warehouse.spark, data_dir, "breed_raw")))
+    draft.replace_all({SOURCE: _source(draft, data_dir), **{name: build(built) for name, build in MARTS.items()}})
+
+
+def write_marts(draft: Draft, data_dir: str, marts: Models) -> None:
+    """Replace only some marts, or fill them with only some breeds. The next refresh then starts with a rebuild."""
+    draft.drop(BUILT)
+    draft.replace_all({SOURCE: _source(draft, data_dir), **marts})
+
+
+def follow_raw_table(draft: Draft, data_dir: str) -> None:
+    """Let the views follow the raw table in ``data_dir`` from now on."""
+    draft.replace(SOURCE, _source(draft, data_dir))
+
+
+def stored_models(target: Draft) -> dict[str, DataFrame]:
+    """The five models as they were last built or refreshed."""
+    models = _views(target.read(BUILT)) if BUILT in target else current_views(target)
+    models |= {name: target.read(name) for name in MARTS if name in target}
+    if missing := [name for name in LAYERS if name not in models]:
+        raise ValueError(f"{target.warehouse.folder} lacks the models {', '.join(missing)}")
+    return models
 
 
-def write_models(draft: Draft, raw: DataFrame) -> dict[str, DataFrame]:
-    """Build all five models from one pass over the raw table, and replace the marts."""
-    scored = materialized(scored_staging(raw), "staging")
-    return {"staging": scored.select(*STAGING_COLUMNS), "scores": build_scores(scored), **write_marts(draft, scored)}
+def current_views(target: Draft) -> dict[str, DataFrame]:
+    """The views ``staging`` and ``scores``, which also show what the raw table has gained since the last build."""
+    spark = target.warehouse.spark
+    built = target.read(BUILT) if BUILT in target else None
+    data_dir = target.read(SOURCE).first().data_dir if SOURCE in target else None
+    if data_dir is None or not has_table(spark, data_dir, "breed_raw"):
+        return {} if built is None else _views(built)
+    raw = read_table(spark, data_dir, "breed_raw")
+    if built is None:
+        return _views(build_staging(raw))
+    changes = staged_changes(raw, built).drop("previous")
+    unchanged = join_null_safe(built.select(*STAGING_COLUMNS), changes.select("breed_id"), ["breed_id"], "left_anti")
+    return _views(unchanged.unionByName(changes))
 
 
 def staged_changes(raw: DataFrame, stored: DataFrame) -> DataFrame:
@@ -70,49 +103,80 @@ def staged_changes(raw: DataFrame, stored: DataFrame) -> DataFrame:
     return clean_rows(newer_than_stored(raw.select(*RAW_COLUMNS), versions, ["id"], RECENCY), "previous")
 
 
-def refresh_marts(draft: Draft, raw: DataFrame) -> DataFrame:
-    """Replace the mart rows of just those breeds for which ``raw`` has a newer row, and return their ids."""
-    changes = materialized(staged_changes(raw, draft.read(VERSIONS)).drop("previous"), "changes")
-    refreshed = changes.select("breed_id")
+def refresh_models(draft: Draft, raw: DataFrame) -> DataFrame:
+    """Replace the rows of just those breeds for which ``raw`` has a newer row, and return their ids."""
+    changes = materialized(_scored(staged_changes(raw, draft.read(BUILT))), "changes")
+    replace_breeds(draft, changes)
+    return changes.select("breed_id")
+
+
+def replace_breeds(draft: Draft, scored: DataFrame, remove: DataFrame | None = None) -> None:
+    """Put rows like those of ``scored_staging`` into all models. The breeds in ``remove`` go even without a new row."""
+    tables = {BUILT: scored} | {name: build(scored) for name, build in MARTS.items()}
+    # A breed that lost all its traits has no new bridge row to replace the old ones.
+    emptied = union_all([rows.select("breed_id") for rows in (scored, remove) if rows is not None])
 
     def upsert(name: str) -> None:
-        # A breed that lost all its traits has no new bridge row to replace the old ones.
-        emptied = refreshed if name == "dim_temperaments" else None
-        draft.upsert(name, _STORED_TABLES[name](changes), ["breed_id"], remove=emptied)
+        draft.upsert(name, tables[name], ["breed_id"], remove=emptied if name == "dim_temperaments" else remove)
 
-    concurrently(raw.sparkSession, upsert, _STORED_TABLES)
-    return refreshed
+    concurrently(scored.sparkSession, upsert, tables)
 
 
-def audit_models(audit: Draft, models: Models, skip: Sequence[str] = ()) -> DataFrame:
-    """Run all models' tests side by side, and store their failing rows and the table ``test_results``.
+def audit_models(
+    audit: Draft, models: Models, select: Sequence[str] = ALL_TESTS, skip: Sequence[str] = ()
+) -> DataFrame:
+    """Run the models' tests side by side, and store their failing rows and the table ``test_results``.
 
-    ``skip`` holds patterns like ``*.table.row_count``, which are matched against ``<model>.<test_id>``.
+    ``select`` and ``skip`` hold patterns like ``*.table.row_count``, for a ``<test_id>`` or ``<model>.<test_id>``.
     """
 
+    def is_wanted(*names: str) -> bool:
+        selected, skipped = (any(fnmatchcase(name, one) for name in names for one in some) for some in (select, skip))
+        return selected and not skipped
+
+    suites = {
+        model: [rule for rule in suite(models) if is_wanted(rule.test_id, f"{model}.{rule.test_id}")]
+        for model, suite in SUITES.items()
+    }
+    if not any(suites.values()):
+        raise ValueError("no test is selected")
+
     def run(model: str) -> DataFrame:
-        suite = [
-            rule
-            for rule in SUITES[model](models)
-            if not any(fnmatchcase(f"{model}.{rule.test_id}", pattern) for pattern in skip)
-        ]
-        return run_suite(audit, model, models[model], suite).select(F.lit(model).alias("model"), "*")
+        return run_suite(audit, model, models[model], suites[model]).select(F.lit(model).alias("model"), "*")
 
     results = concurrently(audit.warehouse.spark, run, SUITES)
-    return audit.replace("test_results", union_all(list(results.values())).coalesce(1))
+    stored = audit.replace("test_results", union_all(list(results.values())).coalesce(1))
+    log_summary(stored)
+    return stored
 
 
-def release_models(warehouse: Warehouse, raw: DataFrame, skip: Sequence[str] = ()) -> Release:
-    """Build and test the models. The results are always published, the marts only if no test failed."""
-    candidate = warehouse.draft()
-    models = write_models(candidate, raw)
+def release_models(
+    candidate: Draft, select: Sequence[str] = ALL_TESTS, skip: Sequence[str] = (), with_catalog: bool = False
+) -> Release:
+    """Test a draft's models. The results are always published, the draft only if no test failed."""
+    warehouse, models = candidate.warehouse, stored_models(candidate)
     with warehouse.draft() as audit:
-        results = audit_models(audit, models, skip)
-    log_summary(results)
+        results = audit_models(audit, models, select, skip)
     try:
         enforce(results)
     except ReleaseBlocked as blocked:
         log.error("%s", blocked)
         return Release(models, results, published=False)
+    if with_catalog:
+        candidate.replace("catalog", build_catalog(models))
     warehouse.publish(candidate)
     return Release(models, results, published=True)
+
+
+def _views(staging: DataFrame) -> dict[str, DataFrame]:
+    return {"staging": staging.select(*STAGING_COLUMNS), "scores": build_scores(staging)}
+
+
+def _scored(staging: DataFrame) -> DataFrame:
+    # Fused into one generated method, the two steps would be too long for the JVM to compile.
+    return with_scores(computed_once(staging, *STAGING_COLUMNS))
+
+
+def _source(draft: Draft, data_dir: str) -> DataFrame:
+    spark = draft.warehouse.spark
+    return literal_table(spark, [(FileSystem(spark, data_dir).qualified(data_dir),)], "data_dir string")

@@ -1,15 +1,27 @@
 """Bring stored tables up to date with new loads, writing only what changed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.models.breeds import read_staging
 from sparkmart.models.marts import MARTS, join_marts
-from sparkmart.models.release import VERSIONS, refresh_marts, staged_changes, write_models
+from sparkmart.models.release import (
+    ALL_TESTS,
+    BUILT,
+    refresh_models,
+    release_models,
+    staged_changes,
+    stored_models,
+    write_models,
+)
 from sparkmart.operators.joins import join_null_safe
+from sparkmart.operators.schemas import row_counts
+from sparkmart.quality.report import summarize
 from sparkmart.scratch import materialized
-from sparkmart.sources.tables import read_incoming, read_table
-from sparkmart.sources.warehouse import open_target
+from sparkmart.sources.tables import read_incoming
+from sparkmart.sources.warehouse import Draft, open_target
 
 
 def merge_new_loads(spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev") -> DataFrame:
@@ -31,12 +43,11 @@ def refresh_marts_incrementally(
 ) -> DataFrame:
     """Replace the mart rows of the breeds that the incoming loads add or supersede, and read the marts back.
 
-    The raw history is read only if there are no stored marts yet.
+    The raw history is read only if there are no stored marts yet, or if one of them was replaced on its own.
+    Nothing is tested; ``gate_incremental_refresh`` does that.
     """
     with open_target(spark, output, target).draft() as draft:
-        if VERSIONS not in draft:
-            write_models(draft, read_table(spark, data_dir, "breed_raw"))
-        refreshed = refresh_marts(draft, read_incoming(spark, data_dir))
+        refreshed = _refresh(draft, data_dir)
     return (
         join_marts(*map(draft.read, MARTS))
         .join(refreshed.withColumn("refreshed", F.lit(True)), "breed_id", "left")
@@ -51,3 +62,43 @@ def refresh_marts_incrementally(
             "refreshed is not null as refreshed",
         )
     )
+
+
+def gate_incremental_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    target: str = "dev",
+    select: Sequence[str] = ALL_TESTS,
+    skip: Sequence[str] = (),
+) -> DataFrame:
+    """Refresh the models with the incoming loads only, test them whole, and publish them only if no test fails.
+
+    Returns each model's test outcomes, and its rows in the candidate and in the target afterwards. A blocked refresh
+    changes no model and ends the command line with status 1; a later attempt can still publish the same loads.
+    """
+    warehouse = open_target(spark, output, target)
+    candidate = warehouse.draft()
+    _refresh(candidate, data_dir)
+    release = release_models(candidate, select, skip)
+
+    after = warehouse.draft()
+    published = {name: after.read(name) for name in MARTS if name in after}
+    if len(published) == len(MARTS):
+        published = stored_models(after)
+    absent = {name: rows.limit(0) for name, rows in release.models.items()}
+    return (
+        row_counts(release.models, "model", "candidate_rows")
+        .join(row_counts(absent | published, "model", "published_rows"), "model")
+        .join(summarize(release.results, "model"), "model", "left")
+        .join(release.results.groupBy("model").agg(F.sum("failures").alias("failures")), "model", "left")
+        .withColumns({"tests": F.col("total_tests"), "published": F.lit(release.published)})
+        .select("model", "tests", "failed", "warnings", "failures", "published", "candidate_rows", "published_rows")
+        .fillna(0)
+    )
+
+
+def _refresh(draft: Draft, data_dir: str) -> DataFrame:
+    if BUILT not in draft:
+        write_models(draft, data_dir)
+    return refresh_models(draft, read_incoming(draft.warehouse.spark, data_dir))

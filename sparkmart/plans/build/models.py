@@ -10,10 +10,10 @@ from sparkmart.functions.text import title_case_list
 from sparkmart.models.breeds import read_staging
 from sparkmart.models.catalog import build_catalog
 from sparkmart.models.marts import MARTS
-from sparkmart.models.release import LAYERS, derive_models, write_models
+from sparkmart.models.release import LAYERS, derive_models, stored_models, write_marts, write_models
 from sparkmart.models.scores import build_scores
 from sparkmart.models.staging import build_staging
-from sparkmart.operators.joins import join_lookup, union_all
+from sparkmart.operators.joins import union_all, where_listed
 from sparkmart.scratch import materialized
 from sparkmart.sources.tables import LOAD_ID, read_table
 from sparkmart.sources.warehouse import open_target
@@ -36,7 +36,7 @@ def stage_as_of_date(spark: SparkSession, data_dir: str, as_of: str = "2025-03-0
     cutoff = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
     runs = read_table(spark, data_dir, "load_runs").withColumnRenamed("load_id", LOAD_ID)
     loads = runs.where(f"status = 'success' and finished_at < timestamp_ntz '{cutoff}'")
-    return build_staging(join_lookup(read_table(spark, data_dir, "breed_raw"), loads, [LOAD_ID], "left_semi"))
+    return build_staging(where_listed(read_table(spark, data_dir, "breed_raw"), loads.select(LOAD_ID)))
 
 
 def score_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +85,12 @@ def explode_origins_and_purposes(
 def rebuild_models(spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev") -> DataFrame:
     """Fully refresh a target, and describe its five models as they read back.
 
-    The three marts are replaced in one step. The other models become the views ``<target>_staging``
-    and ``<target>_scores``.
+    All are replaced in one step. Later sessions find ``staging`` and ``scores`` in the target as views that
+    follow the raw table; in this one they are also ``<target>_staging`` and ``<target>_scores``, as built.
     """
     with open_target(spark, output, target).draft() as draft:
-        models = write_models(draft, read_table(spark, data_dir, "breed_raw"))
+        write_models(draft, data_dir)
+    models = stored_models(draft)
     for name in models.keys() - MARTS.keys():
         models[name].createOrReplaceTempView(f"{target}_{name}")
     return union_all([_describe(name, rows) for name, rows in models.items()])
@@ -102,7 +103,9 @@ def document_models(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def _build_mart(spark: SparkSession, data_dir: str, output: str | None, target: str, name: str) -> DataFrame:
-    return open_target(spark, output, target).replace(name, MARTS[name](read_staging(spark, data_dir)))
+    with open_target(spark, output, target).draft() as draft:
+        write_marts(draft, data_dir, {name: MARTS[name](read_staging(spark, data_dir))})
+    return draft.read(name)
 
 
 def _describe(name: str, rows: DataFrame) -> DataFrame:

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.models.breeds import breed_profiles, read_breeds, read_staging
+from sparkmart.models.marts import MARTS
 from sparkmart.models.quarantine import with_reasons
-from sparkmart.models.release import release_models, write_marts
+from sparkmart.models.release import release_models, write_marts, write_models
 from sparkmart.models.staging import build_staging
-from sparkmart.operators.joins import union_all
+from sparkmart.operators.schemas import row_counts
 from sparkmart.quality.report import summarize
 from sparkmart.scratch import materialized, output_folder
+from sparkmart.session import parses_json
 from sparkmart.sources.loader import open_loader, read_responses
-from sparkmart.sources.tables import RECENCY, read_incoming, read_table, table_path
+from sparkmart.sources.tables import RECENCY, read_incoming, table_path
 from sparkmart.sources.warehouse import open_target
 
 COMPARED_ATTRIBUTES = ("family_friendly_category", "weight_class")
@@ -27,11 +29,14 @@ def gate_release(
     Returns a summary per model and for ``all``. A blocked release shows in ``release_allowed``, and
     ends the command line with status 1. ``skip`` leaves out tests, such as ``*.table.row_count``.
     """
-    release = release_models(open_target(spark, output, target), read_table(spark, data_dir, "breed_raw"), skip)
+    candidate = open_target(spark, output, target).draft()
+    write_models(candidate, data_dir)
+    release = release_models(candidate, skip=skip)
     with_totals = release.results.withColumn("model", F.expr("explode(array(model, 'all'))"))
     return summarize(with_totals, "model").withColumn("release_allowed", F.lit(release.published))
 
 
+@parses_json
 def daily_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -44,19 +49,17 @@ def daily_refresh(
 
     Returns the rows and test outcomes of the raw table and each model. It can be started again at
     any point, and never loads a response twice. If the input has a ``breed_raw``, the stored raw
-    table builds on its files, which must then stay in place.
+    table builds on its files, which must then stay in place. Published models come with a new ``catalog``.
     """
     output = output_folder(spark, output)
     warehouse, loader = open_target(spark, output, target), open_loader(spark, output, archive)
     loader.build_on(table_path(data_dir, "breed_raw"))
     loader.ingest(read_responses(spark, data_dir))
-    raw = loader.raw_table()
-    release = release_models(warehouse, raw, skip)
-
-    relations = {"raw": raw, **release.models}
-    sizes = [rows.selectExpr(f"'{name}' as model", "count(*) as row_count") for name, rows in relations.items()]
+    candidate = warehouse.draft()
+    write_models(candidate, loader.warehouse.folder)
+    release = release_models(candidate, skip=skip, with_catalog=True)
     return (
-        union_all(sizes)
+        row_counts({"raw": loader.raw_table(), **release.models}, "model", "row_count")
         .join(summarize(release.results, "model"), "model", "left")
         .selectExpr("model as relation", "row_count", "total_tests as tests", "failed", "warnings")
         .fillna(0)
@@ -74,7 +77,7 @@ def publish_with_quarantine(
     """
     judged = materialized(with_reasons(read_staging(spark, data_dir)), "judged")
     with open_target(spark, output, target).draft() as draft:
-        write_marts(draft, judged.where("size(reasons) = 0"))
+        write_marts(draft, data_dir, {name: build(judged.where("size(reasons) = 0")) for name, build in MARTS.items()})
         draft.replace("quarantine", judged.where("size(reasons) > 0"))
     return judged.selectExpr("breed_id", "breed_name", "reasons", "size(reasons) = 0 as published")
 

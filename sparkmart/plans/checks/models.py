@@ -3,6 +3,7 @@
 ``select`` is a pattern such as ``breed_id.*``, which limits a run to the tests whose names match it.
 """
 
+from collections.abc import Sequence
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from sparkmart.models.expectations import (
     SUITES,
     measure_rules,
 )
-from sparkmart.models.marts import with_measures
-from sparkmart.models.release import derive_models
+from sparkmart.models.marts import MARTS, with_measures
+from sparkmart.models.release import ALL_TESTS, audit_models, derive_models, stored_models
 from sparkmart.models.staging import MEASURES
 from sparkmart.operators.ordering import exact_medians
 from sparkmart.operators.tuning import computed_once
@@ -64,6 +65,18 @@ def validate_dim_temperaments(
     return _validate(spark, data_dir, output, target, "dim_temperaments", select)
 
 
+def validate_published_target(
+    spark: SparkSession, data_dir: str, target: str = "dev", select: Sequence[str] = ALL_TESTS, skip: Sequence[str] = ()
+) -> DataFrame:
+    """Run the data tests on the models as they are stored. ``data_dir`` is the build's output folder.
+
+    No model is built or changed, so a mart that was damaged after its release fails. The results also replace the
+    target's ``test_results``.
+    """
+    with open_target(spark, data_dir, target).draft() as audit:
+        return audit_models(audit, stored_models(audit), select, skip)
+
+
 def run_declared_rules(spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev") -> DataFrame:
     """Test staging by the rules in the table ``quality_rules``; a rule that can't run is reported as ``error``."""
     staging = materialized(read_staging(spark, data_dir), "staging")
@@ -111,9 +124,10 @@ def _validate(
     spark: SparkSession, data_dir: str, output: str | None, target: str, model: str, select: str
 ) -> DataFrame:
     models = derive_models(read_staging(spark, data_dir))
-    if model in ("fact_breed_metrics", "dim_temperaments"):
-        # Several of their tests read the dimension, but only its keys.
-        models["dim_breed"] = materialized(models["dim_breed"].select("breed_id"), "keys")
+    if model in MARTS:
+        # Their tests need only the keys of the model that they compare with, and these are the raw table's ids.
+        keys = read_table(spark, data_dir, "breed_raw").selectExpr("id as breed_id").distinct()
+        models["staging" if model == "dim_breed" else "dim_breed"] = materialized(keys, "keys")
     suite = [rule for rule in SUITES[model](models) if fnmatchcase(rule.test_id, select)]
     if not suite:
         raise ValueError(f"no test of {model} matches {select!r}")

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkmart.functions.digests import content_digest
 from sparkmart.functions.text import clean_text, trim_if_padded
 from sparkmart.operators.latest import latest_per_key
 from sparkmart.operators.tuning import spread_small_input
 from sparkmart.operators.versions import mark_changes, version_history
-from sparkmart.sources.tables import LOAD_ID, RAW_TEXT_COLUMNS, RECENCY, ROW_ID, read_table
+from sparkmart.sources.tables import LOAD_ID, RAW_COLUMNS, RAW_TEXT_COLUMNS, RECENCY, ROW_ID, read_table
 from sparkmart.sources.warehouse import open_dataset
 
 
@@ -57,21 +58,23 @@ def compact_raw_history(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def without_resent_rows(raw: DataFrame) -> DataFrame:
-    """Each id's first and last state and every change between, and one copy of each row without an id."""
+    """Each id's first and last state and every change between, and one copy of each row without an id.
+
+    The rows are chosen by their ids and digests, so their text is shuffled only once, to drop copies and be fetched.
+    """
     # A row without an id is a key of its own, and so is both first and last.
-    key = ["id", "unidentified"]
-    packed = raw.selectExpr(
-        "id", f"if(id is null, {ROW_ID}, null) unidentified", f"struct({', '.join(RAW_TEXT_COLUMNS)}) content", *RECENCY
-    )
-    states = mark_changes(latest_per_key(packed, [*key, LOAD_ID], [ROW_ID]), key, LOAD_ID, "content")
-    return states.where("is_first or is_changed or is_last").select("id", "content.*", *RECENCY)
+    key, unidentified = ["id", "unidentified"], F.expr(f"if(id is null, {ROW_ID}, null) as unidentified")
+    digests = raw.select("id", unidentified, content_digest(*RAW_TEXT_COLUMNS).alias("content"), *RECENCY)
+    states = mark_changes(latest_per_key(digests, [*key, LOAD_ID], [ROW_ID]), key, LOAD_ID, "content")
+    chosen = states.where("is_first or is_changed or is_last").select(ROW_ID)
+    return latest_per_key(raw, [ROW_ID], [LOAD_ID]).join(chosen, ROW_ID).select(*RAW_COLUMNS)
 
 
 def stages_alike(raw: DataFrame, other: DataFrame) -> bool:
     """Whether two raw tables have the same current row for every id, which is all that staging depends on."""
 
     def current(rows: DataFrame, side: int) -> DataFrame:
-        versions = rows.select("id", *RECENCY, F.xxhash64(*RAW_TEXT_COLUMNS).alias("checksum"))
+        versions = rows.select("id", *RECENCY, content_digest(*RAW_TEXT_COLUMNS).alias("checksum"))
         return latest_per_key(versions, ["id"], RECENCY).withColumn("side", F.lit(side))
 
     balance = current(raw, 1).union(current(other, -1)).groupBy("id", *RECENCY, "checksum").sum("side")

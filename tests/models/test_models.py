@@ -104,8 +104,11 @@ def test_the_suite_finds_exactly_the_planted_faults(spark, models, tmp_path):
 def test_catalog_describes_and_counts_every_column(models):
     catalog = {(row.model, row.column_name): row for row in build_catalog(models).collect()}
     assert catalog["staging", "breed_id"].tests == ["not_null", "unique"]
+    assert catalog["dim_breed", None].tests == ["equal_rowcount", "row_count"]
+    assert sum(len(entry.tests) for entry in catalog.values()) == 77
     for model, table in models.items():
         rows = table.collect()
+        assert catalog.pop((model, None)).row_count == len(rows)
         for position, (name, data_type) in enumerate(table.dtypes, 1):
             entry = catalog.pop((model, name))
             assert entry.description and (entry.position, entry.data_type) == (position, data_type)

@@ -4,13 +4,16 @@ import json
 
 import pytest
 
+from sparkmart.cli import main, sql
 from sparkmart.models.marts import MARTS
-from sparkmart.models.release import derive_models
+from sparkmart.models.release import derive_models, stored_models
 from sparkmart.models.staging import build_staging
-from sparkmart.plans.build.increments import merge_new_loads, refresh_marts_incrementally
-from sparkmart.plans.build.models import rebuild_models, stage_as_of_date
+from sparkmart.plans.build import repairs
+from sparkmart.plans.build.increments import gate_incremental_refresh, merge_new_loads, refresh_marts_incrementally
+from sparkmart.plans.build.models import build_dim_breed, rebuild_models, stage_as_of_date
 from sparkmart.plans.build.releases import daily_refresh, gate_release, publish_with_quarantine
-from sparkmart.plans.checks.models import validate_staging
+from sparkmart.plans.build.repairs import find_stale_marts, retract_failed_loads
+from sparkmart.plans.checks.models import validate_published_target, validate_staging
 from sparkmart.plans.history import changes
 from sparkmart.sources.warehouse import Warehouse, open_dataset, open_target
 from tests.frames import declared_table, same_rows, tuples
@@ -24,6 +27,12 @@ def output(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+def assert_built_from(spark, output: str, rows: list[dict]) -> None:
+    rebuilt = derive_models(build_staging(declared_table(spark, "breed_raw", rows)))
+    for name, stored in stored_models(open_target(spark, output).draft()).items():
+        assert same_rows(stored, rebuilt[name]), name
+
+
 def test_a_sound_day_is_published_and_can_be_run_again(spark, tmp_path, output):
     fetched = [response(1, [{"id": 60, "name": "Newcomer", "temperament": "Merry"}]), response(2, {"id": 61})]
     data_dir = write_tables(tmp_path, breed_raw=SOUND_BREEDS, api_responses=fetched)
@@ -38,6 +47,7 @@ def test_a_sound_day_is_published_and_can_be_run_again(spark, tmp_path, output):
         ]
     assert open_target(spark, output, "prod").read("dim_breed").count() == 61
     assert "dim_breed" not in open_target(spark, output, "dev")
+    assert tuples(open_target(spark, output, "prod").read("catalog").select("row_count").distinct()) == [(61,), (121,)]
 
 
 def test_warnings_allow_a_release_and_failures_leave_the_last_one_in_place(spark, tmp_path, output, caplog):
@@ -112,10 +122,79 @@ def test_merging_again_needs_no_history_and_changes_nothing(spark, increments, o
 
 def test_refreshed_marts_equal_a_full_rebuild_also_when_repeated(spark, increments, output):
     rows, *data_dirs = increments
-    rebuilt = derive_models(build_staging(declared_table(spark, "breed_raw", rows)))
     for data_dir in data_dirs:
         refresh_marts_incrementally(spark, data_dir, output)
-        assert all(same_rows(open_target(spark, output).read(name), rebuilt[name]) for name in MARTS)
+        assert_built_from(spark, output, rows)
+
+
+@pytest.mark.parametrize("other_job", [build_dim_breed, publish_with_quarantine])
+def test_a_refresh_makes_up_for_marts_that_another_job_replaced(spark, increments, output, other_job):
+    rows, both, _ = increments
+    for job in (refresh_marts_incrementally, other_job, refresh_marts_incrementally):
+        job(spark, both, output)
+    assert_built_from(spark, output, rows)
+
+
+def test_a_blocked_refresh_changes_no_model_and_can_be_published_later(spark, increments, output):
+    rows, both, alone = increments
+    rebuild_models(spark, both, output)
+    assert main(["gate_incremental_refresh", alone, "--output", output]) == 1
+    assert_built_from(spark, output, rows[:4])
+    assert tuples(open_target(spark, output).read("scores_failures"), "test_id") == [("breed_id.not_null",)]
+    for _ in range(2):
+        passed = gate_incremental_refresh(spark, alone, output, select=["breed_id.unique"], skip=["scores.*"])
+        assert {("staging", 1, 0, 0, 0, True, 5, 5), ("scores", 0, 0, 0, 0, True, 5, 5)} < set(tuples(passed))
+    assert_built_from(spark, output, rows)
+
+
+def test_a_mart_that_was_damaged_after_its_release_fails_its_tests(spark, tmp_path, output):
+    rebuild_models(spark, write_tables(tmp_path, breed_raw=SOUND_BREEDS), output, "prod")
+    (tmp_path / "breed_raw.parquet").unlink()
+    assert main(["validate_published_target", output, "--target", "prod"]) == 0
+    prod = open_target(spark, output, "prod")
+    prod.replace("dim_breed", prod.read("dim_breed").where("breed_id != 7"))
+    assert tuples(validate_published_target(spark, output, "prod").where("status != 'pass'").drop("severity")) == [
+        ("dim_breed", "table.equal_rowcount", 1, "fail"),
+        ("dim_temperaments", "breed_id.relationships", 2, "fail"),
+        ("fact_breed_metrics", "breed_id.relationships", 1, "fail"),
+        ("fact_breed_metrics", "table.equal_rowcount", 1, "fail"),
+    ]
+    assert main(["validate_published_target", output, "--target", "dev"]) == 2
+
+
+def test_a_new_session_finds_views_that_follow_the_raw_table_and_so_the_stale_marts(spark, tmp_path, output):
+    history = [raw_row(number) for number in range(4)]
+    rebuild_models(spark, write_tables(tmp_path, breed_raw=history), output)
+    changes = [{"name": " Breed 0 "}, {"life_span": "9 years"}, {"temperament": "calm, loyal"}]
+    changes += [{"temperament": "Loyal, Calm, Calm"}, {"temperament": None}]
+    write_tables(tmp_path, breed_raw=history + [raw_row(key, "2", **fields) for key, fields in enumerate(changes)])
+
+    models = "staging join scores using (breed_id) left join dim_breed using (breed_id)"
+    counts = sql(spark.newSession(), f"{output}/dev", f"select count(*), count(weight_class) from {models}")
+    assert tuples(counts) == [(5, 4)]
+    assert tuples(find_stale_marts(spark, output)) == [
+        (1, "Breed 1", "2", False, 4, 4, ["fact_breed_metrics"]),
+        (3, "Breed 3", "2", False, 4, 4, ["dim_temperaments"]),
+        (4, "Breed 4", "2", True, 0, None, ["dim_breed", "fact_breed_metrics"]),
+    ]
+
+
+def test_a_retraction_that_stopped_halfway_is_completed_and_can_be_repeated(spark, tmp_path, output, crash_once):
+    kept = [raw_row(None, "1"), raw_row(1, "1"), raw_row(3, "3"), raw_row(4, "2.0")]
+    bad = [raw_row(number, "2", temperament="Fierce") for number in (None, 1, 1, 2, 3)]
+    data_dir = write_tables(tmp_path, breed_raw=kept + bad)
+    crash_once(repairs, "replace_breeds")
+    with pytest.raises(InterruptedError):
+        retract_failed_loads(spark, data_dir, output, loads=["2"])
+    for _ in range(2):
+        assert tuples(retract_failed_loads(spark, data_dir, output, loads=["2"])) == [
+            (None, 1, "reverted", "1", "Breed None", None, 22.0, 2),
+            (1, 2, "reverted", "1", "Breed 1", 4, 22.0, 2),
+            (2, 1, "removed", None, None, None, None, 0),
+            (3, 1, "kept", "3", "Breed 3", 4, 22.0, 2),
+        ]
+    assert same_rows(open_dataset(spark, output).read("breed_raw"), declared_table(spark, "breed_raw", kept))
+    assert_built_from(spark, output, kept)
 
 
 def test_a_load_counts_only_once_it_has_finished(spark, awkward_dir):
@@ -128,6 +207,11 @@ def test_compacting_twice_changes_nothing(spark, awkward_dir):
     assert same_rows(compacted, changes.without_resent_rows(compacted))
 
 
+def test_a_value_that_moves_to_an_empty_column_does_not_stage_alike(spark):
+    named, grouped = raw_row(1, name="Toy"), raw_row(1, name=None, breed_group="Toy")
+    assert not changes.stages_alike(*(declared_table(spark, "breed_raw", [row]) for row in (named, grouped)))
+
+
 def test_a_compaction_that_would_change_staging_is_not_published(spark, awkward_dir, output, monkeypatch):
     monkeypatch.setattr(changes, "without_resent_rows", lambda raw: raw.where("id is not null"))
     with pytest.raises(RuntimeError, match="would change the staging model"):
