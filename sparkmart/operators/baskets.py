@@ -43,13 +43,14 @@ def frequent_itemsets(rows: DataFrame, basket: str, min_baskets: int, min_percen
     """All sorted ``items`` of any size that enough non-empty baskets hold, with their ``baskets`` and ``support``.
 
     Each pass extends the frequent sets within a basket by one of its later items, and shuffles only
-    their counts. MLlib's FP-growth would gather all baskets of a common item in one task's memory.
+    their counts. Rare items are removed first. MLlib's FP-growth would gather all baskets of a common
+    item in one task's memory.
     """
     baskets = _distinct_baskets(rows, basket)
     (total,) = baskets.agg(F.sum("copies")).first()
     needed = max(min_baskets, math.ceil((total or 0) * min_percent / 100))
 
-    growing = baskets.selectExpr("slice(items, 1, 0) as items", "items as later", "copies")
+    growing = _without_rare_items(baskets, needed).selectExpr("slice(items, 1, 0) as items", "items as later", "copies")
     found = []
     while True:
         extended = growing.selectExpr("*", "posexplode(later) as (position, item)")
@@ -68,5 +69,19 @@ def _distinct_baskets(rows: DataFrame, basket: str) -> DataFrame:
     return checkpointed(counted).where("size(items) > 0")
 
 
+def _without_rare_items(baskets: DataFrame, needed: int) -> DataFrame:
+    """The baskets with only those items that enough of them hold. Baskets that so become equal are merged."""
+    # The numbers are the same in every attempt of a task, because the baskets are read from a checkpoint.
+    items = baskets.withColumn("basket", F.monotonically_increasing_id()).withColumn("item", F.explode("items"))
+    counts = items.groupBy("item").agg(F.sum("copies").alias("baskets"))
+    frequent = materialized(counts.where(F.col("baskets") >= needed), "frequent-items")
+    pruned = (
+        join_lookup(items, frequent, ["item"], "left_semi")
+        .groupBy("basket", "copies")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    )
+    return materialized(pruned.groupBy("items").agg(F.sum("copies").alias("copies")), "baskets")
+
+
 def _after_position(items: str) -> str:
     return f"slice({items}, position + 2, size({items}))"

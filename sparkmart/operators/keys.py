@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.columns import quoted
+from sparkmart.functions.digests import content_digest, hashable
 from sparkmart.operators.joins import join_lookup
 from sparkmart.scratch import materialized
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that several rows have, with their ``row_count`` and how many ``distinct_rows`` these are."""
-    versions = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
+    """The keys that several rows have, with their ``row_count`` and how many ``distinct_rows`` these are.
+
+    Rows are told apart by their digests, so only these and the keys are shuffled.
+    """
+    digested = rows.select(*key, content_digest(*map(hashable, rows.schema)).alias("_digest"))
+    versions = digested.groupBy(*key, "_digest.high", "_digest.low").agg(F.count("*").alias("_copies"))
     keys = versions.groupBy(*key).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
     return keys.where("row_count > 1")
 

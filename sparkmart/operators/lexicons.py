@@ -1,8 +1,8 @@
 """Score text against keyword lists that are kept in a table and may be long."""
 
 from collections.abc import Iterator, Sequence
-from importlib.util import find_spec
 
+import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ from sparkmart.scratch import materialized
 # Lists of up to this many characters in all are sent to every task; longer ones are matched by a join.
 MAX_BROADCAST_CHARACTERS = 2_000_000
 
+# That join is on so many of a keyword's first bytes.
+PREFIX_BYTES = 6
+
 
 def score_against_lexicons(
     rows: DataFrame, key: str, text: str, entries: DataFrame, max_broadcast_characters: int = MAX_BROADCAST_CHARACTERS
@@ -26,15 +29,15 @@ def score_against_lexicons(
     """
     weights = materialized(_weights_by_keyword(entries), "keywords")
     size = F.sum(F.length(F.concat_ws(" ", "lexicon", "keyword")))
-    characters, lengths = weights.agg(size, F.collect_set(F.nullifzero(F.length("keyword")))).first()
+    characters, longest = weights.agg(size, F.max(F.octet_length("keyword"))).first()
 
     texts = rows.select(key, F.coalesce(F.lower(text), F.lit("")).alias("_text"))
-    if lengths and characters <= max_broadcast_characters and find_spec("ahocorasick"):
-        keywords = {keyword for (keyword,) in weights.select("keyword").collect() if keyword}
-        candidates = _occurring(F.col("_text"), sorted(keywords))
+    keywords = weights.select("keyword").where("keyword != ''")
+    if longest and characters <= max_broadcast_characters:
+        occurring = _occurring(F.col("_text"), sorted({keyword for (keyword,) in keywords.collect()}))
+        found = texts.select(key, F.explode(F.array_append(occurring, "")).alias("keyword"))
     else:
-        candidates = _substrings(F.col("_text"), lengths)
-    found = texts.select(key, F.explode(F.array_append(candidates, "")).alias("keyword"))
+        found = texts.select(key, F.lit("").alias("keyword")).union(_joined(texts, key, keywords, longest or 0))
     return (
         join_lookup(found, weights, ["keyword"])
         .groupBy(key, "lexicon")
@@ -64,8 +67,6 @@ def _occurring(text: Column, keywords: Sequence[str]) -> Column:
 
     @F.arrow_udf("array<string>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import ahocorasick
-
         automaton = ahocorasick.Automaton()
         for keyword in keywords:
             automaton.add_word(keyword, keyword)
@@ -77,12 +78,17 @@ def _occurring(text: Column, keywords: Sequence[str]) -> Column:
     return search(text)
 
 
-def _substrings(text: Column, lengths: Sequence[int]) -> Column:
-    """The text's different substrings that are as long as some keyword."""
-
-    def of_length(length: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - length + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.substr(text, start, length))
-
-    pieces = F.flatten(F.transform(F.lit(sorted(lengths)).cast("array<int>"), of_length))
-    return F.array_remove(F.array_distinct(pieces), "")
+def _joined(texts: DataFrame, key: str, keywords: DataFrame, longest: int) -> DataFrame:
+    """Each key with the keywords in its text. A place in a text meets only the keywords that start like it."""
+    prefix = f"substr(binary(keyword), 1, {PREFIX_BYTES})"
+    starts = materialized(keywords.distinct().selectExpr("keyword", f"{prefix} as _prefix"), "keyword-starts")
+    (sizes,) = starts.agg(F.collect_set(F.length("_prefix"))).first()
+    places = (
+        texts.withColumn("_text", F.col("_text").cast("binary"))
+        .withColumn("_place", F.expr("explode(sequence(1, greatest(length(_text), 1)))"))
+        .select(key, F.expr(f"substr(_text, _place, {longest}) as _ahead"))
+        .withColumn("_size", F.explode(F.lit(sizes).cast("array<int>")))
+        .withColumn("_prefix", F.expr("substr(_ahead, 1, _size)"))
+    )
+    candidates = join_lookup(places, starts, ["_prefix"])
+    return candidates.where("startswith(_ahead, binary(keyword))").select(key, "keyword").distinct()

@@ -85,29 +85,35 @@ def exact_medians(rows: DataFrame, value: str, group: Sequence[str], *aggregates
     """Per group: any other ``aggregates``, the ``value_count`` of non-null values, and their exact ``median``.
 
     Spark's own ``median`` holds all of a group's distinct values in one task's memory. Here a sketch
-    first brackets the middle. Moving all values beyond the bracket onto its ends doesn't move the
-    median, and leaves a hundredth of them to be sorted. ``rows`` is read twice.
+    first brackets the middle. Values beyond the bracket are only counted, which leaves a hundredth of
+    them to be sorted. Should the counts put the middle beyond it, the query fails. ``rows`` is read twice.
     """
     bracket = F.percentile_approx(value, [0.5 - _BRACKET, 0.5 + _BRACKET], _SKETCH_ACCURACY).alias("_bracket")
     value_count = F.count(value).alias("value_count")
     summary = materialized(rows.groupBy(*group).agg(*aggregates, value_count, bracket), "summary")
     values = rows.select(*group, F.col(value).alias("_value")).where("_value is not null")
+    side = "case when _value < _bracket[0] then -1 when _value > _bracket[1] then 1 else 0 end"
     counts = (
         join_lookup(values, summary.select(*group, "value_count", "_bracket"), group)
-        .groupBy(*group, "value_count", F.expr("least(greatest(_value, _bracket[0]), _bracket[1]) as _value"))
+        .withColumn("_side", F.expr(side))
+        .groupBy(*group, "value_count", "_side", F.expr("if(_side = 0, _value, null) as _value"))
         .count()
     )
-    # The middle of n values lies at position n / 2, counted from 0 between the values. It is inside
-    # one value's run of copies, or on the border of two runs, whose values are then averaged.
-    medians = (
-        with_total_before(counts, "_start", "count", ["_value"], group)
-        .where("value_count / 2 between _start and _start + count")
-        .groupBy(*group)
-        .agg(F.avg("_value").alias("median"))
-    )
+    checked = F.expr("if(_side = 0, _value, raise_error('the sketch missed the median'))")
+    medians = middle_values(counts, ["_side", "_value"], group).groupBy(*group).agg(F.avg(checked).alias("median"))
     return join_null_safe(summary.drop("_bracket"), medians, group, "left")
 
 
+def middle_values(counts: DataFrame, order: Sequence[str], group: Sequence[str]) -> DataFrame:
+    """Of different values with their ``count`` and their group's ``value_count``: the one or two in the middle.
+
+    The middle of n values lies at position n / 2, counted from 0 between the values. It is inside one value's
+    run of copies, or on the border of two runs.
+    """
+    placed = with_total_before(counts, "_start", "count", order, group)
+    return placed.where("value_count / 2 between _start and _start + count").drop("_start")
+
+
 def _sum_before(weight: str, group: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
     earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(*_EARLIER_ROWS)
     return F.coalesce(F.sum(weight).over(earlier), F.lit(0))

@@ -24,6 +24,11 @@ def distinct_sketches(rows: DataFrame, value: str, group: str) -> DataFrame:
     )
 
 
+def merged_sketches(sketches: DataFrame, group: str) -> DataFrame:
+    """One row per group, from ``distinct_sketches`` of different rows."""
+    return sketches.groupBy(group).agg(F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
+
+
 def distinct_estimates(sketches: DataFrame, group: str) -> DataFrame:
     """Add the estimated values ``in_group``, and ``so_far`` in it and all lesser groups. Meant for few groups."""
     up_to_here = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, Window.currentRow)

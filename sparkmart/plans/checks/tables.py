@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.bands import is_finite
 from sparkmart.models.expectations import MIN_COVERAGE
-from sparkmart.operators.joins import join_null_safe, union_all
+from sparkmart.operators.joins import join_lookup, join_null_safe, union_all
 from sparkmart.operators.keys import audit_foreign_key, repeated_keys
-from sparkmart.operators.ordering import exact_medians
+from sparkmart.operators.ordering import middle_values
 from sparkmart.quality import rules
 from sparkmart.quality.suite import rows_checked, run_suite
+from sparkmart.scratch import materialized
 from sparkmart.session import concurrently
 from sparkmart.sources.tables import LOAD_ID, read_table
 from sparkmart.sources.warehouse import open_target
@@ -87,8 +88,15 @@ def check_relationships(
 def exact_price_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact mean and median of the finite prices per return flag, however many distinct ones there are."""
     price = F.when(is_finite("l_extendedprice"), F.col("l_extendedprice")).alias("price")
-    prices = read_table(spark, data_dir, "lineitem").select("l_returnflag", price)
-    medians = exact_medians(prices, "price", ["l_returnflag"], F.expr("count(*) row_count"), F.expr("avg(price) mean"))
-    different = prices.groupBy("l_returnflag").agg(F.count_distinct("price").alias("distinct_values"))
-    statistics = join_null_safe(medians, different, ["l_returnflag"])
-    return statistics.select("l_returnflag", "row_count", "value_count", "distinct_values", "mean", "median")
+    group = ["l_returnflag"]
+    counts = materialized(read_table(spark, data_dir, "lineitem").groupBy(*group, price).count(), "prices")
+    summary = counts.groupBy(*group).agg(
+        F.expr("sum(count) as row_count"),
+        F.expr("sum(if(price is null, 0, count)) as value_count"),
+        F.expr("count(price) as distinct_values"),
+        F.expr("try_divide(sum(price * count), sum(if(price is null, 0, count))) as mean"),
+    )
+    summary = materialized(summary, "summary")
+    values = join_lookup(counts.where("price is not null"), summary.select(*group, "value_count"), group)
+    medians = middle_values(values, ["price"], group).groupBy(*group).agg(F.avg("price").alias("median"))
+    return join_null_safe(summary, medians, group, "left")

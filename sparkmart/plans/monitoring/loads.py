@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.times import seconds_between
-from sparkmart.operators.sketches import distinct_estimates, distinct_sketches, heavy_hitters
+from sparkmart.operators.joins import union_all
+from sparkmart.operators.latest import not_seen_before
+from sparkmart.operators.sketches import distinct_estimates, distinct_sketches, heavy_hitters, merged_sketches
+from sparkmart.scratch import materialized
 from sparkmart.sources.tables import LOAD_ID, ROW_ID, read_table
 from sparkmart.sources.warehouse import open_dataset
 
 LOAD_SKETCHES = "load_sketches"
+SKETCHED_ROWS = "sketched_rows"
 
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +65,18 @@ def daily_load_health(spark: SparkSession, data_dir: str, slow_seconds: float =
 def approx_distinct_breeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate the different breeds in each load, and in all loads up to it.
 
-    Each load's sketch is stored in ``load_sketches``. A later run needs only the new loads as its
-    input; a load that comes again replaces its sketch.
+    Each load's sketch is stored in ``load_sketches``, so a later run needs only the new rows as its input. Late
+    rows are merged into their load's sketch. The ids of the counted rows are kept, so no later run counts them again.
     """
-    ids = read_table(spark, data_dir, "breed_raw").selectExpr(f"{LOAD_ID} as load_id", "id")
+    rows = read_table(spark, data_dir, "breed_raw").selectExpr(f"{LOAD_ID} as load_id", ROW_ID, "id")
     with open_dataset(spark, output).draft() as draft:
-        draft.upsert(LOAD_SKETCHES, distinct_sketches(ids, "id", "load_id"), ["load_id"])
+        earlier = []
+        if SKETCHED_ROWS in draft:
+            rows = materialized(not_seen_before(rows, draft.read(SKETCHED_ROWS), ROW_ID, "load_id"), "uncounted")
+            earlier.append(draft.read(LOAD_SKETCHES))
+        draft.append(SKETCHED_ROWS, rows.drop("id"))
+        sketches = union_all([*earlier, distinct_sketches(rows, "id", "load_id")])
+        draft.upsert(LOAD_SKETCHES, merged_sketches(sketches, "load_id"), ["load_id"])
     estimates = distinct_estimates(draft.read(LOAD_SKETCHES), "load_id")
     return estimates.selectExpr("load_id", "row_count", "in_group as breeds_in_load", "so_far as breeds_so_far")
 

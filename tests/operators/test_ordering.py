@@ -2,6 +2,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -58,3 +59,9 @@ def test_medians_stay_exact_for_groups_of_any_size(spark):
     rows = spark.range(1, 300_000, numPartitions=16).selectExpr("int(8 * ln(id)) as team", "double(hash(id)) as value")
     expected = rows.groupBy("team").agg(F.median("value").alias("median"))
     assert same_rows(expected, exact_medians(rows, "value", ["team"]))
+
+
+def test_a_sketch_that_misses_the_middle_is_noticed(rows, monkeypatch):
+    monkeypatch.setattr(F, "percentile_approx", lambda value, *_: F.array(F.min(value), F.min(value)))
+    with pytest.raises(SparkRuntimeException, match="missed the median"):
+        exact_medians(rows, "value", ["team"]).collect()

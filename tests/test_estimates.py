@@ -67,6 +67,13 @@ def test_a_new_load_is_counted_without_the_older_ones(spark, tmp_path):
     assert tuples(estimates) == [("1", 1, 0, 0), ("2", 3, 2, 2), ("3", 2, 2, 3)]
 
 
+def test_late_rows_join_their_loads_sketch_and_count_once(spark, tmp_path):
+    rows = [raw_row(number) for number in range(101)]
+    for delivered, count in [(rows[:100], 100), (rows[100:], 101), (rows, 101)]:
+        estimates = approx_distinct_breeds(spark, write_tables(tmp_path, breed_raw=delivered), str(tmp_path))
+        assert tuples(estimates) == [("1.5", count, count, count)]
+
+
 def test_hot_values(spark, any_dir):
     rows, columns = raw_rows(any_dir), ("id", "name", "breed_group", "temperament")
     exact = Counter((column, str(row[column])) for row in rows for column in columns if row[column] is not None)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sparkmart.jobs import all_jobs
@@ -10,9 +11,14 @@ from sparkmart.models.expectations import measure_rules
 from sparkmart.models.marts import FACT_COLUMNS, build_dimension
 from sparkmart.models.release import scored_staging
 from sparkmart.models.staging import build_staging
+from sparkmart.operators.baskets import frequent_itemsets
+from sparkmart.operators.joins import where_listed
 from sparkmart.quality.suite import failing_rows
 from sparkmart.scratch import materialized
-from sparkmart.sources.tables import read_table
+from sparkmart.sources.tables import literal_table, read_table
+from sparkmart.sources.warehouse import open_dataset
+from tests.comparison import assert_as_specified
+from tests.frames import tuples
 
 
 @pytest.fixture
@@ -31,6 +37,19 @@ def plan_of(spark, tiny_dir, explain):
     return lambda job: explain(all_jobs()[job](spark, tiny_dir))
 
 
+@pytest.fixture
+def writes(monkeypatch) -> dict:
+    """The rows that are written to Parquet during the test, by their folders."""
+    written, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path):
+        written[path] = writer._df
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return written
+
+
 @pytest.mark.parametrize("job", ["stage_breeds", "score_breeds", "sweet_spot_breeds", "latest_event_per_user"])
 def test_current_rows_take_one_shuffle_and_no_join_and_shrink_before_it(plan_of, job):
     after, before = plan_of(job).split("Exchange")
@@ -85,3 +104,43 @@ def test_all_row_rules_share_one_scan(spark, explain):
     facts = materialized(spark.range(3).select(*(F.col("id").alias(name) for name in FACT_COLUMNS)), "facts")
     plan = explain(failing_rows(facts, measure_rules()))
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+@pytest.mark.parametrize(("job", "condition"), [("latest_load_rows", "= 9.5"), ("stage_as_of_date", "10.5")])
+def test_only_the_wanted_loads_of_a_stored_raw_table_are_read(spark, awkward_dir, tmp_path, explain, job, condition):
+    open_dataset(spark, str(tmp_path)).replace("breed_raw", read_table(spark, awkward_dir, "breed_raw"))
+    (tmp_path / "raw" / "load_runs.parquet").symlink_to(f"{awkward_dir}/load_runs.parquet")
+    result = all_jobs()[job](spark, str(tmp_path / "raw"))
+    (partition_filters,) = re.findall(r"PartitionFilters: \[(.*?)\]", explain(result))
+    assert "_dlt_load_id" in partition_filters and condition in partition_filters
+    assert_as_specified(result, awkward_dir, job)
+
+
+@pytest.mark.parametrize(("max_listed", "is_joined"), [(2, False), (1, True)])
+def test_only_a_short_list_of_values_becomes_a_filter(spark, explain, max_listed, is_joined):
+    rows = literal_table(spark, zip(["a", "a", "b", "it's", None]), "key string")
+    chosen = where_listed(rows, literal_table(spark, zip(["a", "a", "it's", None]), "key string"), max_listed)
+    assert ("Join" in explain(chosen), tuples(chosen)) == (is_joined, [("a",), ("a",), ("it's",)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [("exact_price_statistics", "lineitem"), ("score_with_lexicons", "breed_raw")]
+)
+def test_the_large_table_is_scanned_once(plan_of, explain, writes, job, table):
+    plans = plan_of(job) + "".join(map(explain, writes.values()))
+    assert len(re.findall(f"FileScan.*{table}.parquet", plans)) == 1
+
+
+def test_compaction_shuffles_the_prose_once(spark, tiny_dir, writes, capsys):
+    all_jobs()["compact_raw_history"](spark, tiny_dir)
+    (compacted,) = writes.values()
+    compacted.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert sum("history#" in columns for columns in shuffled) == 1
+
+
+def test_rare_items_are_gone_before_sets_are_extended(spark, writes):
+    baskets = literal_table(spark, [(["a", "b", "c", f"rare{number}"],) for number in range(9)], "basket array<string>")
+    assert frequent_itemsets(baskets, "basket", 2, 0).count() == 7
+    growing = [tuples(rows) for folder, rows in writes.items() if "/growing-" in folder]
+    assert growing[0] == [(["a"], ["b", "c"], 9), (["b"], ["c"], 9)]
