@@ -13,14 +13,14 @@ def specified_names() -> list[str]:
     return sorted(_files())
 
 
-def specification(name: str) -> str:
-    """One self-contained query over the input tables."""
-    return expand(_files()[name].read_text(encoding="utf-8"))
+def specification(name: str, **replaced: str) -> str:
+    """One self-contained query over the input tables. Any statements that it uses can be ``replaced`` by name."""
+    return replaced.get(name) or expand(_files()[name].read_text(encoding="utf-8"), **replaced)
 
 
-def expand(statement: str) -> str:
+def expand(statement: str, **replaced: str) -> str:
     """Put in the statements that another one names."""
-    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{specification(used[1])})", statement)
+    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{specification(used[1], **replaced)})", statement)
 
 
 @cache
