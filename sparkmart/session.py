@@ -31,6 +31,9 @@ SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled
 # The last of a JSON object's equal keys wins. Such JSON is well-formed, but Spark refuses it by default.
 REPEATED_JSON_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
+# Spark sends Python up to 64 MB at once. With long texts, both sides then hold several buffers of that size per task.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # These can be set only as the application starts.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -44,6 +47,7 @@ STARTUP_SETTINGS = {
 SQL_DEFAULTS = {
     **COMPILABLE_METHODS,
     **REPEATED_JSON_KEYS,
+    **SMALL_ARROW_BATCHES,
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -59,7 +63,7 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """A session that suits the jobs, which also run in any other. Without ``master``, spark-submit names it."""
     builder = SparkSession.builder.appName("sparkmart").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_unless_set(spark, SQL_DEFAULTS)
+    set_unless_set(spark, SQL_DEFAULTS)
     return spark
 
 
@@ -67,7 +71,7 @@ def size_shuffles(spark: SparkSession, data_dir: str) -> None:
     """Start shuffles with enough tasks for a large input, unless the session sets that. Spark merges small ones."""
     needed = FileSystem(spark, data_dir).total_bytes(data_dir) // INPUT_BYTES_PER_TASK
     if needed > shuffle_tasks(spark):
-        _set_unless_set(spark, {_INITIAL_TASKS: str(min(needed, MAX_SHUFFLE_TASKS))})
+        set_unless_set(spark, {_INITIAL_TASKS: str(min(needed, MAX_SHUFFLE_TASKS))})
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -79,7 +83,7 @@ def shuffle_tasks(spark: SparkSession) -> int:
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session doesn't set itself."""
     with _changing_settings:
-        lent = [name for name in settings if _open_blocks[spark, name]] + _set_unless_set(spark, settings)
+        lent = [name for name in settings if _open_blocks[spark, name]] + set_unless_set(spark, settings)
         _open_blocks.update((spark, name) for name in lent)
     try:
         yield
@@ -124,7 +128,7 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
         return {item: future.result() for item, future in futures.items()}
 
 
-def _set_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply the settings that the session lacks, and return their names."""
     lacking = [name for name in settings if spark.conf.get(name, None) is None]
     for name in lacking:
