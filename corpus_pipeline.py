@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: what the stage before it kept, and the folder with the tables ``labels`` and
 ``benchmark``. All but the last return the columns that they were given. Any value may be null, rows may repeat, and
-an empty table gives an empty result.
+an empty table gives an empty result. The stages that hand texts to Python limit the session's Arrow batches, unless it
+has a limit of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +15,26 @@ from sparkmart.llm.mixing import mix_sources
 from sparkmart.llm.rows import restored, set_aside
 from sparkmart.llm.simhash import drop_near_duplicates
 from sparkmart.scratch import materialized
+from sparkmart.session import SMALL_ARROW_BATCHES, set_unless_set
 from sparkmart.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts. Repeated rows share their fate."""
+    set_unless_set(spark, SMALL_ARROW_BATCHES)
     work = set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     return restored(judged_documents(work, sf_dir).where("kept"), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the least id, null last, of each SimHash group. Texts without words are one group."""
+    set_unless_set(spark, SMALL_ARROW_BATCHES)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold ten consecutive words of a benchmark item, or a whole shorter item. Null texts stay."""
+    set_unless_set(spark, SMALL_ARROW_BATCHES)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
@@ -49,6 +54,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write every row's ids to ``<output>/tokens``, and list them as read back. A null text is just its end id."""
+    set_unless_set(spark, SMALL_ARROW_BATCHES)
     return packed_documents(docs, output)
 
 

@@ -8,6 +8,7 @@ A folder holds the shards and ``manifest.parquet``, which lists them in order. A
     footer       the numbers of blocks and of documents (8 bytes each), and the 8 bytes ``PFORIDS1``
 """
 
+import gc
 import struct
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -30,7 +31,7 @@ _MAGIC = b"PFORIDS1"
 _FOOTER = "<qq8s"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<i8")])
 
-_TEXT_BYTES_AT_ONCE = 4 * 2**20
+_TEXT_BYTES_AT_ONCE = 5 * 2**20
 _IDS_AT_ONCE = 1024 * BLOCK
 
 
@@ -64,6 +65,7 @@ def write_token_shards(
             name = f"shard-{TaskContext.get().partitionId():07d}.pfor"
             with new_file(f"{folder}/{name}") as shard:
                 totals = _write_shard(shard, chain([first], encoded), end_id, percentile)
+            _release_memory()
             yield pa.RecordBatch.from_pylist([{"shard": name, **totals}])
 
     keyed = docs.select(*row_key().values(), text_column()).toDF(*ROW_KEY, "text")
@@ -85,6 +87,7 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with open_file(f"{folder}/{entry['shard']}") as file:
                 yield from TokenShard(file).documents(entry["start"])
+        _release_memory()
 
     manifest = spark.read.parquet(f"{folder}/manifest.parquet").select("shard", "start")
     one_each = manifest.repartition(max(manifest.count(), 1))
@@ -131,6 +134,13 @@ class TokenShard:
             )
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would otherwise stay at its largest."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _write_shard(
     file: pa.NativeFile, encoded: Iterable[tuple[pa.Array, pa.ListArray]], end_id: int, percentile: float
 ) -> dict[str, int]:

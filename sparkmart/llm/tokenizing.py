@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 from sparkmart.llm.words import offsets
 
 # When the remembered words and their ids reach this size, the later half goes. Frequent words came early, and stay.
-MAX_REMEMBERED_BYTES = 48 * 2**20
+MAX_REMEMBERED_BYTES = 40 * 2**20
 
 _WORDS_PER_CALL = 256
 _IDS = pa.list_(pa.uint32())
@@ -50,7 +50,7 @@ class Encoder:
     def _word_by_word(self, texts: list[bytes]) -> pa.ListArray:
         words, first_words = _split(texts)
         numbered = words.dictionary_encode()
-        ids = self._look_up(numbered.dictionary).take(numbered.indices)
+        ids = self._look_up(numbered.dictionary.cast(pa.binary())).take(numbered.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
