@@ -24,16 +24,21 @@ MAX_LINKS_HELD = 1_000_000
 
 def connected_components(links: DataFrame, first: str, second: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Per ``node`` that is linked to another: its ``component``, named by its smallest node, and its ``size``."""
+    forest = component_stars(links, first, second, links_per_task)
+    sizes = materialized(forest.groupBy("parent").agg((F.count("*") + 1).alias("size")), "components")
+    members = join_lookup(forest, sizes, ["parent"]).selectExpr("child as node", "parent as component", "size")
+    return members.unionByName(sizes.selectExpr("parent as node", "parent as component", "size"))
+
+
+def component_stars(links: DataFrame, first: str, second: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Each node that is not the smallest of its component as a ``child``, with that smallest as its ``parent``."""
     ends = links.select(F.col(first).cast("bigint").alias("child"), F.col(second).cast("bigint").alias("parent"))
     forest = checkpointed(_merge_within_partitions(ends.where("child != parent")))
     tasks = forest.count() // links_per_task + 1
     while not _is_stars(forest):
         # A merge leaves a child at most one link per partition, so no child is hot in this shuffle.
         forest = checkpointed(_merge_within_partitions(_link_to_grandparents(forest).repartition(tasks, "child")))
-
-    sizes = materialized(forest.groupBy("parent").agg((F.count("*") + 1).alias("size")), "components")
-    members = join_lookup(forest, sizes, ["parent"]).selectExpr("child as node", "parent as component", "size")
-    return members.unionByName(sizes.selectExpr("parent as node", "parent as component", "size"))
+    return forest
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
