@@ -36,6 +36,8 @@ def with_contamination(
     A word is hit if it lies in an occurrence of any ``window`` consecutive words of an item, or of a whole shorter
     item. Adds ``n_words``, ``n_hit``, the ``hit_spans`` as half-open ranges of word numbers, and the sorted distinct
     ``item_ids`` as text, in which a null id is empty. Null texts have no words; an item without words hits nothing.
+    Texts of any length are scanned whole, and equal ones get equal results. Other columns pass through unless a result
+    has their name. An empty table gives no rows, and an empty benchmark no hits.
 
     A benchmark whose windows exceed ``max_broadcast_bytes`` is sent in parts, with a scan of the documents for each.
     """
@@ -43,7 +45,7 @@ def with_contamination(
         raise ValueError("a window has at least one word")
     listed = per_text(partial(_item_windows, window=window), _WINDOWS, text_column())
     windows = benchmark.select(F.expr("nvl(string(item_id), '') as item_id"), listed.alias("windows"))
-    windows = materialized(windows.select("item_id", F.inline("windows")).distinct(), "benchmark-windows")
+    windows = materialized(windows.select("item_id", F.inline(F.array_distinct("windows"))), "benchmark-windows")
     size = windows.selectExpr(f"sum(length(words) + octet_length(item_id) + {24 + 2 * _SLOTS_PER_HASH})").first()[0]
     parts = math.ceil((size or 1) / max_broadcast_bytes)
 

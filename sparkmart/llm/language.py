@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.llm.rows import per_text, restored, set_aside, text_column
+from sparkmart.llm.rows import PORTION_BYTES, per_text, restored, set_aside, text_column, unit_hash
 from sparkmart.scratch import materialized
 from sparkmart.sources.tables import literal_table
 
@@ -36,10 +36,14 @@ FAMILIES = {
     "dravidian": "kn ml ta te",
 }
 
-MAX_LANGUAGES = 200
+MAX_LANGUAGES = 500
+
+# Every task gets all machines. So many take 64 MB.
+MAX_MACHINES = 4000
 
 _FEATURE_BITS = 12
 _FEATURES = 2**_FEATURE_BITS
+_SEQUENCE_MASKS = np.array([[0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 _ONLY_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 
 _ERROR_COST = 10.0
@@ -104,6 +108,8 @@ def fit_language_model(
 
     # A vote's candidates, each as the languages that speak for it. These share the candidate's part of the sample.
     votes = [list(members.values()), *([[language] for language in family] for family in members.values())]
+    if sum(math.comb(len(candidates), 2) for candidates in votes) > MAX_MACHINES:
+        raise ValueError(f"over {MAX_MACHINES} pairs would need a machine; sort the labels into smaller families")
     roles = [
         (language, vote, machine, side, math.ceil(texts_per_language / len(candidate)))
         for vote, candidates in enumerate(votes)
@@ -128,6 +134,8 @@ def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Add ``lang_pred``, a ``score`` from 0 to 1 and the ``family``, all from the whole text and nothing else.
 
     A text that is null or has no letter is ``und`` with score 0 and no family, as is every text without a model.
+    Equal texts get equal results, and a tied vote goes to the first candidate. Other columns pass through unless a
+    result has their name, and an empty table gives no rows.
     """
     text = text_column()
     unknown = F.expr(f"named_struct('lang_pred', '{UNDETERMINED}', 'score', 0d, 'family', string(null))")
@@ -144,7 +152,7 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """Each language's texts with the lowest hashes. A cut-off from their number keeps all others out of the shuffle."""
     usable = labelled.select(F.col("lang").cast("string"), text_column()).toDF("lang", "text")
     usable = usable.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-    drawn = usable.withColumn("draw", F.xxhash64("lang", "text") / 2.0**64 + 0.5)
+    drawn = usable.withColumn("draw", unit_hash("lang", "text"))
     counts = drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"the column lang holds more than {MAX_LANGUAGES} labels")
@@ -162,20 +170,18 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
 
 def _features(texts: list[bytes]) -> np.ndarray:
     """Per text: the square roots of its sequences' shares, which make a unit vector, and a constant for the bias."""
-    padded = [b" %b    " % text.decode(errors="replace").lower().encode().translate(_ONLY_LETTERS) for text in texts]
-    data = b"".join(padded) + b"   "
-    four_bytes = np.ndarray(len(data) - 3, "<u4", data, strides=1).copy()
-    # Sequences that start in the padding after a text could reach the next one, and are counted in a spare row.
-    rows = np.stack([np.arange(len(texts)), np.full(len(texts), len(texts))], axis=1).ravel()
-    first_cell = np.repeat(rows * _FEATURES, [size for text in padded for size in (len(text) - 4, 4)])
-    counts = np.zeros((len(texts) + 1) * _FEATURES, np.int64)
-    for length in (2, 3, 4):
-        hashes = (four_bytes & np.uint32(2 ** (8 * length) - 1)) * np.uint32(0x9E3779B1) >> 32 - _FEATURE_BITS
-        counts += np.bincount(first_cell + hashes, minlength=len(counts))
-    counts = counts.reshape(-1, _FEATURES)[:-1]
+    counts = np.stack([_count_sequences(text) for text in texts])
     return np.hstack([np.sqrt(counts / counts.sum(axis=1, keepdims=True)), np.full((len(texts), 1), 0.1)])
 
 
+def _count_sequences(text: bytes) -> np.ndarray:
+    padded = b" %b   " % text.decode(errors="replace").lower().encode().translate(_ONLY_LETTERS)
+    four_bytes = np.ndarray(len(padded) - 3, "<u4", padded, strides=1)
+    stretches = (four_bytes[start : start + PORTION_BYTES].copy() for start in range(0, len(four_bytes), PORTION_BYTES))
+    hashes = ((stretch & _SEQUENCE_MASKS) * np.uint32(0x9E3779B1) >> 32 - _FEATURE_BITS for stretch in stretches)
+    return sum(np.bincount(some.ravel(), minlength=_FEATURES) for some in hashes)
+
+
 def _stored_features(texts: list[bytes]) -> pa.Array:
     return pa.array([row.tobytes() for row in _features(texts).astype(np.float16)])
 

@@ -52,6 +52,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, max_anchor_piece
     Words lie between ASCII white space and are compared as they are. Every occurrence goes, the first too, so
     repeated rows lose all their words unless these are fewer than a window. A null text stays null and has no words.
     Adds ``n_words``, ``n_removed`` and ``removed_spans``, as half-open ranges of word numbers in the original text.
+    Texts of any length are parsed whole, and ids may be null or repeated. Other columns pass through unless a result
+    has their name, and an empty table gives no rows.
 
     An anchor with over ``max_anchor_pieces`` pieces would overfill its block. Its windows are spread over all blocks
     one by one, as digests; the result is the same.

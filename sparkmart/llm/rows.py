@@ -26,6 +26,11 @@ def row_key() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id").cast("bigint"), "text_hash": F.xxhash64(text_column())}
 
 
+def unit_hash(*columns: str) -> Column:
+    """A hash that is spread evenly from 0 to 1, for samples that don't depend on the order of the rows."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
 def tie_breaker(docs: DataFrame) -> Column:
     """A hash of everything but the text, to choose repeatably among rows with the same ``ROW_KEY``."""
     return F.xxhash64(F.to_json(F.struct(*(quoted(name) for name in docs.columns if name != "text"))))

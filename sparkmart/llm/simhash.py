@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sparkmart.llm.pigeonring import near_links
 from sparkmart.llm.rows import ROW_KEY, per_text, restored, row_key, set_aside, text_column, tie_breaker
 from sparkmart.llm.words import Words, ranges
-from sparkmart.operators.components import connected_components
+from sparkmart.operators.components import component_stars
 from sparkmart.operators.joins import join_lookup
 from sparkmart.operators.latest import latest_per_key
 from sparkmart.scratch import materialized
@@ -40,6 +40,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Fingerprints are near if they differ in at most ``max_distance`` bits. Texts without words are duplicates of each
     other. Rows are grouped by their texts alone, whatever their ids; a group in which all ids are null has a null id.
+    Texts of any length count whole, and repeated rows are all listed. Other columns are ignored, and an empty table
+    gives no rows.
     """
     led = _with_leaders(docs, shingle_words, max_distance)
     return led.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
@@ -48,7 +50,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep exactly one row of each of the ``near_duplicate_groups``: that with the least id, null last.
 
-    Hashes of the text and then of the other columns break ties, so a row that is repeated stays once.
+    Hashes of the text and then of the other columns break ties, so a row that is repeated stays once. All columns pass
+    through unchanged.
     """
     verdicts = (
         _with_leaders(docs, shingle_words, max_distance)
@@ -70,16 +73,17 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     rows = materialized(rows, "fingerprints")
     distinct = rows.groupBy("fingerprint").agg(F.expr(f"min({_SENIORITY}) as leader"), F.count("*").alias("rows"))
     distinct = materialized(distinct, "distinct-fingerprints")
-    components = connected_components(materialized(near_links(distinct, max_distance), "links"), "left", "right")
-    grouped = (
-        distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .where("rows > 1 or component is not null")
-        .select("fingerprint", "leader", F.coalesce("component", "fingerprint").alias("component"))
-    )
-    grouped = materialized(grouped, "grouped-fingerprints")
-    leaders = materialized(grouped.groupBy("component").agg(F.min("leader").alias("leader")), "leaders")
-    led = materialized(join_lookup(grouped.drop("leader"), leaders, ["component"]).drop("component"), "led")
-    return join_lookup(rows, led, ["fingerprint"], "left").withColumn("leader", F.expr(f"nvl(leader, {_SENIORITY})"))
+    stars = component_stars(materialized(near_links(distinct, max_distance), "links"), "left", "right")
+    stars = materialized(stars.toDF("fingerprint", "component"), "stars")
+
+    def with_component(prints: DataFrame) -> DataFrame:
+        linked = join_lookup(prints, stars, ["fingerprint"], "left")
+        return linked.withColumn("component", F.coalesce("component", "fingerprint"))
+
+    groups = with_component(distinct).groupBy("component").agg(F.expr("min(leader) as leader"), F.expr("sum(rows) n"))
+    leaders = materialized(groups.where("n > 1").drop("n"), "leaders")
+    led = join_lookup(with_component(rows), leaders, ["component"], "left")
+    return led.withColumn("leader", F.expr(f"nvl(leader, {_SENIORITY})"))
 
 
 def _fingerprints(texts: list[bytes], shingle_words: int) -> pa.Array:
@@ -87,7 +91,7 @@ def _fingerprints(texts: list[bytes], shingle_words: int) -> pa.Array:
     lengths = np.minimum(words.counts, shingle_words)
     shingles = np.where(lengths > 0, words.counts - lengths + 1, 0)
     phrases = words.phrases(ranges(words.bounds[:-1], shingles), np.repeat(lengths, shingles))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, phrases, repeat(_SEED)), "<u8", len(phrases))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, phrases, repeat(_SEED)), "<u8", shingles.sum())
     # Counting each byte's values first takes eight passes over the hashes, instead of one for each bit.
     first_cell = np.repeat(np.arange(len(texts)) * 256, shingles)
     hash_bytes = hashes.view(np.uint8).reshape(-1, 8).T

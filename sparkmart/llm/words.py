@@ -3,7 +3,7 @@
 Only ASCII characters separate words, so all of this works on UTF-8 bytes without decoding them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -58,17 +58,16 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
         return mixed(hashes)
 
-    def phrases(self, first: np.ndarray, length: np.ndarray | int) -> list[bytes]:
+    def phrases(self, first: np.ndarray, length: np.ndarray | int) -> Iterator[bytes]:
         """``length`` words from each ``first`` one, joined by single spaces. The words must not touch."""
         if not len(first):
-            return []
+            return iter(())
         kept = self.classes != 0
         kept[self.ends] = True
         spaced = np.frombuffer(self.data, np.uint8)[kept]
         starts = offsets(self.ends - self.starts + 1)
         spaced[starts[1:] - 1] = ord(" ")
-        joined = spaced.tobytes()
-        return [joined[start:end] for start, end in zip(starts[first].tolist(), (starts[first + length] - 1).tolist())]
+        return map(spaced.tobytes().__getitem__, map(slice, starts[first].data, (starts[first + length] - 1).data))
 
     def covered(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Whether each word lies in any of the half-open ranges."""
