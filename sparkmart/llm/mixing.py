@@ -44,6 +44,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     ``taken`` counts the words that the mix takes from the row, repeats included, and adds up to the rounded target in
     each source. Null is a source like any other, a null text has size 0, and repeated rows count one by one.
+    Texts of any length are counted whole. Other columns are ignored, and an empty table gives no rows.
     """
     budgets, places = _budgets_and_places(docs, recipe)
     taken = F.expr("epochs * size + least(greatest(rest - before, 0), size)")
@@ -56,6 +57,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     The one document per source in which the budget ends is cut after its last word within it. Rows without words add
     nothing and are left out. If that document is a repeated row, one of its rows stands for all in the last epoch.
+    Other columns pass through unless a result has their name.
     """
     budgets, places = _budgets_and_places(docs, recipe)
     ends = join_lookup(places, budgets, ["source"]).where("rest >= before and rest < before + size")
@@ -99,10 +101,11 @@ def _budgets_and_places(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, Dat
     """Each source's budget, and each document with the words that come ``before`` it in its source."""
     size = F.coalesce(F.regexp_count(text_column(), F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
     sized = docs.select("doc_id", _source(), _key(recipe), size).toDF("doc_id", "source", "key", "size")
-    sized = materialized(sized, "sizes")
+    # Ordering by origin as well lets a slice end among the copies of a row that is repeated very often.
+    sized = materialized(sized.withColumn("origin", F.spark_partition_id()), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     budgets = materialized(_budgets(sources, recipe), "budgets")
-    return budgets, with_total_before(sized, "before", "size", ["key"], ["source"])
+    return budgets, with_total_before(sized, "before", "size", ["key", "origin"], ["source"])
 
 
 def _budgets(sources: DataFrame, recipe: Recipe) -> DataFrame:

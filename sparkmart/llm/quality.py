@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.llm.rows import as_bytes, in_portions, per_text, restored, set_aside, text_column
+from sparkmart.llm.rows import as_bytes, in_portions, per_text, restored, set_aside, text_column, unit_hash
 from sparkmart.llm.words import WORDS_AND_PUNCTUATION, Words, mixed, window_hashes
 
 BUCKETS = 2**16
@@ -38,7 +38,10 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = 200_0
     ``trusted`` lists the ``doc_id`` of good documents. The ``max_trusted`` ids with the lowest hashes are broadcast,
     so one scan counts both distributions without moving any text. Without trusted text all ratios are 0.
     """
-    ids = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
+    ids = trusted.select("doc_id").withColumn("draw", unit_hash("doc_id"))
+    # The cut-off keeps all but about twice as many ids as needed away from the task that takes the lowest.
+    cut_off = 2 * max_trusted / max(ids.agg(F.approx_count_distinct("doc_id")).first()[0], 1)
+    ids = ids.where(F.col("draw") <= cut_off).distinct().orderBy("draw", "doc_id").limit(max_trusted).drop("draw")
     marked = docs.select("doc_id", text_column().alias("text")).join(
         F.broadcast(ids.withColumn("trusted", F.lit(True))), "doc_id", "left"
     )
@@ -69,7 +72,8 @@ def with_quality(
     ``kept``                     not ``base_failed``, and ``quality_score`` at least ``min_score``
     ``quality_score``            the mean of ``log_ratios`` over the text's n-grams
 
-    A null or empty text measures 0 throughout, and so has too few words. Equal texts get equal verdicts.
+    A null or empty text measures 0 throughout, and so has too few words. Equal texts get equal verdicts, and a text
+    exactly on a limit passes. Other columns pass through unless a result has their name; an empty table gives no rows.
     """
     result_type = ", ".join([*(f"{name} long" for name in MEASURES), "score double"])
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)

@@ -40,9 +40,11 @@ def write_token_shards(
 ) -> DataFrame:
     """Encode every text, append ``end_id``, and write the ids in ascending order of ``doc_id`` to an empty folder.
 
-    Each task streams one range of ids into one shard. A null or empty text is stored as its end id alone. Null ids
-    come first; rows with the same id are all stored, in the order of their texts' hashes. ``by_word`` is explained
-    at ``Encoder``. Returns the manifest: ``shard``, ``n_docs``, ``n_tokens``, ``n_bytes`` and its ids' ``start``.
+    Each task streams one range of ids into one shard. Texts of any length are stored whole, a null or empty one as its
+    end id alone. Null ids come first; rows with the same id are all stored, in the order of their texts' hashes. Other
+    columns are ignored, and an empty table gives no shard. ``by_word`` is explained at ``Encoder``.
+
+    Returns the manifest: each ``shard`` with its ``n_docs``, ``n_tokens``, ``n_bytes`` and the ``start`` of its ids.
     """
     if not 0 < percentile <= 100:
         raise ValueError("percentile must be above 0 and at most 100")
@@ -68,8 +70,9 @@ def write_token_shards(
             _release_memory()
             yield pa.RecordBatch.from_pylist([{"shard": name, **totals}])
 
-    keyed = docs.select(*row_key().values(), text_column()).toDF(*ROW_KEY, "text")
-    ordered = keyed.repartitionByRange(*ROW_KEY).sortWithinPartitions(*ROW_KEY)
+    # With its origin in the key, a row that is repeated very often is spread over several shards.
+    keyed = docs.select(*row_key().values(), F.spark_partition_id(), text_column()).toDF(*ROW_KEY, "origin", "text")
+    ordered = keyed.repartitionByRange(*ROW_KEY, "origin").sortWithinPartitions(*ROW_KEY).select("doc_id", "text")
     shards = materialized(ordered.mapInArrow(write, "shard string, n_docs long, n_tokens long, n_bytes long"), "shards")
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     shards.withColumn("start", start).write.parquet(f"{folder}/manifest.parquet")

@@ -87,6 +87,11 @@ def test_shards_hold_every_row_in_the_order_of_ids(spark, many_tasks, word_file,
             assert TokenShard(file).ids(start, stop).tolist() == everything[shard.start + start : shard.start + stop]
 
 
+def test_a_row_that_floods_the_table_is_spread_over_shards(spark, many_tasks, word_file, tmp_path):
+    flood = spark.range(800, numPartitions=8).selectExpr("7 as doc_id", "'again' as text")
+    assert max(shard.n_docs for shard in write_token_shards(flood, str(tmp_path), word_file, 1).collect()) <= 200
+
+
 def test_an_empty_table_gives_no_shard_and_a_used_folder_is_refused(spark, word_file, tmp_path):
     assert write_token_shards(documents(spark, []), str(tmp_path), word_file, 1).isEmpty()
     assert read_token_shards(spark, str(tmp_path)).isEmpty()
