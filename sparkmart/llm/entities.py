@@ -47,6 +47,7 @@ KINDS = {
     "email": Kind("", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
     "access_key": Kind(r"(?:AKIA|ASIA|gh[pousr]_)", r"[A-Za-z0-9]{16,}+"),
     "card": Kind("", r"(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})(?!\d)"),
+    "iban": Kind("", rf"[A-Z]{{2}}\d\d(?: ?[A-Z\d]{{4}}){{3,7}}(?: ?\d{{1,3}})?{_WORD_END}"),
     "ipv4": Kind("", rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"),
     "ipv6": Kind("", rf"\p{{XDigit}}{{1,4}}+(?::\p{{XDigit}}{{1,4}}){{7}}{_WORD_END}"),
     "social_security": Kind("", r"\d{3}-\d\d-\d{4}(?!\d)"),

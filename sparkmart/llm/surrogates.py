@@ -1,8 +1,9 @@
 """Replace personal data by made-up values of the same kind, so that a text still reads as before.
 
 A surrogate follows from a secret key and the entity's canonical form, so an entity has one surrogate in the whole
-corpus, however it is written. Digits stay digits, and letters keep their script, case and being a vowel. Card numbers
-pass the Luhn check, and given names are exchanged within their script and gender. No Python runs on the executors.
+corpus, however it is written. Digits stay digits, and letters keep their script, case and being a vowel. Card and
+account numbers get valid check digits, and given names are exchanged within their script and gender. No Python runs on
+the executors.
 """
 
 import hashlib
@@ -21,7 +22,7 @@ ATTEMPTS_IN_FORMAT = 6
 MAX_ATTEMPTS = 40
 
 _ENTITY = ["kind", "value"]
-_DIGITS_ONLY = ("card", "phone", "social_security")
+_ANY_SEPARATORS = ("card", "iban", "phone", "social_security")
 _ANY_CASE = ("email", "ipv6", "surname")
 
 # Classes of lower-case characters, and what their members may become. The first that fits counts.
@@ -41,7 +42,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Different entities get different surrogates, and none gets a value that the corpus really holds, except that
     given names are exchanged among themselves. Texts without a mention, null and empty ones too, stay as they are,
-    and repeated rows stay equal. Whoever has ``key``, or the digest of it in the query's plan, can test guesses.
+    and repeated rows stay equal. Texts of any length are searched whole, and ids may be null or repeated. Other columns
+    pass through unless a result has their name, and an empty table gives no rows.
+
+    Whoever has ``key``, or the digest of it in the query's plan, can test guesses. The table of real values and their
+    surrogates lies in the shared folder until the application ends.
     """
     if not key:
         raise ValueError("missing required setting: key")
@@ -93,8 +98,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 def _canonical() -> Column:
     kind, written = F.col("kind"), F.col("written")
-    digits = F.regexp_replace(written, r"\D", "")
-    return F.when(kind.isin(*_DIGITS_ONLY), digits).when(kind.isin(*_ANY_CASE), F.lower(written)).otherwise(written)
+    bare = F.regexp_replace(written, r"\W", "")
+    return F.when(kind.isin(*_ANY_SEPARATORS), bare).when(kind.isin(*_ANY_CASE), F.lower(written)).otherwise(written)
 
 
 def _written_like_original() -> Column:
@@ -103,7 +108,7 @@ def _written_like_original() -> Column:
     cased = F.zip_with(F.split(written, ""), surrogate, _in_case_of)
     return (
         F.when(kind.isNull(), written)
-        .when(kind.isin(*_DIGITS_ONLY), _interleaved(F.split(written, r"\d"), surrogate))
+        .when(kind.isin(*_ANY_SEPARATORS), _interleaved(F.split(written, r"\w"), surrogate))
         .when(kind.isin(*_ANY_CASE), F.array_join(cased, ""))
         .otherwise(F.col("surrogate"))
     )
@@ -136,6 +141,7 @@ def _proposals(entities: DataFrame, digest: str, attempt: int) -> DataFrame:
     surrogate = (
         F.when(kind == "email", F.concat(scrambled, _scrambled(domain, keyed(domain), F.lit(False)), suffix))
         .when(kind == "card", _with_check_digit(F.concat(F.left(value, F.lit(1)), F.substr(scrambled, F.lit(3)))))
+        .when(kind == "iban", _iban(F.left(value, F.lit(2)), F.substr(scrambled, F.lit(5))))
         .when(kind == "ipv4", _ipv4(value, seed, any_width=extra > 0))
         .otherwise(scrambled)
     )
@@ -183,6 +189,16 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _iban(country: Column, account: Column) -> Column:
+    """With the check digits of ISO 13616, by which the rearranged number leaves 1 when it is divided by 97."""
+
+    def appended(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder, F.conv(character, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), appended)
+    return F.format_string("%s%02d%s", country, 98 - remainder, account)
+
+
 def _texts_ordered_by(position: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(position, "text")))["text"]
 

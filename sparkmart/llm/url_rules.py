@@ -33,6 +33,8 @@ def with_url_verdict(pages: DataFrame, rules: DataFrame, default: str = "allow")
     then ``block``. Where none fits, the rule is null and the verdict is ``default``. Equal URLs get equal verdicts.
 
     A rule's null path fits every path. Rules without a host, or with another verdict than these two, are ignored.
+    URLs of any length are judged whole. Other columns pass through unless a result has their name, and an empty table
+    gives no rows.
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}, not {default!r}")

@@ -32,7 +32,8 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, min_revisit
     Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the largest ``page_id`` is a response.
     The others are revisits of it, which hold only the HTTP header. Rows that tie for the largest id are all responses,
     and a null id is the least. Null html is an empty payload, a null URL is written as ``about:blank``, and white
-    space and control characters in a URL are percent-encoded.
+    space and control characters in a URL are percent-encoded. Pages of any length are stored whole. Other columns are
+    ignored, and an empty table gives no record.
     """
     rows = pages.selectExpr("bigint(page_id) as page_id", "string(url) as url", "nvl(string(html), '') as payload")
     rows = rows.withColumns({"digest": payload_digest(F.col("payload")), "url_hash": F.xxhash64("url")})
