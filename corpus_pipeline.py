@@ -6,16 +6,19 @@ an empty table gives an empty result. The stages that hand texts to Python limit
 has a limit of its own.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.cli import main
 from sparkmart.llm.contamination import decontaminate
 from sparkmart.llm.jobs import MIX, judged_documents, packed_documents, read_corpus
 from sparkmart.llm.mixing import mix_sources
 from sparkmart.llm.rows import restored, set_aside
 from sparkmart.llm.simhash import drop_near_duplicates
 from sparkmart.scratch import materialized
-from sparkmart.session import SMALL_ARROW_BATCHES, set_unless_set
+from sparkmart.session import SMALL_ARROW_BATCHES, set_unless_set, size_shuffles
 from sparkmart.sources.tables import read_table
 
 
@@ -72,8 +75,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each stage's result is written to the shared folder and read again, so a lost executor never repeats earlier ones.
     """
+    size_shuffles(spark, sf_dir)
     *preparations, (last_name, pack) = STAGES
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in preparations:
         docs = materialized(stage(spark, docs, sf_dir), name)
     return materialized(pack(spark, docs, sf_dir, output), last_name)
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))
