@@ -145,7 +145,7 @@ def audit_models(
         return run_suite(audit, model, models[model], suites[model]).select(F.lit(model).alias("model"), "*")
 
     results = concurrently(audit.warehouse.spark, run, SUITES)
-    stored = audit.replace("test_results", union_all(list(results.values())).coalesce(1))
+    stored = audit.replace("test_results", union_all(list(results.values())).coalesce(1)).coalesce(1)
     log_summary(stored)
     return stored
 

@@ -12,7 +12,7 @@ from sparkmart.operators.joins import join_lookup, join_null_safe, union_all
 from sparkmart.operators.keys import audit_foreign_key, repeated_keys
 from sparkmart.operators.ordering import middle_values
 from sparkmart.quality import rules
-from sparkmart.quality.suite import rows_checked, run_suite
+from sparkmart.quality.suite import counted, run_suite
 from sparkmart.scratch import materialized
 from sparkmart.session import concurrently
 from sparkmart.sources.tables import LOAD_ID, read_table
@@ -49,11 +49,12 @@ def check_lineitem_rules(
     spark: SparkSession, data_dir: str, output: str | None = None, target: str = "dev"
 ) -> DataFrame:
     """Run row rules with conditions, strict bounds and severities on the line items, and store the failing rows."""
-    items = read_table(spark, data_dir, "lineitem")
+    items, checked = counted(read_table(spark, data_dir, "lineitem"), [rule.where for rule in LINEITEM_RULES])
     with open_target(spark, output, target).draft() as audit:
         results = run_suite(audit, "lineitem", items, LINEITEM_RULES)
-    counted = results.join(rows_checked(items, LINEITEM_RULES), "test_id")
-    return counted.select("test_id", "severity", "checked", "failures", "status")
+    by_test = F.map_from_arrays(F.lit([rule.test_id for rule in LINEITEM_RULES]), F.lit(checked()))
+    results = results.withColumn("checked", by_test[F.col("test_id")].cast("bigint"))
+    return results.select("test_id", "severity", "checked", "failures", "status")
 
 
 def find_duplicate_keys(

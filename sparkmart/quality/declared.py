@@ -1,5 +1,6 @@
 """Run data tests that are declared as the rows of a table, so that a new test needs no code change."""
 
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import DataFrame, Row
@@ -8,7 +9,7 @@ from pyspark.sql.types import NumericType, StringType, StructType
 from sparkmart.functions.columns import quoted, sql_literal
 from sparkmart.operators.joins import union_all
 from sparkmart.quality import rules
-from sparkmart.quality.suite import failing_rows, rows_checked, suite_results
+from sparkmart.quality.suite import rows_checked, suite_results
 from sparkmart.sources.warehouse import Draft
 
 # This many rules share a scan; longer lists take several, which keeps each plan small.
@@ -55,9 +56,8 @@ def run_declared(
     runnable = filter(None, (compile_rule(row, rows.schema, group_column) for row in declared.toLocalIterator()))
     results = []
     while (suite := list(islice(runnable, rules_per_scan))) or not results:
-        store = audit.append if results else audit.replace
-        failures = store(f"{name}_failures", failing_rows(rows, suite))
-        results.append(suite_results(failures, suite).join(rows_checked(rows, suite), "test_id"))
+        store = partial(audit.append if results else audit.replace, f"{name}_failures")
+        results.append(suite_results(store, rows, suite).join(rows_checked(rows, suite), "test_id"))
     return (
         declared.selectExpr("rule_id", "string(rule_id) as test_id")
         .join(union_all(results), "test_id", "left")

@@ -1,13 +1,14 @@
 """Run a list of rules against a table in as few scans as possible, and keep the failing rows.
 
 All row rules share one scan and all table rules one aggregation, however many there are. Failures
-are counted from the stored rows, so a test's count and its evidence can't disagree.
+are counted as they are stored, so a test's count and its evidence can't disagree.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sparkmart.functions.columns import sql_literal
@@ -19,7 +20,7 @@ from sparkmart.sources.warehouse import Draft
 
 def run_suite(audit: Draft, name: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Store the failing rows as ``<name>_failures``, in place of the last run's, and return ``suite_results``."""
-    return suite_results(audit.replace(f"{name}_failures", failing_rows(rows, rules)), rules)
+    return suite_results(partial(audit.replace, f"{name}_failures"), rows, rules)
 
 
 def failing_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -53,16 +54,24 @@ def row_failures(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     return rows.where(any_broken).selectExpr(f"explode(array({verdicts})) test_id", "*").where("test_id is not null")
 
 
-def suite_results(failures: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per rule: ``test_id``, ``severity``, ``failures``, and a ``status`` of ``pass``, ``warn`` or ``fail``."""
-    declared = [(rule.test_id, rule.severity, 0) for rule in rules]
-    tests = literal_table(failures.sparkSession, declared, "test_id string, severity string, failures bigint")
-    return (
-        union_all([tests, failures.selectExpr("test_id", "1L as failures")])
-        .groupBy("test_id")
-        .agg(F.expr("if(bool_or(severity = 'warn'), 'warn', 'error') as severity"), F.sum("failures").alias("failures"))
-        .selectExpr("*", "case when failures = 0 then 'pass' when severity = 'warn' then 'warn' else 'fail' end status")
-    )
+def suite_results(store: Callable[[DataFrame], object], rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Hand the failing rows to ``store``, which must write them, and count them on the way.
+
+    Returns per rule: ``test_id``, ``severity``, ``failures``, and a ``status`` of ``pass``, ``warn`` or ``fail``.
+    """
+    failures, counts = counted(failing_rows(rows, rules), [f"test_id = {sql_literal(rule.test_id)}" for rule in rules])
+    store(failures)
+    results = [
+        (rule.test_id, rule.severity, count, "pass" if not count else "warn" if rule.severity == "warn" else "fail")
+        for rule, count in zip(rules, counts(), strict=True)
+    ]
+    return literal_table(rows.sparkSession, results, "test_id string, severity string, failures bigint, status string")
+
+
+def counted(rows: DataFrame, conditions: Sequence[str]) -> tuple[DataFrame, Callable[[], list[int]]]:
+    """The rows, and a function that tells after one action on them how many met each SQL condition."""
+    seen, counts = Observation(), ", ".join(f"count_if({condition})" for condition in conditions)
+    return rows.observe(seen, F.count("*"), F.expr(f"array({counts}) as counts")), lambda: seen.get["counts"]
 
 
 def rows_checked(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -5,6 +5,8 @@ the next one finds a response either in both or in neither.
 """
 
 import logging
+from functools import partial
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +18,7 @@ from sparkmart.operators.joins import join_lookup
 from sparkmart.operators.latest import not_seen_before
 from sparkmart.operators.tuning import computed_once, spread_small_input
 from sparkmart.scratch import materialized, output_folder
+from sparkmart.session import concurrently
 from sparkmart.sources.archive import write_archives
 from sparkmart.sources.responses import accepted, raw_rows, rejected, with_outcome
 from sparkmart.sources.tables import DECLARED_SCHEMAS, read_table
@@ -66,8 +69,9 @@ class Loader:
         """Land, archive and load the new responses. Returns every response's logged ``reason`` and ``records``."""
         with self.warehouse.draft() as draft:
             landed = land(unhandled(draft, responses))
-            write_archives(accepted(landed), self.archive_folder)
-            append_responses(draft, landed)
+            # The rows are written while the archive is, but join the raw table only once it is complete.
+            archive = partial(write_archives, accepted(landed), self.archive_folder)
+            concurrently(self.warehouse.spark, call, [archive, partial(append_responses, draft, landed)])
         return draft.read(RESPONSE_LOG).join(responses.select("response_id"), "response_id", "left_semi")
 
     def catch_up(self, responses: DataFrame, max_loads: int | None = None) -> LoadCounts:

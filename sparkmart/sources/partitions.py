@@ -14,10 +14,12 @@ from pyspark.sql.types import StructField, StructType
 from sparkmart.filesystem import FileSystem
 from sparkmart.functions.columns import quoted
 from sparkmart.operators.joins import union_all
+from sparkmart.session import session_defaults
 
 _PLAIN = "[0-9A-Za-z.-]{1,100}"
 _SHARED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _OTHER_VALUE = "_other_value"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def write_partitions(rows: DataFrame, folder: str, column: str) -> list[str]:
@@ -41,7 +43,9 @@ def read_partitions(spark: SparkSession, base: str, paths: Sequence[str], schema
     unpartitioned = sorted(set(paths) - {*named, *shared})
     scans = []
     if named:
-        scans.append(spark.read.schema(schema).option("basePath", base).parquet(*named))
+        # Spark would otherwise list the folders with a task for each.
+        with session_defaults(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+            scans.append(spark.read.schema(schema).option("basePath", base).parquet(*named))
     if shared:
         stored = [StructField(_OTHER_VALUE, field.dataType) if field.name == column else field for field in schema]
         scans.append(spark.read.schema(StructType(stored)).parquet(*shared).toDF(*schema.names))

@@ -183,15 +183,7 @@ class Draft:
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows without rewriting earlier ones, widen the table by their new columns, and return them."""
-        if table not in self:
-            return self.replace(table, rows)
-        entry = self.tables[table]
-        if entry["upserts"]:
-            raise ValueError(f"{table!r} is kept by upserts, which would hide appended rows")
-        schema = widen_schema(self._schema(table), rows.schema)
-        parts = self._write(table, rows)
-        self.tables[table] = entry | {"schema": schema.jsonValue(), "parts": entry["parts"] + parts}
-        return self._scan(table, parts, rows.schema)
+        return self._scan(table, self._add_parts(table, rows), rows.schema)
 
     def drop(self, table: str) -> None:
         """Stop listing a table, if there is one. Its files stay."""
@@ -221,7 +213,7 @@ class Draft:
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         """``append`` to several tables side by side."""
-        concurrently(self.warehouse.spark, lambda table: self.append(table, tables[table]), tables)
+        concurrently(self.warehouse.spark, lambda table: self._add_parts(table, tables[table]), tables)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None) -> None:
         """Replace all stored rows of each key in ``rows``, writing nothing but the changes.
@@ -245,6 +237,15 @@ class Draft:
         if len(upserts) >= MAX_PENDING_UPSERTS:
             self._merge_upserts(table)
 
+    def _add_parts(self, table: str, rows: DataFrame) -> list[str]:
+        entry = self.tables.get(table, {"parts": [], "upserts": []})
+        if entry["upserts"]:
+            raise ValueError(f"{table!r} is kept by upserts, which would hide appended rows")
+        schema = widen_schema(self._schema(table), rows.schema) if table in self else rows.schema
+        parts = self._write(table, rows)
+        self.tables[table] = entry | {"schema": schema.jsonValue(), "parts": entry["parts"] + parts}
+        return parts
+
     def _merge_upserts(self, table: str) -> None:
         entry = self.tables[table]
         if self._bytes(entry["upserts"]) >= REWRITE_SHARE * self._bytes(entry["parts"]):

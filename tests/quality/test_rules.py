@@ -1,4 +1,5 @@
 import statistics
+from collections import Counter
 
 import pytest
 
@@ -19,7 +20,11 @@ def rows(spark):
 
 def count_failures(rows, suite) -> list[int]:
     numbered = [rule.named(f"{number:03d}") for number, rule in enumerate(suite)]
-    return [count for _, count in tuples(suite_results(failing_rows(rows, numbered), numbered), "test_id", "failures")]
+    stored = Counter()
+    results = suite_results(lambda failures: stored.update(row.test_id for row in failures.collect()), rows, numbered)
+    counts = dict(tuples(results, "test_id", "failures"))
+    assert Counter(counts) == stored
+    return list(counts.values())
 
 
 def test_every_kind_of_rule_can_pass_and_fail(spark, rows):

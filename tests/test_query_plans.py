@@ -124,7 +124,12 @@ def test_only_a_short_list_of_values_becomes_a_filter(spark, explain, max_listed
 
 
 @pytest.mark.parametrize(
-    ("job", "table"), [("exact_price_statistics", "lineitem"), ("score_with_lexicons", "breed_raw")]
+    ("job", "table"),
+    [
+        ("exact_price_statistics", "lineitem"),
+        ("check_lineitem_rules", "lineitem"),
+        ("score_with_lexicons", "breed_raw"),
+    ],
 )
 def test_the_large_table_is_scanned_once(plan_of, explain, writes, job, table):
     plans = plan_of(job) + "".join(map(explain, writes.values()))
