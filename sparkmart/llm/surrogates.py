@@ -132,9 +132,12 @@ def _proposals(entities: DataFrame, digest: str, attempt: int) -> DataFrame:
 
     own_part = F.when(kind == "email", F.substring_index(value, "@", 1)).otherwise(value)
     filler = F.when(kind == "surname", ("an" * extra)[:extra]).otherwise("0" * extra)
-    seeded = entities.withColumns({"seed": keyed(kind, F.lit(attempt), value), "model": F.concat(own_part, filler)})
-    is_hex = kind.isin("ipv6", "secret") & value.rlike(r"\A[\p{XDigit}:-]+\z")
-    seeded = seeded.withColumn("scrambled", _scrambled(F.col("model"), seed, is_hex))
+    inputs = {
+        "model": F.concat(own_part, filler),
+        "seed": keyed(kind, F.lit(attempt), value),
+        "is_hex": kind.isin("ipv6", "secret") & value.rlike(r"\A[\p{XDigit}:-]+\z"),
+    }
+    seeded = entities.withColumns(inputs).withColumn("scrambled", _scrambled(*map(F.col, inputs)))
 
     # A domain's surrogate depends on the domain alone, so that colleagues stay colleagues. Its last label stays.
     domain, suffix = (F.regexp_extract(value, r"(@.*)(\.[^.]*)\z", group) for group in (1, 2))
