@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from sparkmart.functions.columns import quoted, sql_literal
 from sparkmart.scratch import is_stored_within
 
+# A lookup is broadcast if its files are within the first size, and its rows within the second once they are decoded.
 MAX_BROADCAST_BYTES = 8 * 2**20
+MAX_DECODED_BYTES = 64 * 2**20
 
 # A hot key gets a task for every so many of its rows.
 ROWS_PER_TASK = 200_000
@@ -33,10 +35,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``join_null_safe``, where one key may hold a large share of ``rows``. ``lookup`` is read from files.
 
-    If these are small it is broadcast. Otherwise each hot key is salted: its rows are dealt out to
+    If it is small it is broadcast. Otherwise each hot key is salted: its rows are dealt out to
     several tasks, which all get its part of the lookup. ``rows`` is then read twice.
     """
-    if is_stored_within(lookup, MAX_BROADCAST_BYTES):
+    if is_stored_within(lookup, MAX_BROADCAST_BYTES) and _decoded_bytes(lookup) <= MAX_DECODED_BYTES:
         return join_null_safe(rows, F.broadcast(lookup), key, how)
     shares = rows.groupBy(*key).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_tasks"))
     hot = F.broadcast(shares.where("_tasks > 1").orderBy(F.desc("_tasks"), *key).limit(MAX_SALTED_KEYS))
@@ -62,3 +64,8 @@ def where_listed(rows: DataFrame, values: DataFrame, max_listed: int = MAX_LISTE
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     """Stack tables by column name; columns that a table lacks are null in its rows."""
     return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)
+
+
+def _decoded_bytes(small: DataFrame) -> int:
+    """About what the rows take in memory. Compression and dictionaries can make that any multiple of their files."""
+    return small.coalesce(1).selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0]

@@ -38,3 +38,11 @@ def test_salting_spreads_even_exact_copies_over_tasks(rows, lookup, salting):
 def test_a_lookup_of_unknown_size_is_never_broadcast_unchecked(spark, rows, capsys):
     joins.join_lookup(rows, spark.range(3).toDF("key"), ["key"]).explain()
     assert "_salt" in capsys.readouterr().out
+
+
+def test_a_lookup_that_is_small_only_in_its_files_is_not_broadcast(spark, configure, monkeypatch, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_DECODED_BYTES", 500_000)
+    lookup = materialized(spark.range(100).selectExpr("id", "repeat('x', 10000) as note"), "lookup")
+    joins.join_lookup(spark.range(10), lookup, ["id"]).explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
