@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.functions.keywords import Keywords
 from sparkmart.jobs import Job, all_jobs
-from sparkmart.models.release import current_views
+from sparkmart.models.release import create_views
 from sparkmart.session import get_session, size_shuffles
 from sparkmart.sources.warehouse import Warehouse
 
@@ -72,10 +72,7 @@ def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
 
     A target with models also has the views staging and scores. A stored table named staging takes that view's place.
     """
-    published = Warehouse(spark, warehouse)
-    for name, rows in current_views(published.draft()).items():
-        rows.createOrReplaceTempView(name)
-    published.create_views()
+    create_views(Warehouse(spark, warehouse))
     return spark.sql(statement)
 
 

@@ -15,14 +15,14 @@ from sparkmart.models.marts import MARTS
 from sparkmart.models.scores import build_scores, with_scores
 from sparkmart.models.staging import STAGING_COLUMNS, build_staging, clean_rows
 from sparkmart.operators.joins import join_null_safe, union_all
-from sparkmart.operators.latest import newer_than_stored
+from sparkmart.operators.latest import latest_per_key, newer_than_stored
 from sparkmart.operators.tuning import computed_once
 from sparkmart.quality.report import ReleaseBlocked, enforce, log_summary
 from sparkmart.quality.suite import run_suite
 from sparkmart.scratch import materialized
 from sparkmart.session import concurrently
 from sparkmart.sources.tables import RAW_COLUMNS, RECENCY, has_table, literal_table, read_table
-from sparkmart.sources.warehouse import Draft
+from sparkmart.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ def derive_models(staging: DataFrame) -> dict[str, DataFrame]:
 
 def scored_staging(raw: DataFrame) -> DataFrame:
     """The staging model with the score columns, from which every other model follows cheaply."""
-    return _scored(build_staging(raw))
+    return _scored(build_staging(raw), from_increment=False)
 
 
 def write_models(draft: Draft, data_dir: str) -> None:
@@ -83,7 +83,7 @@ def stored_models(target: Draft) -> dict[str, DataFrame]:
 
 
 def current_views(target: Draft) -> dict[str, DataFrame]:
-    """The views ``staging`` and ``scores``, which also show what the raw table has gained since the last build."""
+    """The views ``staging`` and ``scores`` over the raw table as it is now and the increments."""
     spark = target.warehouse.spark
     built = target.read(BUILT) if BUILT in target else None
     data_dir = target.read(SOURCE).first().data_dir if SOURCE in target else None
@@ -92,9 +92,18 @@ def current_views(target: Draft) -> dict[str, DataFrame]:
     raw = read_table(spark, data_dir, "breed_raw")
     if built is None:
         return _views(build_staging(raw))
-    changes = staged_changes(raw, built).drop("previous")
-    unchanged = join_null_safe(built.select(*STAGING_COLUMNS), changes.select("breed_id"), ["breed_id"], "left_anti")
-    return _views(unchanged.unionByName(changes))
+    # A built row stands while it is the current raw row, even against a full tie, or if no raw table gave it.
+    current = latest_per_key(raw.selectExpr("id as breed_id", *RECENCY, "true as is_current"), ["breed_id"], RECENCY)
+    standing = join_null_safe(built, current, ["breed_id", *RECENCY], "left").where("is_current or from_increment")
+    candidates = union_all([standing.selectExpr(*STAGING_COLUMNS, "true as is_built"), build_staging(raw)])
+    return _views(latest_per_key(candidates, ["breed_id"], [*RECENCY, "is_built"]))
+
+
+def create_views(warehouse: Warehouse) -> None:
+    """Let Spark SQL select from a warehouse's views and tables. A stored table ``staging`` takes that view's place."""
+    for name, rows in current_views(warehouse.draft()).items():
+        rows.createOrReplaceTempView(name)
+    warehouse.create_views()
 
 
 def staged_changes(raw: DataFrame, stored: DataFrame) -> DataFrame:
@@ -105,7 +114,7 @@ def staged_changes(raw: DataFrame, stored: DataFrame) -> DataFrame:
 
 def refresh_models(draft: Draft, raw: DataFrame) -> DataFrame:
     """Replace the rows of just those breeds for which ``raw`` has a newer row, and return their ids."""
-    changes = materialized(_scored(staged_changes(raw, draft.read(BUILT))), "changes")
+    changes = materialized(_scored(staged_changes(raw, draft.read(BUILT)), from_increment=True), "changes")
     replace_breeds(draft, changes)
     return changes.select("breed_id")
 
@@ -172,9 +181,9 @@ def _views(staging: DataFrame) -> dict[str, DataFrame]:
     return {"staging": staging.select(*STAGING_COLUMNS), "scores": build_scores(staging)}
 
 
-def _scored(staging: DataFrame) -> DataFrame:
+def _scored(staging: DataFrame, from_increment: bool) -> DataFrame:
     # Fused into one generated method, the two steps would be too long for the JVM to compile.
-    return with_scores(computed_once(staging, *STAGING_COLUMNS))
+    return with_scores(computed_once(staging, *STAGING_COLUMNS)).withColumn("from_increment", F.lit(from_increment))
 
 
 def _source(draft: Draft, data_dir: str) -> DataFrame:

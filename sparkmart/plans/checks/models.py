@@ -1,5 +1,6 @@
 """Test the models. Each job stores its failing rows in ``<name>_failures``, in place of the last run's.
 
+A model is built from the raw table in ``data_dir`` or, if that folder is a target, tested as it is stored there.
 ``select`` is a pattern such as ``breed_id.*``, which limits a run to the tests whose names match it.
 """
 
@@ -9,7 +10,7 @@ from fnmatch import fnmatchcase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.models.breeds import read_breeds, read_staging
+from sparkmart.models.breeds import has_marts, read_breeds, read_staging
 from sparkmart.models.expectations import (
     PLAUSIBLE,
     PLAUSIBLE_MEAN_LIFE_SPAN,
@@ -27,7 +28,7 @@ from sparkmart.quality.rules import between
 from sparkmart.quality.suite import row_failures, run_suite
 from sparkmart.scratch import materialized
 from sparkmart.sources.tables import LOAD_ID, read_table
-from sparkmart.sources.warehouse import open_target
+from sparkmart.sources.warehouse import Warehouse, open_target
 
 
 def validate_staging(
@@ -123,13 +124,19 @@ def check_group_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def _validate(
     spark: SparkSession, data_dir: str, output: str | None, target: str, model: str, select: str
 ) -> DataFrame:
-    models = derive_models(read_staging(spark, data_dir))
-    if model in MARTS:
-        # Their tests need only the keys of the model that they compare with, and these are the raw table's ids.
-        keys = read_table(spark, data_dir, "breed_raw").selectExpr("id as breed_id").distinct()
-        models["staging" if model == "dim_breed" else "dim_breed"] = materialized(keys, "keys")
+    is_target = has_marts(spark, data_dir)
+    models = stored_models(Warehouse(spark, data_dir).draft()) if is_target else _built_for(spark, data_dir, model)
     suite = [rule for rule in SUITES[model](models) if fnmatchcase(rule.test_id, select)]
     if not suite:
         raise ValueError(f"no test of {model} matches {select!r}")
     with open_target(spark, output, target).draft() as audit:
-        return run_suite(audit, model, materialized(models[model], model), suite)
+        return run_suite(audit, model, models[model], suite)
+
+
+def _built_for(spark: SparkSession, data_dir: str, model: str) -> dict[str, DataFrame]:
+    """One model, and for a mart the keys of the model that its tests compare with. These are the raw table's ids."""
+    models = {model: materialized(derive_models(read_staging(spark, data_dir))[model], model)}
+    if model in MARTS:
+        keys = read_table(spark, data_dir, "breed_raw").selectExpr("id as breed_id").distinct()
+        models["staging" if model == "dim_breed" else "dim_breed"] = materialized(keys, "keys")
+    return models

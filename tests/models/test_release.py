@@ -159,6 +159,7 @@ def test_a_mart_that_was_damaged_after_its_release_fails_its_tests(spark, tmp_pa
         ("fact_breed_metrics", "breed_id.relationships", 1, "fail"),
         ("fact_breed_metrics", "table.equal_rowcount", 1, "fail"),
     ]
+    assert main(["validate_fact_metrics", prod.folder]) == 1
     assert main(["validate_published_target", output, "--target", "dev"]) == 2
 
 
@@ -179,6 +180,14 @@ def test_a_new_session_finds_views_that_follow_the_raw_table_and_so_the_stale_ma
     ]
 
 
+def test_the_views_keep_increments_and_drop_what_the_raw_table_has_lost(spark, tmp_path, increments, output):
+    rows, both, _ = increments
+    refresh_marts_incrementally(spark, both, output)
+    write_tables(tmp_path / "both", breed_raw=[*rows[:2], raw_row(2, load="0")])
+    versions = sql(spark.newSession(), f"{output}/dev", "select breed_id, _dlt_load_id from staging")
+    assert tuples(versions) == [(None, "3"), (1, "3"), (2, "0"), (4, "1")]
+
+
 def test_a_retraction_that_stopped_halfway_is_completed_and_can_be_repeated(spark, tmp_path, output, crash_once):
     kept = [raw_row(None, "1"), raw_row(1, "1"), raw_row(3, "3"), raw_row(4, "2.0")]
     bad = [raw_row(number, "2", temperament="Fierce") for number in (None, 1, 1, 2, 3)]
