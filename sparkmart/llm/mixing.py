@@ -100,7 +100,7 @@ def _key(recipe: Recipe) -> Column:
 def _budgets_and_places(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
     """Each source's budget, and each document with the words that come ``before`` it in its source."""
     size = F.coalesce(F.regexp_count(text_column(), F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
-    sized = docs.select("doc_id", _source(), _key(recipe), size).toDF("doc_id", "source", "key", "size")
+    sized = docs.select(row_key()["doc_id"], _source(), _key(recipe), size).toDF("doc_id", "source", "key", "size")
     # Ordering by origin as well lets a slice end among the copies of a row that is repeated very often.
     sized = materialized(sized.withColumn("origin", F.spark_partition_id()), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))

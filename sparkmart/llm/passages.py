@@ -6,7 +6,7 @@ are formed by content, and a document visits just those that can give it a long
 1. A window's *anchor* is its short phrase with the least hash, and consecutive windows with one anchor are a *piece*.
    Equal windows have equal anchors, so all matches for a piece lie among the pieces with its anchor.
 2. Counting the anchors settles most pieces without moving text. A piece whose anchor is unique has no long factor.
-   If all pieces with an anchor are equal, each is a single factor.
+   If all pieces with an anchor also have the same 64-bit digest, each is a single factor.
 3. The other pieces are gathered by anchor into reference blocks, indexed, and factored word by word.
 4. Only literals travel back, because a piece with a literal has no copy. All other windows of a piece with a shared
    anchor lie in long factors, and overlapping factors chain into the duplicate spans.
@@ -17,7 +17,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,9 +131,11 @@ def _spell_pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         yield _placed(batch, words, first, windows, {"anchor": anchors, "words": spelled})
 
         if len(first := ranges(starts[crowded], (ends - starts)[crowded])):
-            anchors = window_hashes(words.hashes(), window)[first].view(np.int64)
-            digests = pa.array([xxhash.xxh3_64_hexdigest(phrase).encode() for phrase in words.phrases(first, window)])
-            yield _placed(batch, words, first, 1, {"anchor": anchors, "words": digests})
+            # Two different hashes of the window serve as its anchor and, in hexadecimal, as its only word.
+            hashes = words.hashes()
+            anchors, digests = (window_hashes(some, window)[first].view(np.int64) for some in (hashes, mixed(~hashes)))
+            spelled = pa.array(np.frombuffer(digests.tobytes().hex().encode(), "S16"))
+            yield _placed(batch, words, first, 1, {"anchor": anchors, "words": spelled})
 
 
 def _placed(batch: pa.RecordBatch, words: Words, first: np.ndarray, windows, columns: dict) -> pa.RecordBatch:

@@ -1,8 +1,13 @@
 """The jobs and the pipeline, on sample, odd and empty tables."""
 
+import re
+import struct
+import zlib
 from collections import Counter
 
 import pytest
+import xxhash
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from sparkmart.cli import main
@@ -45,6 +50,22 @@ def test_job_returns_what_its_sql_states(spark, sample_dir, name):
     assert_as_specified(JOBS[name](spark, sample_dir), sample_dir, name)
 
 
+def test_checksums_and_fingerprints_are_reported_unsigned(spark, odd_dir):
+    (end_only,) = jobs.pack_tokens(spark, odd_dir).where("doc_id = 9001").collect()
+    assert (end_only.n_tokens, end_only.ids_crc32) == (1, zlib.crc32(struct.pack("<I", 1)))
+    fingerprints = dict(tuples(jobs.group_near_duplicates(spark, odd_dir), "doc_id", "fingerprint"))
+    assert (fingerprints[9001], fingerprints[-(2**63)]) == ("0" * 16, xxhash.xxh64_hexdigest(b"one", 42))
+
+
+@pytest.mark.parametrize("name", ["plan_source_mix", "judge_urls", "pseudonymize_documents"])
+def test_no_step_of_these_jobs_runs_python_or_pairs_all_rows(spark, tiny_dir, monkeypatch, capsys, name):
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: writer._df.explain() or write(writer, path))
+    materialized(JOBS[name](spark, tiny_dir), name)
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") > 2 and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     data_dir = write_tables(spark, tmp_path)
     counts = concurrently(spark, lambda job: len(job(spark, data_dir).collect()), [corpus_pipeline.run, *JOBS.values()])
