@@ -26,6 +26,9 @@ MAX_DISTANCE = 8
 _BUCKET = ["start", "mask", "bits"]
 _ROWS_AT_ONCE = 4096
 
+# The average bucket starts so many times below the limit, which leaves only true clusters to be split.
+_HEADROOM = 4
+
 
 def near_links(fingerprints: DataFrame, max_distance: int, max_bucket: int = 512) -> DataFrame:
     """Links from ``left`` to ``right`` that connect whatever chains of near fingerprints do, without listing all pairs.
@@ -37,9 +40,8 @@ def near_links(fingerprints: DataFrame, max_distance: int, max_bucket: int = 512
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}, and max_bucket at least 2 to that power")
     segments = np.array_split(np.arange(64), max_distance + 1)
     first_buckets = (
-        F.struct(F.lit(start).alias("start"), F.lit(_mask([*segment, *half])).cast("bigint").alias("mask"))
-        for start, segment in enumerate(segments)
-        for half in np.array_split(segments[(start + 1) % len(segments)], 2)
+        F.expr(f"struct({start} as start, {mask}L as mask)")
+        for start, mask in _first_masks(segments, buckets_wanted=_HEADROOM * fingerprints.count() / max_bucket)
     )
     members = fingerprints.select("fingerprint", F.inline(F.array(*first_buckets)))
 
@@ -69,6 +71,18 @@ def _mask(bits) -> int:
     return int(np.uint64(sum(1 << int(bit) for bit in set(bits))).view(np.int64))
 
 
+def _first_masks(segments: list[np.ndarray], buckets_wanted: float) -> list[tuple[int, int]]:
+    """Each start with its segment and either half of the next, and with further bits if these make too few buckets."""
+    masks = [
+        (start, _mask([*segment, *half]))
+        for start, segment in enumerate(segments)
+        for half in np.array_split(segments[(start + 1) % len(segments)], 2)
+    ]
+    while 2 ** min((mask % 2**64).bit_count() for _, mask in masks) < buckets_wanted:
+        masks = [(start, finer) for start, mask in masks for finer in _finer(mask, len(segments) - 1)]
+    return masks
+
+
 def _finer(mask: int, max_distance: int) -> list[int]:
     """Deal the other bits into more parts than there can be differences. One part is then equal as well."""
     others = [bit for bit in range(64) if not mask >> bit & 1]

@@ -40,8 +40,13 @@ def groups(nodes, links) -> dict:
     return group_of
 
 
-@pytest.mark.parametrize(("max_distance", "max_bucket"), [(3, 512), (3, 16), (0, 8), (1, 512), (6, 512)])
-def test_links_connect_what_all_near_pairs_do(spark, many_tasks, max_distance, max_bucket):
+@pytest.mark.parametrize(
+    ("max_distance", "max_bucket", "headroom"),
+    [(3, 512, 4), (3, 16, 4), (3, 512, 10**8), (0, 8, 4), (1, 512, 4), (6, 512, 4)],
+)
+def test_links_connect_what_all_near_pairs_do(spark, many_tasks, monkeypatch, max_distance, max_bucket, headroom):
+    # A vast headroom gives these few fingerprints the buckets that billions would get.
+    monkeypatch.setattr("sparkmart.llm.pigeonring._HEADROOM", headroom)
     draw = random.Random(max_distance)
 
     def flipped(value: int, count: int, bits=range(64)) -> int:
