@@ -67,7 +67,8 @@ class Words:
         spaced = np.frombuffer(self.data, np.uint8)[kept]
         starts = offsets(self.ends - self.starts + 1)
         spaced[starts[1:] - 1] = ord(" ")
-        return map(spaced.tobytes().__getitem__, map(slice, starts[first].data, (starts[first + length] - 1).data))
+        joined = spaced.tobytes()
+        return (joined[start:end] for start, end in zip(starts[first].data, (starts[first + length] - 1).data))
 
     def covered(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Whether each word lies in any of the half-open ranges."""
