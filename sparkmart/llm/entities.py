@@ -19,10 +19,18 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Αθανάσιος Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης",
 }
 
-# Forms of address, and the endings by which Russian and Greek surnames show gender. Both stay in the text.
+# Forms of address, the particles before surnames, and the endings by which Russian and Greek surnames show gender.
+# All of these stay in the text.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra"
+PARTICLES = "da de del della den der di du la van von"
 SURNAME_ENDINGS = "ова ева ёва ина ская ов ев ёв ин ский ος ου ης ας η α"
 
+# Words for kinds of street, which stay too.
+ENGLISH_STREETS = "Avenue Ave Boulevard Blvd Lane Road Rd Street St"
+FRENCH_STREETS = "allée avenue boulevard chemin impasse quai rue"
+GERMAN_STREETS = "allee gasse straße strasse"
+SPANISH_STREETS = "Avenida Calle Paseo"
+
 
 class Kind(NamedTuple):
     """How a kind of entity is written: a ``lead`` that says nothing about anyone, and the ``value`` that does."""
@@ -31,40 +39,79 @@ class Kind(NamedTuple):
     value: str
 
 
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
-_TITLE = rf"(?:{'|'.join(TITLES.split())})\.?"
-_CAPITAL = r"[\p{Lu}&&[\p{IsLatin}\p{IsCyrillic}\p{IsGreek}]]"
-_SURNAME = rf"(?:[OD]['’]|Ma?c)?{_CAPITAL}\p{{Ll}}{{1,40}}(?:-{_CAPITAL}\p{{Ll}}{{1,40}})?"
-_OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+def _any_of(*lists: str) -> str:
+    return f"(?:{'|'.join(' '.join(lists).split())})"
+
+
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+_SECRET_LEAD = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:=|:(?= ?\S{0,200}\d)) ?["']?"""
+_OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+
+_GIVEN = _any_of(*GIVEN_NAMES.values())
+_TITLE = rf"{_any_of(TITLES)}\.?"
+_PARTICLE_OR_INITIAL = rf"(?:{_any_of(PARTICLES)} |\p{{Lu}}\. )"
+_CAPITAL = r"[\p{Lu}&&[\p{IsLatin}\p{IsCyrillic}\p{IsGreek}]]"
+_NAME = rf"(?:[OD]['’]|Ma?c)?{_CAPITAL}\p{{Ll}}{{1,40}}+(?:-{_CAPITAL}\p{{Ll}}{{1,40}}+)?"
+
+# A name must not run into the next mention, whose rest would then be missed.
+_SURNAME = rf"{_PARTICLE_OR_INITIAL}{{0,2}}(?!{_SECRET_LEAD}){_NAME}(?![\w.%+-]{{0,127}}@)"
+_SURNAMES = rf"{_SURNAME}(?: (?!(?:{_TITLE}|{_GIVEN}){_WORD_END}){_SURNAME})?"
+
+_HOUSE = r"[1-9]\d{0,4}+[a-z]?"
+_ADDRESSES = (
+    rf"{_HOUSE} (?:{_NAME} ){{1,3}}{_any_of(ENGLISH_STREETS)}",
+    rf"{_HOUSE},? {_any_of(FRENCH_STREETS)} {_SURNAMES}",
+    rf"{_CAPITAL}\p{{Ll}}{{2,40}}{_any_of(GERMAN_STREETS)} {_HOUSE}",
+    rf"{_any_of(SPANISH_STREETS)} {_SURNAMES},? {_HOUSE}",
+)
+STREET_WORD = (
+    f"(?:{_WORD_START}{_any_of(ENGLISH_STREETS, FRENCH_STREETS, SPANISH_STREETS, PARTICLES)}"
+    f"|{_any_of(GERMAN_STREETS)}){_WORD_END}"
+)
 
 # Where several kinds fit, the first counts.
 KINDS = {
-    "secret": Kind(
-        r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:=|:(?= ?\S{0,200}\d)) ?["']?""",
-        r"""(?=[^\s"']{0,200}[A-Za-z0-9])[^\s"']{6,}+""",
-    ),
+    "secret": Kind(_SECRET_LEAD, r"""(?=[^\s"']{0,200}[A-Za-z0-9])[^\s"']{6,}+"""),
     "email": Kind("", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
     "access_key": Kind(r"(?:AKIA|ASIA|gh[pousr]_)", r"[A-Za-z0-9]{16,}+"),
     "card": Kind("", r"(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})(?!\d)"),
     "iban": Kind("", rf"[A-Z]{{2}}\d\d(?: ?[A-Z\d]{{4}}){{3,7}}(?: ?\d{{1,3}})?{_WORD_END}"),
     "ipv4": Kind("", rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"),
     "ipv6": Kind("", rf"\p{{XDigit}}{{1,4}}+(?::\p{{XDigit}}{{1,4}}){{7}}{_WORD_END}"),
+    "mac": Kind("", rf"\p{{XDigit}}{{2}}(?::\p{{XDigit}}{{2}}){{5}}{_WORD_END}"),
     "social_security": Kind("", r"\d{3}-\d\d-\d{4}(?!\d)"),
     "phone": Kind(
         r"(?:\+\d{1,3}(?:[ .-]|(?=\())|\+)?",
         r"(?:(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)"
         r"|(?=[\d(])(?<=\+|\+\d{1,3}[ .-])(?:\(\d{1,4}\) ?)?\d(?:[ -]?\d){6,13}(?!\.?\d))",
     ),
-    "person": Kind("", rf"(?=\p{{Lu}}\p{{Ll}})(?:(?:(?:{_TITLE}|{_GIVEN}) ){{1,4}}{_SURNAME}|{_GIVEN}){_WORD_END}"),
+    "address": Kind("", rf"(?=[\d\p{{Lu}}])(?:{'|'.join(_ADDRESSES)}){_WORD_END}(?!(?<=\d)(?:[.-]\d| \d{{4}} \d))"),
+    "person": Kind("", rf"(?=\p{{Lu}}\p{{Ll}})(?:(?:(?:{_TITLE}|{_GIVEN}) ){{1,4}}{_SURNAMES}|{_GIVEN}){_WORD_END}"),
 }
 
-MENTION = f"{_WORD_START}(?:{'|'.join(lead + value for lead, value in KINDS.values())})"
+_MENTION = f"{_WORD_START}(?:{'|'.join(lead + value for lead, value in KINDS.values())})"
+
 
+def mentions(text: Column, surnames: Column | None = None) -> Column:
+    """The text's mentions in order, among them any of the ``surnames`` that stand alone."""
+    return F.regexp_extract_all(text, F.lit(_MENTION) if surnames is None else _mention_or(surnames), 0)
 
-def mentions(text: Column) -> Column:
-    """The text's mentions in order. Splitting it at ``MENTION`` gives what lies around them."""
-    return F.regexp_extract_all(text, F.lit(MENTION), 0)
+
+def surnames_in(found: Column) -> Column:
+    """A pattern for each surname in a list of mentions, which fits its forms for either gender."""
+    names = F.filter(F.array_distinct(found), lambda mention: mention.rlike(rf"\A{KINDS['person'].value}\z"))
+    stems = F.filter(F.flatten(F.transform(names, _name_parts)), lambda part: part.kind == "surname")["written"]
+    return F.transform(F.array_distinct(stems), lambda stem: F.concat(stem, F.lit(f"{_any_of(SURNAME_ENDINGS)}?")))
+
+
+def lone_word(mention: Column) -> Column:
+    """The mention if it is a single word, and otherwise null."""
+    return F.when(mention.rlike(r"\A[\p{L}'’]++\z"), mention)
+
+
+def between_mentions(text: Column, lone_words: Column) -> Column:
+    """What lies before, between and after the text's mentions, given each ``lone_word`` among them."""
+    return F.split(text, _mention_or(lone_words))
 
 
 def parts_of(mention: Column) -> Column:
@@ -72,7 +119,7 @@ def parts_of(mention: Column) -> Column:
 
     A name falls into given names and the stem of its surname, so that "Mrs Ito" and "Emma Ito" share an entity.
     """
-    parts = F.flatten(F.transform(F.regexp_extract_all(mention, F.lit(f"{_TITLE} |[ -]|[^ -]+"), 0), _name_parts))
+    parts = _name_parts(mention)
     for kind, (lead, value) in reversed(KINDS.items()):
         if kind != "person":
             whole = rf"\A({lead})({value})\z"
@@ -81,12 +128,23 @@ def parts_of(mention: Column) -> Column:
     return F.filter(parts, lambda part: part.written != "")
 
 
-def _name_parts(word: Column) -> Column:
-    inflected = rf"\A(.{{2,}}?)({'|'.join(SURNAME_ENDINGS.split())}|)\z"
+def _mention_or(words: Column) -> Column:
+    # The last alternative never fits, so that an empty list adds nothing.
+    listed = F.concat_ws("|", words, F.lit("(?!)"))
+    return F.concat(F.lit(rf"{_MENTION}|(?=\p{{Lu}}){_WORD_START}(?:"), listed, F.lit(f"){_WORD_END}"))
+
+
+def _name_parts(name: Column) -> Column:
+    words = F.regexp_extract_all(name, F.lit(f"{_TITLE} |{_PARTICLE_OR_INITIAL}|[ -]|[^ -]+"), 0)
+    return F.flatten(F.transform(words, _word_parts))
+
+
+def _word_parts(word: Column) -> Column:
+    inflected = rf"\A(.{{2,}}?)({_any_of(SURNAME_ENDINGS)}?)\z"
     stem, ending = (F.regexp_extract(word, inflected, group) for group in (1, 2))
     return (
         F.when(word.rlike(r"[ -]\z"), F.array(_part(None, word)))
-        .when(word.rlike(rf"\A(?:{_GIVEN})\z"), F.array(_part("given_name", word)))
+        .when(word.rlike(rf"\A{_GIVEN}\z"), F.array(_part("given_name", word)))
         .otherwise(F.array(_part("surname", stem), _part(None, ending)))
     )
 

@@ -12,7 +12,15 @@ import hmac
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmart.llm.entities import GIVEN_NAMES, MENTION, mentions, parts_of
+from sparkmart.llm.entities import (
+    GIVEN_NAMES,
+    STREET_WORD,
+    between_mentions,
+    lone_word,
+    mentions,
+    parts_of,
+    surnames_in,
+)
 from sparkmart.llm.rows import ROW_KEY, restored, row_key, set_aside, text_column
 from sparkmart.operators.joins import join_lookup, union_all
 from sparkmart.scratch import materialized
@@ -23,7 +31,10 @@ MAX_ATTEMPTS = 40
 
 _ENTITY = ["kind", "value"]
 _ANY_SEPARATORS = ("card", "iban", "phone", "social_security")
-_ANY_CASE = ("email", "ipv6", "surname")
+_ANY_CASE = ("email", "ipv6", "mac", "surname")
+
+# Stands for a word like "Street" or "St" in an address's canonical form.
+_STREET_MARK = "~"
 
 # Classes of lower-case characters, and what their members may become. The first that fits counts.
 _ALPHABETS = {
@@ -33,6 +44,13 @@ _ALPHABETS = {
     r"\p{IsCyrillic}": "бвгдзклмнпрстф",
     "[αάεέηήιίοόυύωώ]": "αεηιου",
     r"\p{IsGreek}": "βγδζθκλμνπρτφχ",
+    r"\p{IsArabic}": "بتجدرزسعفقكلمنه",
+    r"\p{IsHebrew}": "בגדהזחטלסעקרשת",
+    r"[\p{IsDevanagari}&&\p{L}]": "कगचजतदनपबमरलवस",
+    r"\p{IsHan}": "安白方高何江金李林明山田文夏",
+    r"\p{IsHiragana}": "あいうかきさしたなはまやらわ",
+    r"\p{IsKatakana}": "アイウカキサシタナハマヤラワ",
+    r"\p{IsHangul}": "가나다라마바사아자차카타파하",
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
 
@@ -40,6 +58,8 @@ _ALPHABETS = {
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Put a surrogate in place of every mention that ``entities`` recognizes in ``text``, and add ``n_replaced``.
 
+    A surname that a text gives with a title or given name is also replaced wherever it stands alone in that text.
+
     Different entities get different surrogates, and none gets a value that the corpus really holds, except that
     given names are exchanged among themselves. Texts without a mention, null and empty ones too, stay as they are,
     and repeated rows stay equal. Texts of any length are searched whole, and ids may be null or repeated. Other columns
@@ -51,24 +71,24 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     if not key:
         raise ValueError("missing required setting: key")
     work = set_aside(docs, **row_key(), text=text_column())
-    found = work.select(*ROW_KEY, F.posexplode_outer(mentions(F.col("text"))).alias("number", "mention"))
-    found = materialized(found.where("number is not null").distinct(), "mentions")
-    parts = found.select(*ROW_KEY, "number", F.posexplode_outer(parts_of(F.col("mention"))).alias("place", "part"))
+    found, mention = materialized(_numbered_mentions(work), "mentions"), F.col("mention")
+    placed = F.posexplode_outer(parts_of(mention)).alias("place", "part")
+    parts = found.select(*ROW_KEY, "number", lone_word(mention).alias("word"), placed)
     parts = materialized(parts.select("*", "part.*").drop("part").withColumn("value", _canonical()), "mention-parts")
 
     surrogates = assign_surrogates(parts.where("kind is not null").select(*_ENTITY), key)
     replacements = (
         join_lookup(parts, surrogates, _ENTITY, "left")
-        .select(*ROW_KEY, "number", "place", _written_like_original().alias("text"))
+        .select(*ROW_KEY, "number", "word", "place", _written_like_original().alias("text"))
         .repartition(*ROW_KEY)
-        .groupBy(*ROW_KEY, "number")
+        .groupBy(*ROW_KEY, "number", "word")
         .agg(F.array_join(_texts_ordered_by("place"), "").alias("text"))
         .groupBy(*ROW_KEY)
-        .agg(_texts_ordered_by("number").alias("replacements"))
+        .agg(_texts_ordered_by("number").alias("replacements"), F.collect_set("word").alias("lone_words"))
     )
     work = join_lookup(work, materialized(replacements, "replacements"), ROW_KEY, "left")
-    replaced = F.col("replacements")
-    text = F.when(replaced.isNull(), F.col("text")).otherwise(_interleaved(F.split("text", MENTION), replaced))
+    replaced, gaps = F.col("replacements"), between_mentions(F.col("text"), F.col("lone_words"))
+    text = F.when(replaced.isNull(), F.col("text")).otherwise(_interleaved(gaps, replaced))
     return restored(work, docs, text=text, n_replaced=F.coalesce(F.array_size(replaced), F.lit(0)).cast("bigint"))
 
 
@@ -96,20 +116,35 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     raise RuntimeError(f"some entities found no free surrogate in {MAX_ATTEMPTS} attempts")
 
 
+def _numbered_mentions(work: DataFrame) -> DataFrame:
+    """Each distinct text's mentions. Only a text that names someone is searched again, for their surnames."""
+    first, surnames = F.col("first"), F.col("surnames")
+    searched = work.withColumn("first", mentions(F.col("text"))).withColumn("surnames", surnames_in(first))
+    found = F.when(F.array_size(surnames) > 0, mentions(F.col("text"), surnames)).otherwise(first)
+    numbered = searched.select(*ROW_KEY, F.posexplode_outer(found).alias("number", "mention"))
+    return numbered.where("number is not null").distinct()
+
+
 def _canonical() -> Column:
     kind, written = F.col("kind"), F.col("written")
-    bare = F.regexp_replace(written, r"\W", "")
-    return F.when(kind.isin(*_ANY_SEPARATORS), bare).when(kind.isin(*_ANY_CASE), F.lower(written)).otherwise(written)
+    return (
+        F.when(kind.isin(*_ANY_SEPARATORS), F.regexp_replace(written, r"\W", ""))
+        .when(kind.isin(*_ANY_CASE), F.lower(written))
+        .when(kind == "address", F.regexp_replace(written, STREET_WORD, _STREET_MARK))
+        .otherwise(written)
+    )
 
 
 def _written_like_original() -> Column:
-    """The surrogate with the separators or capitals that ``_canonical`` took from this mention."""
+    """The surrogate with the separators, capitals or street words that ``_canonical`` took from this mention."""
     kind, written, surrogate = F.col("kind"), F.col("written"), F.split("surrogate", "")
     cased = F.zip_with(F.split(written, ""), surrogate, _in_case_of)
+    street_words = F.regexp_extract_all(written, F.lit(STREET_WORD), 0)
     return (
         F.when(kind.isNull(), written)
         .when(kind.isin(*_ANY_SEPARATORS), _interleaved(F.split(written, r"\w"), surrogate))
         .when(kind.isin(*_ANY_CASE), F.array_join(cased, ""))
+        .when(kind == "address", _interleaved(F.split("surrogate", _STREET_MARK), street_words))
         .otherwise(F.col("surrogate"))
     )
 
@@ -135,7 +170,7 @@ def _proposals(entities: DataFrame, digest: str, attempt: int) -> DataFrame:
     inputs = {
         "model": F.concat(own_part, filler),
         "seed": keyed(kind, F.lit(attempt), value),
-        "is_hex": kind.isin("ipv6", "secret") & value.rlike(r"\A[\p{XDigit}:-]+\z"),
+        "is_hex": kind.isin("ipv6", "mac", "secret") & value.rlike(r"\A[\p{XDigit}:-]+\z"),
     }
     seeded = entities.withColumns(inputs).withColumn("scrambled", _scrambled(*map(F.col, inputs)))
 
@@ -146,6 +181,7 @@ def _proposals(entities: DataFrame, digest: str, attempt: int) -> DataFrame:
         .when(kind == "card", _with_check_digit(F.concat(F.left(value, F.lit(1)), F.substr(scrambled, F.lit(3)))))
         .when(kind == "iban", _iban(F.left(value, F.lit(2)), F.substr(scrambled, F.lit(5))))
         .when(kind == "ipv4", _ipv4(value, seed, any_width=extra > 0))
+        .when(kind == "address", F.regexp_replace(scrambled, r"(?<!\d)0", "1"))
         .otherwise(scrambled)
     )
     return seeded.select(*_ENTITY, surrogate.alias("surrogate"))
