@@ -32,15 +32,26 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), F.expr(" and ".join(equal)), how).drop(*renamed.values())
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether rows that are read from files are few enough to be sent to every executor."""
+    return is_stored_within(stored, MAX_BROADCAST_BYTES) and _decoded_bytes(stored) <= MAX_DECODED_BYTES
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """Like ``join_null_safe``, where one key may hold a large share of ``rows``. ``lookup`` is read from files.
 
     If it is small it is broadcast. Otherwise each hot key is salted: its rows are dealt out to
-    several tasks, which all get its part of the lookup. ``rows`` is then read twice.
+    several tasks, which all get its part of the lookup. ``rows`` is then read twice, unless ``counts``
+    already lists each key that repeats in it once, with its ``count``.
     """
-    if is_stored_within(lookup, MAX_BROADCAST_BYTES) and _decoded_bytes(lookup) <= MAX_DECODED_BYTES:
+    if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), key, how)
-    shares = rows.groupBy(*key).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_tasks"))
+    if counts is None:
+        shares = rows.groupBy(*key).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_tasks"))
+    else:
+        shares = counts.select(*key, F.ceil(F.col("count") / ROWS_PER_TASK).alias("_tasks"))
     hot = F.broadcast(shares.where("_tasks > 1").orderBy(F.desc("_tasks"), *key).limit(MAX_SALTED_KEYS))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:

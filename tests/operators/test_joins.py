@@ -35,6 +35,15 @@ def test_salting_spreads_even_exact_copies_over_tasks(rows, lookup, salting):
     assert len({row.task for row in joined.collect() if row.key == 1}) >= 4
 
 
+def test_known_counts_salt_the_hot_keys_without_a_second_reading(rows, lookup, salting, capsys):
+    counts = materialized(rows.groupBy("key").count().where("count > 1"), "counts")
+    joined = joins.join_lookup(rows, lookup, ["key"], "left", counts)
+    joined.explain()
+    assert capsys.readouterr().out.count("Range") == 1
+    assert same_rows(joined, joins.join_null_safe(rows, lookup, ["key"], "left"))
+    assert len({row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == 1}) >= 4
+
+
 def test_a_lookup_of_unknown_size_is_never_broadcast_unchecked(spark, rows, capsys):
     joins.join_lookup(rows, spark.range(3).toDF("key"), ["key"]).explain()
     assert "_salt" in capsys.readouterr().out
