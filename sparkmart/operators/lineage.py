@@ -6,6 +6,8 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from sparkmart.functions.columns import quoted
 from sparkmart.functions.digests import as_hex, content_digest, hashable
+from sparkmart.operators.joins import fits_broadcast
+from sparkmart.scratch import materialized
 
 COPIES_PER_TASK = 100_000
 
@@ -17,6 +19,8 @@ def with_lineage(
 
     The row id is a digest of the load id, the row's content and its number among its exact copies.
     Copies are counted before the shuffle and spelled out again after it, by many tasks if they are many.
+    While the hashes of the rows with copies fit a broadcast, all other rows stay where they are.
+    ``rows`` is read up to three times, and must be the same each time.
     """
     numbered, signs = _with_copy_numbers(rows, copies_per_task)
     row_id = as_hex(content_digest(F.lit(load_id), "_copy", *map(hashable, rows.schema), *signs))
@@ -36,8 +40,23 @@ def _with_copy_numbers(rows: DataFrame, per_task: int) -> tuple[DataFrame, list[
     flags = {name: f"_minus_zero_{number}" for number, name in enumerate(floats)}
     signs = {flags[name]: F.expr(f"{quoted(name)} = 0 and string({quoted(name)}) = '-0.0'") for name in floats}
     signed = {name: F.expr(f"if({flags[name]}, -{quoted(name)}, {quoted(name)})") for name in floats}
-    counted = rows.withColumns(signs).groupBy(*map(quoted, rows.columns), *signs).agg(F.count("*").alias("_copies"))
-    return _number_copies(counted.withColumns(signed), per_task), list(signs)
+    singles, others = _split_off_singles(rows.withColumns(signs))
+    counted = others.groupBy(*map(quoted, others.columns)).agg(F.count("*").alias("_copies"))
+    copies = _number_copies(counted.withColumns(signed), per_task).drop("_copies", "_first")
+    return singles.withColumn("_copy", F.lit(1).cast("bigint")).unionByName(copies), list(signs)
+
+
+def _split_off_singles(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that are known to have no copy, and all others. A hash that is shared by chance does no harm."""
+    # Rows that grouping takes for equal must share a hash, in whatever order their maps list the entries.
+    without_maps = (quoted(name) for name, data_type in rows.dtypes if "map<" not in data_type)
+    hashed = rows.withColumn("_hash", F.xxhash64(F.lit(0), *without_maps))
+    repeated = materialized(hashed.groupBy("_hash").count().where("count > 1").drop("count"), "repeated-hashes")
+    if not fits_broadcast(repeated):
+        return rows.limit(0), rows
+    if repeated.isEmpty():
+        return rows, rows.limit(0)
+    return tuple(hashed.join(F.broadcast(repeated), "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
 
 
 def _number_copies(counted: DataFrame, per_task: int) -> DataFrame:

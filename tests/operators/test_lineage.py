@@ -28,6 +28,26 @@ def test_ids_depend_on_the_load_but_not_on_order_or_partitions(spark):
     assert set(tuples(stamped, "row")).isdisjoint(tuples(with_lineage(rows, "2", "load", "row"), "row"))
 
 
+def test_ids_are_the_same_when_the_copies_are_too_many_to_broadcast(spark, monkeypatch):
+    rows = literal_table(spark, ROWS, SCHEMA)
+    stamped = with_lineage(rows, "1", "load", "row")
+    monkeypatch.setattr("sparkmart.operators.joins.MAX_BROADCAST_BYTES", 0)
+    assert same_rows(stamped, with_lineage(rows, "1", "load", "row"))
+
+
+def test_nested_values_that_only_grouping_takes_for_equal_get_different_ids(spark):
+    rows = spark.range(3).selectExpr(
+        "if(id = 0, map(1, 1, 2, 2), map(2, 2, 1, 1)) as entries", "array(double(if(id = 0, '0.0', '-0.0'))) as zeros"
+    )
+    assert len(set(tuples(with_lineage(rows, "1", "load", "row"), "row"))) == 3
+
+
+def test_rows_without_copies_stay_in_their_partitions(spark):
+    rows = spark.range(0, 50, numPartitions=5)
+    stamped = with_lineage(rows, "1", "load", "row")
+    assert same_rows(*(table.selectExpr("id", "spark_partition_id() as place") for table in (rows, stamped)))
+
+
 def test_job_stamps_every_line_item(spark, any_dir):
     items, stamped = read_table(spark, any_dir, "lineitem"), stamp_load_lineage(spark, any_dir, load_id="7.5")
     assert same_rows(items, stamped)
