@@ -7,11 +7,13 @@ stopped or blocked before then has changed nothing.
 
 One job at a time may write a table. Several applications may share a warehouse only where a rename
 never overwrites, as on HDFS. Nothing is ever deleted: ``stale_folders`` lists what may be expired.
+Earlier manifests may be expired too, from the oldest on.
 """
 
 import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import suppress
 from typing import NamedTuple
@@ -38,6 +40,10 @@ PARTITION_COLUMNS = {"breed_raw": "_dlt_load_id"}
 MAX_PENDING_UPSERTS = 16
 REWRITE_SHARE = 0.2
 
+# After this many appends their small folders are merged, so that a long-running stream doesn't leave one per batch.
+MAX_PENDING_APPENDS = 32
+SMALL_PART_BYTES = 32 * 2**20
+
 PUBLISH_ATTEMPTS = 5
 _publishing = threading.Lock()
 
@@ -57,6 +63,7 @@ class Warehouse:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._files = FileSystem(spark, self.folder)
+        self._version_seen = 0
 
     def __contains__(self, table: str) -> bool:
         return table in self.draft()
@@ -130,12 +137,19 @@ class Warehouse:
         return batch.number > last
 
     def _manifest(self) -> tuple[int, dict]:
-        newest = self._files.last_name(f"{self.folder}/_manifests/*.json")
-        if newest is None:
+        version = self._version_seen = self._newest_version(self._version_seen)
+        if not version:
             return 0, {"tables": {}, "batches": {}}
-        version = int(newest.removesuffix(".json"))
         return version, json.loads(self._files.read_text(self._manifest_path(version)))
 
+    def _newest_version(self, known: int) -> int:
+        """Count on from a version that is still there, so that a stream needn't list all manifests for each batch."""
+        if not self._files.exists(self._manifest_path(known)):
+            return int((self._files.last_name(f"{self.folder}/_manifests/*.json") or "0").removesuffix(".json"))
+        while self._files.exists(self._manifest_path(known + 1)):
+            known += 1
+        return known
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.folder}/_manifests/{version:08d}.json"
 
@@ -182,7 +196,7 @@ class Draft:
         self.tables[table] = {"schema": schema.jsonValue(), "parts": [part], "upserts": []}
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows without rewriting earlier ones, widen the table by their new columns, and return them."""
+        """Add rows, widen the table by their new columns, and return them. Only small folders are ever rewritten."""
         return self._scan(table, self._add_parts(table, rows), rows.schema)
 
     def drop(self, table: str) -> None:
@@ -243,9 +257,26 @@ class Draft:
             raise ValueError(f"{table!r} is kept by upserts, which would hide appended rows")
         schema = widen_schema(self._schema(table), rows.schema) if table in self else rows.schema
         parts = self._write(table, rows)
-        self.tables[table] = entry | {"schema": schema.jsonValue(), "parts": entry["parts"] + parts}
+        appends = [*entry.get("appends", []), parts]
+        self.tables[table] = entry | {"schema": schema.jsonValue(), "parts": entry["parts"] + parts, "appends": appends}
+        if len(appends) >= MAX_PENDING_APPENDS:
+            self._merge_appends(table)
         return parts
 
+    def _merge_appends(self, table: str) -> None:
+        """Rewrite the small parts of the latest appends as one per partition, which counts as the next append."""
+        entry, column = self.tables[table], PARTITION_COLUMNS.get(table)
+        latest = {part for parts in entry["appends"] for part in parts}.intersection(entry["parts"])
+        small = [part for part in latest if self._bytes([part]) < SMALL_PART_BYTES]
+        values = {part: partition_value(part, column) if column else None for part in small}
+        parts_per_value = Counter(values.values())
+        merging, merged = {part for part in small if parts_per_value[values[part]] > 1}, []
+        if merging:
+            rows = self._scan(table, sorted(merging), self._schema(table))
+            merged = self._write(table, rows.hint("rebalance", column) if column else rows.hint("rebalance"))
+        kept = [part for part in entry["parts"] if part not in merging]
+        self.tables[table] = entry | {"parts": kept + merged, "appends": [merged]}
+
     def _merge_upserts(self, table: str) -> None:
         entry = self.tables[table]
         if self._bytes(entry["upserts"]) >= REWRITE_SHARE * self._bytes(entry["parts"]):

@@ -73,6 +73,47 @@ def test_old_manifests_may_be_expired(warehouse, table, tmp_path):
     assert tuples(warehouse.read("a")) == [(3, "x")]
 
 
+def test_manifests_are_listed_again_only_if_the_last_one_seen_is_gone(spark, warehouse, table, tmp_path, monkeypatch):
+    idle, busy = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path))
+    warehouse.replace("a", table((1, "x")))
+    assert all("a" in reader for reader in (warehouse, idle, busy))
+    with monkeypatch.context() as without_listing:
+        without_listing.delattr(FileSystem, "last_name")
+        for version in (2, 3):
+            warehouse.replace("a", table((version, "x")))
+        assert tuples(busy.read("a")) == [(3, "x")]
+    for version in (1, 2):
+        (tmp_path / "_manifests" / f"{version:08d}.json").unlink()
+    assert tuples(idle.read("a")) == [(3, "x")]
+
+
+def test_small_appends_are_merged_and_large_ones_left_alone(spark, warehouse, table, monkeypatch):
+    monkeypatch.setattr(warehouses, "MAX_PENDING_APPENDS", 3)
+    monkeypatch.setattr(warehouses, "SMALL_PART_BYTES", 50_000)
+    with warehouse.draft() as draft:
+        large = set(draft.append("a", spark.range(5000).selectExpr("-1 as key", "md5(string(id)) value")).inputFiles())
+        for number in range(8):
+            assert tuples(draft.append("a", table((number // 2, None)))) == [(number // 2, None)]
+    stored = warehouse.read("a")
+    assert tuples(stored, "key") == [(-1,)] * 5000 + [(number // 2,) for number in range(8)]
+    assert large < set(stored.inputFiles()) and len(stored.inputFiles()) == len(large) + 1
+
+
+def test_merging_keeps_loads_apart_and_brings_back_none_that_was_taken_out(spark, warehouse, monkeypatch):
+    def loads(*values):
+        return literal_table(spark, [(value, 1) for value in values], "_dlt_load_id string, id long")
+
+    monkeypatch.setattr(warehouses, "MAX_PENDING_APPENDS", 3)
+    with warehouse.draft() as draft:
+        first = draft.append("breed_raw", loads("alone", "1.5", "bad", ""))
+        draft.append("breed_raw", loads("1.5", "bad", None))
+        draft.take_out("breed_raw", loads("bad").drop("id"))
+        draft.append("breed_raw", loads("1.5"))
+    stored = warehouse.read("breed_raw")
+    assert tuples(stored) == tuples(loads("alone", "1.5", "1.5", "1.5", "", None))
+    assert len(stored.inputFiles()) == 3 and len(set(stored.inputFiles()) & set(first.inputFiles())) == 1
+
+
 def test_append_widens_the_table_without_rewriting_it(spark, warehouse, table):
     files = set(warehouse.replace("a", table((1, "x"))).inputFiles())
     with warehouse.draft() as draft:
