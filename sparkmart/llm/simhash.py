@@ -59,11 +59,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
         .count()
         .where("not leads or count > 1")
     )
-    verdicts = materialized(verdicts.drop("count"), "duplicates")
-    work = join_lookup(set_aside(docs, **row_key(), tie=tie_breaker(docs)), verdicts, ROW_KEY, "left")
-    kept = work.where("leads is null")
+    verdicts = materialized(verdicts, "duplicates")
+    work = set_aside(docs, **row_key(), tie=tie_breaker(docs))
+    kept = join_lookup(work, verdicts.select(*ROW_KEY), ROW_KEY, "left_anti", counts=verdicts)
     if not verdicts.where("leads").isEmpty():
-        kept = kept.unionByName(latest_per_key(work.where("leads"), ROW_KEY, ["tie"]))
+        # Stored on their own, these are mostly few enough to be fetched without a second shuffle of all texts.
+        repeated = materialized(verdicts.where("leads"), "repeated-leaders")
+        copies = join_lookup(work, repeated.select(*ROW_KEY), ROW_KEY, "left_semi", counts=repeated)
+        kept = kept.unionByName(latest_per_key(copies, ROW_KEY, ["tie"]))
     return restored(kept, docs)
 
 

@@ -88,6 +88,13 @@ def test_one_row_of_each_group_stays(spark, without_broadcasts):
     assert_passed_through(kept)
 
 
+def test_texts_are_read_once_for_a_join_with_more_duplicates_than_a_broadcast_holds(spark, without_broadcasts, capsys):
+    kept = drop_near_duplicates(spark.range(20).selectExpr("id as doc_id", "md5(string(id % 5)) as text"))
+    kept.explain()
+    assert capsys.readouterr().out.count("Range") == 1
+    assert tuples(kept, "doc_id") == [(number,) for number in range(5)]
+
+
 def test_a_distance_that_the_ring_cannot_filter_is_refused(spark):
     with pytest.raises(ValueError, match="max_distance"):
         near_links(literal_table(spark, [], "fingerprint long"), 9)
