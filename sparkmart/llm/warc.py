@@ -37,13 +37,10 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, min_revisit
     """
     rows = pages.selectExpr("bigint(page_id) as page_id", "string(url) as url", "nvl(string(html), '') as payload")
     rows = rows.withColumns({"digest": payload_digest(F.col("payload")), "url_hash": F.xxhash64("url")})
-    originals = (
-        rows.where(F.octet_length("payload") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.max(F.struct("page_id", "url_hash")).alias("original"), F.count("*").alias("pages"))
-        .where("pages > 1")
-    )
-    rows = join_lookup(rows, materialized(originals.drop("pages"), "originals"), ["digest"], "left")
+    candidate = F.when(F.octet_length("payload") >= min_revisit_bytes, F.struct("page_id", "url_hash"))
+    payloads = rows.groupBy("digest").agg(F.max(candidate).alias("original"), F.count("*").alias("count"))
+    repeated = materialized(payloads.where("count > 1"), "originals")
+    rows = join_lookup(rows, repeated.drop("count"), ["digest"], "left", counts=repeated)
     records = rows.select(_record(captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")))
     writer = records.write.options(**{"maxRecordsPerFile": _RECORDS_PER_FILE, "zlib.compress.level": "BEST_SPEED"})
     writer.text(folder, compression="gzip", lineSep="\r\n\r\n")
