@@ -5,17 +5,18 @@ budget is used up. The order is range-partitioned and summed slice by slice, so
 tasks. Only ids and sizes are shuffled, never texts, and no Python runs on the executors.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.llm.rows import restored, row_key, set_aside, text_column, tie_breaker
 from sparkmart.llm.words import WORD_PATTERN
 from sparkmart.operators.joins import join_lookup, join_null_safe
 from sparkmart.operators.latest import latest_per_key
-from sparkmart.operators.ordering import with_total_before
+from sparkmart.operators.ordering import with_row_number, with_total_before
 from sparkmart.scratch import materialized
 
 
@@ -104,25 +105,15 @@ def _budgets_and_places(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, Dat
     # Ordering by origin as well lets a slice end among the copies of a row that is repeated very often.
     sized = materialized(sized.withColumn("origin", F.spark_partition_id()), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    budgets = materialized(_budgets(sources, recipe), "budgets")
-    return budgets, with_total_before(sized, "before", "size", ["key", "origin"], ["source"])
+    return _budgets(sources, recipe), with_total_before(sized, "before", "size", ["key", "origin"], ["source"])
 
 
 def _budgets(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: its ``target``, and that in words as full ``epochs`` and a ``rest``. The windows see a row each.
-
-    Sources run out in the order of their supply per weight. Supposing that all before a source have run out gives a
-    number of words per weight for the others; no supposition gives more than the true one.
-    """
-    everything = Window.partitionBy()
-    scarcest_first = Window.orderBy(F.try_divide("supply", "weight").asc_nulls_last(), "source")
-    supplied = F.sum("supply").over(scarcest_first.rowsBetween(Window.unboundedPreceding, -1))
-    weight_left = F.sum("weight").over(everything) - F.sum("weight").over(scarcest_first) + F.col("weight")
-    words_left = recipe.total_share * F.sum("source_size").over(everything) - F.coalesce(supplied, F.lit(0))
+    """Per source: its ``target``, and that in words as full ``epochs`` and a ``rest``."""
+    supply = F.when(F.col("source_size") > 0, F.col("source_size") * float(recipe.max_epochs)).otherwise(0.0)
+    sources = materialized(_with_weight(sources, recipe).withColumn("supply", supply), "sources")
     return (
-        sources.withColumns({"weight": _weight(recipe), "supply": F.col("source_size") * float(recipe.max_epochs)})
-        .withColumn("per_weight", F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)).otherwise(0))
-        .withColumn("target", F.least("supply", F.col("weight") * F.max("per_weight").over(everything)))
+        sources.withColumn("target", F.least("supply", F.col("weight") * _words_per_weight(sources, recipe)))
         .withColumn("words", F.expr("least(bigint(round(target)), floor(supply))"))
         .selectExpr(
             "source",
@@ -134,11 +125,35 @@ def _budgets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _weight(recipe: Recipe) -> Column:
+def _words_per_weight(sources: DataFrame, recipe: Recipe) -> float:
+    """Share the words among the sources that have not run out, again and again until no further one does.
+
+    Each step collects a row for each of the recipe's weights, however many sources there are.
+    """
+    share = 0.0
+    while True:
+        run_out = F.col("supply") <= F.col("weight") * share
+        by_weight = sources.groupBy("weight").agg(
+            F.sum("source_size").alias("words"),
+            F.sum(F.when(run_out, F.col("source_size")).otherwise(0)).alias("used_up"),
+            F.count_if(~run_out).alias("left"),
+        )
+        sums = by_weight.collect()
+        wanted = recipe.total_share * sum(row.words for row in sums)
+        supplied = math.fsum(recipe.max_epochs * row.used_up for row in sums if row.used_up)
+        weight_left = math.fsum(row.weight * row.left for row in sums)
+        if not weight_left or (raised := (wanted - supplied) / weight_left) <= share:
+            return share
+        share = raised
+
+
+def _with_weight(sources: DataFrame, recipe: Recipe) -> DataFrame:
     if isinstance(recipe.weights, Mapping):
         named = {source: float(weight) for source, weight in recipe.weights.items() if source is not None}
         names, weights = F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())).cast("array<double>")
+        listed = F.try_element_at(F.map_from_arrays(names, weights), F.col("source"))
         unnamed = F.when(F.col("source").isNull(), float(recipe.weights.get(None, 0))).otherwise(0.0)
-        return F.coalesce(F.try_element_at(F.map_from_arrays(names, weights), F.col("source")), unnamed)
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.get(F.lit([float(weight) for weight in recipe.weights]), place % len(recipe.weights))
+        return sources.withColumn("weight", F.coalesce(listed, unnamed))
+    numbered = with_row_number(sources, "number", [F.col("source").asc_nulls_last()])
+    weights = F.lit([float(weight) for weight in recipe.weights])
+    return numbered.withColumn("weight", F.get(weights, (F.col("number") - 1) % len(recipe.weights))).drop("number")

@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 
 import pytest
@@ -51,6 +52,17 @@ def test_each_source_gives_exactly_its_target(docs, many_tasks):
     assert max(Counter(row.source for row in plan if row.taken % max(row.size, 1)).values()) == 1
 
 
+def test_many_sources_that_run_out_in_turn_get_their_targets(spark, many_tasks):
+    sizes = {f"site{number}": 3000 // number for number in range(1, 3100)}
+    docs = documents(spark, [(1, "w " * size, source) for source, size in sizes.items()], ", source string")
+    assert dict(tuples(plan_mix(docs, RECIPE), "source", "target")) == pytest.approx(targets_by_resharing(sizes))
+
+
+def test_epochs_may_be_unlimited(spark):
+    docs = documents(spark, [(1, "a b c", "x"), (2, "d", "y"), (3, "", "z")], ", source string")
+    assert tuples(plan_mix(docs, Recipe([1], 10, math.inf)), "doc_id", "taken") == [(1, 20), (2, 20), (3, 0)]
+
+
 def test_the_plan_depends_on_the_seed_and_not_on_partitions_or_other_columns(docs):
     plan = plan_mix(docs, RECIPE)
     assert same_rows(plan, plan_mix(with_clashing_columns(docs.repartition(7)), RECIPE))
