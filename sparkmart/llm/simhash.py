@@ -61,11 +61,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     )
     verdicts = materialized(verdicts, "duplicates")
     work = set_aside(docs, **row_key(), tie=tie_breaker(docs))
-    kept = join_lookup(work, verdicts.select(*ROW_KEY), ROW_KEY, "left_anti", counts=verdicts)
+    # With anti and semi joins here, Spark runs out of memory while it infers the constraints of a wide table.
+    kept = join_lookup(work, verdicts.drop("count"), ROW_KEY, "left", counts=verdicts).where("leads is null")
     if not verdicts.where("leads").isEmpty():
         # Stored on their own, these are mostly few enough to be fetched without a second shuffle of all texts.
         repeated = materialized(verdicts.where("leads"), "repeated-leaders")
-        copies = join_lookup(work, repeated.select(*ROW_KEY), ROW_KEY, "left_semi", counts=repeated)
+        copies = join_lookup(work, repeated.drop("count"), ROW_KEY, "left", counts=repeated).where("leads")
         kept = kept.unionByName(latest_per_key(copies, ROW_KEY, ["tie"]))
     return restored(kept, docs)
 
