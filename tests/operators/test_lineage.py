@@ -42,6 +42,14 @@ def test_nested_values_that_only_grouping_takes_for_equal_get_different_ids(spar
     assert len(set(tuples(with_lineage(rows, "1", "load", "row"), "row"))) == 3
 
 
+def test_a_wide_table_with_copies_can_be_renamed_and_filtered_around_the_stamp(spark):
+    def renamed(table):
+        return table.toDF(*(f"c{number}" for number in range(len(table.columns))))
+
+    rows = renamed(spark.range(6).selectExpr(*(f"id % 4 + {number}" for number in range(40))))
+    assert len(set(tuples(renamed(with_lineage(rows, "1", "load", "row")).where("c0 + rand() >= 0")))) == 6
+
+
 def test_rows_without_copies_stay_in_their_partitions(spark):
     rows = spark.range(0, 50, numPartitions=5)
     stamped = with_lineage(rows, "1", "load", "row")
