@@ -19,12 +19,13 @@ from sparkmart.scratch import materialized
 VERDICTS = ("allow", "block")
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_AROUND_BARE_HOST = r"(?s)\A.*@|\.?(?::\d*+)?\z"
 
 # What an event of the sweep does to the depth of the stack.
 _PUSH, _LOOK, _POP = 1, 0, -1
 
 
-def with_url_verdict(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def with_url_verdict(pages: DataFrame, rules: DataFrame, default: str = "allow", bare_host: bool = False) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides it, and the ``verdict``.
 
     The host follows the first ``://`` and has A to Z in lower case; the path ends before any query or fragment. Both
@@ -32,6 +33,8 @@ def with_url_verdict(pages: DataFrame, rules: DataFrame, default: str = "allow")
     host and all subdomains, if the path starts with its own. The longest rule wins, then that with the longer host,
     then ``block``. Where none fits, the rule is null and the verdict is ``default``. Equal URLs get equal verdicts.
 
+    With ``bare_host``, the host loses any user name, port and final dot, so that these can't hide it from a rule.
+
     A rule's null path fits every path. Rules without a host, or with another verdict than these two, are ignored.
     URLs of any length are judged whole. Other columns pass through unless a result has their name, and an empty table
     gives no rows.
@@ -40,6 +43,8 @@ def with_url_verdict(pages: DataFrame, rules: DataFrame, default: str = "allow")
         raise ValueError(f"default must be one of {VERDICTS}, not {default!r}")
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
+    if bare_host:
+        host = F.regexp_replace(host, _AROUND_BARE_HOST, "")
     work = set_aside(pages, host=_ascii_lower(host), path=path)
     addresses = materialized(work.select("host", "path").distinct(), "addresses")
     rules = materialized(_keyed_rules(rules), "url-rules")

@@ -63,3 +63,14 @@ def test_odd_rules_and_the_default(spark):
         ("d", None, "block"),
     ]
     assert tuples(with_url_verdict(pages, literal_table(spark, [], RULES)), "verdict") == [("allow",)] * 4
+
+
+def test_a_bare_host_is_not_hidden_by_a_user_a_port_or_a_final_dot(spark):
+    # The user names and the password are made up for this test.
+    hidden = ["bad.org:8080", "me:pw@a@BAD.org", "bad.org.", "me@bad.org.:"]
+    urls = [*(f"http://{host}/x" for host in [*hidden, "bad.org@good.org", "[::1]:80"]), None]
+    pages = literal_table(spark, list(enumerate(urls)), "page_id long, url string")
+    rules = literal_table(spark, [("block", "bad.org", "/")], "verdict string, host string, path string")
+    judged = tuples(with_url_verdict(pages, rules, bare_host=True), "page_id", "host", "verdict")
+    allowed = [(host, "allow") for host in ("good.org", "[::1]", "")]
+    assert [row[1:] for row in judged] == [("bad.org", "block")] * len(hidden) + allowed
