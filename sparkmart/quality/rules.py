@@ -66,6 +66,13 @@ class QueryRule(Rule):
     failing_rows: Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class KeyRule(QueryRule):
+    """A test that only rows can break which agree with another in all columns of the ``key``."""
+
+    key: frozenset[str]
+
+
 @dataclass(frozen=True)
 class SchemaRule(Rule):
     """A test of the columns' names and types. ``fault`` says what is wrong with them, if anything."""
@@ -104,16 +111,16 @@ def not_below(column: str, other: str, strictly: bool = False) -> RowRule:
     return RowRule(f"{column}.not_below_{other}", f"{quoted(column)} {'>' if strictly else '>='} {quoted(other)}")
 
 
-def unique(*columns: str) -> QueryRule:
+def unique(*columns: str) -> KeyRule:
     """No value or combination occurs twice; each one that does is one failure. All-null ones are ignored."""
     test_id = f"{columns[0]}.unique" if len(columns) == 1 else "table.compound_unique"
     filled = " or ".join(f"{quoted(column)} is not null" for column in columns)
-    return QueryRule(test_id, lambda rows: _repeats(rows.where(filled), columns))
+    return KeyRule(test_id, lambda rows: _repeats(rows.where(filled), columns), frozenset(columns))
 
 
-def unique_combination(*columns: str) -> QueryRule:
+def unique_combination(*columns: str) -> KeyRule:
     """Like ``unique``, but null is a value like any other."""
-    return QueryRule("table.unique_combination", lambda rows: _repeats(rows, columns))
+    return KeyRule("table.unique_combination", lambda rows: _repeats(rows, columns), frozenset(columns))
 
 
 def relationships(column: str, parent: DataFrame, parent_column: str) -> QueryRule:

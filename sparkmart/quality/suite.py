@@ -1,19 +1,21 @@
 """Run a list of rules against a table in as few scans as possible, and keep the failing rows.
 
-All row rules share one scan and all table rules one aggregation, however many there are. Failures
-are counted as they are stored, so a test's count and its evidence can't disagree.
+All row rules share one scan and all table rules one aggregation, however many there are. A unique key
+and the keys that contain it share one shuffle. Failures are counted as they are stored, so a test's
+count and its evidence can't disagree.
 """
 
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sparkmart.functions.columns import sql_literal
-from sparkmart.operators.joins import union_all
-from sparkmart.quality.rules import QueryRule, RowRule, Rule, SchemaRule, TableRule
+from sparkmart.functions.columns import quoted, sql_literal
+from sparkmart.operators.joins import fits_broadcast, join_null_safe, union_all
+from sparkmart.quality.rules import KeyRule, QueryRule, RowRule, Rule, SchemaRule, TableRule
+from sparkmart.scratch import materialized
 from sparkmart.sources.tables import literal_table
 from sparkmart.sources.warehouse import Draft
 
@@ -93,8 +95,32 @@ def _table_failures(rows: DataFrame, rules: Sequence[TableRule]) -> Iterator[Dat
 
 
 def _query_failures(rows: DataFrame, rules: Sequence[QueryRule]) -> Iterator[DataFrame]:
+    shared = _shared_keys([rule for rule in rules if isinstance(rule, KeyRule)])
+    suspects = cache(lambda where, key: _possible_repeats(rows.where(where), sorted(key)))
     for rule in rules:
-        yield rule.failing_rows(rows.where(rule.where)).withColumn("test_id", F.lit(rule.test_id))
+        covered = suspects(*shared[rule.test_id]) if rule.test_id in shared else rows.where(rule.where)
+        yield rule.failing_rows(covered).withColumn("test_id", F.lit(rule.test_id))
+
+
+def _shared_keys(rules: Sequence[KeyRule]) -> dict[str, tuple[str, frozenset[str]]]:
+    """Per test: its row condition and the narrowest tested key within its own, if another test has the same two."""
+
+    def narrowest(rule: KeyRule) -> frozenset[str]:
+        return min((other.key for other in rules if other.where == rule.where and other.key <= rule.key), key=len)
+
+    keys = {rule.test_id: (rule.where, narrowest(rule)) for rule in rules}
+    tests = Counter(keys.values())
+    return {test_id: key for test_id, key in keys.items() if tests[key] > 1}
+
+
+def _possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key, null or not, occurs again. All rows if these keys are too many to broadcast."""
+    copies = {f"_key_{number}": F.col(quoted(column)) for number, column in enumerate(key)}
+    keyed = rows.withColumns(copies)
+    repeated = materialized(keyed.groupBy(*copies).count().where("count > 1").drop("count"), "repeated-keys")
+    if not fits_broadcast(repeated):
+        return rows
+    return join_null_safe(keyed, F.broadcast(repeated), list(copies), "left_semi").drop(*copies)
 
 
 def _schema_failures(rows: DataFrame, rules: Sequence[SchemaRule]) -> Iterator[DataFrame]:

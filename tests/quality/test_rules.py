@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from sparkmart.operators import joins
 from sparkmart.quality import rules
 from sparkmart.quality.declared import run_declared
 from sparkmart.quality.report import ReleaseBlocked, enforce, summarize
@@ -70,6 +71,27 @@ def test_every_kind_of_rule_can_pass_and_fail(spark, rows):
     assert count_failures(rows, [rule for rule, _ in cases]) == [failures for _, failures in cases]
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_nested_keys_fail_as_each_would_alone(rows, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    suite = [
+        rules.unique("the.name"),
+        rules.unique("count", "the.name"),
+        rules.unique_combination("the.name", "size"),
+        rules.unique("the.name").only_where("size > 1").named("large"),
+    ]
+    failures = failing_rows(rows.union(rows.where("id = 2")).toDF("count", "the.name", "size"), suite)
+    assert Counter(map(tuple, failures.collect())) == Counter(
+        [
+            ("the.name.unique", None, "a", None, '{"row_count":2}'),
+            ("table.compound_unique", 1, "a", None, '{"row_count":2}'),
+            ("table.compound_unique", 2, None, None, '{"row_count":2}'),
+            ("table.unique_combination", None, None, 10.0, '{"row_count":2}'),
+            ("table.unique_combination", None, None, None, '{"row_count":2}'),
+        ]
+    )
+
+
 @pytest.mark.parametrize("values", [[1, 2, 3, 10], [1, 2, 2, 10], [1, 3, 10], [2], [1, 10]])
 def test_median_rule_agrees_with_the_exact_median(spark, values):
     bounds = [(low, high) for low in (0, 2, 2.5, 2.6, 6) for high in (2, 2.4, 2.5, 5.5, 10)]

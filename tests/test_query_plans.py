@@ -13,6 +13,7 @@ from sparkmart.models.release import scored_staging
 from sparkmart.models.staging import build_staging
 from sparkmart.operators.baskets import frequent_itemsets
 from sparkmart.operators.joins import where_listed
+from sparkmart.quality.rules import unique
 from sparkmart.quality.suite import failing_rows
 from sparkmart.scratch import materialized
 from sparkmart.sources.tables import literal_table, read_table
@@ -106,6 +107,14 @@ def test_all_row_rules_share_one_scan(spark, explain):
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
+def test_nested_keys_shuffle_all_rows_once_and_only_by_the_narrow_key(spark, explain, writes):
+    rows = materialized(spark.range(9).selectExpr("id % 8 as id", "string(id) as name"), "named")
+    plan = explain(failing_rows(rows, [unique("id", "name"), unique("id")]))
+    (counting,) = [explain(written) for folder, written in writes.items() if "/repeated-keys-" in folder]
+    assert counting.count("Exchange") == 1 and "name#" not in counting
+    assert re.findall("Exchange hashpartitioning|LeftSemi", plan) == ["Exchange hashpartitioning", "LeftSemi"] * 2
+
+
 @pytest.mark.parametrize(("job", "condition"), [("latest_load_rows", "= 9.5"), ("stage_as_of_date", "10.5")])
 def test_only_the_wanted_loads_of_a_stored_raw_table_are_read(spark, awkward_dir, tmp_path, explain, job, condition):
     open_dataset(spark, str(tmp_path)).replace("breed_raw", read_table(spark, awkward_dir, "breed_raw"))
