@@ -15,7 +15,7 @@ from sparkmart.models.marts import MARTS
 from sparkmart.models.scores import build_scores, with_scores
 from sparkmart.models.staging import STAGING_COLUMNS, build_staging, clean_rows
 from sparkmart.operators.joins import join_null_safe, union_all
-from sparkmart.operators.latest import latest_per_key, newer_than_stored
+from sparkmart.operators.latest import newer_than_stored
 from sparkmart.operators.tuning import computed_once
 from sparkmart.quality.report import ReleaseBlocked, enforce, log_summary
 from sparkmart.quality.suite import run_suite
@@ -92,11 +92,16 @@ def current_views(target: Draft) -> dict[str, DataFrame]:
     raw = read_table(spark, data_dir, "breed_raw")
     if built is None:
         return _views(build_staging(raw))
-    # A built row stands while it is the current raw row, even against a full tie, or if no raw table gave it.
-    current = latest_per_key(raw.selectExpr("id as breed_id", *RECENCY, "true as is_current"), ["breed_id"], RECENCY)
-    standing = join_null_safe(built, current, ["breed_id", *RECENCY], "left").where("is_current or from_increment")
-    candidates = union_all([standing.selectExpr(*STAGING_COLUMNS, "true as is_built"), build_staging(raw)])
-    return _views(latest_per_key(candidates, ["breed_id"], [*RECENCY, "is_built"]))
+    # The raw table may lack the increments, so their ids compete with its rows. The join below fills in their content.
+    increments = built.where("from_increment").selectExpr("breed_id as id", *RECENCY)
+    newest = build_staging(union_all([raw, increments]))
+
+    # A built row stands while it is its breed's newest, even against a full tie.
+    key = ["breed_id", *RECENCY]
+    content = [name for name in STAGING_COLUMNS if name not in key]
+    as_built = built.selectExpr(*key, "true as is_built", *(f"{name} as built_{name}" for name in content))
+    standing = {name: F.expr(f"if(is_built, built_{name}, {name})") for name in content}
+    return _views(join_null_safe(newest, as_built, key, "left").withColumns(standing))
 
 
 def create_views(warehouse: Warehouse) -> None:

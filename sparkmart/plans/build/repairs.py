@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.digests import content_digest
-from sparkmart.models.marts import MARTS
+from sparkmart.models.marts import DIMENSION_COLUMNS, MARTS, build_dimension
 from sparkmart.models.release import (
     BUILT,
     current_views,
@@ -40,20 +40,22 @@ def find_stale_marts(spark: SparkSession, data_dir: str, target: str = "dev") ->
         digested = rows.select("breed_id", F.lit(mart), content_digest(*rows.columns), F.lit(sign))
         return digested.toDF("breed_id", "mart", "digest", "sign")
 
-    sides = [(mart, *side) for mart, build in MARTS.items() for side in ((build(current), 1), (stored[mart], -1))]
+    others = [mart for mart in MARTS if mart != "dim_breed"]
+    sides = [(mart, *side) for mart in others for side in ((MARTS[mart](current), 1), (stored[mart], -1))]
     differing = (
         union_all([signed(*side) for side in sides])
         .groupBy("breed_id", "mart", "digest")
         .agg(F.sum("sign").alias("surplus"))
         .where("surplus != 0")
         .groupBy("breed_id")
-        .agg(F.array_intersect(F.lit(list(MARTS)), F.collect_set("mart")).alias("stale_marts"))
+        .agg(F.collect_set("mart").alias("other_marts"))
     )
-    known = stored["dim_breed"].selectExpr("breed_id", "family_friendly_score as published_score", "true as is_known")
+    stale = F.array_append(F.coalesce("other_marts", F.array()), F.when(F.col("differs"), "dim_breed"))
     return (
-        current.join(differing, "breed_id")
-        .join(known, "breed_id", "left")
-        .withColumns({"is_new": F.isnull("is_known"), "current_score": F.col("family_friendly_score")})
+        _compare_dimension(current, stored["dim_breed"])
+        .join(differing, "breed_id", "left")
+        .where("differs or other_marts is not null")
+        .withColumn("stale_marts", F.array_intersect(F.lit(list(MARTS)), stale))
         .select("breed_id", "breed_name", LOAD_ID, "is_new", "current_score", "published_score", "stale_marts")
     )
 
@@ -90,6 +92,26 @@ def retract_failed_loads(
     return _describe_losses(where_listed(raw.read(RETRACTED_ROWS), unwanted), models)
 
 
+def _compare_dimension(current: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each current breed with both its scores, and whether the stored dimension ``differs``. Each side is read once."""
+    score = F.col("family_friendly_score")
+    rebuilt = build_dimension(current, LOAD_ID).select(
+        *("breed_id", "breed_name", LOAD_ID),
+        score.alias("current_score"),
+        content_digest(*DIMENSION_COLUMNS).alias("current_digest"),
+    )
+    known = stored.select(
+        "breed_id",
+        score.alias("published_score"),
+        content_digest(*stored.columns).alias("published_digest"),
+    ).withColumn("published_rows", F.count("*").over(Window.partitionBy("breed_id")))
+    return (
+        rebuilt.join(known, "breed_id", "left")
+        .withColumn("is_new", F.isnull("published_rows"))
+        .withColumn("differs", F.expr("is_new or published_rows > 1 or current_digest != published_digest"))
+    )
+
+
 def _describe_losses(retracted: DataFrame, models: Draft) -> DataFrame:
     losses = retracted.groupBy(F.col("id").alias("breed_id")).agg(
         F.count("*").alias("retracted_rows"), F.max(LOAD_ID).alias("last_retracted")

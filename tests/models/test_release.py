@@ -6,7 +6,7 @@ import pytest
 
 from sparkmart.cli import main, sql
 from sparkmart.models.marts import MARTS
-from sparkmart.models.release import derive_models, stored_models
+from sparkmart.models.release import current_views, derive_models, stored_models
 from sparkmart.models.staging import build_staging
 from sparkmart.plans.build import repairs
 from sparkmart.plans.build.increments import gate_incremental_refresh, merge_new_loads, refresh_marts_incrementally
@@ -188,6 +188,43 @@ def test_the_views_keep_increments_and_drop_what_the_raw_table_has_lost(spark, t
     assert tuples(versions) == [(None, "3"), (1, "3"), (2, "0"), (4, "1")]
 
 
+def test_a_built_row_stands_against_a_full_tie_but_not_against_a_newer_raw_row(spark, tmp_path, output):
+    unstamped = {"_dlt_load_id": None, "_dlt_id": None}
+    history = [raw_row(None, name="Built"), raw_row(1, name=None), raw_row(2, name="Built") | unstamped, raw_row(3)]
+    incoming = [raw_row(number, "5", name="Increment") for number in (4, 5, 6, 7)]
+    refresh_marts_incrementally(spark, write_tables(tmp_path, breed_raw=history, breed_incoming=incoming), output)
+
+    tied = [*history[:3], incoming[0]]
+    rewritten = [row | {"name": "Raw", "temperament": "Fierce"} for row in (*tied, raw_row(5, "4"), raw_row(6, "6"))]
+    write_tables(tmp_path, breed_raw=rewritten * 2)
+    scores = current_views(open_target(spark, output).draft())["scores"]
+    assert tuples(scores, "breed_id", "breed_name", "family_friendly_score") == [
+        *((None, "Built", 0), (1, None, 4), (2, "Built", 4)),
+        *((4, "Increment", 4), (5, "Increment", 4), (6, "Raw", -3), (7, "Increment", 4)),
+    ]
+
+
+def test_lost_repeated_and_altered_mart_rows_are_stale_without_any_new_load(spark, tmp_path, output):
+    history = [raw_row(number) for number in (None, 1, 2, 3, 4, 5, 5)] + [raw_row(6, name=None, temperament=None)]
+    rebuild_models(spark, write_tables(tmp_path, breed_raw=history), output)
+    with open_target(spark, output).draft() as draft:
+        dimension, facts, bridge = map(draft.read, MARTS)
+        altered = dimension.where("breed_id = 3").replace(4, None, "family_friendly_score")
+        repeated = dimension.where("breed_id = 2 or breed_id is null")
+        draft.replace("dim_breed", dimension.where("breed_id not in (1, 3)").union(repeated).union(altered))
+        draft.replace("fact_breed_metrics", facts.union(facts.where("breed_id = 4")))
+        draft.replace("dim_temperaments", bridge.where("breed_id != 3"))
+    assert tuples(find_stale_marts(spark, output).drop("breed_name", "_dlt_load_id")) == [
+        (1, True, 4, None, ["dim_breed"]),
+        (2, False, 4, 4, ["dim_breed"]),
+        (2, False, 4, 4, ["dim_breed"]),
+        (3, False, 4, None, ["dim_breed", "dim_temperaments"]),
+        (4, False, 4, 4, ["fact_breed_metrics"]),
+    ]
+    write_tables(tmp_path, breed_raw=[])
+    assert find_stale_marts(spark, output).isEmpty()
+
+
 def test_a_retraction_that_stopped_halfway_is_completed_and_can_be_repeated(spark, tmp_path, output, crash_once):
     kept = [raw_row(None, "1"), raw_row(1, "1"), raw_row(3, "3"), raw_row(4, "2.0")]
     bad = [raw_row(number, "2", temperament="Fierce") for number in (None, 1, 1, 2, 3)]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from sparkmart.jobs import all_jobs
 from sparkmart.models.expectations import measure_rules
-from sparkmart.models.marts import FACT_COLUMNS, build_dimension
-from sparkmart.models.release import scored_staging
+from sparkmart.models.marts import FACT_COLUMNS, MARTS, build_dimension
+from sparkmart.models.release import current_views, scored_staging
 from sparkmart.models.staging import build_staging
 from sparkmart.operators.baskets import frequent_itemsets
 from sparkmart.operators.joins import where_listed
@@ -17,7 +17,7 @@ from sparkmart.quality.rules import unique
 from sparkmart.quality.suite import failing_rows
 from sparkmart.scratch import materialized
 from sparkmart.sources.tables import literal_table, read_table
-from sparkmart.sources.warehouse import open_dataset
+from sparkmart.sources.warehouse import open_dataset, open_target
 from tests.comparison import assert_as_specified
 from tests.frames import tuples
 
@@ -145,6 +145,23 @@ def test_the_large_table_is_scanned_once(plan_of, explain, writes, job, table):
     assert len(re.findall(f"FileScan.*{table}.parquet", plans)) == 1
 
 
+def test_finding_stale_marts_scans_the_raw_table_and_each_mart_once(spark, tiny_dir, tmp_path, explain, writes):
+    all_jobs()["rebuild_models"](spark, tiny_dir, str(tmp_path))
+    writes.clear()
+    plans = explain(all_jobs()["find_stale_marts"](spark, str(tmp_path))) + "".join(map(explain, writes.values()))
+    for table in ("breed_raw.parquet", *MARTS):
+        assert len(re.findall(f"FileScan.*/{table}", plans)) == 1, table
+    assert len(re.findall("FileScan.*/current-", plans)) == len(MARTS)
+
+
+def test_a_filter_on_the_staging_views_key_reaches_the_raw_table(spark, tiny_dir, tmp_path, explain):
+    all_jobs()["rebuild_models"](spark, tiny_dir, str(tmp_path))
+    staging = current_views(open_target(spark, str(tmp_path)).draft())["staging"]
+    plan = explain(staging.where("breed_id = 7").select("breed_name"))
+    (scan,) = re.findall("FileScan.*breed_raw.parquet.*", plan)
+    assert "EqualTo(id,7)" in scan and "history" not in plan
+
+
 def test_compaction_shuffles_the_prose_once(spark, tiny_dir, writes, capsys):
     all_jobs()["compact_raw_history"](spark, tiny_dir)
     (compacted,) = writes.values()
