Shuffle each row's content once in breed_change_history

Symptom: breed_change_history wrote and read 246 MB of shuffle for 0.06 GB of input.
Evidence: The field hashes were shuffled by breed and load (135 MB) and again by breed (111 MB), with only 701 of 863,143 rows dropped in between. Name and temperament travelled both as text and as hashes.
Fix: One shuffle by breed now serves all windows, and name and temperament are hashed after it. Breeds that flood the table are found by counting ids and cut to one row per load first, so they can't overfill a task.
Effect: at 1 GB of input CPU 391 -> 345 s, shuffle 2.61 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.19 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 302 -> 151 MB; at 6 GB of input CPU 1143 -> 1092 s, shuffle 16.29 -> 7.35 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 7.14 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 537 -> 109 MB; with hot keys, at 1 GB of input CPU 334 -> 356 s, shuffle 2.13 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.16 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 302 -> 185 MB.

@@ -1,16 +1,22 @@
 """Follow the breeds from load to load. Where a load has a breed twice, its greatest row id counts."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.digests import content_digest
 from sparkmart.functions.text import clean_text, trim_if_padded
+from sparkmart.operators.joins import MAX_LISTED_VALUES
 from sparkmart.operators.latest import latest_per_key
 from sparkmart.operators.tuning import spread_small_input
 from sparkmart.operators.versions import mark_changes, version_history
 from sparkmart.sources.tables import LOAD_ID, RAW_COLUMNS, RAW_TEXT_COLUMNS, RECENCY, ROW_ID, read_table
 from sparkmart.sources.warehouse import open_dataset
 
+# A breed with more rows than this floods the raw table: daily loads would take decades to add as many.
+FLOOD_ROWS = 10_000
+
 
 def breed_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw table into numbered versions of each breed, with their validity and the fields that changed.
@@ -19,8 +25,12 @@ def breed_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     until the next version's first load. ``loads`` counts the loads that showed it.
     """
     shown = {"breed_name": "name", "temperament": "temperament"}
-    states = _content_per_load(read_table(spark, data_dir, "breed_raw"), _field_hashes(), *shown.values())
-    return version_history(states, ["id"], LOAD_ID, "content", RAW_TEXT_COLUMNS).select(
+    others = [name for name in RAW_TEXT_COLUMNS if name not in shown.values()]
+    raw = read_table(spark, data_dir, "breed_raw")
+    states = _content_per_load(raw, _field_hashes(others), *shown.values(), gather=True)
+    # The shown fields are shuffled as text anyway, so they are hashed only afterwards.
+    states = states.withColumn("content", F.concat("content", _field_hashes(shown.values())))
+    return version_history(states, ["id"], LOAD_ID, "content", [*others, *shown.values()]).select(
         F.col("id").alias("breed_id"),
         *("version", "valid_from_load", "valid_to_load", "loads"),
         *(clean_text(source).alias(name) for name, source in shown.items()),
@@ -81,11 +91,31 @@ def stages_alike(raw: DataFrame, other: DataFrame) -> bool:
     return balance.where("`sum(side)` != 0").isEmpty()
 
 
-def _field_hashes() -> Column:
+def _field_hashes(fields: Iterable[str] = RAW_TEXT_COLUMNS) -> Column:
     """A hash of each cleaned text column. A field is only compared with its own last value, so 64 bits are plenty."""
-    return F.array(*(F.xxhash64(F.coalesce(trim_if_padded(name), F.lit(""))) for name in RAW_TEXT_COLUMNS))
+    return F.array(*(F.xxhash64(F.coalesce(trim_if_padded(name), F.lit(""))) for name in fields))
 
 
-def _content_per_load(raw: DataFrame, content: Column, *carried: str) -> DataFrame:
+def _content_per_load(raw: DataFrame, content: Column, *carried: str, gather: bool = False) -> DataFrame:
+    """One row per breed and load. ``gather`` trades a second shuffle for more scans, which pays only for wide rows."""
     states = spread_small_input(raw.where("id is not null")).select("id", *RECENCY, content.alias("content"), *carried)
+    if gather:
+        states = _gather_by_breed(states, _flooding_ids(raw))
     return latest_per_key(states, ["id", LOAD_ID], [ROW_ID]).drop(ROW_ID)
+
+
+def _gather_by_breed(states: DataFrame, flooding: list[int]) -> DataFrame:
+    """Bring each breed's rows together, so that the windows per load and per breed share one shuffle.
+
+    A ``flooding`` breed would overfill its task, so it is first reduced to the row that counts in each load.
+    """
+    if flooding:
+        floods = F.col("id").isin(flooding)
+        states = states.where(~floods).union(latest_per_key(states.where(floods), ["id", LOAD_ID], [ROW_ID]))
+    return states.repartition("id")
+
+
+def _flooding_ids(raw: DataFrame) -> list[int]:
+    """The ids with over ``FLOOD_ROWS`` rows. Any that don't fit the list have too small a share to stall a task."""
+    counts = raw.where("id is not null").groupBy("id").count().where(F.col("count") > FLOOD_ROWS)
+    return [row.id for row in counts.orderBy(F.desc("count")).take(MAX_LISTED_VALUES)]

@@ -13,6 +13,7 @@ from sparkmart.models.release import current_views, scored_staging
 from sparkmart.models.staging import build_staging
 from sparkmart.operators.baskets import frequent_itemsets
 from sparkmart.operators.joins import where_listed
+from sparkmart.plans.history import changes
 from sparkmart.quality.rules import unique
 from sparkmart.quality.suite import failing_rows
 from sparkmart.scratch import materialized
@@ -162,6 +163,24 @@ def test_a_filter_on_the_staging_views_key_reaches_the_raw_table(spark, tiny_dir
     assert "EqualTo(id,7)" in scan and "history" not in plan
 
 
+def test_the_change_history_shuffles_and_sorts_its_content_once(spark, tiny_dir, capsys):
+    changes.breed_change_history(spark, tiny_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    for step in ("Exchange", "Sort"):
+        assert sum("content#" in columns for columns in re.findall(rf"\) {step}\nInput (.*)", plan)) == 1
+    assert plan.count("ReadSchema") == 1
+
+
+@pytest.mark.parametrize("max_listed", [1, 1000])
+def test_flooding_breeds_shrink_before_they_are_gathered(spark, awkward_dir, explain, monkeypatch, max_listed):
+    monkeypatch.setattr(changes, "FLOOD_ROWS", 3)
+    monkeypatch.setattr(changes, "MAX_LISTED_VALUES", max_listed)
+    history = changes.breed_change_history(spark, awkward_dir)
+    after, before = re.split(r"Exchange hashpartitioning\(id#\w+, \d+\)", explain(history))
+    assert re.search("WindowGroupLimit.*Partial", before) and "Exchange" not in after
+    assert_as_specified(history, awkward_dir, "breed_change_history")
+
+
 def test_compaction_shuffles_the_prose_once(spark, tiny_dir, writes, capsys):
     all_jobs()["compact_raw_history"](spark, tiny_dir)
     (compacted,) = writes.values()

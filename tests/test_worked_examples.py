@@ -38,6 +38,21 @@ def test_compare_release_marts(run):
     ]
 
 
+@pytest.mark.parametrize("copies", [1, 4000])
+def test_breed_change_history(run, many_tasks, copies):
+    resent = [raw_row(1, "1", "a", name="Superseded"), raw_row(1, "1", "b"), raw_row(1, "2", name=" Breed 1\t")]
+    rows = [*resent, *(raw_row(None, load) for load in "123")] * copies
+    rows += [raw_row(1, "3", name=None, origin="Breed 1"), raw_row(1, "4")]
+    rows += [raw_row(2, load, temperament=text) for load, text in [("1", None), ("2", " "), ("2", " "), ("3", "Calm")]]
+    assert run("breed_change_history", breed_raw=rows) == [
+        (1, 1, "1", "3", 2, "Breed 1", "Loyal, Calm", []),
+        (1, 2, "3", "4", 1, None, "Loyal, Calm", ["name", "origin"]),
+        (1, 3, "4", None, 1, "Breed 1", "Loyal, Calm", ["name", "origin"]),
+        (2, 1, "1", "3", 2, "Breed 2", None, []),
+        (2, 2, "3", None, 1, "Breed 2", "Calm", ["temperament"]),
+    ]
+
+
 def test_load_change_counts(run):
     # As text, load "10" comes first. Padding is no change, case is one, and within a load the greater row id counts.
     names = [(1, "10", "a", "Rex"), (1, "8", "b", " Rex "), (1, "9", "c", "Rex"), (1, "9", "d", "REX")]
